@@ -43,15 +43,16 @@ def agglomerate(clusters: DataFrame, census: Census, dims: int, linkage: Linkage
     passes: list[DataFrame] = []
     live, stalled_above = clusters, math.inf
     while census.largest > task_rows(clusters.sparkSession):
-        _log.info("pass %d starts with %d clusters", len(passes) + 1, census.total)
         sample = Sample.of(live, seed=len(passes))
         crowds = _crowded_points(sample)
         if not crowds.isEmpty():
-            tiled, stalled_above = _by_copies(live, Lookup(crowds)), math.inf
+            way, tiled = "copies", _by_copies(live, Lookup(crowds))
         elif census.total > stalled_above:
-            tiled, stalled_above = _by_partner(live, Tiling.fit(sample, dims), census, linkage), math.inf
+            way, tiled = "partner", _by_partner(live, Tiling.fit(sample, dims), census, linkage)
         else:
-            tiled, stalled_above = _by_space(live, Tiling.fit(sample, dims)), _STALLED_SHARE * census.total
+            way, tiled = "space", _by_space(live, Tiling.fit(sample, dims))
+        _log.info("pass %d deals %d clusters by %s", len(passes) + 1, census.total, way)
+        stalled_above = _STALLED_SHARE * census.total if way == "space" else math.inf
         passes.append(_merge_tiles(tiled, census, linkage))
         live = passes[-1].where("parent IS NULL").select(*CLUSTER_COLUMNS, "row")
         census = Census.of(live)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField, StructType
 from cohortree.clustering.keys import point_key
 from cohortree.clustering.search import as_matrix
 from cohortree.functions.geometry import squared_length
-from cohortree.functions.numbers import all_finite, all_of
+from cohortree.functions.numbers import all_finite, all_of, hashed_uniform
 from cohortree.operators.joins import Lookup
 from cohortree.scratch import stage
 from cohortree.session import most_tasks, task_rows
@@ -79,7 +79,7 @@ class Sample:
         """Draw the sample."""
         limit = task_rows(clusters.sparkSession)
         per_tile = min(_SAMPLED_PER_TILE, limit)
-        uniform = F.xxhash64("group", "first_id", F.lit(seed)) / 2.0**64 + 0.5
+        uniform = hashed_uniform("group", "first_id", F.lit(seed))
         drawn = clusters.select("group", "centre", "sse", (uniform * limit / per_tile).alias("draw"))
         return cls(stage(drawn.where("draw <= 1")), per_tile)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortree.clustering.cuts import cluster, cut_by_count
 from cohortree.clustering.tree import MergeTree
 from cohortree.functions.moments import mean, squared_error
+from cohortree.functions.numbers import hashed_uniform
 from cohortree.operators.features import with_grid_cells
 from cohortree.operators.joins import attach
 from cohortree.scratch import stage
@@ -35,6 +36,12 @@ def cluster_grid_cells(rows: DataFrame, sides: Mapping[str, float], count: int)
     return attach(gridded, cells.join(labels, "cluster").select(*cell, "label"), cell).select(*rows.columns, "label")
 
 
+def resampled(rows: DataFrame, point_id: str, count: int, share: float, seed: int = 0) -> DataFrame:
+    """`count` repeatable random samples of the rows, each about a `share` of them, numbered in `resample`."""
+    repeated = rows.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    return repeated.where(hashed_uniform(point_id, "resample", F.lit(seed)) < share)
+
+
 def cluster_with_confidence(
     rows: DataFrame,
     by: Sequence[str],
@@ -52,11 +59,8 @@ def cluster_with_confidence(
     of its original companions that were drawn too. Both losing and gaining companions lowers it.
     """
     labelled = stage(cluster(rows, by, features, point_id))
-    repeated = labelled.select(
-        *by, point_id, *features, F.col("label").alias("_home"), F.expr(f"explode(sequence(1, {resamples})) AS _resample")
-    )
-    drawn = repeated.where(F.xxhash64(point_id, "_resample", F.lit(seed)) / 2.0**64 + 0.5 < share)
-    trial = [*by, "_resample"]
+    homes = labelled.select(*by, point_id, *features, F.col("label").alias("_home"))
+    drawn, trial = resampled(homes, point_id, resamples, share, seed), [*by, "resample"]
     again = stage(cluster(drawn, trial, features, point_id).drop(*features))
 
     # Companions are counted from the table of how many rows each two clusters share, never listed.

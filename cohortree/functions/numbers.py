@@ -43,3 +43,8 @@ def nan_to_null(name: str) -> Column:
 def round_down(value: Column) -> Column:
     """The floor as a double, so that values beyond the 64-bit integers stay apart."""
     return F.when(F.abs(value) < _WHOLE_FROM, F.floor(value).cast("double")).otherwise(value)
+
+
+def hashed_uniform(*columns: Column | str) -> Column:
+    """A number spread evenly from 0 to 1 that, unlike `rand`, is the same when a task is run again."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5

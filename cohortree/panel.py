@@ -19,6 +19,7 @@ GDP_UNIT = 10_000
 GRID = {"co2": 0.5, "gdp": 0.125}
 """The sides of the cells that points are pooled into."""
 
+PANEL_YEARS = range(1960, 2021)
 CLUSTERED_YEARS = range(1965, 2019)
 GROUP_YEARS = range(1990, 2014)
 """The years clustered when the panel includes groups of countries."""

@@ -87,7 +87,7 @@ def join_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's series completed by straight lines between its known years."""
-    measured = panel.points(read_table(spark, folder, "panel_points")).where("co2 != 0 AND gdp != 0")
+    measured = panel.points(read_table(spark, folder, "panel_points"), panel.PANEL_YEARS).where("co2 != 0 AND gdp != 0")
     return filling.interpolate_gaps(panel.current_rows(measured), "country", "year", panel.FEATURES)
 
 

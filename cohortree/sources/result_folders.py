@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from cohortree.files import Location, OwnFolder
 from cohortree.sources.partitioned import gather_for_writing
 from cohortree.sources.tables import RESULTS, no_rows
-from cohortree.sources.text_files import READ_OPTIONS, WRITE_OPTIONS, in_file_order
+from cohortree.sources.text_files import KEEP_EMPTY_TEXT, READ_OPTIONS, WRITE_OPTIONS, in_file_order
 
 _FOLDER_PREFIX = "csv_"
 _FINISHED = "_SUCCESS"
@@ -43,10 +43,11 @@ class ResultFolders:
         """The years whose folder was written to the end."""
         return [year for year in self.years() if (self.folder(year) / _FINISHED).exists()]
 
-    def read(self, years: Collection[int] | None = None, types: str = RESULTS) -> DataFrame:
+    def read(self, years: Collection[int] | None = None, types: str = RESULTS, **options: str) -> DataFrame:
         """The rows of these years, or of all. Absent years and files not ending in .csv are skipped.
 
-        The columns are those of the files' header; the ones that `types` does not list are text.
+        The columns are those of the files' header; the ones that `types` does not list are text. An
+        empty name is read as null. `options` go to Spark's CSV reader.
         """
         wanted = [year for year in self.years() if years is None or year in years]
         sample = next((y for y in wanted if any(name.endswith(".csv") for name in self.folder(y).names())), None)
@@ -56,11 +57,12 @@ class ResultFolders:
         header = self._spark.read.csv(self.folder(sample).uri, header=True, pathGlobFilter="*.csv").schema
         schema = StructType([known.get(field.name, field) for field in header])
         folders = f"{self._root.uri}/{_FOLDER_PREFIX}{{{','.join(map(str, wanted))}}}"
-        return self._spark.read.csv(folders, schema, pathGlobFilter="*.csv", enforceSchema=False, **READ_OPTIONS)
+        reader = self._spark.read.options(**READ_OPTIONS, **options)
+        return reader.csv(folders, schema, pathGlobFilter="*.csv", enforceSchema=False)
 
     def read_identified(self, years: Collection[int] | None = None) -> DataFrame:
-        """Like `read`. Files that have no row_id get one that rises in file order."""
-        rows = self.read(years)
+        """Like `read`, with names exactly as written. Files that have no row_id get one that rises in file order."""
+        rows = self.read(years, **KEEP_EMPTY_TEXT)
         return rows if "row_id" in rows.columns else in_file_order(rows, "row_id")
 
     def overwrite(self, rows: DataFrame) -> None:

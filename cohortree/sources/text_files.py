@@ -19,6 +19,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+# With a null marker that no text uses, a quoted empty field stays empty and only a bare one is null.
+KEEP_EMPTY_TEXT = {"nullValue": "\x00null"}
 
 _ROW_BITS = 33
 """`monotonically_increasing_id` counts a task's rows in this many low bits."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortree.functions.csv_text import parse_as, split_record, unquote
 from cohortree.operators.joins import attach
 from cohortree.operators.reshape import year_columns
-from cohortree.sources.text_files import READ_OPTIONS, WRITE_OPTIONS, in_file_order
+from cohortree.sources.text_files import KEEP_EMPTY_TEXT, READ_OPTIONS, WRITE_OPTIONS, in_file_order
 
 COUNTRY_HEADING = "Country Name"
 CODE_HEADING = "Code"
@@ -32,7 +32,7 @@ def read_wide_csv(spark: SparkSession, location: str) -> DataFrame:
 
     A cell that is not a number is missing. For files whose headers differ, see `parse_wide_lines`.
     """
-    raw = spark.read.csv(location, enforceSchema=False, **READ_OPTIONS)
+    raw = spark.read.csv(location, enforceSchema=False, **READ_OPTIONS, **KEEP_EMPTY_TEXT)
     code = [F.col(CODE_HEADING).alias("code")] if CODE_HEADING in raw.columns else []
     years = [F.expr(f"try_cast(`{year}` AS double) AS y{year}") for year in raw.columns if re.fullmatch(_YEAR_HEADING, year)]
     return in_file_order(raw.select(raw[0].alias("country_name"), *code, *years), "line_id")
