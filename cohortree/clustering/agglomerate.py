@@ -105,10 +105,7 @@ def _merge_tiles(tiled: DataFrame, census: Census, linkage: Linkage) -> DataFram
     """
 
     def merge(table: pa.Table) -> pa.Table:
-        forest = Forest(Clusters.of(table, linkage))
-        with np.errstate(over="ignore", invalid="ignore"):
-            forest.merge_copies()
-            forest.merge_mutual_partners(as_matrix(table["low"]), as_matrix(table["high"]))
+        forest = Forest.grown(Clusters.of(table, linkage), as_matrix(table["low"]), as_matrix(table["high"]))
         return _node_rows(table, forest)
 
     added = (

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortree.clustering.keys import after_cost, is_point
-from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.tree import MergeTree
 from cohortree.operators.joins import attach
 from cohortree.operators.ordering import first_rows
@@ -40,19 +39,6 @@ def auto_cut(tree: MergeTree, truncate: bool = False) -> DataFrame:
     return labelled.drop("older", "moment", "lost", "follows")
 
 
-def cluster(
-    rows: DataFrame,
-    by: Sequence[str],
-    features: Sequence[str],
-    order: str | Sequence[str],
-    linkage: Linkage = Linkage.UNION,
-    truncate: bool = False,
-) -> DataFrame:
-    """Cluster each group of `by` and add each row's `label`. See `MergeTree.build` and `auto_cut`."""
-    tree = MergeTree.build(rows.drop("label"), by, features, order, linkage)
-    return tree.assign(auto_cut(tree, truncate), "label")
-
-
 def describe_auto_cut(tree: MergeTree) -> DataFrame:
     """Per cluster of the automatic cut: the `by` columns, label, root_node, n_points, sse and cluster_count."""
     cut = auto_cut(tree)

@@ -17,9 +17,33 @@ class Forest:
         """For every node, the given cluster under it that holds its lowest point id."""
         self.nodes = clusters.take(self.origin)
         self.parent = np.full(2 * self.count, -1)
-        self._steps: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.children = np.array([self.origin, self.origin])
+        """For every merge, its older and its younger child; for a given cluster, itself."""
+        self.steps: list[np.ndarray] = []
+        """The merges in batches, each made after all batches before it."""
 
-    def merge_copies(self) -> None:
+    @classmethod
+    def grown(cls, clusters: Clusters, low: np.ndarray | float = -np.inf, high: np.ndarray | float = np.inf) -> Forest:
+        """The forest after every certain merge. `low` and `high` are the corners of each cluster's tile."""
+        forest = cls(clusters)
+        with np.errstate(over="ignore", invalid="ignore"):
+            forest._merge_copies()
+            forest._merge_mutual_partners(*(np.broadcast_to(corner, clusters.centre.shape) for corner in (low, high)))
+        return forest
+
+    def layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every node: the top of its tree, the points to its left in that tree, and its depth."""
+        top = np.arange(self.count)
+        position, depth = np.zeros((2, self.count), int)
+        for merged in reversed(self.steps):
+            older, younger = self.children[:, merged]
+            top[older] = top[younger] = top[merged]
+            depth[older] = depth[younger] = depth[merged] + 1
+            position[older] = position[merged]
+            position[younger] = position[merged] + self.nodes.size[older]
+        return top, position, depth
+
+    def _merge_copies(self) -> None:
         """Merge equal points. They all tie at no cost, so they pair off from the oldest, again and again."""
         nodes = self.nodes
         points = np.flatnonzero(nodes.sse[: self.count] == 0)
@@ -37,12 +61,11 @@ class Forest:
             merged = self._merge(queue[second - 1], queue[second])
             queue = np.concatenate([queue[self.parent[queue] < 0], merged])
 
-    def merge_mutual_partners(self, low: np.ndarray, high: np.ndarray) -> None:
+    def _merge_mutual_partners(self, low: np.ndarray, high: np.ndarray) -> None:
         """Merge clusters that are each other's cheapest partner, for as long as that is certain.
 
-        `low` and `high` are the corners of each given cluster's tile. A partner is certain if it is
-        cheaper than a single point just outside the tile would be. Costs only rise, so a cluster
-        without a certain partner is left for a later pass.
+        A partner is certain if it is cheaper than a single point just outside the tile would be.
+        Costs only rise, so a cluster without a certain partner is left for a later pass.
         """
         nodes = self.nodes
         partner = np.full(len(self.parent), -1)
@@ -64,17 +87,6 @@ class Forest:
             jilted = live[(partner[live] >= 0) & (self.parent[partner[live]] >= 0)]
             asking = np.concatenate([merged, jilted])
 
-    def layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every node: the top of its tree, the points to its left in that tree, and its depth."""
-        top = np.arange(self.count)
-        position, depth = np.zeros((2, self.count), int)
-        for older, younger, merged in reversed(self._steps):
-            top[older] = top[younger] = top[merged]
-            depth[older] = depth[younger] = depth[merged] + 1
-            position[older] = position[merged]
-            position[younger] = position[merged] + self.nodes.size[older]
-        return top, position, depth
-
     def _merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         nodes = self.nodes
         older, younger = np.where(nodes.key[a] < nodes.key[b], [a, b], [b, a])
@@ -89,6 +101,7 @@ class Forest:
         for column in (nodes.tile, nodes.first_id, self.origin):
             column[merged] = column[first]
         self.parent[a] = self.parent[b] = merged
+        self.children[:, merged] = older, younger
         self.count += len(merged)
-        self._steps.append((older, younger, merged))
+        self.steps.append(merged)
         return merged

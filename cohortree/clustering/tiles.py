@@ -26,6 +26,7 @@ from cohortree.clustering.search import as_matrix
 from cohortree.functions.geometry import squared_length
 from cohortree.functions.numbers import all_finite, all_of, hashed_uniform
 from cohortree.operators.joins import Lookup
+from cohortree.operators.ordering import with_sequence
 from cohortree.scratch import stage
 from cohortree.session import most_tasks, task_rows
 
@@ -37,12 +38,17 @@ _FAN_OUT = 64
 _FEWEST_BUNDLE_ROWS = 2_000
 
 
-def as_clusters(rows: DataFrame, by: Sequence[str], features: Sequence[str], point_id: str) -> DataFrame:
-    """Every row as a cluster of one point, with the row itself in the struct `row`."""
+def as_clusters(rows: DataFrame, by: Sequence[str], features: Sequence[str], order: str | Sequence[str]) -> DataFrame:
+    """Every row as a cluster of one point, with the row itself in the struct `row`.
+
+    `order` ranks the points, which decides ties. It is the name of an integer column that is unique
+    within a group or, at the price of a sort, a list of any columns.
+    """
+    ranked, point_id = (rows, order) if isinstance(order, str) else (with_sequence(rows, "_rank", order), "_rank")
     # Adding zero turns -0.0 into 0.0, so that equal points are equal in every respect.
     centre = F.array(*[F.col(name).cast("double") + 0.0 for name in features])
     complaint = F.raise_error(F.lit(f"cannot cluster rows with null, NaN or infinite {' or '.join(features)}"))
-    return rows.select(
+    return ranked.select(
         F.struct(*(by or [F.lit(0).alias("_all")])).alias("group"),
         point_key(F.col(point_id)).alias("key"),
         F.col(point_id).cast("long").alias("first_id"),

@@ -13,7 +13,7 @@ from cohortree.clustering.keys import is_point
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.tiles import Census, as_clusters
 from cohortree.operators.joins import attach
-from cohortree.operators.ordering import number_rows, with_sequence
+from cohortree.operators.ordering import number_rows
 from cohortree.scratch import stage
 from cohortree.session import task_rows
 
@@ -52,21 +52,19 @@ class MergeTree:
     ) -> MergeTree:
         """Merge the two cheapest clusters of each group of `by` until one is left.
 
-        `order` ranks the points, which decides ties. It is the name of an integer column that is
-        unique within a group or, at the price of a sort, a list of any columns. Features must be
-        finite. Where a row stands for several points, its features are their mean and `summary`
-        names the columns with their number and squared error.
+        Features must be finite; for `order` see `as_clusters`. Where a row stands for several points,
+        its features are their mean and `summary` names the columns with their number and squared error.
         """
-        if isinstance(order, str):
-            clusters = as_clusters(rows, by, features, order)
-        else:
-            ranked = as_clusters(with_sequence(rows, "_rank", order), by, features, "_rank")
-            clusters = ranked.withColumn("row", ranked.row.dropFields("_rank"))
+        clusters = as_clusters(rows, by, features, order)
         if summary:
             size, sse = summary
             clusters = clusters.withColumns({"size": clusters.row[size].cast("long"), "sse": clusters.row[sse]})
-        census = Census.of(clusters)
-        return cls(agglomerate(clusters, census, len(features), Linkage(linkage)), tuple(by), census.largest)
+        return cls.grow(clusters, Census.of(clusters), by, len(features), linkage)
+
+    @classmethod
+    def grow(cls, clusters: DataFrame, census: Census, by: Sequence[str], dims: int, linkage: Linkage) -> MergeTree:
+        """Like `build`, from clusters that are already counted."""
+        return cls(agglomerate(clusters, census, dims, Linkage(linkage)), tuple(by), census.largest)
 
     @property
     def points(self) -> DataFrame:

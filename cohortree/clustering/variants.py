@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortree.clustering.cuts import cluster, cut_by_count
+from cohortree.clustering.cuts import cut_by_count
+from cohortree.clustering.labels import cluster
 from cohortree.clustering.tree import MergeTree
 from cohortree.functions.moments import mean, squared_error
 from cohortree.functions.numbers import hashed_uniform

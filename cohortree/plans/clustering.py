@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.clustering.cuts import cluster
+from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
 from cohortree.functions.numbers import all_finite
 from cohortree.operators.cleaning import filter_periods

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortree.clustering import cuts, partners, proximity, variants
+from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.tree import MergeTree
 from cohortree.operators.cleaning import drop_incomplete_rows, filter_periods
@@ -59,7 +60,7 @@ def cluster_by_increase(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_standardised(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly clusters with both features scaled to the same spread, so that neither dominates."""
     scaled = standardise(_points(spark, folder), ["year"], FEATURES)
-    return cuts.cluster(scaled, ["year"], FEATURES, "row_id").select(*_LABELLED)
+    return cluster(scaled, ["year"], FEATURES, "row_id").select(*_LABELLED)
 
 
 def cluster_with_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def cluster_with_growth(spark: SparkSession, folder: str) -> DataFrame:
     needed = range(CLUSTERED_YEARS.start - GROWTH_YEARS, CLUSTERED_YEARS.stop)
     series = with_changes(current_rows(points(_panel(spark, folder), needed)), *KEY, FEATURES, GROWTH_YEARS)
     features = [*FEATURES, *(f"{name}_change" for name in FEATURES)]
-    return cuts.cluster(stage(points(series, CLUSTERED_YEARS, features)), ["year"], features, "row_id").select(*_LABELLED)
+    return cluster(stage(points(series, CLUSTERED_YEARS, features)), ["year"], features, "row_id").select(*_LABELLED)
 
 
 def cluster_by_continent(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,13 +76,13 @@ def cluster_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     atlas = Atlas.read(spark, folder)
     placed = with_continent(atlas.with_codes(_points(spark, folder)), atlas.shapes)
     placed = stage(placed.select("row_id", "year", "continent", *FEATURES))
-    return cuts.cluster(placed, ["year", "continent"], FEATURES, "row_id").drop(*FEATURES)
+    return cluster(placed, ["year", "continent"], FEATURES, "row_id").drop(*FEATURES)
 
 
 def cluster_country_eras(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's own years clustered into eras."""
     named = drop_incomplete_rows(points(_panel(spark, folder)), ["country"])
-    return cuts.cluster(named, ["country"], FEATURES, ["year", "row_id"]).select(*_LABELLED)
+    return cluster(named, ["country"], FEATURES, ["year", "row_id"]).select(*_LABELLED)
 
 
 def cluster_pooled_years(spark: SparkSession, folder: str) -> DataFrame:

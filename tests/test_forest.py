@@ -23,14 +23,6 @@ def clusters_of(points, linkage=Linkage.UNION, tile=None):
     return Clusters(linkage, tile, keys, np.arange(count), np.ones(count), np.zeros(count), np.array(points, float).T)
 
 
-def grow(clusters, low=-np.inf, high=np.inf):
-    forest = Forest(clusters)
-    with np.errstate(over="ignore", invalid="ignore"):
-        forest.merge_copies()
-        forest.merge_mutual_partners(np.full_like(clusters.centre, low), np.full_like(clusters.centre, high))
-    return forest
-
-
 def merged_sets(forest):
     """The points under each merge, in the order of the merges' keys."""
     given_count = len(forest.parent) // 2
@@ -49,7 +41,7 @@ def expected_sets(points, linkage=Linkage.UNION):
 @repeatable
 @given(lattice_points)
 def test_ties_are_broken_as_one_merge_at_a_time_would(points):
-    assert merged_sets(grow(clusters_of(points))) == expected_sets(points)
+    assert merged_sets(Forest.grown(clusters_of(points))) == expected_sets(points)
 
 
 @repeatable
@@ -57,7 +49,7 @@ def test_ties_are_broken_as_one_merge_at_a_time_would(points):
 def test_long_tailed_points_with_copies(seed, count, dims, linkage):
     random = np.random.default_rng(seed)
     points = random.lognormal(0, 2, (count, dims))[random.integers(0, count, count)]
-    assert merged_sets(grow(clusters_of(points, linkage))) == expected_sets(points, linkage)
+    assert merged_sets(Forest.grown(clusters_of(points, linkage))) == expected_sets(points, linkage)
 
 
 @repeatable
@@ -66,7 +58,7 @@ def test_a_tile_makes_only_merges_that_the_whole_group_makes(seed, linkage):
     points = np.random.default_rng(seed).random((120, 2))
     inside = ((points >= 0.1) & (points < 0.8)).all(axis=1)
     whole = expected_sets(np.vstack([points[inside], points[~inside]]), linkage)
-    local = merged_sets(grow(clusters_of(points[inside], linkage), 0.1, 0.8))
+    local = merged_sets(Forest.grown(clusters_of(points[inside], linkage), 0.1, 0.8))
     assert local and all(merge in whole for merge in local)
 
 
@@ -74,7 +66,7 @@ def test_a_tile_makes_only_merges_that_the_whole_group_makes(seed, linkage):
 @given(st.lists(st.tuples(*[st.floats(allow_nan=False, allow_infinity=False)] * 2), min_size=1, max_size=40))
 def test_any_finite_values_give_a_complete_ordered_tree(points):
     for linkage in Linkage:
-        forest = grow(clusters_of(points, linkage))
+        forest = Forest.grown(clusters_of(points, linkage))
         children = np.flatnonzero(forest.parent >= 0)
         assert forest.count == 2 * len(points) - 1
         assert (forest.nodes.key[children] < forest.nodes.key[forest.parent[children]]).all()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cohortree.clustering import agglomerate, cuts, tree
+from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.partners import cheapest_pairs, nearest_peers
 from cohortree.clustering.proximity import proximity_groups
@@ -61,10 +62,18 @@ def large_groups():
 
 def test_cases_worked_by_hand(spark):
     rows = table(spark, {name: case[0] for name, case in BY_HAND.items()})
-    assert labels(cuts.cluster(rows, ["part"], XY, "id")) == {name: case[1] for name, case in BY_HAND.items()}
-    literal = cuts.cluster(rows, ["part"], XY, "id", truncate=True)
+    assert labels(cluster(rows, ["part"], XY, "id")) == {name: case[1] for name, case in BY_HAND.items()}
+    literal = cluster(rows, ["part"], XY, "id", truncate=True)
     assert labels(literal) == {name: case[2] for name, case in BY_HAND.items()}
-    assert labels(cuts.cluster(rows, ["part"], XY, "id", Linkage.INCREASE))["spread"] == [0, 0, 0, 1, 2]
+    assert labels(cluster(rows, ["part"], XY, "id", Linkage.INCREASE))["spread"] == [0, 0, 0, 1, 2]
+
+
+@pytest.mark.parametrize("truncate", [False, True])
+def test_cutting_a_stored_tree_equals_cutting_in_the_task(spark, truncate):
+    rows = table(spark, large_groups() | {name: case[0] for name, case in BY_HAND.items()})
+    stored = MergeTree.build(rows, ["part"], XY, "id")
+    in_task = cluster(rows, ["part"], XY, "id", truncate=truncate)
+    assert_same_rows(stored.assign(cuts.auto_cut(stored, truncate), "label"), in_task)
 
 
 def test_merges_worked_by_hand(spark):
