@@ -26,7 +26,7 @@ from cohortree.clustering.keys import NEVER
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.partners import cheapest_partners
 from cohortree.clustering.search import Clusters, as_matrix
-from cohortree.clustering.tiles import CLUSTER_COLUMNS, Census, Sample, Tiling, boundless, extend_schema, for_each_tile
+from cohortree.clustering.tiles import Census, Sample, Tiling, boundless, extend_schema, for_each_tile
 from cohortree.operators.joins import Lookup, attach
 from cohortree.operators.ordering import number_rows
 from cohortree.scratch import stage
@@ -34,6 +34,8 @@ from cohortree.session import task_rows
 
 _log = logging.getLogger(__name__)
 
+_SPOT = ("group", "centre", "sse")
+"""What copies of a point have in common."""
 _STALLED_SHARE = 0.8
 """A pass by space that leaves more than this share of the clusters is followed by one by partner."""
 
@@ -41,51 +43,50 @@ _STALLED_SHARE = 0.8
 def agglomerate(clusters: DataFrame, census: Census, dims: int, linkage: Linkage) -> DataFrame:
     """Merge each group down to one cluster and return every node; see `MergeTree` for the columns."""
     passes: list[DataFrame] = []
-    live, stalled_above = clusters, math.inf
+    live, stalled_above = clusters.withColumn("made_in", F.lit(0)), math.inf
     while census.largest > task_rows(clusters.sparkSession):
-        sample = Sample.of(live, seed=len(passes))
+        number = len(passes) + 1
+        sample = Sample.of(live, seed=number)
         crowds = _crowded_points(sample)
-        if not crowds.isEmpty():
-            way, tiled = "copies", _by_copies(live, Lookup(crowds))
+        if crowds:
+            way, tiled = "copies", _by_copies(crowds.join(live, _SPOT, "left_semi"))
         elif census.total > stalled_above:
             way, tiled = "partner", _by_partner(live, Tiling.fit(sample, dims), census, linkage)
         else:
             way, tiled = "space", _by_space(live, Tiling.fit(sample, dims))
-        _log.info("pass %d deals %d clusters by %s", len(passes) + 1, census.total, way)
+        _log.info("pass %d starts with %d clusters and deals them by %s", number, census.total, way)
         stalled_above = _STALLED_SHARE * census.total if way == "space" else math.inf
-        passes.append(_merge_tiles(tiled, census, linkage))
-        live = passes[-1].where("parent IS NULL").select(*CLUSTER_COLUMNS, "row")
+        passes.append(_merge_tiles(tiled, census, linkage, number))
+        left = passes[-1].where("parent IS NULL").select(*live.columns)
+        live = left.unionByName(crowds.join(live, _SPOT, "left_anti")) if crowds else left
         census = Census.of(live)
-    return _stack(passes, _merge_tiles(_by_space(live, Tiling(dims)), census, linkage))
+    return _stack(passes, _merge_tiles(_by_space(live, Tiling(dims)), census, linkage, len(passes) + 1))
 
 
 def _by_space(live: DataFrame, tiling: Tiling) -> DataFrame:
     return tiling.locate(live).withColumn("whole", F.col("tile") == 0)
 
 
-def _crowded_points(sample: Sample) -> DataFrame:
-    """The points whose copies alone would fill half a task."""
-    copies = sample.rows.where("sse = 0").groupBy("group", "centre").count()
-    return copies.where(F.col("count") > sample.per_tile / 2).select("group", "centre", F.lit(0.0).alias("sse"))
+def _crowded_points(sample: Sample) -> Lookup | None:
+    """The points whose copies alone would fill half a task, if there are any."""
+    copies = sample.rows.where("sse = 0").groupBy(*_SPOT).count()
+    crowded = copies.where(F.col("count") > sample.per_tile / 2).drop("count")
+    return None if crowded.isEmpty() else Lookup(crowded)
 
 
-def _by_copies(live: DataFrame, crowds: Lookup) -> DataFrame:
-    """Deal the copies of crowded points into tiles, and leave every other cluster alone in its own.
+def _by_copies(crowded: DataFrame) -> DataFrame:
+    """Deal the copies of crowded points into tiles with no room in them, so that only copies merge.
 
     Copies pair off like a queue, which builds a complete binary tree. Numbered as a heap, copy t of m
     is node 2m - 1 - t, and the leading bits of that number name its branch at any depth.
     """
-    spot = ["group", "centre", "sse"]
-    copies = number_rows(crowds.join(live, spot, "left_semi"), "copy", ["key"], spot)
-    copies = attach(copies, copies.groupBy(*spot).agg(F.count("*").alias("copies")), spot)
-    depth = f"greatest(ceil(log2(2 * copies / {task_rows(live.sparkSession)})), 0)"
+    copies = number_rows(crowded, "copy", ["key"], _SPOT)
+    copies = attach(copies, crowded.groupBy(*_SPOT).agg(F.count("*").alias("copies")), _SPOT)
+    depth = f"greatest(ceil(log2(2 * copies / {task_rows(crowded.sparkSession)})), 0)"
     branch = F.expr(f"shiftright(heap_no, int(length(bin(heap_no)) - 1 - {depth}))")
-    dealt = copies.withColumn("heap_no", F.expr("2 * copies - 1 - copy")).select(
-        *live.columns, F.xxhash64("centre").bitwiseXOR(branch).alias("tile")
-    )
-    others = crowds.join(live, spot, "left_anti").withColumn("tile", F.col("first_id"))
-    no_room = {"low": F.col("centre"), "high": F.col("centre"), "whole": F.lit(False)}
-    return dealt.unionByName(others).withColumns(no_room)
+    tile = F.xxhash64("centre").bitwiseXOR(branch).alias("tile")
+    dealt = copies.withColumn("heap_no", F.expr("2 * copies - 1 - copy")).select(*crowded.columns, tile)
+    return dealt.withColumns({"low": F.col("centre"), "high": F.col("centre"), "whole": F.lit(False)})
 
 
 def _by_partner(live: DataFrame, tiling: Tiling, census: Census, linkage: Linkage) -> DataFrame:
@@ -98,10 +99,11 @@ def _by_partner(live: DataFrame, tiling: Tiling, census: Census, linkage: Linkag
     return seated.withColumns({**boundless(tiling.dims), "whole": F.lit(False)})
 
 
-def _merge_tiles(tiled: DataFrame, census: Census, linkage: Linkage) -> DataFrame:
+def _merge_tiles(tiled: DataFrame, census: Census, linkage: Linkage, number: int) -> DataFrame:
     """One row per given cluster and per merge, placed relative to `top`, the last node made above it.
 
-    A node that is still live has no parent, unless its tile held the `whole` group.
+    A node that is still live has no parent, unless its tile held the `whole` group. Merges are marked
+    as `made_in` the pass with this number.
     """
 
     def merge(table: pa.Table) -> pa.Table:
@@ -112,7 +114,8 @@ def _merge_tiles(tiled: DataFrame, census: Census, linkage: Linkage) -> DataFram
         "whole boolean, key binary, parent binary, top binary, first_id long, size long, sse double, "
         "centre array<double>, position long, depth int"
     )
-    return stage(for_each_tile(tiled, census.total, merge, extend_schema(tiled, ["group", "row"], added)))
+    nodes = for_each_tile(tiled, census.total, merge, extend_schema(tiled, ["group", "row", "made_in"], added))
+    return stage(nodes.fillna(number, "made_in"))
 
 
 def _node_rows(given: pa.Table, forest: Forest) -> pa.Table:
@@ -122,11 +125,13 @@ def _node_rows(given: pa.Table, forest: Forest) -> pa.Table:
     live = (parent < 0) & ~whole
     top, position, depth = forest.layout()
     keys = pa.array(np.append(nodes.key, NEVER), pa.binary())
+    if_given = pa.array(at, mask=at >= len(given))
     centre_ends = np.append(0, np.cumsum(live) * len(nodes.centre))
     return pa.table(
         {
             "group": given["group"].take(origin),
-            "row": given["row"].take(pa.array(at, mask=at >= len(given))),
+            "row": given["row"].take(if_given),
+            "made_in": given["made_in"].take(if_given),
             "whole": whole,
             "key": keys[:-1],
             "parent": keys.take(pa.array(parent % len(keys), mask=live)),
@@ -143,12 +148,12 @@ def _node_rows(given: pa.Table, forest: Forest) -> pa.Table:
 
 def _stack(passes: list[DataFrame], last: DataFrame) -> DataFrame:
     """Place each pass's nodes under their tops, working down from the last pass, which holds the roots."""
-    columns = ["group", "key", "parent", "first_id", "size", "sse", "position", "depth", "row"]
-    nodes = above = last.select(*columns)
-    for made in reversed(passes):
-        tops = above.selectExpr("group", "key AS top", "position AS top_position", "depth AS top_depth")
-        shifts = {"position": F.expr("position + top_position"), "depth": F.expr("depth + top_depth")}
-        moved = stage(made.where("NOT whole").join(tops, ["group", "top"]).withColumns(shifts).select(*columns))
-        above = moved.union(made.where("whole").select(*columns))
-        nodes = nodes.union(above.where("parent IS NOT NULL"))
-    return nodes
+    columns = ["group", "key", "parent", "first_id", "size", "sse", "position", "depth", "row", "made_in"]
+    shifts = {"position": F.expr("position + top_position"), "depth": F.expr("depth + top_depth")}
+    placed = last.select(*columns)
+    for number, nodes in reversed(list(enumerate(passes, start=1))):
+        tops = placed.where(F.col("made_in") == number)
+        tops = tops.selectExpr("group", "key AS top", "position AS top_position", "depth AS top_depth")
+        moved = nodes.where("parent IS NOT NULL AND NOT whole").join(stage(tops), ["group", "top"]).withColumns(shifts)
+        placed = placed.union(stage(moved.select(*columns))).union(nodes.where("whole").select(*columns))
+    return placed.drop("made_in")

@@ -15,6 +15,7 @@ from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.search import Clusters, run_offsets
 from cohortree.clustering.tiles import Census, as_clusters, extend_schema, for_each_tile
 from cohortree.clustering.tree import MergeTree
+from cohortree.operators.joins import Lookup
 from cohortree.session import task_rows
 
 
@@ -28,21 +29,30 @@ def cluster(
 ) -> DataFrame:
     """Cluster each group of `by` and add each row's `label`. See `MergeTree.build` and `auto_cut`.
 
-    If every group fits a task, its tree is cut where it was grown and never stored: one shuffle in all.
+    The tree of a group that fits a task is cut where it was grown and never stored, which takes one
+    shuffle in all. Larger groups go through a `MergeTree`.
     """
     points, linkage = as_clusters(rows.drop("label"), by, features, order), Linkage(linkage)
-    census = Census.of(points)
-    if census.largest > task_rows(rows.sparkSession):
-        tree = MergeTree.grow(points, census, by, len(features), linkage)
-        return tree.assign(auto_cut(tree, truncate), "label")
+    census, limit = Census.of(points), task_rows(rows.sparkSession)
+    if census.largest <= limit:
+        return _label_in_tasks(points, census.total, linkage, truncate)
+    large = Lookup(points.groupBy("group").count().where(F.col("count") > limit))
+    large_census = Census.of_counts(large.table)
+    tree = MergeTree.grow(large.join(points, ["group"], "left_semi"), large_census, by, len(features), linkage)
+    labelled = tree.assign(auto_cut(tree, truncate), "label")
+    if rest := census.total - large_census.total:
+        return labelled.union(_label_in_tasks(large.join(points, ["group"], "left_anti"), rest, linkage, truncate))
+    return labelled
 
+
+def _label_in_tasks(points: DataFrame, total: int, linkage: Linkage, truncate: bool) -> DataFrame:
     def label_groups(table: pa.Table) -> pa.Table:
         labels = _auto_labels(Forest.grown(Clusters.of(table, linkage)), len(table), truncate)
         return pa.table({"row": table["row"], "label": pa.array(labels, pa.int32(), mask=labels < 0)})
 
     whole_groups = points.withColumn("tile", F.lit(0))
     schema = extend_schema(points, ["row"], "label int")
-    return for_each_tile(whole_groups, census.total, label_groups, schema).select("row.*", "label")
+    return for_each_tile(whole_groups, total, label_groups, schema).select("row.*", "label")
 
 
 def _auto_labels(forest: Forest, points: int, truncate: bool) -> np.ndarray:

@@ -27,6 +27,7 @@ from cohortree.functions.geometry import squared_length
 from cohortree.functions.numbers import all_finite, all_of, hashed_uniform
 from cohortree.operators.joins import Lookup
 from cohortree.operators.ordering import with_sequence
+from cohortree.operators.skew import spread_groups
 from cohortree.scratch import stage
 from cohortree.session import most_tasks, task_rows
 
@@ -36,6 +37,8 @@ _SAMPLED_PER_TILE = 128
 _FAN_OUT = 64
 """A box is cut into at most this many parts at once; parts that are still too large are cut again."""
 _FEWEST_BUNDLE_ROWS = 2_000
+_WAVES = 8
+"""Bundles differ in size, so there may be this many tasks for each one that runs at a time."""
 
 
 def as_clusters(rows: DataFrame, by: Sequence[str], features: Sequence[str], order: str | Sequence[str]) -> DataFrame:
@@ -69,7 +72,12 @@ class Census:
     @classmethod
     def of(cls, clusters: DataFrame) -> Census:
         """Count the clusters."""
-        total, largest = clusters.groupBy("group").count().agg(F.sum("count"), F.max("count")).first()
+        return cls.of_counts(clusters.groupBy("group").count())
+
+    @classmethod
+    def of_counts(cls, groups: DataFrame) -> Census:
+        """Add up the `count` of each group."""
+        total, largest = groups.agg(F.sum("count"), F.max("count")).first()
         return cls(total or 0, largest or 0)
 
 
@@ -155,7 +163,7 @@ def for_each_tile(
     bundles = max(math.ceil(2 * total / task_rows(spark)), to_fill_cores, 1)
     return (
         tiled.withColumn("bundle", F.pmod(F.hash("group", "tile"), F.lit(bundles)))
-        .repartitionById(min(bundles, most_tasks(spark)), "bundle")
+        .repartitionById(min(bundles, _WAVES * most_tasks(spark)), "bundle")
         .withColumn("tile", F.dense_rank().over(Window.partitionBy("bundle").orderBy("tile", "group")))
         .groupBy("bundle")
         .applyInArrow(work, schema)
@@ -179,7 +187,7 @@ def _cut_tiles(sampled: DataFrame, per_tile: int) -> DataFrame:
 
     schema = extend_schema(sampled, ["group", "tile"], "part long, part_low array<double>, part_high array<double>")
     thinned = sampled.where(F.col("draw") * F.col("sampled") <= _SAMPLED_PER_TILE * _FAN_OUT)
-    return thinned.select("group", "tile", "centre", "sampled").groupBy("group", "tile").applyInArrow(cut, schema)
+    return spread_groups(thinned.drop("low", "high"), ["group", "tile"]).applyInArrow(cut, schema)
 
 
 def _split_space(points: np.ndarray, capacity: float) -> tuple[list[np.ndarray], list[np.ndarray]]:

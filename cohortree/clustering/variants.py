@@ -37,31 +37,26 @@ def cluster_grid_cells(rows: DataFrame, sides: Mapping[str, float], count: int)
     return attach(gridded, cells.join(labels, "cluster").select(*cell, "label"), cell).select(*rows.columns, "label")
 
 
-def resampled(rows: DataFrame, point_id: str, count: int, share: float, seed: int = 0) -> DataFrame:
-    """`count` repeatable random samples of the rows, each about a `share` of them, numbered in `resample`."""
-    repeated = rows.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(count))))
-    return repeated.where(hashed_uniform(point_id, "resample", F.lit(seed)) < share)
+def random_halves(rows: DataFrame, point_id: str, splits: int, seed: int = 0) -> DataFrame:
+    """The rows split in two at random, `splits` times over and repeatably. Each half is a `resample`."""
+    repeated = rows.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(splits))))
+    half = (hashed_uniform(point_id, "resample", F.lit(seed)) < 0.5).cast("int")
+    return repeated.withColumn("resample", 2 * F.col("resample") + half)
 
 
 def cluster_with_confidence(
-    rows: DataFrame,
-    by: Sequence[str],
-    features: Sequence[str],
-    point_id: str,
-    resamples: int = 20,
-    share: float = 0.75,
-    seed: int = 0,
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], point_id: str, splits: int = 10, seed: int = 0
 ) -> DataFrame:
     """Cluster the rows and rate how firmly each belongs where it is. Adds label, n_resamples and confidence.
 
-    Each of the `resamples` takes a random `share` of the rows and is clustered on its own, all in the
+    The rows are halved at random `splits` times, and every half is clustered on its own, all in the
     same Spark jobs. A row's companions are the other rows of its cluster. Its confidence is the mean,
-    over the resamples that drew it, of the Jaccard similarity between its companions there and those
-    of its original companions that were drawn too. Both losing and gaining companions lowers it.
+    over the halves it fell into, of the Jaccard similarity between its companions there and those of
+    its original companions that fell into the same half. Both losing and gaining companions lowers it.
     """
     labelled = stage(cluster(rows, by, features, point_id))
     homes = labelled.select(*by, point_id, *features, F.col("label").alias("_home"))
-    drawn, trial = resampled(homes, point_id, resamples, share, seed), [*by, "resample"]
+    drawn, trial = random_halves(homes, point_id, splits, seed), [*by, "resample"]
     again = stage(cluster(drawn, trial, features, point_id).drop(*features))
 
     # Companions are counted from the table of how many rows each two clusters share, never listed.
@@ -74,5 +69,4 @@ def cluster_with_confidence(
     rated = scored.groupBy(*by, point_id).agg(
         F.count("*").cast("int").alias("n_resamples"), F.avg("similarity").alias("confidence")
     )
-    joined = labelled.join(rated, [*by, point_id], "left").fillna(0, "n_resamples")
-    return joined.select(*labelled.columns, "n_resamples", "confidence")
+    return labelled.join(rated, [*by, point_id]).select(*labelled.columns, "n_resamples", "confidence")

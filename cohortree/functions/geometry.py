@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortree.functions.arrays import over_entries
 from cohortree.functions.numbers import total
 
 _SMALLEST_SCALE = 2.0**-1000
@@ -22,13 +23,14 @@ def squared_distance(features: Sequence[str], centroid: Column) -> Column:
     return squared_length([F.col(name) - centroid[name] for name in features])
 
 
-def nearest_centroid(features: Sequence[str], centroids: Column | str) -> Column:
-    """The nearest in an array of labelled centroids as (squared_distance, label); ties go to the lowest label."""
+def squared_distances(features: Sequence[str], centroids: str) -> Column:
+    """The squared distance to each struct in an array column."""
 
-    def measure(centroid: Column) -> Column:
-        return F.struct(squared_distance(features, centroid).alias("squared_distance"), centroid.label.alias("label"))
+    def formula(centroid: str) -> str:
+        offsets = (f"(`{name}` - {centroid}.`{name}`)" for name in features)
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    return F.array_min(F.transform(centroids, measure))
+    return over_entries(centroids, formula)
 
 
 def floating_cell(offsets: Sequence[Column], bits: int, core: Column | None = None) -> Column:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortree.clustering.cuts import cut_by_count
 from cohortree.clustering.tree import MergeTree
-from cohortree.functions.geometry import floating_cell, nearest_centroid
-from cohortree.operators.cluster_metrics import cluster_moments, listed_by_group
+from cohortree.functions.geometry import floating_cell
+from cohortree.operators.cluster_metrics import cluster_moments, listed_by_group, with_nearest
 from cohortree.operators.joins import Lookup, attach
+from cohortree.operators.skew import spread_groups
 from cohortree.scratch import stage
 
 _RESTARTS = 12
@@ -30,8 +31,8 @@ _SEED_SAMPLE = 5_000
 
 def label_by_nearest(rows: DataFrame, centroids: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Set `label` to that of the nearest of the group's centroids; ties go to the lowest label."""
-    scored = attach(rows, listed_by_group(centroids.select(*by, "label", *features), by), by)
-    return scored.withColumn("label", nearest_centroid(features, "clusters")["label"]).drop("clusters")
+    scored = with_nearest(attach(rows, listed_by_group(centroids.select(*by, "label", *features), by), by), features)
+    return scored.select(*rows.drop("label").columns, F.col("nearest_label").alias("label"))
 
 
 def refine(rows: DataFrame, by: Sequence[str], features: Sequence[str], steps: int) -> DataFrame:
@@ -60,7 +61,7 @@ def approximate_clusters(rows: DataFrame, by: Sequence[str], features: Sequence[
         hidden = group["sse"].sum()
         return group.assign(label=labels if hidden <= _MOST_HIDDEN_ERROR * (error + hidden) else None)
 
-    fitted = cells.groupBy(*by).applyInPandas(label_cells, cells.schema.toNullable())
+    fitted = spread_groups(cells, by).applyInPandas(label_cells, cells.schema.toNullable())
     labels = Lookup(fitted.select(*by, "_cell", "label"))
     labelled = labels.join(gridded, [*by, "_cell"]).select(*rows.columns, "label")
     if labels.table.where("label IS NULL").isEmpty():
@@ -100,14 +101,13 @@ def k_means(rows: DataFrame, features: Sequence[str], count: int, tolerance: flo
         labelled = label_by_nearest(rows, centroids, by, features)
         means = stage(cluster_moments(labelled, features, by))
         centroids = means.select(*centroids.columns)
-        scored = attach(labelled, listed_by_group(centroids, by), by)
-        scored = scored.withColumn("_nearest", nearest_centroid(features, "clusters"))
+        scored = with_nearest(attach(labelled, listed_by_group(centroids, by), by), features)
         used, moved, farthest = scored.selectExpr(
-            "collect_set(label)", "avg(int(label != _nearest.label))", "max(_nearest.squared_distance)"
+            "collect_set(label)", "avg(int(label != nearest_label))", "max(nearest_distance)"
         ).first()
         if len(used) < count and farthest:
             # An emptied cluster starts again from the row that its centroid serves worst.
-            stray = scored.orderBy(F.desc("_nearest.squared_distance"), *features).limit(1)
+            stray = scored.orderBy(F.desc("nearest_distance"), *features).limit(1)
             free = min(set(range(count)) - set(used))
             centroids = centroids.union(stray.withColumn("label", F.lit(free)).select(*centroids.columns))
         elif not moved or moved <= tolerance:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortree.functions.numbers import all_of
 from cohortree.operators.joins import attach
+from cohortree.operators.skew import spread_groups
 
 _BINS_PER_DOUBLING = 16
 _RESOLVED = (2.0**-16, 2.0**16)
@@ -39,7 +40,7 @@ def fit_label_rules(training: DataFrame, features: Sequence[str]) -> DataFrame:
         rules = [(year["year"].iloc[0], low, high, counts.columns[winner]) for low, high, winner in leaves]
         return pd.DataFrame(rules, columns=["year", "low", "high", "predicted_label"])
 
-    return histogram.groupBy("year").applyInPandas(grow_year, RULES)
+    return spread_groups(histogram, ["year"]).applyInPandas(grow_year, RULES)
 
 
 def apply_label_rules(rows: DataFrame, rules: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortree.functions.arrays import over_entries
 from cohortree.functions.moments import mean, variance
 from cohortree.functions.numbers import total
 from cohortree.operators.cluster_metrics import listed_by_group
@@ -40,13 +41,13 @@ def _score(rows: DataFrame, components: DataFrame, by: Sequence[str], features:
     height = F.log("mass") - total(F.log(f"{name}_variance") for name in features) / 2
     mixtures = listed_by_group(components.withColumn("height", height), by)
 
-    def score(component: Column) -> Column:
-        offsets = {name: F.col(name) - component[name] for name in features}
-        return component.height - total(d * d / component[f"{name}_variance"] for name, d in offsets.items()) / 2
+    def score(component: str) -> str:
+        misfits = (f"pow({name} - {component}.{name}, 2) / {component}.{name}_variance" for name in features)
+        return f"{component}.height - ({' + '.join(misfits)}) / 2"
 
     return (
         attach(rows, mixtures, by)
-        .withColumn("scores", F.transform("clusters", score))
+        .withColumn("scores", over_entries("clusters", score))
         .withColumn("top_score", F.array_max("scores"))
         .withColumn("odds", F.expr("aggregate(scores, 0d, (sum, score) -> sum + exp(score - top_score))"))
     )

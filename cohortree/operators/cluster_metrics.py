@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortree.functions.display import period_caption
-from cohortree.functions.geometry import nearest_centroid, squared_distance, squared_length
+from cohortree.functions.geometry import squared_distance, squared_distances, squared_length
 from cohortree.functions.moments import mean, squared_error
 from cohortree.operators.joins import attach
 from cohortree.operators.ordering import first_rows
@@ -39,6 +39,13 @@ def listed_by_group(clusters: DataFrame, by: Sequence[str] = ("year",)) -> DataF
     return clusters.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("clusters"))
 
 
+def with_nearest(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the nearest_label among the row's `clusters`, the lowest on ties, and the squared nearest_distance."""
+    measured = rows.withColumn("_distances", squared_distances(features, "clusters"))
+    label = "clusters[int(array_position(_distances, array_min(_distances))) - 1].label AS nearest_label"
+    return measured.selectExpr("*", label, "array_min(_distances) AS nearest_distance").drop("_distances")
+
+
 def cluster_sizes(labelled: DataFrame) -> DataFrame:
     """Per cluster: n_rows."""
     return labelled.groupBy(*CLUSTER).agg(F.count("*").alias("n_rows"))
@@ -107,14 +114,14 @@ def pair_merge_costs(points: DataFrame, features: Sequence[str] = FEATURES) -> D
 
 def centroid_distances(points: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add the squared_distance to the row's own centroid, the nearest_label, and whether the row is misplaced."""
-    scored = _with_clusters(points, features).select(
+    distance = squared_distance(features, F.col("own"))
+    misplaced = F.col("nearest_distance") < distance
+    return with_nearest(_with_clusters(points, features), features).select(
         *points.columns,
-        squared_distance(features, F.col("own")).alias("squared_distance"),
-        nearest_centroid(features, "clusters").alias("nearest"),
+        distance.alias("squared_distance"),
+        F.when(misplaced, F.col("nearest_label")).otherwise(F.col("label")).alias("nearest_label"),
+        misplaced.alias("misplaced"),
     )
-    misplaced = scored.nearest.squared_distance < scored.squared_distance
-    nearest_label = F.when(misplaced, scored.nearest.label).otherwise(scored.label)
-    return scored.withColumns({"nearest_label": nearest_label, "misplaced": misplaced}).drop("nearest")
 
 
 def cluster_exemplars(points: DataFrame, count: int, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -17,10 +17,11 @@ def forward_fill(
 
     For every name in `trace`, a column donor_<name> shows which row the value came from.
     """
+    if not trace:
+        return with_running(rows, order, by, **{column: last_known(F.col(column))})
     offer = F.when(F.col(column).isNotNull(), F.struct(column, *trace))
-    filled = with_running(rows, order, by, _donor=last_known(offer))
-    donor = F.col("_donor")
-    return filled.withColumns({column: donor[column], **{f"donor_{name}": donor[name] for name in trace}}).drop("_donor")
+    donated = {column: F.col("_donor")[column], **{f"donor_{name}": F.col("_donor")[name] for name in trace}}
+    return with_running(rows, order, by, _donor=last_known(offer)).withColumns(donated).drop("_donor")
 
 
 def first_filled_rows(rows: DataFrame, column: str, order: Sequence[str], count: int) -> DataFrame:

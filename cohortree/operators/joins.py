@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortree.operators.skew import large_groups
 from cohortree.scratch import stage, stage_measured
-from cohortree.session import broadcast_bytes, most_tasks, task_rows
+from cohortree.session import broadcast_bytes, most_tasks
 
-_SAMPLED_PER_TASK = 32
 _MOST_HOT_KEYS = 10_000
 """Any further key holds under a ten-thousandth of the rows and joins unsalted."""
 
@@ -30,10 +30,14 @@ class Lookup:
         """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        hot = F.broadcast(_hot_keys(rows, on))
+        most_frequent = large_groups(rows, on).orderBy(F.desc("_tasks")).limit(_MOST_HOT_KEYS)
+        hot = stage(most_frequent.select("_key", F.least("_tasks", F.lit(most_tasks(rows.sparkSession))).alias("_salts")))
+        if hot.isEmpty():
+            return rows.join(self.table, list(on), how)
 
         def with_salts(side: DataFrame) -> DataFrame:
-            return side.withColumn("_key", F.struct(*on)).join(hot, "_key", "left").drop("_key").fillna(1, "_salts")
+            keyed = side.withColumn("_key", F.struct(*on))
+            return keyed.join(F.broadcast(hot), "_key", "left").drop("_key").fillna(1, "_salts")
 
         spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
         copies = with_salts(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
@@ -43,12 +47,3 @@ class Lookup:
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table that is needed only once. See `Lookup`."""
     return Lookup(table).join(rows, on, how)
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the number of tasks each needs."""
-    spark = rows.sparkSession
-    sample = rows.select(F.struct(*on).alias("_key")).sample(min(1.0, _SAMPLED_PER_TASK / task_rows(spark)), seed=0)
-    salts = F.least(F.ceil(F.count("*") / _SAMPLED_PER_TASK), F.lit(most_tasks(spark)))
-    frequent = sample.groupBy("_key").agg(salts.alias("_salts")).where("_salts > 1")
-    return stage(frequent.orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS))

@@ -65,11 +65,11 @@ def following(value: Column) -> Running:
     return _adjacent(value, F.min_by(value, _AT), F.lead)
 
 
-def _adjacent(value: Column, at_edge: Column, shift: Callable[[Column | str], Column]) -> Running:
+def _adjacent(value: Column, at_edge: Column, shift: Callable[[Column], Column]) -> Running:
     return Running(
         at_edge,
         lambda summary, slices: shift(summary).over(slices),
-        lambda carried, rows: F.when(shift(_AT).over(rows).isNull(), carried).otherwise(shift(value).over(rows)),
+        lambda carried, rows: F.when(shift(F.lit(True)).over(rows), shift(value).over(rows)).otherwise(carried),
     )
 
 
@@ -101,6 +101,12 @@ def with_running(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (),
     )
 
 
+def with_running_in_windows(rows: DataFrame, order: Sequence[str], by: Sequence[str], **columns: Running) -> DataFrame:
+    """The same columns from a plain window, which is cheaper for groups known to be small."""
+    within = Window.partitionBy(*by).orderBy(*order)
+    return rows.withColumns({name: column.value(F.lit(None), within) for name, column in columns.items()})
+
+
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 0 in `order`, within each group of `by`, with a single shuffle.
 

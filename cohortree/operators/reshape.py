@@ -22,13 +22,12 @@ def year_columns(wide: DataFrame) -> dict[int, str]:
 
 def unpivot_periods(wide: DataFrame) -> DataFrame:
     """One row per line and year column: line_id, year, country, amount. A missing cell has a null amount."""
-    long = wide.unpivot(["line_id", "country_name"], list(year_columns(wide).values()), "heading", "amount")
-    return long.select(
-        "line_id",
-        F.expr("int(substr(heading, 2))").alias("year"),
-        F.col("country_name").alias("country"),
-        nan_to_null("amount").alias("amount"),
-    )
+    # `unpivot` generates a projection per year, too much code for the JVM to compile; one array is twice as fast.
+    columns = year_columns(wide)
+    amounts = f"posexplode(array({', '.join(columns.values())})) AS (at, amount)"
+    long = wide.selectExpr("line_id", "country_name AS country", amounts)
+    year = F.expr(f"array({', '.join(map(str, columns))})[at] AS year")
+    return long.select("line_id", year, "country", nan_to_null("amount").alias("amount"))
 
 
 def indicator_cells(tables: Mapping[str, DataFrame]) -> DataFrame:

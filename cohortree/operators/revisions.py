@@ -6,15 +6,18 @@ and, among those, with the highest update_id. Taking a maximum ignores replays a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortree.functions.dates import utc_month
 from cohortree.functions.numbers import nan_to_null
 from cohortree.operators.cleaning import drop_incomplete_rows, rescale_measure
-from cohortree.operators.ordering import following, previous, total_before, with_running
+from cohortree.operators.joins import Lookup
+from cohortree.operators.ordering import following, previous, total_before, with_running, with_running_in_windows
+from cohortree.operators.skew import large_groups
 from cohortree.panel import FEATURES, GDP_UNIT, KEY
-from cohortree.scratch import stage
 
 FIGURE = ("country", "indicator_name", "year")
 
@@ -69,12 +72,20 @@ def revise_panel(panel: DataFrame, changes: DataFrame) -> DataFrame:
 def revision_history(feed: DataFrame) -> DataFrame:
     """Each figure's versions: version_no, amount, n_updates, valid_from and valid_to.
 
-    A version is a run of updates that state the same amount. Sliced windows keep a figure that is
-    revised without end from landing in one task.
+    A version is a run of updates that state the same amount. Most figures have few updates and need
+    a single shuffle. Those that are revised without end go through sliced windows instead.
     """
+    stated = usable_updates(feed).select(*FIGURE, "published_at", "update_id", stated_amount().alias("amount"))
+    busy = Lookup(large_groups(stated, FIGURE).select("_key.*"))
+    history = _versions(busy.join(stated, FIGURE, "left_anti").repartition(*FIGURE), with_running_in_windows)
+    if busy.table.isEmpty():
+        return history
+    return history.union(_versions(busy.join(stated, FIGURE, "left_semi"), with_running))
+
+
+def _versions(updates: DataFrame, add_running: Callable[..., DataFrame]) -> DataFrame:
     amount = F.col("amount")
-    updates = usable_updates(feed).select(*FIGURE, "published_at", "update_id", stated_amount().alias("amount"))
-    ordered = with_running(
+    ordered = add_running(
         updates.distinct(),
         ["published_at", "update_id"],
         FIGURE,
@@ -93,9 +104,8 @@ def revision_history(feed: DataFrame) -> DataFrame:
         (F.col("after").isNull() | ~amount.eqNullSafe(F.col("after.amount"))).alias("closes"),
     ).where("opens OR closes")
     end = F.struct("position", "next_published_at")
-    runs = with_running(
-        stage(ends), ["position"], FIGURE, earlier=total_before(F.col("opens").cast("int")), next_end=following(end)
-    )
+    earlier = total_before(F.col("opens").cast("int"))
+    runs = add_running(ends, ["position"], FIGURE, earlier=earlier, next_end=following(end))
     last = F.when(F.col("closes"), end).otherwise(F.col("next_end"))
     return runs.where("opens").select(
         *FIGURE,

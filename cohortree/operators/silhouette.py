@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortree.functions.geometry import floating_cell
 from cohortree.operators.cluster_metrics import CLUSTER, cluster_moments
 from cohortree.operators.joins import attach
+from cohortree.operators.skew import spread_groups
 from cohortree.panel import FEATURES
 
 _GRID_BITS = 3
@@ -39,7 +40,7 @@ def approximate_silhouette(points: DataFrame, features: Sequence[str] = FEATURES
         return pd.DataFrame({**summary, "silhouette": _mean_score(year, features)})
 
     schema = "year int, n_points long, n_clusters int, silhouette double"
-    return cells.drop("_cell").groupBy("year").applyInPandas(score_year, schema).where("n_clusters > 1")
+    return spread_groups(cells.drop("_cell"), ["year"]).applyInPandas(score_year, schema).where("n_clusters > 1")
 
 
 def _mean_score(cells: pd.DataFrame, features: Sequence[str]) -> float:

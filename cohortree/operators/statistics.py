@@ -12,9 +12,8 @@ from cohortree.functions.moments import correlation, covariance, mean, squared_e
 from cohortree.functions.numbers import all_of, is_finite
 from cohortree.operators.features import with_grid_cells
 from cohortree.operators.joins import attach
-from cohortree.operators.ordering import first_rows, total_before, with_running
+from cohortree.operators.ordering import first_rows, number_rows
 from cohortree.panel import FEATURES
-from cohortree.scratch import stage
 
 _LARGEST_DRAWN = 1e15
 _QUANTILE_ACCURACY = 2_000
@@ -43,13 +42,7 @@ def year_outliers(points: DataFrame, count: int, features: Sequence[str] = FEATU
 
 def feature_correlation(points: DataFrame, x: str, y: str) -> DataFrame:
     """Per year: n_points, and the pearson and spearman correlations of two features."""
-    values = points.unpivot("year", [x, y], "feature", "value").groupBy("year", "feature", "value").count()
-    counted = with_running(values, ["value"], ["year", "feature"], below=total_before(F.col("count")))
-    ranks = stage(counted.select("year", "feature", "value", F.expr("below + (count + 1) / 2 AS rank")))
-    ranked = points.select("year", x, y)
-    for name in (x, y):
-        own = ranks.where(F.col("feature") == name).drop("feature").toDF("year", name, f"{name}_rank")
-        ranked = attach(ranked, own, ["year", name])
+    ranked = _with_mean_rank(_with_mean_rank(points.select("row_id", "year", x, y), x), y)
     return ranked.groupBy("year").agg(
         F.count("*").alias("n_points"),
         correlation(x, y).alias("pearson"),
@@ -57,6 +50,16 @@ def feature_correlation(points: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
+def _with_mean_rank(points: DataFrame, feature: str) -> DataFrame:
+    """Add <feature>_rank within the year. Equal values share the mean of their ranks."""
+    rank = f"{feature}_rank"
+    # Sorting on the other columns too lets a frequent value spread over several slices.
+    numbered = number_rows(points, rank, [feature, *points.drop("year", feature).columns], ["year"])
+    values = numbered.groupBy("year", feature).agg(F.count("*").alias("_rows"), F.avg(rank).alias("_shared"))
+    tied = attach(numbered, values.where("_rows > 1"), ["year", feature], "left")
+    return tied.select(*points.columns, F.coalesce("_shared", rank).alias(rank))
+
+
 def feature_quantiles(panel: DataFrame, percents: Sequence[int], features: Sequence[str] = FEATURES) -> DataFrame:
     """Per year, feature and pct: n_values, the number of finite values, and a sketch's estimate of the percentile."""
     values = panel.where("year IS NOT NULL").unpivot("year", list(features), "feature", "value").where(is_finite("value"))

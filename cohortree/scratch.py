@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,17 @@ _staged_in_scope: ContextVar[list[OwnFolder]] = ContextVar("staged_in_scope")
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cohortree-")
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if named:
+            context.setCheckpointDir(named)
+        elif re.fullmatch(r"local(\[.*\])?", context.master):
+            temporary = OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "cohortree")
+            context.setCheckpointDir(temporary.uri)
+            temporary.remove_at_exit()
+        else:
+            raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.functions.geometry import nearest_centroid
 from cohortree.functions.numbers import all_of
-from cohortree.operators.cluster_metrics import cluster_moments, listed_by_group
+from cohortree.operators.cluster_metrics import cluster_moments, listed_by_group, with_nearest
 from cohortree.panel import CLUSTERED_YEARS, FEATURES, KEY, labelled_points, points
 from cohortree.plans.clustering import cluster_by_period
 from cohortree.scratch import stage
@@ -39,8 +38,10 @@ def assign_clusters(rows: DataFrame, root: str, saved_results: DataFrame) -> Str
     models = stage(listed_by_group(centroids).withColumnRenamed("year", "model_year"))
     model_years = F.lit(models.agg(F.collect_set("model_year")).first()[0]).cast("array<int>")
     dated = points(rows).withColumn("model_year", F.array_max(F.filter(model_years, lambda year: year <= F.col("year"))))
-    scored = dated.join(models, "model_year", "left").withColumn("nearest", nearest_centroid(FEATURES, "clusters"))
-    labelled = scored.select("row_id", "year", "model_year", "nearest.label", "nearest.squared_distance")
+    scored = with_nearest(dated.join(models, "model_year", "left"))
+    labelled = scored.selectExpr(
+        "row_id", "year", "model_year", "nearest_label AS label", "nearest_distance AS squared_distance"
+    )
     writer = append_to(labelled, f"{root}/table", f"{root}/checkpoint")
     return StreamJob([writer], lambda: _read_appended(labelled, f"{root}/table"))
 

@@ -227,4 +227,4 @@ def test_confidence_keeps_the_labels_and_rates_every_point(spark, tables):
     rated = clustering.cluster_confidence(spark, tables).toPandas()
     assert_same_rows(rated[["row_id", "label"]], [(row["row_id"], row["label"]) for row in labelled(trees(tables))])
     assert rated.confidence.between(0, 1).all()
-    assert rated.n_resamples.mean() == pytest.approx(15, abs=0.5)
+    assert (rated.n_resamples == 10).all()

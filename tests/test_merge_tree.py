@@ -14,7 +14,7 @@ from cohortree.clustering.partners import cheapest_pairs, nearest_peers
 from cohortree.clustering.proximity import proximity_groups
 from cohortree.clustering.tiles import Sample, Tiling, as_clusters
 from cohortree.clustering.tree import MergeTree
-from cohortree.clustering.variants import cluster_with_confidence, resampled
+from cohortree.clustering.variants import cluster_with_confidence, random_halves
 from cohortree.session import TASK_ROWS, task_rows
 from tests import brute_force
 from tests.support import assert_same_rows, frame, records, settings
@@ -175,7 +175,7 @@ def test_confidence_is_lowest_for_a_point_halfway_between_mirror_images(spark):
     assert rated.idxmin() == -2 and rated.min() < 0.8 < rated.median()
 
     home, scores = np.array(brute_force.merge_tree(points).labels()), [[] for _ in points]
-    for _, drawn in resampled(rows, "id", 20, 0.75).toPandas().groupby("resample"):
+    for _, drawn in random_halves(rows, "id", 10).toPandas().groupby("resample"):
         at = np.sort(drawn.id) + 2
         again = np.array(brute_force.merge_tree(points[at]).labels())
         for point, label in zip(at, again):
