@@ -5,11 +5,9 @@ from cohortree.queries.common_sql import FINITE, POINTS, cells, current
 
 def _missing(table: str) -> str:
     return f"""
-SELECT '{table}' AS table_name, coalesce(name, 'total') AS column_name,
-       sum(lines)::BIGINT AS n_cells, sum(gaps)::BIGINT AS n_missing
-FROM (UNPIVOT (SELECT count(*) AS lines, count(*) - count(COLUMNS('^(country_name|code)$')),
-                      count(*) - count(nullif(isnan(COLUMNS('^y[0-9]+$')), true)) FROM {table})
-      ON COLUMNS(* EXCLUDE (lines)) INTO NAME name VALUE gaps)
+SELECT '{table}' AS table_name, coalesce(name, 'total') AS column_name, count(*) AS n_cells,
+       count(*) FILTER (cell IS NULL OR (name LIKE 'y%' AND cell IN ('nan', '-nan'))) AS n_missing
+FROM (SELECT COLUMNS(* EXCLUDE (line_id))::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
 GROUP BY ROLLUP (name)
 """
 
