@@ -16,7 +16,6 @@ from cohortree.plans.reporting import Atlas
 from cohortree.plans.revising import PanelStore
 from cohortree.session import build_session
 from cohortree.sources import tables
-from cohortree.sources.text_files import in_file_order, read_lines
 from cohortree.streaming import figures, panels
 from cohortree.streaming.job import read_inbox
 
@@ -43,7 +42,7 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def prepare_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare the panel from a folder of co2_*.csv and gdp_*.csv files whose years differ."""
-    preparation.run_preparation_from_lines(in_file_order(read_lines(spark, args.input), "line_id"), args.output)
+    preparation.run_preparation_from_files(spark, args.input, args.output)
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,7 +52,7 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cluster each year of a panel CSV and replace the yearly result folders."""
-    clustering.run_clustering(read_lines(spark, args.input), args.output, args.years, args.linkage)
+    clustering.run_clustering(spark, args.input, args.output, args.years, args.linkage)
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:

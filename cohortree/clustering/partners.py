@@ -64,7 +64,7 @@ def nearest_peers(rows: DataFrame, by: Sequence[str], features: Sequence[str], p
     place = [*by, *features]
     rows = rows.select(*place, point_id)
     heads = stage(first_rows(rows, count + 1, "_copy", [point_id], place))
-    searched = _nearest_points(heads.drop("_copy"), by, features, point_id, count)
+    searched = _nearest(heads.drop("_copy"), by, features, point_id, count)
 
     crowds = heads.groupBy(*place).agg(F.sort_array(F.collect_list(point_id)).alias("_heads"))
     later_copies = attach(rows, crowds.where(F.size("_heads") > count), place)
@@ -81,7 +81,7 @@ def cheapest_pairs(rows: DataFrame, by: Sequence[str], features: Sequence[str],
     """
     heads = first_rows(rows.select(*by, *features, point_id), 2, "_copy", [point_id], [*by, *features])
     spots = stage(heads.groupBy(*by, *features).agg(F.min(point_id).alias("_first"), F.max(point_id).alias("_second")))
-    apart = _nearest_points(spots, by, features, "_first", 1).select(
+    apart = _nearest(spots, by, features, "_first", 1).select(
         *by,
         (F.col("squared_distance") / 2).alias("cost"),
         F.least("_first", "peer_id").alias("left_id"),
@@ -93,7 +93,7 @@ def cheapest_pairs(rows: DataFrame, by: Sequence[str], features: Sequence[str],
     return best.select(*by, "scope", "pair.left_id", "pair.right_id", "pair.cost")
 
 
-def _nearest_points(rows: DataFrame, by: Sequence[str], features: Sequence[str], point_id: str, count: int) -> DataFrame:
+def _nearest(rows: DataFrame, by: Sequence[str], features: Sequence[str], point_id: str, count: int) -> DataFrame:
     """Nearest neighbours as cheapest partners: merging two points costs half their squared distance."""
     points = as_clusters(rows, by, features, point_id)
     census = Census.of(points)

@@ -74,7 +74,7 @@ def _cell(spot: Column, side: float) -> Column:
 
 def _summarise(points: DataFrame) -> DataFrame:
     """Per cell: its lowest `id`, its `size`, and a `summary` of its extent and its witnesses."""
-    extent = [f"{bound}(spot.{axis}) AS {axis}_{end}" for axis in "xy" for bound, end in (("min", "low"), ("max", "high"))]
+    extent = ["min(spot.x) AS x_low", "max(spot.x) AS x_high", "min(spot.y) AS y_low", "max(spot.y) AS y_high"]
     bounds = points.groupBy("cell").agg(F.min("id").alias("id"), F.count("*").alias("size"), *map(F.expr, extent))
     drawn = first_rows(points, _WITNESSES, "draw", [F.xxhash64("id"), "id"], ["cell"])
     witnesses = drawn.groupBy("cell").agg(F.collect_set(F.struct("spot.x", "spot.y")).alias("witnesses"))
@@ -111,7 +111,8 @@ def _look_closer(points: DataFrame, open_pairs: DataFrame, side: float, distance
     found = open_pairs.limit(0)
     while not open_pairs.isEmpty():
         needed = open_pairs.select(F.explode(F.array("p_cell", "q_cell")).alias("cell")).distinct()
-        points = stage(attach(points, needed, ["cell"], "left_semi").withColumn("cell", _cell(F.col("spot"), side / _ZOOM)))
+        points = attach(points, needed, ["cell"], "left_semi")
+        points = stage(points.withColumn("cell", _cell(F.col("spot"), side / _ZOOM)))
         parts = stage(_summarise(points).select(_cell(F.col("cell"), side).alias("outer"), "cell", "summary"))
         finer = open_pairs.selectExpr("a", "b", "p_cell AS p_outer", "q_cell AS q_outer")
         for end in ("p", "q"):

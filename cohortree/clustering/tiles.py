@@ -151,9 +151,7 @@ def boundless(dims: int) -> dict[str, Column]:
     return {"low": F.lit([-math.inf] * dims), "high": F.lit([math.inf] * dims)}
 
 
-def for_each_tile(
-    tiled: DataFrame, total: int, work: Callable[[pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
+def for_each_tile(tiled: DataFrame, total: int, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
     """Run `work` on bundles of whole tiles, with `tile` renumbered so that it differs between groups.
 
     Small tiles share a bundle, so that a million tiny groups cost no more than a few large ones.
@@ -183,7 +181,7 @@ def _cut_tiles(sampled: DataFrame, per_tile: int) -> DataFrame:
         low, high = _split_space(as_matrix(table["centre"]), per_tile * thinning)
         tile = table.select(["group", "tile"]).take(np.zeros(len(low), int))
         part = tile["tile"].to_numpy() * _FAN_OUT + np.arange(1, len(low) + 1)
-        return pa.table({"group": tile["group"], "tile": tile["tile"], "part": part, "part_low": low, "part_high": high})
+        return pa.table([*tile.columns, part, low, high], ["group", "tile", "part", "part_low", "part_high"])
 
     schema = extend_schema(sampled, ["group", "tile"], "part long, part_low array<double>, part_high array<double>")
     thinned = sampled.where(F.col("draw") * F.col("sampled") <= _SAMPLED_PER_TILE * _FAN_OUT)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortree.clustering.agglomerate import agglomerate
-from cohortree.clustering.keys import is_point
+from cohortree.clustering.keys import NEVER, is_point
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.tiles import Census, as_clusters
 from cohortree.operators.joins import attach
@@ -88,14 +88,17 @@ class MergeTree:
 
     def merges(self) -> DataFrame:
         """The dendrogram: per merge the `by` columns, node, left_id, right_id, n_points and sse."""
-        nodes = self.numbered()
-        own = nodes.where(~is_point(F.col("key"))).select("group", "key", "node", "size", "sse")
-        children = nodes.groupBy("group", F.col("parent").alias("key")).agg(
-            F.min("node").alias("left_id"), F.max("node").alias("right_id")
-        )
-        return own.join(children, ["group", "key"]).select(
-            *self.group_columns, "node", "left_id", "right_id", F.col("size").alias("n_points"), "sse"
+        # Each node reports once to itself and once to its parent; a merge hears from itself and two children.
+        reports = self.numbered().withColumn("merge", F.explode(F.array("key", "parent")))
+        heard = reports.where(~is_point(reports["merge"]) & (reports["merge"] != F.lit(NEVER)))
+        merges = heard.groupBy("group", "merge").agg(
+            F.max("node").alias("node"),
+            F.min("node").alias("left_id"),
+            F.max(F.when(F.col("key") != F.col("merge"), F.col("node"))).alias("right_id"),
+            F.max("size").alias("n_points"),
+            F.max("sse").alias("sse"),
         )
+        return merges.select(*self.group_columns, "node", "left_id", "right_id", "n_points", "sse")
 
     def leaf_order(self) -> DataFrame:
         """The input rows with their leaf_position and leaf_depth in the drawn tree."""

@@ -39,6 +39,11 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     return F.try_divide(covariance(x, y), F.sqrt(variance(x)) * F.sqrt(variance(y)))
 
 
+def slope(x: Column | str, y: Column | str) -> Column:
+    """The least-squares slope of y against x; null if x is constant."""
+    return F.try_divide(covariance(x, y), variance(x))
+
+
 def squared_error(features: Sequence[str]) -> Column:
     """The group's SSE: the sum of its rows' squared distances to their mean."""
     return F.count("*") * total(variance(name) for name in features)

@@ -88,7 +88,8 @@ def k_means(rows: DataFrame, features: Sequence[str], count: int, tolerance: flo
     """
     by = ["_all"]
     rows = stage(rows.withColumn("_all", F.lit(0)))
-    sample = rows.groupBy(*by, *features).count().orderBy(F.xxhash64(*features)).limit(_SEED_SAMPLE)
+    sample = rows.sample(_SEED_SAMPLE / max(rows.count(), _SEED_SAMPLE), seed=0).union(rows.limit(1))
+    sample = sample.groupBy(*by, *features).count()
 
     def seed(drawn: pd.DataFrame) -> pd.DataFrame:
         drawn = drawn.sort_values(list(features))

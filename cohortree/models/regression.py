@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortree.functions.moments import covariance, mean, variance
+from cohortree.functions.moments import covariance, mean, slope
 from cohortree.operators.joins import attach
 from cohortree.scratch import stage
 
@@ -17,7 +17,9 @@ def fit_emission_curve(points: DataFrame) -> DataFrame:
     first, because its square would otherwise be nearly collinear with it.
     """
     logs = points.select("year", "gdp", F.log("gdp").alias("x"), F.log("co2").alias("y"))
-    ranges = logs.groupBy("year").agg(F.avg("x").alias("centre"), F.min("gdp").alias("least"), F.max("gdp").alias("most"))
+    ranges = logs.groupBy("year").agg(
+        F.avg("x").alias("centre"), F.min("gdp").alias("least"), F.max("gdp").alias("most")
+    )
     centred = attach(logs, ranges, ["year"]).withColumn("u", F.expr("x - centre")).withColumn("v", F.expr("u * u"))
     moments = centred.groupBy("year", "centre").agg(
         F.count("*").alias("n_points"),
@@ -59,11 +61,8 @@ def estimate_co2(training: DataFrame, targets: DataFrame) -> DataFrame:
         "dy": F.col("y") - F.lag("y").over(country),
     }
     years = stage(known.join(asked, ["country", "year"], "full").withColumns(neighbours))
-
-    def slope(x: str, y: str) -> Column:
-        return F.coalesce(F.try_divide(covariance(x, y), variance(x)), F.lit(0.0))
-
-    fit = years.agg(slope("dx", "dy"), slope("x", "y"), F.avg("x"), F.avg("y"), F.min("y"), F.max("y")).first()
+    slopes = F.zeroifnull(slope("dx", "dy")), F.zeroifnull(slope("x", "y"))
+    fit = years.agg(*slopes, F.avg("x"), F.avg("y"), F.min("y"), F.max("y")).first()
     elasticity, across, mean_x, mean_y, lowest, highest = (F.lit(value).cast("double") for value in fit)
 
     def on_line(name: str) -> Column:

@@ -72,4 +72,5 @@ def _index(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     offers = reduce(DataFrame.unionByName, ranked).where(F.col("text").isNotNull())
     best = F.min(F.struct("rank", "iso_a3", "matched_by")).alias("best")
-    return offers.groupBy(F.lower("text").alias("spelling")).agg(best).select("spelling", "best.iso_a3", "best.matched_by")
+    spellings = offers.groupBy(F.lower("text").alias("spelling")).agg(best)
+    return spellings.select("spelling", "best.iso_a3", "best.matched_by")

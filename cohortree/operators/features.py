@@ -14,7 +14,8 @@ from cohortree.operators.joins import attach
 
 def standardise(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Divide each feature by its standard deviation within the group. A constant feature becomes 0."""
-    spreads = rows.groupBy(*by).agg(F.struct(*[F.sqrt(variance(name)).alias(name) for name in features]).alias("_spread"))
+    deviations = F.struct(*[F.sqrt(variance(name)).alias(name) for name in features])
+    spreads = rows.groupBy(*by).agg(deviations.alias("_spread"))
     scaled = {name: F.coalesce(F.try_divide(name, f"_spread.{name}"), F.lit(0.0)) for name in features}
     return attach(rows, spreads, by).withColumns(scaled).select(*rows.columns)
 

@@ -31,7 +31,8 @@ class Lookup:
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
         most_frequent = large_groups(rows, on).orderBy(F.desc("_tasks")).limit(_MOST_HOT_KEYS)
-        hot = stage(most_frequent.select("_key", F.least("_tasks", F.lit(most_tasks(rows.sparkSession))).alias("_salts")))
+        salts = F.least("_tasks", F.lit(most_tasks(rows.sparkSession)))
+        hot = stage(most_frequent.select("_key", salts.alias("_salts")))
         if hot.isEmpty():
             return rows.join(self.table, list(on), how)
 

@@ -28,7 +28,8 @@ def _missing_cells(rows: DataFrame) -> DataFrame:
         f"`{name}` IS NULL OR isnan(`{name}`)" if kind in ("float", "double") else f"`{name}` IS NULL"
         for name, kind in rows.dtypes
     ]
-    counts = rows.selectExpr("count(*) AS lines", f"array({', '.join(f'count_if({test})' for test in missing)}) AS gaps")
+    gaps = ", ".join(f"count_if({test})" for test in missing)
+    counts = rows.selectExpr("count(*) AS lines", f"array({gaps}) AS gaps")
     listed = counts.selectExpr("lines", "posexplode(array_append(gaps, aggregate(gaps, 0L, (a, b) -> a + b)))")
     return listed.select(
         F.get(F.lit([*rows.columns, "total"]), F.col("pos")).alias("column_name"),

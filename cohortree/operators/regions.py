@@ -48,7 +48,9 @@ def map_coverage(coded: DataFrame, regions: DataFrame) -> DataFrame:
 def cluster_population(coded: DataFrame, regions: DataFrame) -> DataFrame:
     """Per year, label and continent: the n_shapes covered, their population, and its share of the continent's."""
     regions = regions.fillna(UNKNOWN_CONTINENT, "continent")
-    per_code = regions.groupBy("iso_a3", "continent").agg(F.count("*").alias("shapes"), F.sum("pop_est").alias("people"))
+    per_code = regions.groupBy("iso_a3", "continent").agg(
+        F.count("*").alias("shapes"), F.sum("pop_est").alias("people")
+    )
     covered = attach(coded.select("year", "label", "iso_a3").distinct(), per_code, ["iso_a3"])
     totals = covered.groupBy("year", "label", "continent").agg(
         F.sum("shapes").alias("n_shapes"), F.sum("people").alias("population")

@@ -35,9 +35,8 @@ def approximate_silhouette(points: DataFrame, features: Sequence[str] = FEATURES
     cells = cluster_moments(attach(points, frames, CLUSTER).withColumn("_cell", cell), features, ["year", "_cell"])
 
     def score_year(year: pd.DataFrame) -> pd.DataFrame:
-        year = year.sort_values("label")
-        summary = {"year": year["year"].iloc[:1], "n_points": year["n_points"].sum(), "n_clusters": year["label"].nunique()}
-        return pd.DataFrame({**summary, "silhouette": _mean_score(year, features)})
+        score = _mean_score(year.sort_values("label"), features)
+        return pd.DataFrame([(year["year"].iloc[0], year["n_points"].sum(), year["label"].nunique(), score)])
 
     schema = "year int, n_points long, n_clusters int, silhouette double"
     return spread_groups(cells.drop("_cell"), ["year"]).applyInPandas(score_year, schema).where("n_clusters > 1")

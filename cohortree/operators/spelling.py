@@ -1,20 +1,20 @@
 """Finding all pairs of texts within two edits of each other, as an equi-join.
 
-A known text is cut into segments. Two edits can damage at most two of them, so a near text equals it
-outside some pair of segments. Both sides hash what lies outside each pair; only texts that share a
-hash, and so agree in most of their length, have their edit distance computed.
+Two such texts become equal when at most two characters are deleted from each. One edit lies where
+they first differ when read from the front, and the other where they first differ from the back. So
+deletions are only worth trying at a text's forks: the places where another text that agreed with it
+so far goes its own way. A text has few forks however long it is and however much wording it shares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST_EDITS = 2
+from cohortree.operators.joins import attach
+from cohortree.scratch import stage
 
-_SEGMENTS = 16
-_PADDING = "\x00\x00"
-"""Appended to both sides, which leaves distances as they are and gives every text two segments."""
+MOST_EDITS = 2
 
 
 def near_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -22,42 +22,42 @@ def near_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
 
     Each argument is a table of distinct texts in a single column.
     """
-    typed, known = typed.toDF("typed"), known.toDF("known")
-    stored = _segment_pairs(_padded(known).withColumn("width", F.length("text")))
-    index = stored.select("known", _signature("0", "0"))
-
-    # One edit makes its segment one longer, one shorter or neither. Two edits in the same segment
-    # look like one in it and one in its neighbour.
-    growth = F.explode(F.lit([-1, 0, 1]))
-    guesses = _padded(typed).withColumn("first_grew", growth).withColumn("second_grew", growth)
-    guesses = guesses.withColumn("width", F.expr("length(text) - first_grew - second_grew")).where("width >= 2")
-    probes = _segment_pairs(guesses).select("typed", _signature("first_grew", "second_grew"))
-
-    # Both sides grow a hundredfold after the scan, which the optimiser cannot see, so rule out a broadcast.
-    candidates = probes.join(index.hint("merge"), "signature").select("typed", "known").distinct()
+    texts = typed.select("*", F.lit(False)).union(known.select("*", F.lit(True))).toDF("text", "is_known")
+    variants = stage(_variants(_with_forks(stage(texts))))
+    probes = variants.where("NOT is_known").selectExpr("variant", "text AS typed")
+    index = variants.where("is_known").selectExpr("variant", "text AS known")
+    candidates = probes.join(index, "variant").select("typed", "known").distinct()
     return candidates.withColumn("edits", F.levenshtein("typed", "known", MOST_EDITS)).where("edits >= 0")
 
 
-def _padded(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("text", F.concat(texts[0], F.lit(_PADDING)))
-
-
-def _segment_pairs(texts: DataFrame) -> DataFrame:
-    """One row per text and pair i < j of the segments of a text that is `width` long."""
+def _with_forks(texts: DataFrame) -> DataFrame:
+    """Add front_forks and back_forks, as positions from 1. Those just outside the text delete nothing."""
+    readings = texts.withColumn("forward", F.explode(F.lit([True, False])))
+    readings = readings.withColumn("reading", F.expr("if(forward, text, reverse(text))"))
+    steps = readings.withColumn("read", F.expr("explode(sequence(0, length(text)))")).selectExpr(
+        *texts.columns,
+        "forward",
+        "read",
+        "xxhash64(forward, left(reading, read)) AS path",
+        "ascii(substr(reading, read + 1, 1)) + int(read < length(text)) AS next",
+    )
+    forks = steps.groupBy("path").agg(F.expr("min(next) < max(next) OR min(read) = 0 AS forks")).where("forks")
     return (
-        texts.withColumn("segments", F.least("width", F.lit(_SEGMENTS)))
-        .withColumn("j", F.expr("explode(sequence(1, segments - 1))"))
-        .withColumn("i", F.expr("explode(sequence(0, j - 1))"))
+        attach(steps, forks.select("path"), ["path"], "left_semi")
+        .groupBy(*texts.columns)
+        .agg(
+            F.expr("collect_list(if(forward, read + 1, NULL)) || array(0) AS front_forks"),
+            F.expr("collect_list(if(forward, NULL, length(text) - read)) || array(length(text) + 1) AS back_forks"),
+        )
     )
 
 
-def _signature(first_grew: str, second_grew: str) -> Column:
-    """A hash of the text before, between and after segments i and j, given how much each of the two grew."""
-
-    def start(segment: str) -> str:
-        return f"int(({segment}) * bigint(width) DIV segments)"
+def _variants(forked: DataFrame) -> DataFrame:
+    """A hash of each text without the characters at a front fork and at a later back fork.
 
-    before = f"substr(text, 1, {start('i')})"
-    between = f"substr(text, {start('i + 1')} + {first_grew} + 1, {start('j')} - {start('i + 1')})"
-    after = f"substr(text, {start('j + 1')} + {first_grew} + {second_grew} + 1)"
-    return F.expr(f"xxhash64(width, i, j, {before}, {between}, {after})").alias("signature")
+    The second may also directly follow the first, for texts that differ only by two adjacent characters.
+    """
+    firsts = forked.withColumn("first", F.explode("front_forks"))
+    pairs = firsts.withColumn("second", F.expr("explode(array_union(back_forks, array(first + 1)))"))
+    rest = "left(text, first - 1) || substr(text, first + 1, second - first - 1) || substr(text, second + 1)"
+    return pairs.where("first < second").selectExpr("text", "is_known", f"xxhash64({rest}) AS variant")

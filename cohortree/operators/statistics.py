@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortree.functions.geometry import squared_distance
-from cohortree.functions.moments import correlation, covariance, mean, squared_error, variance
+from cohortree.functions.moments import correlation, mean, slope, squared_error
 from cohortree.functions.numbers import all_of, is_finite
 from cohortree.operators.features import with_grid_cells
 from cohortree.operators.joins import attach
@@ -35,7 +35,8 @@ def year_outliers(points: DataFrame, count: int, features: Sequence[str] = FEATU
     """Each year's points farthest from its mean, with outlier_rank, squared_distance and its sse_share."""
     centre = F.struct(*[mean(name).alias(name) for name in features])
     years = points.groupBy("year").agg(centre.alias("_centre"), squared_error(features).alias("_sse"))
-    scored = attach(points, years, ["year"]).withColumn("squared_distance", squared_distance(features, F.col("_centre")))
+    distance = squared_distance(features, F.col("_centre"))
+    scored = attach(points, years, ["year"]).withColumn("squared_distance", distance)
     farthest = first_rows(scored, count, "outlier_rank", [F.desc("squared_distance"), "row_id"], ["year"])
     return farthest.withColumn("sse_share", F.try_divide("squared_distance", "_sse")).drop("_centre", "_sse")
 
@@ -62,10 +63,12 @@ def _with_mean_rank(points: DataFrame, feature: str) -> DataFrame:
 
 def feature_quantiles(panel: DataFrame, percents: Sequence[int], features: Sequence[str] = FEATURES) -> DataFrame:
     """Per year, feature and pct: n_values, the number of finite values, and a sketch's estimate of the percentile."""
-    values = panel.where("year IS NOT NULL").unpivot("year", list(features), "feature", "value").where(is_finite("value"))
+    values = panel.where("year IS NOT NULL").unpivot("year", list(features), "feature", "value")
+    values = values.where(is_finite("value"))
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     years = values.groupBy("year", "feature").agg(F.count("*").alias("n_values"), sketch.alias("estimate"))
-    listed = years.select("year", "feature", "n_values", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate")))
+    estimates = F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate")
+    listed = years.select("year", "feature", "n_values", F.inline(estimates))
     return listed.select("year", "feature", "pct", "n_values", "estimate")
 
 
@@ -74,6 +77,6 @@ def country_trends(series: DataFrame) -> DataFrame:
 
     A growth rate is the least-squares slope of the logarithm. Decoupled countries grew richer while emitting less.
     """
-    growth = [F.try_divide(covariance(F.log(name), "year"), variance("year")).alias(f"{name}_growth") for name in FEATURES]
+    growth = [slope("year", F.log(name)).alias(f"{name}_growth") for name in FEATURES]
     trends = series.groupBy("country").agg(F.count("*").cast("int").alias("n_years"), *growth).where("n_years > 1")
     return trends.withColumn("decoupled", F.expr("gdp_growth > 0 AND co2_growth < 0"))

@@ -16,7 +16,7 @@ from cohortree.panel import CLUSTERED_YEARS, FEATURES, points
 from cohortree.scratch import stage, staging_scope
 from cohortree.sources.panel_csv import HEADINGS, parse_panel_lines
 from cohortree.sources.result_folders import ResultFolders
-from cohortree.sources.text_files import write_report
+from cohortree.sources.text_files import read_lines, write_report
 
 _log = logging.getLogger(__name__)
 
@@ -33,13 +33,14 @@ def cluster_by_period(
 
 
 def run_clustering(
-    lines: DataFrame, output: str, years: range = CLUSTERED_YEARS, linkage: Linkage = Linkage.UNION
+    spark: SparkSession, location: str, output: str, years: range = CLUSTERED_YEARS, linkage: Linkage = Linkage.UNION
 ) -> DataFrame:
-    """Cluster the raw lines of panel files, replace the results at `output`, and return them as written.
+    """Cluster the panel files at `location`, replace the results at `output`, and return them as written.
 
     A report in `<output>/_lines` counts the headers, the unusable lines, those of other years and the points.
     """
-    results = ResultFolders(lines.sparkSession, output)
+    results = ResultFolders(spark, output)
+    lines = parse_panel_lines(read_lines(spark, location))
     kind = (
         F.when(F.col("line_text") == ",".join(HEADINGS), "header")
         .when(F.col("year").isNull() | ~all_finite(FEATURES), "unusable")
@@ -47,8 +48,11 @@ def run_clustering(
         .otherwise("other_year")
     )
     with staging_scope():
-        typed = stage(parse_panel_lines(lines).select("country", "year", *FEATURES, kind.alias("kind")))
-        results.overwrite(cluster_by_period(typed.drop("kind"), ["country", *FEATURES], years, linkage))
+        # Copies of a line are interchangeable. Telling them apart lets the sort spread them over tasks.
+        copy = F.monotonically_increasing_id().alias("copy")
+        typed = stage(lines.select("country", "year", *FEATURES, copy, kind.alias("kind")))
+        labelled = cluster_by_period(typed.drop("kind"), ["country", *FEATURES, "copy"], years, linkage)
+        results.overwrite(labelled.drop("copy"))
         write_report(typed.groupBy("kind").count(), f"{output}/_lines")
     return results.read().select("country", "year", *FEATURES, "label")
 

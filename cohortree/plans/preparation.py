@@ -27,7 +27,7 @@ from cohortree.operators.reshape import indicator_cells
 from cohortree.panel import GDP_UNIT, KEY
 from cohortree.scratch import stage, staging_scope
 from cohortree.sources.panel_csv import COLUMN_TYPES, read_panel_csv, write_panel_csv
-from cohortree.sources.text_files import write_report
+from cohortree.sources.text_files import read_lines, write_report
 from cohortree.sources.wide_csv import parse_wide_lines, read_wide
 
 CELL_ORDER = ("country", "year", "line_id")
@@ -56,7 +56,10 @@ def fill_cells(cells: DataFrame, within_country: bool = False, trace: Sequence[s
 
 
 def join_indicators(cells: DataFrame) -> DataFrame:
-    """Every pairing of a CO2 and a GDP cell of one country and year: co2_line_id, co2, gdp_line_id, gdp."""
+    """Every pairing of a CO2 and a GDP cell of one country and year: co2_line_id, co2, gdp_line_id, gdp.
+
+    A name may be frequent on either side, so its rows are left for adaptive execution to split.
+    """
     co2, gdp = (
         cells.where(F.col("indicator_name") == name).selectExpr(*KEY, f"line_id AS {name}_line_id", f"amount AS {name}")
         for name in ("co2", "gdp")
@@ -130,7 +133,8 @@ def run_preparation(
         write_panel_csv(build_panel(wide_cells(co2, gdp, registry), within_country), f"{output}/panel", in_order=True)
     panel = read_panel_csv(spark, f"{output}/panel")
     preview = filter_periods(panel, [GROUP_PREVIEW_YEAR if registry is None else COUNTRY_PREVIEW_YEAR])
-    preview.selectExpr("year", "co2 AS x", "gdp AS y", "country AS hover").write.parquet(f"{output}/preview", "overwrite")
+    scatter = preview.selectExpr("year", "co2 AS x", "gdp AS y", "country AS hover")
+    scatter.write.parquet(f"{output}/preview", "overwrite")
     return panel
 
 
@@ -141,12 +145,13 @@ def accept_wide_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     return parsed.cells
 
 
-def run_preparation_from_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Prepare the panel, groups included, from the raw lines of many wide files, and return it as written.
+def run_preparation_from_files(spark: SparkSession, location: str, output: str) -> DataFrame:
+    """Prepare the panel, groups included, from many wide files whose years differ, and return it as written.
 
     Under `output` it writes the `panel` and the `quarantine`.
     """
     with staging_scope():
+        lines = read_lines(spark, location, numbered=True)
         cells = stage(accept_wide_lines(lines, f"{output}/quarantine").drop("code"))
         write_panel_csv(build_panel(cells), f"{output}/panel", in_order=True)
-    return read_panel_csv(lines.sparkSession, f"{output}/panel")
+    return read_panel_csv(spark, f"{output}/panel")

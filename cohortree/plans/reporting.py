@@ -33,7 +33,8 @@ class Atlas:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Atlas:
         """Read the standard tables country_registry, country_aliases and world_shapes."""
-        return cls(*(read_table(spark, folder, name) for name in ("country_registry", "country_aliases", "world_shapes")))
+        names = ("country_registry", "country_aliases", "world_shapes")
+        return cls(*(read_table(spark, folder, name) for name in names))
 
     @property
     def regions(self) -> DataFrame:

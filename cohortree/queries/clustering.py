@@ -36,7 +36,7 @@ def cluster_by_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_panel_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole clustering job, from raw panel lines to one labelled CSV folder per year."""
-    return clustering.run_clustering(read_table(spark, folder, "panel_lines"), new_folder(spark, "results"))
+    return clustering.run_clustering(spark, table_location(folder, "panel_lines"), new_folder(spark, "results"))
 
 
 def cluster_with_groups(spark: SparkSession, folder: str) -> DataFrame:

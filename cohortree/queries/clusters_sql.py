@@ -64,7 +64,8 @@ FROM {LABELLED_POINTS} JOIN {CENTROIDS} USING (year, label) QUALIFY member_rank
 
 VARIANCE_SPLIT = f"""
 WITH years AS (SELECT year, count(*) AS n_points, {_SSE} AS total_sse FROM {LABELLED_POINTS} GROUP BY year),
-     clusters AS (SELECT year, count(*)::INT AS n_clusters, sum(sse) AS within_sse FROM ({CLUSTER_ERRORS}) GROUP BY year)
+     clusters AS (SELECT year, count(*)::INT AS n_clusters, sum(sse) AS within_sse
+                  FROM ({CLUSTER_ERRORS}) GROUP BY year)
 SELECT year, n_points, n_clusters, total_sse, within_sse, if(n_clusters = 1, 0, total_sse - within_sse) AS between_sse,
        between_sse / nullif(total_sse, 0) AS explained_share,
        between_sse / nullif(n_clusters - 1, 0) / nullif(within_sse / nullif(n_points - n_clusters, 0), 0)

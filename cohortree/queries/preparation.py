@@ -11,7 +11,7 @@ from cohortree.operators.countries import keep_known_codes
 from cohortree.operators.ordering import number_rows
 from cohortree.plans import preparation
 from cohortree.scratch import new_folder
-from cohortree.sources.tables import read_table
+from cohortree.sources.tables import read_table, table_location
 from cohortree.sources.wide_csv import write_wide_csv
 
 PREVIEW_ROWS = 5
@@ -29,7 +29,8 @@ def prepare_panel_with_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_panel_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The panel with groups, prepared from the raw lines of many wide files that cover different years."""
-    return preparation.run_preparation_from_lines(read_table(spark, folder, "wide_lines"), new_folder(spark, "panel"))
+    lines = table_location(folder, "wide_lines")
+    return preparation.run_preparation_from_files(spark, lines, new_folder(spark, "panel"))
 
 
 def prepare_panel_own_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortree.files import Location
 from cohortree.sources.tables import no_rows
@@ -54,8 +55,10 @@ class PartitionedTable:
         """
         writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location, mode="overwrite", partitionBy=self.column)
-        for emptied in set(partitions) - set(self.partitions_of(rows)):
-            write_partitioned(no_rows(self.spark, self.schema), f"{self.location}/{self.column}={emptied}", self.column)
+        for value in set(partitions) - set(self.partitions_of(rows)):
+            emptied = Location(self.spark, f"{self.location}/{self.column}={value}")
+            if emptied.exists():
+                write_partitioned(no_rows(self.spark, self.schema), emptied.uri, self.column)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return gather_for_writing(rows.select(*no_rows(self.spark, self.schema).columns), self.column)
+        return gather_for_writing(rows.select(*StructType.fromDDL(self.schema).names), self.column)

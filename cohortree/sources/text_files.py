@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortree.operators.joins import attach
 from cohortree.scratch import stage
+from cohortree.sources.tables import LINES
 
 _log = logging.getLogger(__name__)
 
@@ -26,20 +28,34 @@ _ROW_BITS = 33
 """`monotonically_increasing_id` counts a task's rows in this many low bits."""
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The raw lines of a file or folder of files: file_name and line_text."""
-    return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line_text"))
+def is_table(location: str) -> bool:
+    """Whether a location holds a Parquet table in place of the text files that the table was loaded from."""
+    return location.rstrip("/").endswith(".parquet")
+
+
+def read_lines(spark: SparkSession, location: str, numbered: bool = False) -> DataFrame:
+    """The raw lines of a file, a folder of files or a table: file_name, line_text and, if `numbered`, line_id."""
+    if is_table(location):
+        return spark.read.schema(LINES).parquet(location)
+    lines = spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line_text"))
+    return in_file_order(lines, "line_id") if numbered else lines
+
+
+def has_line_breaks_in_fields(spark: SparkSession, location: str) -> bool:
+    """Whether some line of these CSV files ends inside quotes. Only without such lines can a file be split."""
+    quotes = "length(value) - length(replace(value, '\"'))"
+    return not spark.read.text(location).where(f"({quotes}) & 1 = 1").isEmpty()
 
 
 def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     """Give rows that come straight from files a unique first column that rises by file path, then line."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     rows = stage(scanned.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_at")))
-    # One row per file split, no more than the scan's own list of splits.
+    # The window holds one row per file split, no more than the scan's own list of them.
     rank = F.row_number().over(Window.orderBy("_split")).cast("long") - 1
     splits = rows.select("_split").distinct().withColumn("_start", F.shiftleft(rank, _ROW_BITS))
     position = F.col("_start") + F.col("_at").bitwiseAND(2**_ROW_BITS - 1)
-    return rows.join(F.broadcast(splits), "_split").select(position.alias(name), *scanned.columns)
+    return attach(rows, splits, ["_split"]).select(position.alias(name), *scanned.columns)
 
 
 def write_report(summary: DataFrame, location: str) -> None:

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from cohortree.functions.csv_text import parse_as, split_record, unquote
 from cohortree.operators.joins import attach
 from cohortree.operators.reshape import year_columns
-from cohortree.sources.text_files import KEEP_EMPTY_TEXT, READ_OPTIONS, WRITE_OPTIONS, in_file_order
+from cohortree.sources.text_files import (
+    KEEP_EMPTY_TEXT,
+    READ_OPTIONS,
+    WRITE_OPTIONS,
+    has_line_breaks_in_fields,
+    in_file_order,
+    is_table,
+)
 
 COUNTRY_HEADING = "Country Name"
 CODE_HEADING = "Code"
@@ -23,8 +30,7 @@ _YEAR_HEADING = "[0-9]{4}"
 
 def read_wide(spark: SparkSession, location: str) -> DataFrame:
     """Read a wide table from Parquet if the location ends in `.parquet`, else from CSV."""
-    is_parquet = location.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(location) if is_parquet else read_wide_csv(spark, location)
+    return spark.read.parquet(location) if is_table(location) else read_wide_csv(spark, location)
 
 
 def read_wide_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -32,10 +38,12 @@ def read_wide_csv(spark: SparkSession, location: str) -> DataFrame:
 
     A cell that is not a number is missing. For files whose headers differ, see `parse_wide_lines`.
     """
-    raw = spark.read.csv(location, enforceSchema=False, **READ_OPTIONS, **KEEP_EMPTY_TEXT)
+    options = {**READ_OPTIONS, **KEEP_EMPTY_TEXT, "multiLine": has_line_breaks_in_fields(spark, location)}
+    raw = spark.read.csv(location, enforceSchema=False, **options)
     code = [F.col(CODE_HEADING).alias("code")] if CODE_HEADING in raw.columns else []
-    years = [F.expr(f"try_cast(`{year}` AS double) AS y{year}") for year in raw.columns if re.fullmatch(_YEAR_HEADING, year)]
-    return in_file_order(raw.select(raw[0].alias("country_name"), *code, *years), "line_id")
+    years = [heading for heading in raw.columns if re.fullmatch(_YEAR_HEADING, heading)]
+    amounts = [F.expr(f"try_cast(`{year}` AS double) AS y{year}") for year in years]
+    return in_file_order(raw.select(raw[0].alias("country_name"), *code, *amounts), "line_id")
 
 
 def write_wide_csv(wide: DataFrame, location: str) -> None:

@@ -60,8 +60,8 @@ def filled_series(feed: DataFrame, root: str, buckets: int = 16) -> StreamJob:
         series = upsert(FIGURE, keep=~F.col("removed"))(unfilled, batch)
         # A series has one row per year.
         so_far = Window.partitionBy("country", "indicator_name").orderBy("year")
-        donor = F.when(F.col("amount").isNotNull(), F.col("year"))
-        return series.withColumns({"amount": F.last("amount", True).over(so_far), "donor_year": F.max(donor).over(so_far)})
+        donor = F.max(F.when(F.col("amount").isNotNull(), F.col("year"))).over(so_far)
+        return series.withColumns({"amount": F.last("amount", True).over(so_far), "donor_year": donor})
 
     return StreamJob([revise(changes, table, f"{root}/checkpoint", refill)], lambda: table.read().drop("bucket"))
 

@@ -21,9 +21,10 @@ def ingest_lines(lines: DataFrame, root: str) -> StreamJob:
     parsed = parse_panel_lines(lines)
     complete = all_of(F.col(name).isNotNull() for name in (*KEY, *FEATURES))
     usable = parsed.where(complete).drop("file_name", "line_text")
+    rejected = parsed.where(~complete).select(*lines.columns)
     writers = [
         append_to(usable, f"{root}/table", f"{root}/checkpoint/table", ["year"]),
-        append_to(parsed.where(~complete).select(*lines.columns), f"{root}/quarantine", f"{root}/checkpoint/quarantine"),
+        append_to(rejected, f"{root}/quarantine", f"{root}/checkpoint/quarantine"),
     ]
     return StreamJob(writers, lambda: _read_appended(usable, f"{root}/table"))
 
@@ -37,7 +38,8 @@ def assign_clusters(rows: DataFrame, root: str, saved_results: DataFrame) -> Str
     # Staged, so that batches do not recompute it and Spark can choose the join by its true size.
     models = stage(listed_by_group(centroids).withColumnRenamed("year", "model_year"))
     model_years = F.lit(models.agg(F.collect_set("model_year")).first()[0]).cast("array<int>")
-    dated = points(rows).withColumn("model_year", F.array_max(F.filter(model_years, lambda year: year <= F.col("year"))))
+    model_year = F.array_max(F.filter(model_years, lambda year: year <= F.col("year")))
+    dated = points(rows).withColumn("model_year", model_year)
     scored = with_nearest(dated.join(models, "model_year", "left"))
     labelled = scored.selectExpr(
         "row_id", "year", "model_year", "nearest_label AS label", "nearest_distance AS squared_distance"
@@ -55,7 +57,8 @@ def live_clusters(rows: DataFrame, root: str, years: range = CLUSTERED_YEARS) ->
     def recluster(touched: list[int]) -> None:
         results.replace(touched, stage(cluster_by_period(seen.read(touched), years=years)))
 
-    return StreamJob([revise(points(rows, years), seen, f"{root}/checkpoint", upsert(["row_id"]), recluster)], results.read)
+    writer = revise(points(rows, years), seen, f"{root}/checkpoint", upsert(["row_id"]), recluster)
+    return StreamJob([writer], results.read)
 
 
 def _read_appended(stream: DataFrame, location: str) -> DataFrame:

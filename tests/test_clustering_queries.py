@@ -151,8 +151,8 @@ def test_dendrogram_costs_are_the_errors_of_the_points_themselves(spark, tables)
     for rows, tree in trees(tables):
         values = np.array([[row["co2"], row["gdp"]] for row in rows])
         for node in range(tree.n, len(tree.members)):
-            members = tree.members[node]
-            expected.append((rows[0]["year"], node, *tree.children[node], len(members), brute_force.sse(values[members])))
+            under = values[tree.members[node]]
+            expected.append((rows[0]["year"], node, *tree.children[node], len(under), brute_force.sse(under)))
     assert_same_rows(clustering.build_dendrogram(spark, tables), expected)
 
 
@@ -201,7 +201,8 @@ def test_cut_by_cost(spark, tables):
     for rows, tree in trees(tables):
         nodes = tree.alive_after(sum(error <= 25 for error in tree.sse) - 1)
         sizes = tree.spread(nodes, [len(tree.members[node]) for node in nodes])
-        expected += [(row["row_id"], row["year"], *cut) for row, *cut in zip(rows, lowest_ids(rows, tree, nodes), sizes)]
+        names = lowest_ids(rows, tree, nodes)
+        expected += [(row["row_id"], row["year"], name, size) for row, name, size in zip(rows, names, sizes)]
     assert_same_rows(clustering.cut_by_cost(spark, tables), expected)
 
 

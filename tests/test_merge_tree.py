@@ -154,7 +154,8 @@ def test_proximity_is_exact_where_witnesses_miss_the_only_link(cramped):
     groups = {
         "apart": apart,
         "bridged": np.vstack([apart, line[7] + 0.0011 * across]),
-        "exact": np.array([(0.0, 0.0), (0.25, 0.0), (0.25, -0.25), (0.51, 0.0), (1e300, 0.1), (1e300, 0.3), (-1e300, 0)]),
+        "exact": np.array([(0.0, 0.0), (0.25, 0.0), (0.25, -0.25), (0.51, 0.0)]),
+        "huge": np.array([(1e300, 0.1), (1e300, 0.3), (-1e300, 0)]),
         "chain": np.column_stack([np.random.default_rng(2).permutation(200) * 0.2, np.zeros(200)]),
     }
     rows, expected = [], []

@@ -110,7 +110,8 @@ def test_estimated_percentiles(spark, tables):
 def test_estimated_country_counts(spark, tables):
     exact = """
         WITH sent AS (
-            SELECT DISTINCT indicator_name, country, date_trunc('month', make_timestamp(epoch_us(published_at))) AS month
+            SELECT DISTINCT indicator_name, country,
+                   date_trunc('month', make_timestamp(epoch_us(published_at))) AS month
             FROM indicator_updates WHERE country IS NOT NULL AND year IS NOT NULL AND indicator_name IN ('co2', 'gdp'))
         SELECT indicator_name, month::DATE, count(*)::DOUBLE,
                (SELECT count(DISTINCT country)::DOUBLE FROM sent s
@@ -139,7 +140,8 @@ def test_predicted_labels_on_held_out_rows(spark, sample_tables, tmp_path):
     tested = rows[rows.role == "test"]
     accuracy = (tested.label == tested.predicted_label).mean()
     assert accuracy > 0.9
-    assert_same_rows(spark.read.csv(f"{tmp_path}/accuracy", "n long, share double", header=True), [(len(tested), accuracy)])
+    report = spark.read.csv(f"{tmp_path}/accuracy", "n long, share double", header=True)
+    assert_same_rows(report, [(len(tested), accuracy)])
 
     tampered = saved.withColumn("label", F.expr("if(row_id % 5 = 0, label + 1, label)"))
     again = learning.run_label_prediction(tampered, str(tmp_path))
@@ -195,7 +197,8 @@ def test_trajectory_clusters(spark, tables, tmp_path):
     assert found.n_rows.to_dict() == rows.country.value_counts()[paths.index].to_dict()
     assert list(found.label.drop_duplicates()) == list(range(6))
     means = paths.groupby(found.label).mean()
-    assert (brute_force.squared_distances(paths.to_numpy(), means.to_numpy()).argmin(axis=1) == found.label).mean() >= 0.98
+    nearest = brute_force.squared_distances(paths.to_numpy(), means.to_numpy()).argmin(axis=1)
+    assert (nearest == found.label).mean() >= 0.98
     stored = spark.read.parquet(f"{tmp_path}/mean_paths").drop("n_points", "sse")
     assert_same_rows(stored, [(label, *path) for label, path in enumerate(means.to_numpy().tolist())])
 

@@ -60,7 +60,8 @@ def test_salted_join_equals_a_plain_one(cramped, how):
 
 def test_salted_join_spreads_a_hot_key(cramped):
     joined = attach(lopsided(cramped), frame(cramped, [("hot", 1)], "key string, fact int"), ["key"], "left")
-    tasks = dict(records(joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))))
+    placed = joined.withColumn("task", F.spark_partition_id())
+    tasks = dict(records(placed.groupBy("key").agg(F.count_distinct("task"))))
     assert tasks["hot"] > 3 and tasks[None] > 1
 
 
@@ -73,8 +74,12 @@ def test_components_of_long_shuffled_chains(cramped):
     assert_same_rows(found, [(node, min(chain)) for chain in chains for node in chain])
 
 
+def near_by_brute_force(pairs):
+    return [(a, b, edits) for a, b in pairs if (edits := brute_force.edit_distance(a, b)) <= 2]
+
+
 def test_no_near_spelling_is_missed(spark):
-    draw, letters = random.Random(3), "abé𠮷"
+    draw, letters = random.Random(3), "a\x00é𠮷"
 
     def misspell(text):
         for _ in range(draw.randint(1, 3)):
@@ -84,10 +89,17 @@ def test_no_near_spelling_is_missed(spark):
 
     known = {"".join(draw.choices(letters, k=length)) for length in [*range(20), 31, 32, 33, 47, 90]}
     typed = {misspell(text) for text in sorted(known) for _ in range(25)}
-    close = [(a, b) for a in typed for b in known if abs(len(a) - len(b)) <= 2]
-    expected = [(a, b, edits) for a, b in close if (edits := brute_force.edit_distance(a, b)) <= 2]
     found = near_pairs(*(frame(spark, zip(texts), "text string") for texts in (typed, known)))
-    assert_same_rows(found, expected)
+    assert_same_rows(found, near_by_brute_force((a, b) for a in typed for b in known if abs(len(a) - len(b)) <= 2))
+
+
+def test_every_short_pair_is_found_without_help_from_other_texts(spark):
+    words = ["".join(letters) for length in range(6) for letters in itertools.product("ab", repeat=length)]
+    # A frame of its own keeps each pair far from all others, so its only forks are those between its two texts.
+    frames = (chr(0x4E00 + number) * 3 for number in itertools.count())
+    pairs = [(edge + a + edge, edge + b + edge) for (a, b), edge in zip(itertools.product(words, words), frames)]
+    found = near_pairs(*(frame(spark, zip(texts), "text string") for texts in zip(*pairs)))
+    assert_same_rows(found, near_by_brute_force(pairs))
 
 
 def test_suggested_aliases_are_the_nearest_entries(spark, tables):
