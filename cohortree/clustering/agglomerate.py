@@ -81,7 +81,7 @@ def _by_copies(crowded: DataFrame) -> DataFrame:
     is node 2m - 1 - t, and the leading bits of that number name its branch at any depth.
     """
     copies = number_rows(crowded, "copy", ["key"], _SPOT)
-    copies = attach(copies, crowded.groupBy(*_SPOT).agg(F.count("*").alias("copies")), _SPOT)
+    copies = attach(copies, copies.groupBy(*_SPOT).agg(F.count("*").alias("copies")), _SPOT)
     depth = f"greatest(ceil(log2(2 * copies / {task_rows(crowded.sparkSession)})), 0)"
     branch = F.expr(f"shiftright(heap_no, int(length(bin(heap_no)) - 1 - {depth}))")
     tile = F.xxhash64("centre").bitwiseXOR(branch).alias("tile")

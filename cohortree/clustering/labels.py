@@ -38,11 +38,13 @@ def cluster(
         return _label_in_tasks(points, census.total, linkage, truncate)
     large = Lookup(points.groupBy("group").count().where(F.col("count") > limit))
     large_census = Census.of_counts(large.table)
-    tree = MergeTree.grow(large.join(points, ["group"], "left_semi"), large_census, by, len(features), linkage)
+    rest = census.total - large_census.total
+    split = large.join(points, ["group"], "left_semi") if rest else points
+    tree = MergeTree.grow(split, large_census, by, len(features), linkage)
     labelled = tree.assign(auto_cut(tree, truncate), "label")
-    if rest := census.total - large_census.total:
-        return labelled.union(_label_in_tasks(large.join(points, ["group"], "left_anti"), rest, linkage, truncate))
-    return labelled
+    if not rest:
+        return labelled
+    return labelled.union(_label_in_tasks(large.join(points, ["group"], "left_anti"), rest, linkage, truncate))
 
 
 def _label_in_tasks(points: DataFrame, total: int, linkage: Linkage, truncate: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortree.clustering.labels import cluster
@@ -52,7 +52,7 @@ def run_clustering(
         copy = F.monotonically_increasing_id().alias("copy")
         typed = stage(lines.select("country", "year", *FEATURES, copy, kind.alias("kind")))
         labelled = cluster_by_period(typed.drop("kind"), ["country", *FEATURES, "copy"], years, linkage)
-        results.overwrite(labelled.drop("copy"))
+        results.overwrite(labelled.drop("copy"), gathered=True)
         write_report(typed.groupBy("kind").count(), f"{output}/_lines")
     return results.read().select("country", "year", *FEATURES, "label")
 
@@ -73,5 +73,5 @@ def resume_clustering(
         with staging_scope():
             due = filter_periods(points(panel, years), step)
             if not due.isEmpty():
-                results.replace_years(cluster_by_period(due, years=years))
+                results.replace_years(cluster_by_period(due, years=years), gathered=True)
     return pending

@@ -36,5 +36,5 @@ def _cluster_and_plot(panel: DataFrame, root: str, years: range) -> None:
     spark = panel.sparkSession
     with staging_scope():
         parsed_once = stage(panel.withColumnRenamed("row_index", "row_id"))
-        ResultFolders(spark, f"{root}/results").overwrite(cluster_by_period(parsed_once, years=years))
+        ResultFolders(spark, f"{root}/results").overwrite(cluster_by_period(parsed_once, years=years), gathered=True)
     run_scatter_report(spark, f"{root}/results", f"{root}/scatter", years)

@@ -45,8 +45,8 @@ class PanelStore:
     def recluster(self, run_no: int, years: Collection[int] | None = None) -> None:
         """Replace the results of these years, or of all, marking the new rows with `run_no`."""
         with staging_scope():
-            labelled = cluster_by_period(self.panel.read(years), ["country"]).withColumn("run_no", F.lit(run_no))
+            labelled = stage(cluster_by_period(self.panel.read(years), ["country"]).withColumn("run_no", F.lit(run_no)))
             if years is None:
                 self.results.overwrite(labelled)
             else:
-                self.results.replace(years, stage(labelled))
+                self.results.replace(years, labelled)

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortree.files import Location
+from cohortree.session import most_tasks
 from cohortree.sources.tables import no_rows
 
 
 def gather_for_writing(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files. Spark splits the partitions that are large."""
-    return rows.hint("rebalance", column)
+    """Bring each partition's rows together, so that it gets few files, while cutting large ones into even parts.
+
+    The rows are evaluated once more, to find the cuts.
+    """
+    return rows.repartitionByRange(most_tasks(rows.sparkSession), column, F.xxhash64(*rows.columns))
 
 
 def write_partitioned(rows: DataFrame, location: str, column: str) -> None:

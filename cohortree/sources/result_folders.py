@@ -65,15 +65,18 @@ class ResultFolders:
         rows = self.read(years, **KEEP_EMPTY_TEXT)
         return rows if "row_id" in rows.columns else in_file_order(rows, "row_id")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything at the location by the rows that have a year. Other years are gone afterwards."""
-        self._move_in(self._root, _write_years(rows, self._root))
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace everything at the location by the rows that have a year. Other years are gone afterwards.
 
-    def replace_years(self, rows: DataFrame) -> None:
+        `gathered` skips a shuffle for rows whose tasks each hold few years, as after clustering.
+        """
+        self._move_in(self._root, _write_years(rows, self._root, gathered))
+
+    def replace_years(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the folders of the years in these rows and leave all others untouched."""
         incoming = OwnFolder(self._spark, self._root.uri, "incoming")
         try:
-            written, present = set(_write_years(rows, incoming)), set(self.years())
+            written, present = set(_write_years(rows, incoming, gathered)), set(self.years())
             self._move_in(incoming, written - present)
             for year in sorted(written & present):
                 fresh = self._spark.read.csv(f"{incoming.uri}/{_PARTITION}={year}", rows.schema, **READ_OPTIONS)
@@ -94,10 +97,10 @@ class ResultFolders:
             list(pool.map(move, years))
 
 
-def _write_years(rows: DataFrame, target: Location) -> list[int]:
+def _write_years(rows: DataFrame, target: Location, gathered: bool) -> list[int]:
     """Write all years in a single job, a partition each, and return the years written."""
     dated = rows.where(F.col("year").isNotNull()).withColumn(_PARTITION, F.col("year"))
-    writer = gather_for_writing(dated, _PARTITION).write.partitionBy(_PARTITION)
+    writer = (dated if gathered else gather_for_writing(dated, _PARTITION)).write.partitionBy(_PARTITION)
     writer.option("partitionOverwriteMode", "static").csv(target.uri, mode="overwrite", **WRITE_OPTIONS)
     return _years_in(target, f"{_PARTITION}=")
 
