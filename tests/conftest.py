@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from cohortree.session import TASK_ROWS, build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import Query, settings
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +60,25 @@ def tables(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def results(request: pytest.FixtureRequest, spark: SparkSession, tables: str) -> dict[Query, Future[pa.Table]]:
+    """Runs the queries of all selected tests side by side, since on small tables each leaves most cores idle."""
+    wanted = [item.callspec.params["query"] for item in request.session.items if "result" in item.fixturenames]
+
+    def run(query: Query) -> pa.Table:
+        return query(spark, tables).toArrow()
+
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        pools = {query: streams if query.__name__.startswith("stream_") else batches for query in wanted}
+        return {query: pool.submit(run, query) for query, pool in pools.items()}
+
+
+@pytest.fixture
+def result(results: dict[Query, Future[pa.Table]], query: Query) -> pa.Table:
+    """The result on `tables` of the query that the test names with `checks`."""
+    return results[query].result()
+
+
 @pytest.fixture
 def cramped(spark: SparkSession) -> Iterator[SparkSession]:
     """A session in which a few hundred rows behave like a huge table: nothing fits a task, a batch or a broadcast."""

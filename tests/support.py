@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,6 +12,7 @@ from typing import Any
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,12 @@ from cohortree.sources.tables import SCHEMAS, table_location
 TABLES = ("co2_wide", "gdp_wide", *SCHEMAS)
 
 Rows = DataFrame | pa.Table | pd.DataFrame | Iterable[tuple]
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def checks(*queries: Query) -> pytest.MarkDecorator:
+    """Run a test once for each of these queries."""
+    return pytest.mark.parametrize("query", queries, ids=[query.__name__ for query in queries])
 
 
 @contextmanager

@@ -3,7 +3,6 @@
 from functools import cache
 
 import numpy as np
-import pytest
 
 from cohortree.functions.display import PALETTE
 from cohortree.queries import clustering, reports, updates
@@ -13,7 +12,7 @@ from cohortree.queries.preparation_sql import COUNTRY_PANEL, GROUP_PANEL
 from cohortree.queries.reports_sql import COUNTRY_CODES, MAP_LAYER
 from cohortree.queries.updates_sql import REVISED_PANEL
 from tests import brute_force
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, checks, records, run_sql
 
 YEARLY_POINTS = f"FROM {CLUSTERED_POINTS} ORDER BY row_id"
 CLUSTERED = f"year BETWEEN 1965 AND 2018 AND {FINITE}"
@@ -36,76 +35,84 @@ def labelled(groups, truncate=False):
 
 
 def assert_has_rows(actual, expected):
-    assert_same_rows(actual, [tuple(row[name] for name in actual.columns) for row in expected])
+    assert_same_rows(actual, [tuple(row[name] for name in actual.column_names) for row in expected])
 
 
-@pytest.mark.parametrize(
-    "query", [clustering.cluster_by_period, clustering.assign_labels, updates.stream_cluster_by_period]
-)
-def test_yearly_labels(spark, tables, query):
-    assert_has_rows(query(spark, tables), labelled(trees(tables)))
+@checks(clustering.cluster_by_period, clustering.assign_labels, updates.stream_cluster_by_period)
+def test_yearly_labels(result, tables):
+    assert_has_rows(result, labelled(trees(tables)))
 
 
-def test_labels_joined_to_all_rows(spark, tables):
+@checks(clustering.attach_labels)
+def test_labels_joined_to_all_rows(result, tables):
     labels = {row["row_id"]: row["label"] for row in labelled(trees(tables))}
     rows = records(run_sql(tables, "FROM panel_points WHERE year BETWEEN 1965 AND 2018"))
-    assert_same_rows(clustering.attach_labels(spark, tables), [(*row, labels.get(row[0])) for row in rows])
+    assert_same_rows(result, [(*row, labels.get(row[0])) for row in rows])
 
 
-def test_literal_cut_loses_the_rows_after_an_outlier(spark, tables):
+@checks(clustering.cluster_by_period_truncated)
+def test_literal_cut_loses_the_rows_after_an_outlier(result, tables):
     expected = [{**row, "lost": row["label"] is None} for row in labelled(trees(tables), truncate=True)]
     assert any(row["lost"] for row in expected)
-    assert_has_rows(clustering.cluster_by_period_truncated(spark, tables), expected)
+    assert_has_rows(result, expected)
 
 
-def test_least_increase(spark, tables):
-    assert_has_rows(clustering.cluster_by_increase(spark, tables), labelled(trees(tables, union=False)))
+@checks(clustering.cluster_by_increase)
+def test_least_increase(result, tables):
+    assert_has_rows(result, labelled(trees(tables, union=False)))
 
 
-def test_standardised_features(spark, tables):
+@checks(clustering.cluster_standardised)
+def test_standardised_features(result, tables):
     scaled = ", ".join(
         f"coalesce({name} / nullif(stddev_pop({name}) OVER (PARTITION BY year), 0), 0) AS {name}"
         for name in ("co2", "gdp")
     )
     statement = f"SELECT * REPLACE ({scaled}) {YEARLY_POINTS}"
-    assert_has_rows(clustering.cluster_standardised(spark, tables), labelled(trees(tables, statement)))
+    assert_has_rows(result, labelled(trees(tables, statement)))
 
 
-def test_levels_with_growth(spark, tables):
+@checks(clustering.cluster_with_growth)
+def test_levels_with_growth(result, tables):
     statement = f"""
         WITH series AS {current(f"FROM {POINTS}")}
         SELECT p.*, p.co2 - q.co2 AS dx, p.gdp - q.gdp AS dy
         FROM series p JOIN series q ON q.country = p.country AND q.year = p.year - 5
         WHERE p.year BETWEEN 1965 AND 2018 ORDER BY p.row_id"""
     expected = labelled(trees(tables, statement, features=("co2", "gdp", "dx", "dy")))
-    assert_has_rows(clustering.cluster_with_growth(spark, tables), expected)
+    assert_has_rows(result, expected)
 
 
-def test_within_continents(spark, tables):
+@checks(clustering.cluster_by_continent)
+def test_within_continents(result, tables):
     statement = f"""
         SELECT *, coalesce((SELECT first(continent ORDER BY shape_id) FROM world_shapes s WHERE s.iso_a3 = c.iso_a3),
                            'unknown') AS continent
         FROM {CLUSTERED_POINTS} JOIN (SELECT row_id, iso_a3 FROM ({COUNTRY_CODES})) c USING (row_id) ORDER BY row_id"""
     expected = labelled(trees(tables, statement, by=("year", "continent")))
-    assert_has_rows(clustering.cluster_by_continent(spark, tables), expected)
+    assert_has_rows(result, expected)
 
 
-def test_eras_of_each_country(spark, tables):
+@checks(clustering.cluster_country_eras)
+def test_eras_of_each_country(result, tables):
     statement = f"FROM {POINTS} WHERE country IS NOT NULL ORDER BY year, row_id"
-    assert_has_rows(clustering.cluster_country_eras(spark, tables), labelled(trees(tables, statement, by=("country",))))
+    assert_has_rows(result, labelled(trees(tables, statement, by=("country",))))
 
 
-def test_raw_lines_to_yearly_folders(spark, tables):
+@checks(clustering.cluster_panel_files)
+def test_raw_lines_to_yearly_folders(result, tables):
     statement = f"FROM ({TYPED_PANEL_LINES}) WHERE {CLUSTERED} ORDER BY country NULLS FIRST, co2, gdp"
-    assert_has_rows(clustering.cluster_panel_files(spark, tables), labelled(trees(tables, statement)))
+    assert_has_rows(result, labelled(trees(tables, statement)))
 
 
-def test_groups_from_start_to_end(spark, tables):
+@checks(clustering.cluster_with_groups)
+def test_groups_from_start_to_end(result, tables):
     statement = f"FROM ({GROUP_PANEL}) WHERE year BETWEEN 1990 AND 2013 AND {FINITE} ORDER BY row_index"
-    assert_has_rows(clustering.cluster_with_groups(spark, tables), labelled(trees(tables, statement)))
+    assert_has_rows(result, labelled(trees(tables, statement)))
 
 
-def test_indicators_to_map(spark, tables):
+@checks(reports.indicators_to_map)
+def test_indicators_to_map(result, tables):
     points = f"FROM ({COUNTRY_PANEL}) WHERE {CLUSTERED} ORDER BY row_index"
     labels = {row["row_index"]: row["label"] for row in labelled(trees(tables, points))}
     counts = {rows[0]["year"]: len(tree.auto_cut()) for rows, tree in trees(tables, points)}
@@ -114,24 +121,27 @@ def test_indicators_to_map(spark, tables):
         (row, shape, year, *place, labels[row], PALETTE[labels[row] % 10], f"YEAR: {year} - CLUSTER: {counts[year]}")
         for row, shape, year, *place, _, _, _ in records(run_sql(tables, unlabelled))
     ]
-    assert_same_rows(reports.indicators_to_map(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_reclustering_equals_a_fresh_run(spark, tables):
+@checks(updates.recluster_revised_years)
+def test_reclustering_equals_a_fresh_run(result, tables):
     statement = f"""
         SELECT *, if(year IN (SELECT year FROM indicator_updates WHERE published_at >= '2022-12-01 00:00:00+00'
                               AND country IS NOT NULL AND indicator_name IN ('co2', 'gdp')), 2, 1) AS run_no
         FROM ({REVISED_PANEL}) WHERE {CLUSTERED} ORDER BY country"""
-    assert_has_rows(updates.recluster_revised_years(spark, tables), labelled(trees(tables, statement)))
+    assert_has_rows(result, labelled(trees(tables, statement)))
 
 
-def test_saved_labels_against_new_ones(spark, tables):
+@checks(clustering.verify_saved_labels)
+def test_saved_labels_against_new_ones(result, tables):
     statement = f"SELECT *, label AS saved FROM {LABELLED_POINTS} WHERE {CLUSTERED} ORDER BY row_id"
     pairs = [(row["year"], row["saved"], row["label"]) for row in labelled(trees(tables, statement))]
-    assert_same_rows(clustering.verify_saved_labels(spark, tables), [(*p, pairs.count(p)) for p in set(pairs)])
+    assert_same_rows(result, [(*p, pairs.count(p)) for p in set(pairs)])
 
 
-def test_pooled_years(spark, tables):
+@checks(clustering.cluster_pooled_years)
+def test_pooled_years(result, tables):
     points = run_sql(tables, YEARLY_POINTS).to_pandas()
     values = points[["co2", "gdp"]].to_numpy()
     _, cell = np.unique(np.floor(values / [0.5, 0.125]) + 0.0, axis=0, return_inverse=True)
@@ -143,89 +153,98 @@ def test_pooled_years(spark, tables):
     )
     nodes = sorted(tree.cut_into(10), key=lambda node: tuple(values[np.isin(cell, tree.members[node])].mean(axis=0)))
     expected = points[["row_id", "country", "year"]].assign(label=np.array(tree.spread(nodes))[cell])
-    assert_same_rows(clustering.cluster_pooled_years(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_dendrogram_costs_are_the_errors_of_the_points_themselves(spark, tables):
+@checks(clustering.build_dendrogram)
+def test_dendrogram_costs_are_the_errors_of_the_points_themselves(result, tables):
     expected = []
     for rows, tree in trees(tables):
         values = np.array([[row["co2"], row["gdp"]] for row in rows])
         for node in range(tree.n, len(tree.members)):
             under = values[tree.members[node]]
             expected.append((rows[0]["year"], node, *tree.children[node], len(under), brute_force.sse(under)))
-    assert_same_rows(clustering.build_dendrogram(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_leaves_under_every_merge(spark, tables):
+@checks(clustering.expand_leaves)
+def test_leaves_under_every_merge(result, tables):
     expected = []
     for rows, tree in trees(tables):
         depth = tree.depths()
         for node in range(tree.n, len(tree.members)):
             expected += [(rows[0]["year"], node, rows[p]["row_id"], depth[p] - depth[node]) for p in tree.members[node]]
-    assert_same_rows(clustering.expand_leaves(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_leaf_order(spark, tables):
+@checks(clustering.dendrogram_leaf_order)
+def test_leaf_order(result, tables):
     expected = [
         (row["row_id"], row["year"], tree.members[-1].index(point), depth)
         for rows, tree in trees(tables)
         for point, (row, depth) in enumerate(zip(rows, tree.depths()))
     ]
-    assert_same_rows(clustering.dendrogram_leaf_order(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_automatic_cut(spark, tables):
+@checks(clustering.auto_cut)
+def test_automatic_cut(result, tables):
     expected = [
         (rows[0]["year"], label, node, len(tree.members[node]), tree.sse[node], len(tree.auto_cut()))
         for rows, tree in trees(tables)
         for label, node in enumerate(tree.auto_cut())
     ]
-    assert_same_rows(clustering.auto_cut(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
 def lowest_ids(rows, tree, nodes):
     return tree.spread(nodes, [rows[min(tree.members[node])]["row_id"] for node in nodes])
 
 
-def test_cuts_by_count(spark, tables):
+@checks(clustering.cut_fixed_count)
+def test_cuts_by_count(result, tables):
     expected = [
         (row["row_id"], row["year"], *names)
         for rows, tree in trees(tables)
         for row, *names in zip(rows, *(lowest_ids(rows, tree, tree.cut_into(count)) for count in (3, 5, 10)))
     ]
-    assert_same_rows(clustering.cut_fixed_count(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_cut_by_cost(spark, tables):
+@checks(clustering.cut_by_cost)
+def test_cut_by_cost(result, tables):
     expected = []
     for rows, tree in trees(tables):
         nodes = tree.alive_after(sum(error <= 25 for error in tree.sse) - 1)
         sizes = tree.spread(nodes, [len(tree.members[node]) for node in nodes])
         names = lowest_ids(rows, tree, nodes)
         expected += [(row["row_id"], row["year"], name, size) for row, name, size in zip(rows, names, sizes)]
-    assert_same_rows(clustering.cut_by_cost(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_elbow_curve(spark, tables):
+@checks(clustering.elbow_curve)
+def test_elbow_curve(result, tables):
     expected = []
     for rows, tree in trees(tables):
         for count in range(1, min(tree.n, 10) + 1):
             within = sum(tree.sse[node] for node in tree.cut_into(count))
             largest = max(len(tree.members[node]) for node in tree.cut_into(count))
             expected.append((rows[0]["year"], count, within, within / tree.sse[-1] if tree.sse[-1] else None, largest))
-    assert_same_rows(clustering.elbow_curve(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_proximity_groups(spark, tables):
+@checks(clustering.proximity_groups)
+def test_proximity_groups(result, tables):
     expected = []
     for rows, _ in trees(tables):
         first = brute_force.chained(np.array([[row["co2"], row["gdp"]] for row in rows]), 0.25).tolist()
         expected += [(row["row_id"], row["year"], rows[at]["row_id"], first.count(at)) for row, at in zip(rows, first)]
-    assert_same_rows(clustering.proximity_groups(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_confidence_keeps_the_labels_and_rates_every_point(spark, tables):
-    rated = clustering.cluster_confidence(spark, tables).toPandas()
+@checks(clustering.cluster_confidence)
+def test_confidence_keeps_the_labels_and_rates_every_point(result, tables):
+    rated = result.to_pandas()
     assert_same_rows(rated[["row_id", "label"]], [(row["row_id"], row["label"]) for row in labelled(trees(tables))])
     assert rated.confidence.between(0, 1).all()
     assert (rated.n_resamples == 10).all()

@@ -1,6 +1,9 @@
 """Merge trees on Spark: cases worked by hand, and groups too large for one task."""
 
 import logging
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from math import inf, nan
 
 import numpy as np
@@ -87,15 +90,19 @@ def test_a_feature_that_is_not_finite_is_refused(spark, value):
         MergeTree.build(frame(spark, [(0, "a", 1.0, 1.0), (1, "a", value, 1.0)], SCHEMA), ["part"], XY, "id")
 
 
-@pytest.mark.parametrize("linkage", Linkage)
-def test_split_groups_give_the_exact_tree(cramped, linkage, caplog, monkeypatch):
+def test_split_groups_give_the_exact_tree(cramped, caplog, monkeypatch):
     monkeypatch.setattr(tree, "_SCANNED_BLOCK", 16)
     monkeypatch.setattr(tree, "_WIDE_BLOCK", 64)
     monkeypatch.setattr(agglomerate, "_STALLED_SHARE", 0.6)
+    with caplog.at_level(logging.INFO, agglomerate.__name__), ThreadPoolExecutor() as pool:
+        list(pool.map(partial(check_split_groups, cramped, caplog), Linkage))
+
+
+def check_split_groups(spark, caplog, linkage):
     groups = large_groups()
-    with caplog.at_level(logging.INFO, agglomerate.__name__):
-        built = MergeTree.build(table(cramped, groups), ["part"], XY, "id", linkage)
-    assert all(f"by {way}" in caplog.text for way in ("space", "copies", "partner"))
+    built = MergeTree.build(table(spark, groups), ["part"], XY, "id", linkage)
+    passes = [record.getMessage() for record in caplog.records if record.thread == threading.get_ident()]
+    assert {message.split()[-1] for message in passes} == {"space", "copies", "partner"}
 
     expected = {name: brute_force.merge_tree(points, linkage == Linkage.UNION) for name, points in groups.items()}
     merges = [(name, node, t) for name, t in expected.items() for node in range(t.n, len(t.members))]

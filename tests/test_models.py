@@ -12,7 +12,7 @@ from cohortree.queries import clusters, models, quality, reports, updates
 from cohortree.queries.common_sql import CLUSTERED_POINTS, LABELLED_POINTS, POINTS
 from cohortree.sources.tables import PANEL, read_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame, records, run_sql
+from tests.support import assert_same_rows, checks, frame, records, run_sql
 
 XY = ["co2", "gdp"]
 
@@ -21,7 +21,8 @@ def by_year(folder, source):
     return run_sql(folder, f"FROM {source} ORDER BY row_id").to_pandas().groupby("year")
 
 
-def test_refined_clusters(spark, tables):
+@checks(models.refine_clusters)
+def test_refined_clusters(result, tables):
     expected = []
     for _, rows in by_year(tables, LABELLED_POINTS):
         labels = rows.label.to_numpy()
@@ -29,10 +30,11 @@ def test_refined_clusters(spark, tables):
             means = rows[XY].groupby(labels).agg(lambda values: values.iloc[0] + (values - values.iloc[0]).mean())
             labels = means.index[brute_force.squared_distances(rows[XY].to_numpy(), means.to_numpy()).argmin(axis=1)]
         expected += records(rows[["row_id", "year", "label"]].assign(refined=labels))
-    assert_same_rows(models.refine_clusters(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_mixture_memberships(spark, tables):
+@checks(models.soft_cluster_membership)
+def test_mixture_memberships(result, tables):
     expected = []
     for _, rows in by_year(tables, LABELLED_POINTS):
         labels, points = np.unique(rows.label), (rows[XY] - rows[XY].iloc[0]).to_numpy()
@@ -44,10 +46,11 @@ def test_mixture_memberships(spark, tables):
             scores = np.log(mass) - (np.log(variances) + squares / variances).sum(axis=2) / 2
             shares = np.exp(scores - np.logaddexp.reduce(scores, axis=1)[:, None])
         expected += records(rows[["row_id", "year"]].assign(best=labels[shares.argmax(axis=1)], top=shares.max(axis=1)))
-    assert_same_rows(models.soft_cluster_membership(spark, tables), expected, 1e-7)
+    assert_same_rows(result, expected, 1e-7)
 
 
-def test_emission_curves(spark, tables):
+@checks(models.fit_emission_curve)
+def test_emission_curves(result, tables):
     expected = []
     for year, rows in by_year(tables, f"{POINTS} WHERE co2 > 0 AND gdp > 0"):
         if rows.gdp.nunique() >= 3:
@@ -55,7 +58,7 @@ def test_emission_curves(spark, tables):
             curve = np.polyfit(x, y, 2)
             explained = 1 - ((y - np.polyval(curve, x)) ** 2).sum() / ((y - y.mean()) ** 2).sum()
             expected.append((int(year), len(rows), *curve[::-1], explained))
-    assert_same_rows(models.fit_emission_curve(spark, tables), expected, 1e-7)
+    assert_same_rows(result, expected, 1e-7)
 
 
 def check_approximate_clusters(rows):
@@ -68,8 +71,9 @@ def check_approximate_clusters(rows):
     assert error <= 1.15 * sum(tree.sse[node] for node in tree.cut_into(count)) + 1e-20
 
 
-def test_approximate_clusters_are_nearly_as_tight_as_the_tree(spark, tables):
-    labels = models.approx_cluster_by_period(spark, tables).toPandas()
+@checks(models.approx_cluster_by_period)
+def test_approximate_clusters_are_nearly_as_tight_as_the_tree(result, tables):
+    labels = result.to_pandas()
     assert len(labels) == len(run_sql(tables, f"FROM {CLUSTERED_POINTS}"))
     for _, rows in by_year(tables, CLUSTERED_POINTS):
         check_approximate_clusters(rows.merge(labels))
@@ -96,10 +100,11 @@ def test_estimated_silhouette(spark, folder, request):
     assert_same_rows(clusters.approx_silhouette(spark, folder), expected, 0.01)
 
 
-def test_estimated_percentiles(spark, tables):
+@checks(quality.approx_feature_quantiles)
+def test_estimated_percentiles(result, tables):
     panel = run_sql(tables, "FROM panel_points WHERE year IS NOT NULL").to_pandas().melt("year", XY)
     groups = panel[np.isfinite(panel.value)].groupby(["year", "variable"]).value
-    found = records(quality.approx_feature_quantiles(spark, tables))
+    found = records(result)
     assert sorted(row[:3] for row in found) == [(*key, pct) for key in groups.groups for pct in (1, 25, 50, 75, 99)]
     for year, feature, pct, count, estimate in found:
         values = groups.get_group((year, feature)).to_numpy()
@@ -107,7 +112,8 @@ def test_estimated_percentiles(spark, tables):
         assert (values < estimate).mean() - 0.002 <= pct / 100 <= (values <= estimate).mean() + 0.002
 
 
-def test_estimated_country_counts(spark, tables):
+@checks(updates.approx_reporting_countries)
+def test_estimated_country_counts(result, tables):
     exact = """
         WITH sent AS (
             SELECT DISTINCT indicator_name, country,
@@ -117,7 +123,7 @@ def test_estimated_country_counts(spark, tables):
                (SELECT count(DISTINCT country)::DOUBLE FROM sent s
                 WHERE s.indicator_name = sent.indicator_name AND s.month <= sent.month)
         FROM sent GROUP BY indicator_name, month"""
-    found = [(*row[:2], *map(float, row[2:])) for row in records(updates.approx_reporting_countries(spark, tables))]
+    found = [(*row[:2], *map(float, row[2:])) for row in records(result)]
     assert_same_rows(found, run_sql(tables, exact), 0.03)
 
 
@@ -148,8 +154,9 @@ def test_predicted_labels_on_held_out_rows(spark, sample_tables, tmp_path):
     assert_same_rows(again.select("row_id", "predicted_label"), rows[["row_id", "predicted_label"]])
 
 
-def test_predictions_are_labels_that_the_year_trained_on(spark, tables):
-    predicted = models.predict_cluster_labels(spark, tables).toPandas()
+@checks(models.predict_cluster_labels)
+def test_predictions_are_labels_that_the_year_trained_on(result, tables):
+    predicted = result.to_pandas()
     usable = "FROM saved_results WHERE year IS NOT NULL AND isfinite(co2) AND isfinite(gdp)"
     rows = run_sql(tables, usable).to_pandas().merge(predicted, how="outer", validate="1:1")
     assert (rows.role == np.select([rows.label.isna(), rows.row_id % 5 == 0], ["unlabelled", "test"], "train")).all()
@@ -171,8 +178,9 @@ def test_imputed_co2_on_held_out_rows(spark, sample_tables, tmp_path):
     assert_same_rows(again.select("row_id", "co2_estimate"), rows[["row_id", "co2_estimate"]])
 
 
-def test_every_gap_gets_a_positive_estimate(spark, tables):
-    rows = models.impute_missing_co2(spark, tables).toPandas()
+@checks(models.impute_missing_co2)
+def test_every_gap_gets_a_positive_estimate(result, tables):
+    rows = result.to_pandas()
     wanted = """
         SELECT row_id, if(co2 IS NULL OR isnan(co2), 'missing', 'test') AS role FROM panel_points
         WHERE country IS NOT NULL AND year IS NOT NULL AND isfinite(gdp) AND gdp > 0

@@ -14,7 +14,7 @@ from cohortree.operators.spelling import near_pairs
 from cohortree.queries import reports
 from cohortree.queries.reports_sql import COUNTRY_CODES
 from tests import brute_force
-from tests.support import assert_same_rows, frame, records, run_sql
+from tests.support import assert_same_rows, checks, frame, records, run_sql
 
 
 def lopsided(spark):
@@ -102,7 +102,8 @@ def test_every_short_pair_is_found_without_help_from_other_texts(spark):
     assert_same_rows(found, near_by_brute_force(pairs))
 
 
-def test_suggested_aliases_are_the_nearest_entries(spark, tables):
+@checks(reports.suggest_aliases)
+def test_suggested_aliases_are_the_nearest_entries(result, tables):
     unresolved = f"SELECT DISTINCT country FROM ({COUNTRY_CODES}) WHERE iso_a3 IS NULL AND country IS NOT NULL"
     registry, expected = records(run_sql(tables, "FROM country_registry")), []
     for (country,) in records(run_sql(tables, unresolved)):
@@ -114,4 +115,4 @@ def test_suggested_aliases_are_the_nearest_entries(spark, tables):
         )
         expected += [(country, code, name, edits)] * (edits <= 2)
     assert expected
-    assert_same_rows(reports.suggest_aliases(spark, tables), expected)
+    assert_same_rows(result, expected)

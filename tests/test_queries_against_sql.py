@@ -1,7 +1,6 @@
 """Every query whose result SQL can state gives the rows, names and types that DuckDB gives."""
 
 import pyarrow as pa
-import pytest
 
 from cohortree.queries import (
     clustering,
@@ -19,7 +18,7 @@ from cohortree.queries import (
     updates,
     updates_sql,
 )
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, checks, run_sql
 
 STATEMENTS = {
     preparation.prepare_panel: preparation_sql.COUNTRY_PANEL,
@@ -116,28 +115,23 @@ SIZE_DEPENDENT = [
 ]
 
 
-def _name(query):
-    return query.__name__
-
-
-def _columns(table):
+def columns(table):
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=_name)
-def test_query_matches_its_sql(spark, tables, query):
-    actual, expected = query(spark, tables).toArrow(), run_sql(tables, STATEMENTS[query])
-    assert _columns(actual) == _columns(expected)
+@checks(*STATEMENTS)
+def test_query_matches_its_sql(result, tables, query):
+    expected = run_sql(tables, STATEMENTS[query])
+    assert columns(result) == columns(expected)
     assert len(expected) > 0
-    assert_same_rows(actual, expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=_name)
+@checks(*SIZE_DEPENDENT)
 def test_result_is_the_same_when_nothing_fits(cramped, awkward_tables, query):
     assert_same_rows(query(cramped, awkward_tables), run_sql(awkward_tables, STATEMENTS[query]))
 
 
-@pytest.mark.parametrize("query", [preparation.sort_panel, reports.sort_by_label], ids=_name)
-def test_sorted_query_keeps_its_order(spark, awkward_tables, query):
-    expected = run_sql(awkward_tables, STATEMENTS[query])
-    assert [row[0] for row in records(query(spark, awkward_tables))] == expected["row_id"].to_pylist()
+@checks(preparation.sort_panel, reports.sort_by_label)
+def test_sorted_query_keeps_its_order(result, tables, query):
+    assert result["row_id"].to_pylist() == run_sql(tables, STATEMENTS[query])["row_id"].to_pylist()
