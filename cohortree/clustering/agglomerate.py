@@ -68,10 +68,14 @@ def _by_space(live: DataFrame, tiling: Tiling) -> DataFrame:
 
 
 def _crowded_points(sample: Sample) -> Lookup | None:
-    """The points whose copies alone would fill half a task, if there are any."""
+    """If some point has too many copies for one task, all points that come anywhere near that.
+
+    Casting the net wide keeps the next sample from finding further ones by chance.
+    """
     copies = sample.rows.where("sse = 0").groupBy(*_SPOT).count()
-    crowded = copies.where(F.col("count") > sample.per_tile / 2).drop("count")
-    return None if crowded.isEmpty() else Lookup(crowded)
+    if copies.where(F.col("count") > sample.per_tile).isEmpty():
+        return None
+    return Lookup(copies.where(F.col("count") > sample.per_tile / 4).drop("count"))
 
 
 def _by_copies(crowded: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ import numpy as np
 from cohortree.clustering.keys import merge_key
 from cohortree.clustering.search import Clusters, PartnerSearch, run_offsets
 
+_SEARCHES_PER_MERGE = 4
+_FEWEST_SEARCHES = 64
+
 
 class Forest:
     """Merge trees that grow over the given clusters. Nodes are array positions; merges are appended."""
@@ -66,26 +69,38 @@ class Forest:
 
         A partner is certain if it is cheaper than a single point just outside the tile would be.
         Costs only rise, so a cluster without a certain partner is left for a later pass.
+
+        Where merges have to wait for each other, costly clusters would lose their partner again and
+        again. So the number of searches follows the number of merges, cheap clusters search first, and
+        a cluster starts looking near the rival that took its partner.
         """
         nodes = self.nodes
-        partner = np.full(len(self.parent), -1)
-        live = asking = np.flatnonzero(self.parent[: self.count] < 0)
-        search, indexed = PartnerSearch(nodes, live), len(live)
-        while len(asking):
+        partner, last_cost = np.full(len(self.parent), -1), np.zeros(len(self.parent))
+        rival = np.arange(len(self.parent))
+        live = single = np.flatnonzero(self.parent[: self.count] < 0)
+        search, indexed, searches = PartnerSearch(nodes, live), len(live), len(live)
+        while len(single):
             if 2 * len(live) < indexed:
                 search, indexed = PartnerSearch(nodes, live), len(live)
+            if searches < len(single):
+                single = single[np.argpartition(last_cost[single], searches)]
+            asking, waiting = single[:searches], single[searches:]
             centre, origin = nodes.centre[:, asking], self.origin[asking]
             clearance = np.minimum(centre - low[:, origin], high[:, origin] - centre).min(axis=0)
-            a, b, _ = search.cheapest(asking, nodes.cheaper_than_beyond(asking, clearance))
-            partner[asking] = -1
-            partner[a] = b
+            leads = np.where(self.parent[rival[asking]] < 0, rival[asking], asking)
+            a, b, cost = search.cheapest(asking, nodes.cheaper_than_beyond(asking, clearance), leads=leads)
+            partner[a], last_cost[a] = b, cost
+
             a = np.unique(np.minimum(a, b)[partner[b] == a])
             b = partner[a]
             merged = self._merge(a, b)
+            last_cost[merged] = np.nextafter(last_cost[a], np.inf)
             search.put(search.slot_of[np.concatenate([a, b])], np.concatenate([merged, np.full(len(b), -1)]))
             live = search.slots[search.slots >= 0]
             jilted = live[(partner[live] >= 0) & (self.parent[partner[live]] >= 0)]
-            asking = np.concatenate([merged, jilted])
+            rival[jilted], partner[jilted] = self.parent[partner[jilted]], -1
+            single = np.concatenate([merged, jilted, waiting])
+            searches = max(_SEARCHES_PER_MERGE * len(merged), _FEWEST_SEARCHES)
 
     def _merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         nodes = self.nodes

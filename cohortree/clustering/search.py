@@ -123,25 +123,29 @@ class PartnerSearch:
             boxes = boxes[np.diff(boxes, prepend=-1) > 0]
             above[:, boxes] = np.minimum(below.take(2 * boxes, axis=1), below.take(2 * boxes + 1, axis=1))
 
-    def cheapest(self, queries: np.ndarray, ceiling: np.ndarray, count: int = 1) -> tuple[np.ndarray, ...]:
+    def cheapest(
+        self, queries: np.ndarray, ceiling: np.ndarray, count: int = 1, leads: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
         """Each query's `count` cheapest partners costing at most its ceiling, as (query, partner, cost).
 
-        Ties go to the lowest key.
+        Ties go to the lowest key. `leads` names for each query a member of its tile near which cheap
+        partners are likely; by default the query itself.
         """
+        leads = queries if leads is None else leads
         filled = np.flatnonzero(self.slots >= 0)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
-            limit = np.minimum(ceiling[part], self._first_guess(queries[part], filled, count))
+            limit = np.minimum(ceiling[part], self._first_guess(queries[part], leads[part], filled, count))
             found.append(self._lowest(*self._within(queries[part], limit), count))
         return tuple(np.concatenate(column) for column in zip(*found))
 
     def _inside(self, boxes: np.ndarray) -> np.ndarray:
         return self.slots[boxes * _BOX_SLOTS + np.arange(_BOX_SLOTS)[:, None]]
 
-    def _first_guess(self, queries: np.ndarray, filled: np.ndarray, count: int) -> np.ndarray:
-        """A cost that `count` partners are known to meet, from the clusters in the slots nearby."""
-        at = np.searchsorted(filled, self.slot_of[queries]) + np.arange(-count - 4, count + 5)[:, None]
+    def _first_guess(self, queries: np.ndarray, leads: np.ndarray, filled: np.ndarray, count: int) -> np.ndarray:
+        """A cost that `count` partners are known to meet, from the clusters in the slots around the lead."""
+        at = np.searchsorted(filled, self.slot_of[leads]) + np.arange(-count - 4, count + 5)[:, None]
         others = self.slots[filled.take(at, mode="clip")]
         usable = (at >= 0) & (at < len(filled)) & (others != queries)
         usable &= self.clusters.tile[others] == self.clusters.tile[queries]
@@ -174,6 +178,8 @@ class PartnerSearch:
         """Keep each query's first `count` partners by cost, comparing keys only where costs tie."""
         rank = query * len(cost) + np.unique(cost, return_inverse=True)[1]
         order = np.argsort(rank)
+        cheaper_partners = run_offsets(query[order]) - run_offsets(rank[order])
+        order = order[cheaper_partners < count]
         tied = np.diff(rank[order], prepend=-1) == 0
         tied |= np.roll(tied, -1)
         by_key = order[tied][np.argsort(self.clusters.key[partner[order[tied]]])]

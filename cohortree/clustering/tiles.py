@@ -95,7 +95,7 @@ class Sample:
         per_tile = min(_SAMPLED_PER_TILE, limit)
         uniform = hashed_uniform("group", "first_id", F.lit(seed))
         drawn = clusters.select("group", "centre", "sse", (uniform * limit / per_tile).alias("draw"))
-        return cls(stage(drawn.where("draw <= 1")), per_tile)
+        return cls(stage(drawn.where("draw <= 1").hint("rebalance")), per_tile)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Joins of many rows to a table that describes their keys, safe when one key holds most of the rows."""
+"""Joins that stay spread over tasks when one key holds most of the rows."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cohortree.operators.skew import large_groups
 from cohortree.scratch import stage, stage_measured
-from cohortree.session import broadcast_bytes, most_tasks
+from cohortree.session import broadcast_bytes, most_tasks, task_rows
 
 _MOST_HOT_KEYS = 10_000
 """Any further key holds under a ten-thousandth of the rows and joins unsalted."""
+_PAIRING_SAMPLE_STEP = 32
 
 
 class Lookup:
@@ -48,3 +49,41 @@ class Lookup:
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table that is needed only once. See `Lookup`."""
     return Lookup(table).join(rows, on, how)
+
+
+class PairingJoin:
+    """An inner join in which a key may repeat on both sides, so that a few rows can make very many pairs.
+
+    A key's pairs form a grid. Where a sample shows it to be too large for one task, it is cut into
+    blocks: each row goes to one strip along its own side and to every block of that strip. The sample
+    is drawn from the tables given here, which need only have the keys of the ones that are joined.
+    """
+
+    def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str]):
+        self._on, spark = list(on), left.sparkSession
+        sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+        keys = sides.sample(1 / _PAIRING_SAMPLE_STEP, seed=0).groupBy(*on)
+        sizes = keys.agg(
+            F.expr(f"greatest(count_if(_is_left) * {_PAIRING_SAMPLE_STEP}, 1d) AS _left"),
+            F.expr(f"greatest(count_if(NOT _is_left) * {_PAIRING_SAMPLE_STEP}, 1d) AS _right"),
+        )
+        blocks = f"least(_left * _right / {task_rows(spark)}, {most_tasks(spark)})"
+        left_strips = f"ceil(least(sqrt({blocks} * _left / _right), {blocks}))"
+        grids = sizes.where(f"{blocks} > 1").selectExpr(
+            *on, f"{left_strips} AS _left_strips", f"ceil({blocks} / {left_strips}) AS _right_strips"
+        )
+        self._grids = None if grids.isEmpty() else Lookup(grids)
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Every pairing of a left and a right row with the same key."""
+        if self._grids is None:
+            return left.join(right, self._on)
+        block = [*self._on, "_left", "_right"]
+
+        def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+            sized = self._grids.join(rows, self._on, "left").fillna(1, ["_left_strips", "_right_strips"])
+            strip = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_strips")).alias(own)
+            dealt = sized.select(*rows.columns, strip, F.expr(f"explode(sequence(0, {other}_strips - 1)) AS {other}"))
+            return dealt.repartition(most_tasks(rows.sparkSession), *block)
+
+        return deal(left, "_left", "_right").join(deal(right, "_right", "_left"), block).drop("_left", "_right")

@@ -21,10 +21,11 @@ from cohortree.operators.cleaning import (
 )
 from cohortree.operators.countries import keep_known_codes
 from cohortree.operators.filling import forward_fill
+from cohortree.operators.joins import PairingJoin
 from cohortree.operators.ordering import number_rows
 from cohortree.operators.quality import null_profile
 from cohortree.operators.reshape import indicator_cells
-from cohortree.panel import GDP_UNIT, KEY
+from cohortree.panel import FEATURES, GDP_UNIT, KEY
 from cohortree.scratch import stage, staging_scope
 from cohortree.sources.panel_csv import COLUMN_TYPES, read_panel_csv, write_panel_csv
 from cohortree.sources.text_files import read_lines, write_report
@@ -55,21 +56,24 @@ def fill_cells(cells: DataFrame, within_country: bool = False, trace: Sequence[s
     return forward_fill(usable_cells(cells), "amount", [name for name in CELL_ORDER if name not in by], by, trace)
 
 
-def join_indicators(cells: DataFrame) -> DataFrame:
+def join_indicators(cells: DataFrame, unfilled: DataFrame | None = None) -> DataFrame:
     """Every pairing of a CO2 and a GDP cell of one country and year: co2_line_id, co2, gdp_line_id, gdp.
 
-    A name may be frequent on either side, so its rows are left for adaptive execution to split.
+    Frequent names are looked for in `unfilled`, if given, so that the fill is not computed for that.
     """
-    co2, gdp = (
+    return PairingJoin(*_by_indicator(cells if unfilled is None else unfilled), KEY).join(*_by_indicator(cells))
+
+
+def _by_indicator(cells: DataFrame) -> list[DataFrame]:
+    return [
         cells.where(F.col("indicator_name") == name).selectExpr(*KEY, f"line_id AS {name}_line_id", f"amount AS {name}")
-        for name in ("co2", "gdp")
-    )
-    return co2.join(gdp, list(KEY))
+        for name in FEATURES
+    ]
 
 
 def build_panel(cells: DataFrame, within_country: bool = False) -> DataFrame:
     """The panel of these cells, sorted: row_index, country, year, co2, gdp."""
-    pairs = drop_incomplete_rows(join_indicators(fill_cells(cells, within_country)), ["gdp"])
+    pairs = drop_incomplete_rows(join_indicators(fill_cells(cells, within_country), usable_cells(cells)), ["gdp"])
     numbered = number_rows(rescale_measure(pairs, "gdp", GDP_UNIT), "row_index", [*KEY, "co2_line_id", "gdp_line_id"])
     return drop_incomplete_rows(numbered, ["co2"]).select(*COLUMN_TYPES)
 

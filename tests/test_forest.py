@@ -1,5 +1,7 @@
 """The merging and searching that happen inside one task."""
 
+import itertools
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -84,6 +86,19 @@ def test_search_finds_the_nearest_within_each_tile(points, count):
         assert list(partner[asker == at]) == expected[:count]
 
 
+def test_a_lattice_in_id_order_needs_few_searches_per_point(monkeypatch):
+    searched, cheapest = [], PartnerSearch.cheapest
+
+    def counting(search, queries, *arguments, **options):
+        searched.append(len(queries))
+        return cheapest(search, queries, *arguments, **options)
+
+    monkeypatch.setattr(PartnerSearch, "cheapest", counting)
+    points = list(itertools.product(range(200), repeat=2))
+    assert Forest.grown(clusters_of(points)).count == 2 * len(points) - 1
+    assert sum(searched) < 6 * len(points)
+
+
 def test_a_merge_sorts_after_its_children_even_if_it_rounds_cheaper():
     a, b, c = (b"\x00" + at.to_bytes(8) for at in range(3))
     child = merge_key(1.0, b, c)

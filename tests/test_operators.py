@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortree.operators import ordering
 from cohortree.operators.components import connected_components
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import PairingJoin, attach
 from cohortree.operators.spelling import near_pairs
 from cohortree.queries import reports
 from cohortree.queries.reports_sql import COUNTRY_CODES
@@ -65,6 +65,16 @@ def test_salted_join_spreads_a_hot_key(cramped):
     assert tasks["hot"] > 3 and tasks[None] > 1
 
 
+@pytest.mark.parametrize("left_rows, right_rows", [(500, 500), (500, 3), (3, 500)])
+def test_pairings_of_a_repeated_key_are_complete_and_spread(cramped, left_rows, right_rows):
+    left = lopsided(cramped).where(F.col("id") < left_rows).select("key", "id")
+    right = lopsided(cramped).where(F.col("id") < right_rows).selectExpr("key", "id AS other")
+    pairs = PairingJoin(left, right, ["key"]).join(left, right)
+    assert_same_rows(pairs, left.join(right, "key"))
+    sizes = [size for _, size in records(pairs.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 0.6 * sum(sizes)
+
+
 def test_components_of_long_shuffled_chains(cramped):
     draw = random.Random(2)
     nodes = draw.sample(range(-1000, 1000), 400)
