@@ -57,7 +57,7 @@ def agglomerate(clusters: DataFrame, census: Census, dims: int, linkage: Linkage
         _log.info("pass %d starts with %d clusters and deals them by %s", number, census.total, way)
         stalled_above = _STALLED_SHARE * census.total if way == "space" else math.inf
         passes.append(_merge_tiles(tiled, census, linkage, number))
-        left = passes[-1].where("parent IS NULL").select(*live.columns)
+        left = stage(passes[-1].where("parent IS NULL").select(*live.columns))
         live = left.unionByName(crowds.join(live, _SPOT, "left_anti")) if crowds else left
         census = Census.of(live)
     return _stack(passes, _merge_tiles(_by_space(live, Tiling(dims)), census, linkage, len(passes) + 1))

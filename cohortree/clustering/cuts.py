@@ -15,6 +15,7 @@ from cohortree.clustering.keys import after_cost, is_point
 from cohortree.clustering.tree import MergeTree
 from cohortree.operators.joins import attach
 from cohortree.operators.ordering import first_rows
+from cohortree.scratch import stage
 
 
 def auto_cut(tree: MergeTree, truncate: bool = False) -> DataFrame:
@@ -34,7 +35,7 @@ def auto_cut(tree: MergeTree, truncate: bool = False) -> DataFrame:
     key = F.col("key")
     cut = nodes.where(((key <= nodes.moment) | is_point(key)) & (nodes.parent > nodes.moment))
     cut = cut.withColumns({"lost": key > nodes.moment, "follows": key != nodes.older})
-    numbered = tree.number(cut, "label", ["lost", "follows", "parent", "key"])
+    numbered = tree.number(stage(cut) if tree.has_large_groups else cut, "label", ["lost", "follows", "parent", "key"])
     labelled = numbered.withColumn("label", F.when(~F.col("lost"), F.col("label").cast("int")))
     return labelled.drop("older", "moment", "lost", "follows")
 

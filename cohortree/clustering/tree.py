@@ -71,6 +71,11 @@ class MergeTree:
         """The nodes that are input rows."""
         return self.nodes.where(is_point(F.col("key")))
 
+    @property
+    def has_large_groups(self) -> bool:
+        """Whether some group is too large for one task."""
+        return self.largest_group > task_rows(self.nodes.sparkSession)
+
     @property
     def group_columns(self) -> list[Column]:
         """The `by` columns, for selecting from a table of nodes."""
@@ -78,7 +83,7 @@ class MergeTree:
 
     def number(self, nodes: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
         """Number some of the nodes from 0 within their groups; by a plain window if every group is small."""
-        if self.largest_group > task_rows(nodes.sparkSession):
+        if self.has_large_groups:
             return number_rows(nodes, name, order, ["group"])
         return nodes.withColumn(name, F.row_number().over(Window.partitionBy("group").orderBy(*order)).cast("long") - 1)
 

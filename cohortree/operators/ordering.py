@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortree.operators.joins import attach
-from cohortree.scratch import freeze
+from cohortree.scratch import freeze, stage
 
 _SLICE = "_slice"
 _AT = "_at"
@@ -74,14 +74,16 @@ def _adjacent(value: Column, at_edge: Column, shift: Callable[[Column], Column])
 
 
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows sorted and checkpointed, each with its slice and a number that rises in that order."""
-    marks = {_SLICE: F.spark_partition_id(), _AT: F.monotonically_increasing_id()}
-    return freeze(rows.orderBy(*order).withColumns(marks))
+    """The rows sorted, each with its slice and a number that rises in that order.
+
+    The slices come from a sample and differ from one evaluation to the next, so store them before use.
+    """
+    return rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), _AT: F.monotonically_increasing_id()})
 
 
 def with_running(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), **columns: Running) -> DataFrame:
     """Add running columns, computed in `order` within each group of `by`, or over the whole table."""
-    sliced = _slices(rows, [*by, *order]).withColumn("_part", F.struct(_SLICE, *by))
+    sliced = stage(_slices(rows, [*by, *order])).withColumn("_part", F.struct(_SLICE, *by))
     group = Window.partitionBy(*[f"_part.{name}" for name in by])
     across = group.orderBy(f"_part.{_SLICE}")
     summaries = sliced.groupBy("_part").agg(*[column.summary.alias(name) for name, column in columns.items()])
@@ -94,7 +96,7 @@ def with_running(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (),
     cut_groups = F.broadcast(carries.where("_parts > 1"))
     within = Window.partitionBy(_SLICE, *by).orderBy(_AT)
     return (
-        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        sliced.repartitionById(len(sliced.inputFiles()), _SLICE)
         .join(cut_groups, "_part", "left")
         .withColumns({name: column.value(F.col(f"_carried_{name}"), within) for name, column in columns.items()})
         .drop(_SLICE, _AT, *carries.columns)
@@ -112,7 +114,8 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[s
 
     Without `by` the result is left partitioned and sorted in that order, ready to be written.
     """
-    sliced = _slices(rows, [*by, *order]).withColumn("_part", F.struct(_SLICE, *by))
+    store = stage if by else freeze
+    sliced = store(_slices(rows, [*by, *order])).withColumn("_part", F.struct(_SLICE, *by))
     parts = sliced.groupBy("_part").agg(F.count("*").alias("rows"), F.min(_AT).alias("start"))
     across = Window.partitionBy(*[f"_part.{column}" for column in by]).orderBy(f"_part.{_SLICE}")
     shifts = parts.select("_part", (_sum_before(F.col("rows"), across) - F.col("start")).alias("_shift"))
@@ -123,7 +126,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[s
 
 def with_sequence(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add a unique number that rises in `order` but may have gaps, which is cheaper than numbering."""
-    return _slices(rows, order).drop(_SLICE).withColumnRenamed(_AT, name)
+    return stage(_slices(rows, order).drop(_SLICE).withColumnRenamed(_AT, name))
 
 
 def first_rows(rows: DataFrame, count: int, name: str, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
