@@ -14,6 +14,7 @@ from cohortree.panel import CLUSTERED_YEARS, GROUP_YEARS, REPORTED_YEARS
 from cohortree.plans import clustering, end_to_end, preparation, reporting, validation
 from cohortree.plans.reporting import Atlas
 from cohortree.plans.revising import PanelStore
+from cohortree.queries.catalogue import ready_made_queries
 from cohortree.session import build_session
 from cohortree.sources import tables
 from cohortree.streaming import figures, panels
@@ -100,6 +101,11 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.drain()
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of the standard tables and write its result to a new Parquet folder."""
+    ready_made_queries()[args.name](spark, args.tables).write.parquet(args.output)
+
+
 def year_range(text: str) -> range:
     """The years from FIRST-LAST, both included."""
     first, last = text.split("-")
@@ -139,6 +145,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--job", choices=STREAMS, required=True)
     sub.add_argument("--saved", help="Parquet table of labelled results, for assign-clusters")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; otherwise stop when done")
+    sub = add(query, "tables", "output")
+    sub.add_argument("--name", choices=ready_made_queries(), required=True, metavar="NAME")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in ready_made_queries().items())
     return parser
 
 

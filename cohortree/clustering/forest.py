@@ -28,10 +28,14 @@ class Forest:
     @classmethod
     def grown(cls, clusters: Clusters, low: np.ndarray | float = -np.inf, high: np.ndarray | float = np.inf) -> Forest:
         """The forest after every certain merge. `low` and `high` are the corners of each cluster's tile."""
-        forest = cls(clusters)
+        forest, before = cls(clusters), None
+        corners = [np.broadcast_to(corner, clusters.centre.shape) for corner in (low, high)]
         with np.errstate(over="ignore", invalid="ignore"):
             forest._merge_copies()
-            forest._merge_mutual_partners(*(np.broadcast_to(corner, clusters.centre.shape) for corner in (low, high)))
+            # Rounding can leave remembered partners pointing in a circle, so stop only after a fresh look.
+            while forest.count != before:
+                before = forest.count
+                forest._merge_mutual_partners(*corners)
         return forest
 
     def layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,14 +81,14 @@ class Forest:
         nodes = self.nodes
         partner, last_cost = np.full(len(self.parent), -1), np.zeros(len(self.parent))
         rival = np.arange(len(self.parent))
-        live = single = np.flatnonzero(self.parent[: self.count] < 0)
+        live = unmatched = np.flatnonzero(self.parent[: self.count] < 0)
         search, indexed, searches = PartnerSearch(nodes, live), len(live), len(live)
-        while len(single):
+        while len(unmatched):
             if 2 * len(live) < indexed:
                 search, indexed = PartnerSearch(nodes, live), len(live)
-            if searches < len(single):
-                single = single[np.argpartition(last_cost[single], searches)]
-            asking, waiting = single[:searches], single[searches:]
+            if searches < len(unmatched):
+                unmatched = unmatched[np.argpartition(last_cost[unmatched], searches)]
+            asking, waiting = unmatched[:searches], unmatched[searches:]
             centre, origin = nodes.centre[:, asking], self.origin[asking]
             clearance = np.minimum(centre - low[:, origin], high[:, origin] - centre).min(axis=0)
             leads = np.where(self.parent[rival[asking]] < 0, rival[asking], asking)
@@ -99,7 +103,7 @@ class Forest:
             live = search.slots[search.slots >= 0]
             jilted = live[(partner[live] >= 0) & (self.parent[partner[live]] >= 0)]
             rival[jilted], partner[jilted] = self.parent[partner[jilted]], -1
-            single = np.concatenate([merged, jilted, waiting])
+            unmatched = np.concatenate([merged, jilted, waiting])
             searches = max(_SEARCHES_PER_MERGE * len(merged), _FEWEST_SEARCHES)
 
     def _merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:

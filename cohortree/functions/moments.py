@@ -1,7 +1,7 @@
 """Aggregates of location and spread that are exact for constant values.
 
-Summing equal doubles rounds, so the plain aggregates can report a mean beside the value and a
-spread of 1e-33. Ratios and tie-breaks built on those would be noise.
+A sum of equal doubles is inexact, so the plain aggregates can report a mean beside the value
+and a spread of 1e-33. Ratios and tie-breaks built on those would be noise.
 """
 
 from __future__ import annotations

@@ -88,6 +88,7 @@ def k_means(rows: DataFrame, features: Sequence[str], count: int, tolerance: flo
     """
     by = ["_all"]
     rows = stage(rows.withColumn("_all", F.lit(0)))
+    # The extra row keeps the sample from being empty by chance.
     sample = rows.sample(_SEED_SAMPLE / max(rows.count(), _SEED_SAMPLE), seed=0).union(rows.limit(1))
     sample = sample.groupBy(*by, *features).count()
 

@@ -91,7 +91,7 @@ def cluster_pooled_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_confidence(spark: SparkSession, folder: str) -> DataFrame:
-    """How firmly each point belongs to its yearly cluster, from 0 to 1, judged by clustering random resamples."""
+    """How firmly each point belongs to its yearly cluster, from 0 to 1, found by clustering random resamples."""
     return variants.cluster_with_confidence(_points(spark, folder), ["year"], FEATURES, "row_id").drop(*FEATURES)
 
 

@@ -48,7 +48,7 @@ def fit_emission_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_missing_co2(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of missing CO2 from GDP and the country's other years, and of held-out values to judge them by."""
+    """Estimates of missing CO2 from GDP and the country's other years, and of held-out values to check them by."""
     estimated = learning.run_co2_imputation(read_table(spark, folder, "panel_points"), new_folder(spark, "imputed"))
     return estimated.select("row_id", *KEY, "role", "co2_estimate")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +32,26 @@ _RECOMMENDED = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The library also works in any session of your own."""
+    """A session with the recommended settings, which `settings` override. Any session of your own works too."""
     return SparkSession.builder.appName("cohortree").config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_rows(spark: SparkSession) -> int:
     """About how many rows of one group a task may hold."""
     rows = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortree.session import most_tasks, settings, task_rows
 from cohortree.streaming.job import StreamJob, read_inbox
 
 
@@ -16,10 +17,13 @@ def replay(table: DataFrame, build_job: Callable[[DataFrame, str], StreamJob], r
     The rows arrive out of order in two deliveries. The job stops after the first and resumes from
     its checkpoint for the second, as a scheduled job would.
     """
-    inbox = f"{root}/inbox"
+    spark, inbox = table.sparkSession, f"{root}/inbox"
+    # Streams are not resized at run time, and every state partition costs a commit per batch.
+    needed = max(table.count() // task_rows(spark), spark.sparkContext.defaultParallelism)
     early = F.xxhash64(*table.columns) < 0
-    for delivery in (table.where(early), table.where(~early)):
-        delivery.write.parquet(inbox, "append")
-        job = build_job(read_inbox(table.sparkSession, inbox, table.schema), root)
-        job.drain()
+    with settings(spark, {"spark.sql.shuffle.partitions": str(min(needed, most_tasks(spark)))}):
+        for delivery in (table.where(early), table.where(~early)):
+            delivery.write.parquet(inbox, "append")
+            job = build_job(read_inbox(spark, inbox, table.schema), root)
+            job.drain()
     return job.read()

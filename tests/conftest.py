@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortree.session import TASK_ROWS, build_session
+from cohortree.session import TASK_ROWS, build_session, settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Query, settings
+from tests.support import Query
 
 
 @pytest.fixture(scope="session")

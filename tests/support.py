@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -30,22 +29,6 @@ def checks(*queries: Query) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("query", queries, ids=[query.__name__ for query in queries])
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of these rows."""
     struct = StructType.fromDDL(schema)

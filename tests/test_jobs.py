@@ -11,6 +11,7 @@ from cohortree.cli import main
 from cohortree.plans.clustering import cluster_by_period, resume_clustering
 from cohortree.plans.reporting import results_inventory
 from cohortree.plans.revising import PanelStore
+from cohortree.queries.clusters import cluster_sizes
 from cohortree.sources.panel_csv import read_panel_csv, write_panel_csv
 from cohortree.sources.result_folders import ResultFolders
 from cohortree.sources.tables import PANEL, RESULTS, SCHEMAS, UPDATES, read_table
@@ -128,6 +129,11 @@ def test_validation_accounts_for_every_row(spark, awkward_tables, tmp_path):
     assert len(counts) == 6 and sum(counts) == rejected.count()
 
 
+def test_a_ready_made_query_by_name(spark, small_tables, tmp_path):
+    run("query", small_tables, tmp_path / "out", "--name", "cluster_sizes")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), cluster_sizes(spark, small_tables))
+
+
 def test_panel_files_hold_their_rows_in_order(cramped, small_tables, tmp_path):
     run("prepare", f"{small_tables}/co2_wide.parquet", f"{small_tables}/gdp_wide.parquet", tmp_path)
     index = [int(line.split(",")[0]) for line in data_lines(tmp_path / "panel", PANEL_HEADER)]

@@ -18,9 +18,9 @@ from cohortree.clustering.proximity import proximity_groups
 from cohortree.clustering.tiles import Sample, Tiling, as_clusters
 from cohortree.clustering.tree import MergeTree
 from cohortree.clustering.variants import cluster_with_confidence, random_halves
-from cohortree.session import TASK_ROWS, task_rows
+from cohortree.session import TASK_ROWS, settings, task_rows
 from tests import brute_force
-from tests.support import assert_same_rows, frame, records, settings
+from tests.support import assert_same_rows, frame, records
 
 SCHEMA = "id long, part string, x double, y double"
 XY = ("x", "y")

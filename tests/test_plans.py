@@ -10,8 +10,8 @@ from cohortree.operators.joins import attach
 from cohortree.plans.preparation import join_indicators
 from cohortree.queries import clustering, clusters, files, models, quality, reports, updates
 from cohortree.scratch import shared_folder, stage, staging_scope
+from cohortree.session import settings
 from cohortree.sources.text_files import has_line_breaks_in_fields
-from tests.support import settings
 
 
 @pytest.fixture
