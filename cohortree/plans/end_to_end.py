@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortree.concurrency import side_by_side
+from cohortree.operators.cleaning import filter_periods
 from cohortree.panel import CLUSTERED_YEARS, GROUP_YEARS
 from cohortree.plans.clustering import cluster_by_period
 from cohortree.plans.preparation import run_preparation
@@ -20,21 +22,29 @@ def run_for_countries(
     Writes `prepared`, `results`, `scatter` and `map` under `root`. The panel's row_index becomes row_id.
     """
     panel = run_preparation(spark, co2_location, gdp_location, f"{root}/prepared", atlas.registry)
-    _cluster_and_plot(panel, root, years)
-    return run_map_report(spark, f"{root}/results", atlas, f"{root}/map", years)
+    results = _write_clusters(panel, root, years)
+    layer, _ = side_by_side(
+        spark,
+        lambda: run_map_report(spark, results, atlas, f"{root}/map", years),
+        lambda: run_scatter_report(spark, results, f"{root}/scatter", years),
+    )
+    return layer
 
 
 def run_with_groups(
     spark: SparkSession, co2_location: str, gdp_location: str, root: str, years: range = GROUP_YEARS
 ) -> DataFrame:
     """The same with groups of countries, which have no place on a map; return the labelled results."""
-    _cluster_and_plot(run_preparation(spark, co2_location, gdp_location, f"{root}/prepared"), root, years)
-    return ResultFolders(spark, f"{root}/results").read()
+    results = _write_clusters(run_preparation(spark, co2_location, gdp_location, f"{root}/prepared"), root, years)
+    run_scatter_report(spark, results, f"{root}/scatter", years)
+    return ResultFolders(spark, results).read()
 
 
-def _cluster_and_plot(panel: DataFrame, root: str, years: range) -> None:
-    spark = panel.sparkSession
+def _write_clusters(panel: DataFrame, root: str, years: range) -> str:
+    """Cluster the panel into yearly folders and return their location."""
+    location = f"{root}/results"
     with staging_scope():
-        parsed_once = stage(panel.withColumnRenamed("row_index", "row_id"))
-        ResultFolders(spark, f"{root}/results").overwrite(cluster_by_period(parsed_once, years=years), gathered=True)
-    run_scatter_report(spark, f"{root}/results", f"{root}/scatter", years)
+        parsed_once = stage(filter_periods(panel, years).withColumnRenamed("row_index", "row_id"))
+        labelled = cluster_by_period(parsed_once, years=years)
+        ResultFolders(panel.sparkSession, location).overwrite(labelled, gathered=True)
+    return location

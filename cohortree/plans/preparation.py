@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortree.concurrency import side_by_side
 from cohortree.operators.cleaning import (
     drop_incomplete_rows,
     drop_nameless,
@@ -132,9 +133,17 @@ def run_preparation(
     `missing_cells` report on the inputs, and a `preview` of one year's points for a scatter plot.
     """
     with staging_scope():
-        co2, gdp = read_wide(spark, co2_location), read_wide(spark, gdp_location)
-        write_report(null_profile({"co2": co2.drop("line_id"), "gdp": gdp.drop("line_id")}), f"{output}/missing_cells")
-        write_panel_csv(build_panel(wide_cells(co2, gdp, registry), within_country), f"{output}/panel", in_order=True)
+        co2, gdp = side_by_side(spark, lambda: read_wide(spark, co2_location), lambda: read_wide(spark, gdp_location))
+
+        def report_missing_cells() -> None:
+            missing = null_profile({"co2": co2.drop("line_id"), "gdp": gdp.drop("line_id")})
+            write_report(missing, f"{output}/missing_cells")
+
+        def write_panel() -> None:
+            built = build_panel(wide_cells(co2, gdp, registry), within_country)
+            write_panel_csv(built, f"{output}/panel", in_order=True)
+
+        side_by_side(spark, report_missing_cells, write_panel)
     panel = read_panel_csv(spark, f"{output}/panel")
     preview = filter_periods(panel, [GROUP_PREVIEW_YEAR if registry is None else COUNTRY_PREVIEW_YEAR])
     scatter = preview.selectExpr("year", "co2 AS x", "gdp AS y", "country AS hover")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortree import panel
+from cohortree.concurrency import side_by_side
 from cohortree.operators import cleaning, filling, reshape
 from cohortree.operators.countries import keep_known_codes
 from cohortree.operators.ordering import number_rows
@@ -129,6 +132,6 @@ def _wide(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def _prepare_from_csv(spark: SparkSession, folder: str, registry: DataFrame | None) -> DataFrame:
     root = new_folder(spark, "panel")
-    for name, wide in zip(panel.FEATURES, _wide(spark, folder)):
-        write_wide_csv(wide, f"{root}/{name}")
-    return preparation.run_preparation(spark, f"{root}/co2", f"{root}/gdp", f"{root}/prepared", registry)
+    locations = f"{root}/co2", f"{root}/gdp"
+    side_by_side(spark, *[partial(write_wide_csv, *export) for export in zip(_wide(spark, folder), locations)])
+    return preparation.run_preparation(spark, *locations, f"{root}/prepared", registry)
