@@ -1,20 +1,8 @@
-"""Growing exact merge trees on Spark.
-
-A group that fits a task is merged there in one pass. A larger one shrinks pass by pass until it
-fits. Each pass deals the live clusters into tiles, in one of three ways:
-
-    by space    the usual pass: tasks merge what is certain within their box, about nine tenths of it
-    by copies   a point with too many copies for one task is split into whole branches of its tree
-    by partner  when walls block most merges, mutual partners are sought across the walls
-
-Every merge made is one that merging the cheapest pair, one at a time, would also make. The result
-therefore does not depend on the tiles.
-"""
+"""Recording every node of the merge trees, and its place in its tree."""
 
 from __future__ import annotations
 
-import logging
-import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,86 +12,20 @@ from pyspark.sql import functions as F
 from cohortree.clustering.forest import Forest
 from cohortree.clustering.keys import NEVER
 from cohortree.clustering.linkage import Linkage
-from cohortree.clustering.partners import cheapest_partners
-from cohortree.clustering.search import Clusters, as_matrix
-from cohortree.clustering.tiles import Census, Sample, Tiling, boundless, extend_schema, for_each_tile
-from cohortree.operators.joins import Lookup, attach
-from cohortree.operators.ordering import number_rows
+from cohortree.clustering.passes import merge_in_passes
+from cohortree.clustering.search import as_vectors
+from cohortree.clustering.tiles import Census, extend_schema, for_each_tile
 from cohortree.scratch import stage
-from cohortree.session import task_rows
-
-_log = logging.getLogger(__name__)
-
-_SPOT = ("group", "centre", "sse")
-"""What copies of a point have in common."""
-_STALLED_SHARE = 0.8
-"""A pass by space that leaves more than this share of the clusters is followed by one by partner."""
 
 
 def agglomerate(clusters: DataFrame, census: Census, dims: int, linkage: Linkage) -> DataFrame:
     """Merge each group down to one cluster and return every node; see `MergeTree` for the columns."""
-    passes: list[DataFrame] = []
-    live, stalled_above = clusters.withColumn("made_in", F.lit(0)), math.inf
-    while census.largest > task_rows(clusters.sparkSession):
-        number = len(passes) + 1
-        sample = Sample.of(live, seed=number)
-        crowds = _crowded_points(sample)
-        if crowds:
-            way, tiled = "copies", _by_copies(crowds.join(live, _SPOT, "left_semi"))
-        elif census.total > stalled_above:
-            way, tiled = "partner", _by_partner(live, Tiling.fit(sample, dims), census, linkage)
-        else:
-            way, tiled = "space", _by_space(live, Tiling.fit(sample, dims))
-        _log.info("pass %d starts with %d clusters and deals them by %s", number, census.total, way)
-        stalled_above = _STALLED_SHARE * census.total if way == "space" else math.inf
-        passes.append(_merge_tiles(tiled, census, linkage, number))
-        left = stage(passes[-1].where("parent IS NULL").select(*live.columns))
-        live = left.unionByName(crowds.join(live, _SPOT, "left_anti")) if crowds else left
-        census = Census.of(live)
-    return _stack(passes, _merge_tiles(_by_space(live, Tiling(dims)), census, linkage, len(passes) + 1))
-
-
-def _by_space(live: DataFrame, tiling: Tiling) -> DataFrame:
-    return tiling.locate(live).withColumn("whole", F.col("tile") == 0)
-
-
-def _crowded_points(sample: Sample) -> Lookup | None:
-    """If some point has too many copies for one task, all points that come anywhere near that.
-
-    Casting the net wide keeps the next sample from finding further ones by chance.
-    """
-    copies = sample.rows.where("sse = 0").groupBy(*_SPOT).count()
-    if copies.where(F.col("count") > sample.per_tile).isEmpty():
-        return None
-    return Lookup(copies.where(F.col("count") > sample.per_tile / 4).drop("count"))
-
-
-def _by_copies(crowded: DataFrame) -> DataFrame:
-    """Deal the copies of crowded points into tiles with no room in them, so that only copies merge.
-
-    Copies pair off like a queue, which builds a complete binary tree. Numbered as a heap, copy t of m
-    is node 2m - 1 - t, and the leading bits of that number name its branch at any depth.
-    """
-    copies = number_rows(crowded, "copy", ["key"], _SPOT)
-    copies = attach(copies, copies.groupBy(*_SPOT).agg(F.count("*").alias("copies")), _SPOT)
-    depth = f"greatest(ceil(log2(2 * copies / {task_rows(crowded.sparkSession)})), 0)"
-    branch = F.expr(f"shiftright(heap_no, int(length(bin(heap_no)) - 1 - {depth}))")
-    tile = F.xxhash64("centre").bitwiseXOR(branch).alias("tile")
-    dealt = copies.withColumn("heap_no", F.expr("2 * copies - 1 - copy")).select(*crowded.columns, tile)
-    return dealt.withColumns({"low": F.col("centre"), "high": F.col("centre"), "whole": F.lit(False)})
-
-
-def _by_partner(live: DataFrame, tiling: Tiling, census: Census, linkage: Linkage) -> DataFrame:
-    """Give each pair of mutual partners a tile, and leave every other cluster alone in its own."""
-    choices = cheapest_partners(live, tiling, census.total, linkage)
-    pair = F.sort_array(F.array("first_id", "partner_id")).alias("pair")
-    mutual = choices.groupBy("group", pair).count().where("count = 2")
-    seats = mutual.select("group", F.col("pair")[1].alias("first_id"), F.col("pair")[0].alias("tile"))
-    seated = live.join(seats, ["group", "first_id"], "left").withColumn("tile", F.coalesce("tile", "first_id"))
-    return seated.withColumns({**boundless(tiling.dims), "whole": F.lit(False)})
+    given = clusters.withColumn("made_in", F.lit(0))
+    *earlier, last = merge_in_passes(given, census, dims, linkage, partial(_record_nodes, linkage))
+    return _stack(earlier, stage(last))
 
 
-def _merge_tiles(tiled: DataFrame, census: Census, linkage: Linkage, number: int) -> DataFrame:
+def _record_nodes(linkage: Linkage, tiled: DataFrame, total: int, number: int) -> DataFrame:
     """One row per given cluster and per merge, placed relative to `top`, the last node made above it.
 
     A node that is still live has no parent, unless its tile held the `whole` group. Merges are marked
@@ -111,15 +33,14 @@ def _merge_tiles(tiled: DataFrame, census: Census, linkage: Linkage, number: int
     """
 
     def merge(table: pa.Table) -> pa.Table:
-        forest = Forest.grown(Clusters.of(table, linkage), as_matrix(table["low"]), as_matrix(table["high"]))
-        return _node_rows(table, forest)
+        return _node_rows(table, Forest.of_tiles(table, linkage))
 
     added = (
         "whole boolean, key binary, parent binary, top binary, first_id long, size long, sse double, "
         "centre array<double>, position long, depth int"
     )
-    nodes = for_each_tile(tiled, census.total, merge, extend_schema(tiled, ["group", "row", "made_in"], added))
-    return stage(nodes.fillna(number, "made_in"))
+    nodes = for_each_tile(tiled, total, merge, extend_schema(tiled, ["group", "row", "made_in"], added))
+    return nodes.fillna(number, "made_in")
 
 
 def _node_rows(given: pa.Table, forest: Forest) -> pa.Table:
@@ -130,7 +51,6 @@ def _node_rows(given: pa.Table, forest: Forest) -> pa.Table:
     top, position, depth = forest.layout()
     keys = pa.array(np.append(nodes.key, NEVER), pa.binary())
     if_given = pa.array(at, mask=at >= len(given))
-    centre_ends = np.append(0, np.cumsum(live) * len(nodes.centre))
     return pa.table(
         {
             "group": given["group"].take(origin),
@@ -143,7 +63,7 @@ def _node_rows(given: pa.Table, forest: Forest) -> pa.Table:
             "first_id": nodes.first_id,
             "size": nodes.size.astype(np.int64),
             "sse": nodes.sse,
-            "centre": pa.ListArray.from_arrays(centre_ends, nodes.centre.T[live].ravel()),
+            "centre": as_vectors(nodes.centre, live),
             "position": position,
             "depth": depth.astype(np.int32),
         }

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from cohortree.clustering.keys import merge_key
-from cohortree.clustering.search import Clusters, PartnerSearch, run_offsets
+from cohortree.clustering.linkage import Linkage
+from cohortree.clustering.search import Clusters, PartnerSearch, as_matrix, run_offsets
 
 _SEARCHES_PER_MERGE = 4
 _FEWEST_SEARCHES = 64
@@ -38,6 +40,11 @@ class Forest:
                 forest._merge_mutual_partners(*corners)
         return forest
 
+    @classmethod
+    def of_tiles(cls, table: pa.Table, linkage: Linkage) -> Forest:
+        """The grown forest of the tiles that a task was given."""
+        return cls.grown(Clusters.of(table, linkage), as_matrix(table["low"]), as_matrix(table["high"]))
+
     def layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every node: the top of its tree, the points to its left in that tree, and its depth."""
         top = np.arange(self.count)

@@ -14,10 +14,14 @@ from __future__ import annotations
 
 import math
 import struct
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Keys = TypeVar("Keys", Column, np.ndarray)
+
 _POINT = b"\x00"
 _MERGE = b"\x01"
 _HEAD = ">cd"
@@ -33,9 +37,9 @@ def point_key(point_id: Column) -> Column:
     return F.concat(F.lit(_POINT), F.unhex(F.lpad(F.hex(unsigned), 16, "0")))
 
 
-def is_point(key: Column) -> Column:
-    """Whether the key names a point rather than a merge."""
-    return key < F.lit(_MERGE)
+def is_point(key: Keys) -> Keys:
+    """Whether each key, in a column or an array, names a point rather than a merge."""
+    return key < _MERGE
 
 
 def merge_key(cost: float, older: bytes, younger: bytes) -> bytes:

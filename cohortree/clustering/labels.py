@@ -1,4 +1,9 @@
-"""From rows to labelled rows in one call."""
+"""From rows to labelled rows, without storing the tree.
+
+Labels depend only on the top of a tree. A pass therefore records no more than which cluster each
+cluster was absorbed into. A group is cut in the task that finishes it, and the labels are handed
+back down. Throughout, a cluster stands for its first point and carries that point's row.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +12,21 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortree.clustering.cuts import auto_cut
 from cohortree.clustering.forest import Forest
+from cohortree.clustering.keys import is_point
 from cohortree.clustering.linkage import Linkage
-from cohortree.clustering.search import Clusters, run_offsets
+from cohortree.clustering.passes import merge_in_passes
+from cohortree.clustering.search import as_vectors, run_offsets
 from cohortree.clustering.tiles import Census, as_clusters, extend_schema, for_each_tile
 from cohortree.clustering.tree import MergeTree
-from cohortree.operators.joins import Lookup
-from cohortree.session import task_rows
+from cohortree.operators.joins import Lookup, attach
+from cohortree.scratch import stage
+
+_KEPT = ("group", "first_id", "row", "whole")
+_FATES = "has_members boolean, label int, absorbed_into long, key binary, size long, sse double, centre array<double>"
+_LABELLED = ("group", "first_id", "row", "has_members", "label")
 
 
 def cluster(
@@ -29,43 +39,67 @@ def cluster(
 ) -> DataFrame:
     """Cluster each group of `by` and add each row's `label`. See `MergeTree.build` and `auto_cut`.
 
-    The tree of a group that fits a task is cut where it was grown and never stored, which takes one
-    shuffle in all. Larger groups go through a `MergeTree`.
+    If every group fits a task, this takes a single shuffle.
     """
     points, linkage = as_clusters(rows.drop("label"), by, features, order), Linkage(linkage)
-    census, limit = Census.of(points), task_rows(rows.sparkSession)
-    if census.largest <= limit:
-        return _label_in_tasks(points, census.total, linkage, truncate)
-    large = Lookup(points.groupBy("group").count().where(F.col("count") > limit))
-    large_census = Census.of_counts(large.table)
-    rest = census.total - large_census.total
-    split = large.join(points, ["group"], "left_semi") if rest else points
-    tree = MergeTree.grow(split, large_census, by, len(features), linkage)
-    labelled = tree.assign(auto_cut(tree, truncate), "label")
-    if not rest:
-        return labelled
-    return labelled.union(_label_in_tasks(large.join(points, ["group"], "left_anti"), rest, linkage, truncate))
-
-
-def _label_in_tasks(points: DataFrame, total: int, linkage: Linkage, truncate: bool) -> DataFrame:
-    def label_groups(table: pa.Table) -> pa.Table:
-        labels = _auto_labels(Forest.grown(Clusters.of(table, linkage)), len(table), truncate)
-        return pa.table({"row": table["row"], "label": pa.array(labels, pa.int32(), mask=labels < 0)})
-
-    whole_groups = points.withColumn("tile", F.lit(0))
-    schema = extend_schema(points, ["row"], "label int")
-    return for_each_tile(whole_groups, total, label_groups, schema).select("row.*", "label")
-
-
-def _auto_labels(forest: Forest, points: int, truncate: bool) -> np.ndarray:
-    """The labels that `auto_cut` gives the points of complete trees; -1 for a lost point."""
+
+    def decide(table: pa.Table) -> pa.Table:
+        return _fates(table, Forest.of_tiles(table, linkage), truncate)
+
+    def record_fates(tiled: DataFrame, total: int, _: int) -> DataFrame:
+        return for_each_tile(tiled, total, decide, extend_schema(tiled, _KEPT, _FATES))
+
+    *earlier, last = merge_in_passes(points, Census.of(points), len(features), linkage, record_fates)
+    if not earlier:
+        return last.select("row.*", "label")
+
+    labelled = cut = stage(last.select(*_LABELLED))
+    for fates in reversed(earlier):
+        finished = fates.where("whole").select(*_LABELLED)
+        tops = labelled.where("has_members").selectExpr("group", "first_id AS absorbed_into", "label")
+        absorbed = attach(fates.where("absorbed_into IS NOT NULL").drop("label"), tops, ["group", "absorbed_into"])
+        labelled, cut = labelled.union(finished).union(absorbed.select(*_LABELLED)), cut.union(finished)
+
+    # Rarely, a cut runs through a cluster of an earlier pass. Such a group needs its whole tree after all.
+    undecided = Lookup(cut.where("label IS NULL").select("group").distinct())
+    if undecided.table.isEmpty():
+        return labelled.select("row.*", "label")
+    again = undecided.join(points, ["group"], "left_semi").select("row.*")
+    tree = MergeTree.build(again, by, features, order, linkage)
+    decided = undecided.join(labelled, ["group"], "left_anti").select("row.*", "label")
+    return decided.union(tree.assign(auto_cut(tree, truncate), "label"))
+
+
+def _fates(given: pa.Table, forest: Forest, truncate: bool) -> pa.Table:
+    """For each given cluster its label, the cluster it was absorbed_into, or the live cluster it has become."""
+    whole, first_id = given["whole"].to_numpy(), given["first_id"].to_numpy()
+    tops = forest.nodes.take(forest.layout()[0][: len(given)])
+    live = ~whole & (tops.first_id == first_id)
+    labels = _auto_labels(forest, truncate)[: len(given)]
+    return pa.table(
+        {
+            **{name: given[name] for name in _KEPT},
+            "has_members": given["size"].to_numpy() > 1,
+            "label": pa.array(labels, pa.int32(), mask=~whole | (labels < 0)),
+            "absorbed_into": pa.array(tops.first_id, mask=whole | live),
+            "key": pa.array(tops.key, pa.binary(), mask=~live),
+            "size": pa.array(tops.size.astype(np.int64), mask=~live),
+            "sse": pa.array(tops.sse, mask=~live),
+            "centre": as_vectors(tops.centre, live),
+        }
+    )
+
+
+def _auto_labels(forest: Forest, truncate: bool) -> np.ndarray:
+    """The label that `auto_cut` gives each node of a complete tree; -1 for a node that is not below the cut."""
     key, tile = forest.nodes.key, forest.nodes.tile
     roots = np.flatnonzero(forest.parent[: forest.count] < 0)
     older, younger = np.zeros((2, tile.max() + 1), int)
     older[tile[roots]], younger[tile[roots]] = forest.children[:, roots]
-    moment = key[older if truncate else np.where(older < points, younger, older)]
+    moment = key[older if truncate else np.where(is_point(key[older]), younger, older)]
 
     made = np.append(key[: forest.count] <= moment[tile[: forest.count]], False)
+    made[roots] = is_point(key[roots])
     cut = np.flatnonzero(made[:-1] & ~made[forest.parent[: forest.count]])
     ranks = [np.unique(key[nodes], return_inverse=True)[1] for nodes in (cut, forest.parent[cut])]
     cut = cut[np.lexsort([*ranks, cut != older[tile[cut]], tile[cut]])]
@@ -74,4 +108,4 @@ def _auto_labels(forest: Forest, points: int, truncate: bool) -> np.ndarray:
     for merged in reversed(forest.steps):
         inside = merged[made[merged]]
         labels[forest.children[:, inside]] = labels[inside]
-    return labels[:points]
+    return labels

@@ -25,6 +25,12 @@ def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).T.copy()
 
 
+def as_vectors(matrix: np.ndarray, kept: np.ndarray) -> pa.ListArray:
+    """The reverse of `as_matrix`, with nulls for the columns that are not kept."""
+    ends = np.append(0, np.cumsum(kept) * len(matrix))
+    return pa.ListArray.from_arrays(ends, matrix.T[kept].ravel(), mask=pa.array(~kept))
+
+
 @dataclass
 class Clusters:
     """Clusters of several tiles as parallel arrays. Only clusters of one tile can be partners."""

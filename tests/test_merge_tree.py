@@ -2,7 +2,6 @@
 
 import logging
 import threading
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from math import inf, nan
 
@@ -10,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from cohortree.clustering import agglomerate, cuts, tree
+from cohortree.clustering import cuts, passes, tree
 from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.partners import cheapest_pairs, nearest_peers
@@ -18,6 +17,8 @@ from cohortree.clustering.proximity import proximity_groups
 from cohortree.clustering.tiles import Sample, Tiling, as_clusters
 from cohortree.clustering.tree import MergeTree
 from cohortree.clustering.variants import cluster_with_confidence, random_halves
+from cohortree.concurrency import side_by_side
+from cohortree.panel import FEATURES
 from cohortree.session import TASK_ROWS, settings, task_rows
 from tests import brute_force
 from tests.support import assert_same_rows, frame, records
@@ -93,16 +94,17 @@ def test_a_feature_that_is_not_finite_is_refused(spark, value):
 def test_split_groups_give_the_exact_tree(cramped, caplog, monkeypatch):
     monkeypatch.setattr(tree, "_SCANNED_BLOCK", 16)
     monkeypatch.setattr(tree, "_WIDE_BLOCK", 64)
-    monkeypatch.setattr(agglomerate, "_STALLED_SHARE", 0.6)
-    with caplog.at_level(logging.INFO, agglomerate.__name__), ThreadPoolExecutor() as pool:
-        list(pool.map(partial(check_split_groups, cramped, caplog), Linkage))
+    monkeypatch.setattr(passes, "_STALLED_SHARE", 0.6)
+    with caplog.at_level(logging.INFO, passes.__name__):
+        trees = [partial(check_split_groups, cramped, caplog, linkage) for linkage in Linkage]
+        side_by_side(cramped, *trees, partial(check_split_labels, cramped))
 
 
 def check_split_groups(spark, caplog, linkage):
     groups = large_groups()
     built = MergeTree.build(table(spark, groups), ["part"], XY, "id", linkage)
-    passes = [record.getMessage() for record in caplog.records if record.thread == threading.get_ident()]
-    assert {message.split()[-1] for message in passes} == {"space", "copies", "partner"}
+    logged = [record.getMessage() for record in caplog.records if record.thread == threading.get_ident()]
+    assert {message.split()[-1] for message in logged} == {"space", "copies", "partner"}
 
     expected = {name: brute_force.merge_tree(points, linkage == Linkage.UNION) for name, points in groups.items()}
     merges = [(name, node, t) for name, t in expected.items() for node in range(t.n, len(t.members))]
@@ -120,15 +122,51 @@ def check_split_groups(spark, caplog, linkage):
     assert labels(built.assign(cuts.auto_cut(built), "label")) == {name: t.labels() for name, t in expected.items()}
 
 
-def test_a_split_year_equals_the_same_year_in_one_task(spark, large_tables):
-    rows = spark.read.parquet(f"{large_tables}/panel_points.parquet").where("abs(co2) + abs(gdp) < 1e300")
-    whole = MergeTree.build(rows, [], ["co2", "gdp"], "row_id").nodes
+def check_split_labels(spark):
+    expected = {name: brute_force.merge_tree(points).labels() for name, points in large_groups().items()}
+    assert labels(cluster(table(spark, large_groups()), ["part"], XY, "id")) == expected
+
+
+@pytest.mark.parametrize("truncate", [False, True])
+def test_split_groups_get_the_same_labels_with_or_without_their_whole_tree(spark, truncate):
+    random = np.random.default_rng(4)
+    bulk = random.lognormal(0, 1, (900, 2))
+    groups = {
+        "plain": bulk,
+        "crowded": np.vstack([np.ones((500, 2)), bulk[:500]]),
+        "outlier": np.vstack([bulk[:300], [(1e4, 0)], bulk[300:]]),
+        "early cut": np.vstack([bulk, [(1e4, 0), (1e4, 0.1)]]),
+        "equal": np.ones((500, 2)),
+        "few equal": np.ones((180, 2)),
+        None: bulk[:9],
+    }
+    in_one_task = labels(cluster(table(spark, groups), ["part"], XY, "id", truncate=truncate))
+    with settings(spark, {TASK_ROWS: "400"}):
+        assert labels(cluster(table(spark, groups), ["part"], XY, "id", truncate=truncate)) == in_one_task
+    assert len(set(in_one_task["early cut"])) > 100
+
+
+@pytest.fixture
+def all_points(spark, large_tables):
+    return spark.read.parquet(f"{large_tables}/panel_points.parquet").where("abs(co2) + abs(gdp) < 1e300")
+
+
+def test_a_large_tree_is_the_same_split_or_in_one_task(spark, all_points):
+    whole = MergeTree.build(all_points, [], FEATURES, "row_id").nodes
     with settings(spark, {TASK_ROWS: "8000"}):
-        split = MergeTree.build(rows, [], ["co2", "gdp"], "row_id").nodes
+        split = MergeTree.build(all_points, [], FEATURES, "row_id").nodes
     assert split.count() == whole.count() > 100_000
     assert split.exceptAll(whole).isEmpty()
 
 
+def test_an_ordinary_large_group_is_labelled_without_its_tree(spark, all_points, monkeypatch):
+    monkeypatch.delattr(MergeTree, "build")
+    ordinary = all_points.where("gdp < 100")
+    in_one_task = cluster(ordinary, [], FEATURES, "row_id")
+    with settings(spark, {TASK_ROWS: "4000"}):
+        assert_same_rows(cluster(ordinary, [], FEATURES, "row_id"), in_one_task)
+
+
 def test_no_tile_exceeds_a_task_even_after_several_levels(cramped):
     points = np.random.default_rng(0).lognormal(0, 3, (3000, 2))
     points[:1000, 0] = 1.0
