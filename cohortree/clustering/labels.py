@@ -98,9 +98,11 @@ def _auto_labels(forest: Forest, truncate: bool) -> np.ndarray:
     older[tile[roots]], younger[tile[roots]] = forest.children[:, roots]
     moment = key[older if truncate else np.where(is_point(key[older]), younger, older)]
 
+    # The nodes that exist at the moment of the cut. The extra entry answers for parent -1, which never does.
     made = np.append(key[: forest.count] <= moment[tile[: forest.count]], False)
     made[roots] = is_point(key[roots])
     cut = np.flatnonzero(made[:-1] & ~made[forest.parent[: forest.count]])
+    # Within a tile: the root's older child first, then by parent, then by the node's own key.
     ranks = [np.unique(key[nodes], return_inverse=True)[1] for nodes in (cut, forest.parent[cut])]
     cut = cut[np.lexsort([*ranks, cut != older[tile[cut]], tile[cut]])]
     labels = np.full(forest.count, -1)

@@ -50,6 +50,7 @@ def proximity_groups(
     pairs = stage(_compare(_neighbours(cells, side, math.ceil(distance / side)), distance))
     groups = _merge(cells.selectExpr("cell", "id", "size", "id AS group_id"), pairs.where("linked"))
 
+    # From here on, a pair's ends a and b name the groups of its cells, no longer the cells themselves.
     open_pairs = pairs.where("NOT linked")
     for end in ("a", "b"):
         names = groups.select(F.col("id").alias(end), "group_id")
@@ -95,6 +96,7 @@ def _compare(pairs: DataFrame, distance: float) -> DataFrame:
     """Keep the pairs of cells that are `linked` by their witnesses, and those that still might be."""
     limit = f"{distance * distance}d"
     linked = F.expr(f"exists(p.witnesses, u -> exists(q.witnesses, v -> {_WITNESS_DISTANCE} <= {limit}))")
+    # Filters do not pass a generator, so the costly test runs once per pair instead of once per use.
     tested = pairs.where(f"{_LEAST_DISTANCE} <= {limit}").withColumn("linked", F.explode(F.array(linked)))
     return tested.where("linked OR NOT (p.complete AND q.complete)").select("a", "b", "p_cell", "q_cell", "linked")
 

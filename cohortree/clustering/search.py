@@ -97,6 +97,8 @@ class PartnerSearch:
         self.slots = np.full(boxes.sum() * _BOX_SLOTS, -1)
         self.slot_of = np.empty(len(clusters.tile), int)
         width = 2 * len(clusters.centre) + 2
+        # Per level, a column per box: the minima of the centres, their negatives, the sizes and the bases.
+        # Each tile's boxes form a complete binary tree, in which box b lies inside box b >> 1 of the next level.
         self.floors = [np.full((width, (boxes.sum() >> h) + 2), np.inf) for h in range(self.height.max() + 1)]
         self.put(*self._arrange(members))
 
@@ -163,6 +165,7 @@ class PartnerSearch:
         clusters, dims = self.clusters, len(self.clusters.centre)
         own = np.vstack([clusters.centre[:, queries], clusters.size[queries], clusters.base(queries), limit])
         height, home = self.height[clusters.tile[queries]], self.slot_of[queries] // _BOX_SLOTS
+        # Going down, a query opens the boxes that are still near and meets the sibling of its own box.
         asker = box = np.empty(0, int)
         for level in reversed(range(height.max())):
             joining = np.flatnonzero(height > level)

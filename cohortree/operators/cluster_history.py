@@ -41,6 +41,7 @@ def cluster_stability(memberships: DataFrame) -> DataFrame:
         "kept": size * (size - 1),
     }
     sums = flows.withColumns(shares).groupBy("year").agg(*[F.sum(c).alias(c) for c in ("n_countries", *shares)])
+    # Decimals keep the counts exact, so the cases in which chance explains everything are recognised.
     by_chance = "double(before) * double(after) / double(pairs)"
     return sums.where("n_countries > 1").selectExpr(
         "int(year) AS year",

@@ -31,9 +31,9 @@ _RECOMMENDED = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, which `settings` override. Any session of your own works too."""
-    return SparkSession.builder.appName("cohortree").config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings and your overrides. Any session of your own works too."""
+    return SparkSession.builder.appName("cohortree").config(map={**_RECOMMENDED, **(overrides or {})}).getOrCreate()
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from cohortree.cli import main
 from cohortree.sources.partitioned import PartitionedTable
-from cohortree.sources.tables import LINES, PANEL, UPDATES
+from cohortree.sources.tables import LINES, PANEL, RESULTS, UPDATES
 from cohortree.streaming import figures, panels
 from cohortree.streaming.job import read_inbox
 from tests.support import assert_same_rows, file_stamps, frame
@@ -95,3 +95,28 @@ def test_every_line_is_ingested_or_quarantined_once(spark, tmp_path):
         main(["stream", f"{tmp_path}/inbox", str(tmp_path), "--job", "ingest-lines"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table").select("line_id", "year"), [(0, 1990), (2, 1990)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [(1, "f", '1,"B,1990'), (3, "f", '1,"B,1990')])
+
+
+def test_arriving_points_take_the_last_saved_year_before_them(spark, tmp_path):
+    saved = [(0, "A", 1990, 0.0, 0.0, 3), (1, "B", 1990, 2.0, 0.0, 1)]
+    frame(spark, saved, RESULTS).write.parquet(f"{tmp_path}/saved")
+    arriving = [(0, "C", 1989, 0.0, 0.0), (1, "C", 1990, 1.0, 0.0), (2, "C", 1995, 0.0, 2.0)]
+    frame(spark, arriving, PANEL).write.parquet(f"{tmp_path}/inbox")
+    main(["stream", f"{tmp_path}/inbox", str(tmp_path), "--job", "assign-clusters", "--saved", f"{tmp_path}/saved"])
+    expected = [(0, 1989, None, None, None), (1, 1990, 1990, 1, 1.0), (2, 1995, 1990, 3, 4.0)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), expected)
+
+
+def test_a_running_job_follows_its_inbox(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = figures.latest_figures(read_inbox(spark, f"{tmp_path}/inbox", UPDATES), str(tmp_path))
+    (query,) = job.start(processingTime="100 milliseconds")
+    try:
+        for number, amount in enumerate((5.0, 6.0), start=1):
+            frame(spark, [update(number, 1990, amount)], UPDATES).write.parquet(f"{tmp_path}/inbox", "append")
+            # The first wait can end on a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(job.read().select("amount"), [(amount,)])
+    finally:
+        query.stop()
