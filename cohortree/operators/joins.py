@@ -4,46 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from cohortree.operators.skew import large_groups
-from cohortree.scratch import stage, stage_measured
+from cohortree.scratch import stage
 from cohortree.session import broadcast_bytes, most_tasks, task_rows
 
-_MOST_HOT_KEYS = 10_000
-"""Any further key holds under a ten-thousandth of the rows and joins unsalted."""
-_PAIRING_SAMPLE_STEP = 32
+_SAMPLE_STEP = 32
+_SHARES_PER_TASK = 4
+"""A key is left whole if it makes less than this part of one task's pairs, which bounds the number of split keys."""
+_SUMMARY_ROWS, _SUMMARY_ROW_BYTES = 1024, 16 << 10
 
 
 class Lookup:
     """A table, computed once and measured, that rows are joined to.
 
-    It is broadcast only if its stored size is within the session's broadcast limit. Otherwise both
-    sides are shuffled, and the rows of each frequent key are spread over several tasks.
+    It is broadcast only if its uncompressed size is within the session's broadcast limit. Otherwise
+    both sides are shuffled, as a `PairingJoin`.
     """
 
     def __init__(self, table: DataFrame):
-        self.table, size = stage_measured(table)
+        self.table = stage(table)
+        self.count, size = self.table.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(table)))).first()
         self._fits_broadcast = size <= broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti."""
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        most_frequent = large_groups(rows, on).orderBy(F.desc("_tasks")).limit(_MOST_HOT_KEYS)
-        salts = F.least("_tasks", F.lit(most_tasks(rows.sparkSession)))
-        hot = stage(most_frequent.select("_key", salts.alias("_salts")))
-        if hot.isEmpty():
-            return rows.join(self.table, list(on), how)
-
-        def with_salts(side: DataFrame) -> DataFrame:
-            keyed = side.withColumn("_key", F.struct(*on))
-            return keyed.join(F.broadcast(hot), "_key", "left").drop("_key").fillna(1, "_salts")
-
-        spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
-        copies = with_salts(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        return spread.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+        # Left to itself, Spark would judge the table by its compressed size.
+        return PairingJoin(rows, self.table, on).join(rows, self.table.hint("merge"), how)
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,8 +42,21 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return Lookup(table).join(rows, on, how)
 
 
+def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `attach`, for an aggregate that is expected to be tiny, such as a row per year.
+
+    A bounded number of rows of bounded size is fetched. If that is all of it, nothing has to be stored.
+    """
+    narrow = F.when(_row_bytes(summary) <= _SUMMARY_ROW_BYTES, F.struct("*")).alias("row")
+    head = summary.select(narrow).limit(_SUMMARY_ROWS + 1).toArrow()
+    if len(head) > _SUMMARY_ROWS or head["row"].null_count or head.nbytes > broadcast_bytes(rows.sparkSession):
+        return attach(rows, summary, on, how)
+    fetched = rows.sparkSession.createDataFrame(head.flatten(), summary.schema.toNullable())
+    return rows.join(F.broadcast(fetched), list(on), how)
+
+
 class PairingJoin:
-    """An inner join in which a key may repeat on both sides, so that a few rows can make very many pairs.
+    """A join in which a key may repeat on either side or on both, so that a few rows can make very many pairs.
 
     A key's pairs form a grid. Where a sample shows it to be too large for one task, it is cut into
     blocks: each row goes to one strip along its own side and to every block of that strip. The sample
@@ -60,30 +64,70 @@ class PairingJoin:
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str]):
-        self._on, spark = list(on), left.sparkSession
+        self._on, self._tasks, limit = list(on), most_tasks(left.sparkSession), task_rows(left.sparkSession)
+        step = min(_SAMPLE_STEP, -(-limit // _SAMPLE_STEP))
         sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-        keys = sides.sample(1 / _PAIRING_SAMPLE_STEP, seed=0).groupBy(*on)
+        keys = sides.sample(1 / step, seed=0).groupBy(F.struct(*on).alias("_key"))
         sizes = keys.agg(
-            F.expr(f"greatest(count_if(_is_left) * {_PAIRING_SAMPLE_STEP}, 1d) AS _left"),
-            F.expr(f"greatest(count_if(NOT _is_left) * {_PAIRING_SAMPLE_STEP}, 1d) AS _right"),
+            F.expr(f"greatest((count_if(_is_left) - 1) * {step} + 1, 1d) AS _left"),
+            F.expr(f"greatest((count_if(NOT _is_left) - 1) * {step} + 1, 1d) AS _right"),
         )
-        blocks = f"least(_left * _right / {task_rows(spark)}, {most_tasks(spark)})"
+        pairs = F.col("_left") * F.col("_right")
+        total, largest = sizes.agg(F.sum(pairs), F.max(pairs)).first()
+        least = max(limit, (total or 0) / self._tasks / _SHARES_PER_TASK)
+        blocks = f"least(_left * _right / {limit}, {self._tasks})"
         left_strips = f"ceil(least(sqrt({blocks} * _left / _right), {blocks}))"
-        grids = sizes.where(f"{blocks} > 1").selectExpr(
-            *on, f"{left_strips} AS _left_strips", f"ceil({blocks} / {left_strips}) AS _right_strips"
+        grids = sizes.where(pairs > least).selectExpr(
+            "_key", f"{left_strips} AS _left_strips", f"ceil({blocks} / {left_strips}) AS _right_strips"
         )
-        self._grids = None if grids.isEmpty() else Lookup(grids)
-
-    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Every pairing of a left and a right row with the same key."""
-        if self._grids is None:
-            return left.join(right, self._on)
-        block = [*self._on, "_left", "_right"]
+        self._grids = stage(grids) if (largest or 0) > least else None
+
+    @property
+    def splits_keys(self) -> bool:
+        """Whether any key has too many pairs for one task."""
+        return self._grids is not None
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """The join of the two sides. `how` is inner, left, left_semi or left_anti."""
+        if not self.splits_keys:
+            return left.join(right, self._on, how)
+        grids, block = self._grids, [*self._on, "_left", "_right"]
+        if how in ("left_semi", "left_anti"):
+            right = right.select(*self._on).distinct()
+            grids = grids.selectExpr("_key", "_left_strips * _right_strips AS _left_strips", "1L AS _right_strips")
 
         def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-            sized = self._grids.join(rows, self._on, "left").fillna(1, ["_left_strips", "_right_strips"])
-            strip = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_strips")).alias(own)
-            dealt = sized.select(*rows.columns, strip, F.expr(f"explode(sequence(0, {other}_strips - 1)) AS {other}"))
-            return dealt.repartition(most_tasks(rows.sparkSession), *block)
-
-        return deal(left, "_left", "_right").join(deal(right, "_right", "_left"), block).drop("_left", "_right")
+            sized = rows.withColumn("_key", F.struct(*self._on)).join(F.broadcast(grids), "_key", "left")
+            hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+            dealt = sized.fillna(1, ["_left_strips", "_right_strips"]).select(
+                *rows.columns,
+                f"{other}_strips",
+                F.pmod(F.xxhash64(*hashable), F.col(f"{own}_strips")).alias(own),
+                F.expr(f"explode(sequence(0, {other}_strips - 1)) AS {other}"),
+            )
+            return dealt.repartition(self._tasks, *block)
+
+        joined = deal(left, "_left", "_right").join(deal(right, "_right", "_left").hint("merge"), block, how)
+        if how == "left":
+            # A key whose right side is split has a match, even if one of the strips is empty.
+            joined = joined.where("_right_strips = 1 OR _left_strips IS NOT NULL")
+        return joined.drop("_left", "_right", "_left_strips", "_right_strips")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row takes, however well it compresses."""
+    return _value_bytes(F.struct("*"), table.schema)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, x: size + _value_bytes(x, kind.elementType)), slot)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return slot

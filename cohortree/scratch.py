@@ -38,22 +38,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_folder(spark), purpose).uri
 
 
-def stage_measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `stage`, and also gives the stored size in bytes."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "staged")
-    rows.write.parquet(folder.uri)
-    folder.remove_at_exit()
-    _staged_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.uri), folder.size()
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a stored copy, which lasts until the application ends.
 
     Unlike a checkpoint, the copy tells the optimiser its true size and lets it skip columns.
     """
-    return stage_measured(rows)[0]
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "staged")
+    rows.write.parquet(folder.uri)
+    folder.remove_at_exit()
+    _staged_in_scope.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 def freeze(rows: DataFrame) -> DataFrame:
