@@ -12,12 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from cohortree.operators.joins import attach
+from cohortree.functions.numbers import all_of
+from cohortree.operators.joins import attach_summary
 from cohortree.scratch import freeze, stage
+from cohortree.session import most_tasks, task_rows
+
+SLICE = "_slice"
 
-_SLICE = "_slice"
 _AT = "_at"
+_SLICES_PER_TASK = 4
+_SAMPLED_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -73,33 +79,78 @@ def _adjacent(value: Column, at_edge: Column, shift: Callable[[Column], Column])
     )
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows sorted, each with its slice and a number that rises in that order.
+@dataclass(frozen=True)
+class Slices:
+    """Ranges of a sort key that hold about equally many rows. The `cuts` between them are keys, as JSON.
 
-    The slices come from a sample and differ from one evaluation to the next, so store them before use.
+    Spark draws the bounds of a sort anew at each evaluation. These are fixed, so a row's slice is known
+    before it is shuffled, and the slices can be summarised from the unsorted rows.
     """
-    return rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), _AT: F.monotonically_increasing_id()})
+
+    key: StructType
+    cuts: Sequence[str]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, key: Sequence[str]) -> Slices:
+        """Place the cuts by a sample whose size depends only on the number of tasks."""
+        spark, total, kind = rows.sparkSession, rows.count(), rows.select(*key).schema
+        count = min(total * _SLICES_PER_TASK // task_rows(spark), most_tasks(spark))
+        if count < 2:
+            return cls(kind, [])
+        sample = rows.select(*key).sample(min(_SAMPLED_PER_SLICE * count / total, 1.0), seed=0)
+        drawn = sample.agg(F.sort_array(F.collect_list(F.from_json(F.to_json(F.struct(*key)), kind))).alias("keys"))
+        cuts = f"transform(sequence(1L, {count - 1}), at -> to_json(get(keys, int(at * size(keys) DIV {count}))))"
+        return cls(kind, drawn.selectExpr(f"array_compact({cuts})").first()[0])
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `SLICE`, by a binary search of the cuts."""
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for level in reversed(range(len(self.cuts).bit_length())):
+            middle = F.get(self._keys(self.cuts[2**level - 1 :: 2 ** (level + 1)]), SLICE)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(F.struct(*self.key.names) >= middle, 1).otherwise(0))
+        # Filters do not pass a generator. A test on the slice would otherwise inline the search, doubling at each level.
+        return rows.withColumn(SLICE, F.explode(F.array(SLICE)))
+
+    def gather(self, assigned: DataFrame) -> DataFrame:
+        """Shuffle each slice into the partition with its number."""
+        return assigned.repartitionById(len(self.cuts) + 1, SLICE)
+
+    def cuts_through(self, by: Sequence[str]) -> Column:
+        """Whether a cut beside the row's slice lies in its group of `by`, the key's first columns."""
+        if not by:
+            return F.lit(True)
+        beside = [F.get(self._keys(self.cuts), F.col(SLICE) - side) for side in (0, 1)]
+        after, before = (all_of(F.col(name).eqNullSafe(cut[name]) for name in by) for cut in beside)
+        return after | before
+
+    def _keys(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.key))
 
 
 def with_running(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), **columns: Running) -> DataFrame:
-    """Add running columns, computed in `order` within each group of `by`, or over the whole table."""
-    sliced = stage(_slices(rows, [*by, *order])).withColumn("_part", F.struct(_SLICE, *by))
-    group = Window.partitionBy(*[f"_part.{name}" for name in by])
-    across = group.orderBy(f"_part.{_SLICE}")
-    summaries = sliced.groupBy("_part").agg(*[column.summary.alias(name) for name, column in columns.items()])
+    """Add running columns, computed in `order` within each group of `by`, or over the whole table.
+
+    The rows are shuffled once but scanned up to four times, so stage them if they are costly to compute.
+    """
+    slices = Slices.fit(rows, [*by, *order])
+    sliced = slices.assign(rows)
+    if not slices.cuts:
+        return with_running_in_windows(slices.gather(sliced), order, [SLICE, *by], **columns).drop(SLICE)
+    part = F.struct(SLICE, *by).alias("_part")
+    at_cuts = sliced.where(slices.cuts_through(by)).withColumn(_AT, F.struct(*order))
+    summaries = at_cuts.groupBy(part).agg(*[column.summary.alias(name) for name, column in columns.items()])
+    across = Window.partitionBy(*[f"_part.{name}" for name in by]).orderBy(f"_part.{SLICE}")
+    # Only a slice's first and last group can be cut, so this holds at most two rows per slice.
     carries = summaries.select(
-        "_part",
-        F.count("*").over(group).alias("_parts"),
-        *[column.carry(F.col(name), across).alias(f"_carried_{name}") for name, column in columns.items()],
+        "_part", *[column.carry(F.col(name), across).alias(f"_carried_{name}") for name, column in columns.items()]
     )
-    # Only a slice's first and last group can be cut, so this holds at most two rows per slice.
-    cut_groups = F.broadcast(carries.where("_parts > 1"))
-    within = Window.partitionBy(_SLICE, *by).orderBy(_AT)
+    within = Window.partitionBy(SLICE, *by).orderBy(*order)
     return (
-        sliced.repartitionById(len(sliced.inputFiles()), _SLICE)
-        .join(cut_groups, "_part", "left")
+        slices.gather(sliced)
+        .select("*", part)
+        .join(F.broadcast(carries), "_part", "left")
         .withColumns({name: column.value(F.col(f"_carried_{name}"), within) for name, column in columns.items()})
-        .drop(_SLICE, _AT, *carries.columns)
+        .drop(SLICE, *carries.columns)
     )
 
 
@@ -109,24 +160,32 @@ def with_running_in_windows(rows: DataFrame, order: Sequence[str], by: Sequence[
     return rows.withColumns({name: column.value(F.lit(None), within) for name, column in columns.items()})
 
 
+def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted, each with its slice and a number that rises in that order.
+
+    The slices come from a sample and differ from one evaluation to the next, so store them before use.
+    """
+    return rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), _AT: F.monotonically_increasing_id()})
+
+
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 0 in `order`, within each group of `by`, with a single shuffle.
 
     Without `by` the result is left partitioned and sorted in that order, ready to be written.
     """
     store = stage if by else freeze
-    sliced = store(_slices(rows, [*by, *order])).withColumn("_part", F.struct(_SLICE, *by))
+    sliced = store(_slices(rows, [*by, *order])).withColumn("_part", F.struct(SLICE, *by))
     parts = sliced.groupBy("_part").agg(F.count("*").alias("rows"), F.min(_AT).alias("start"))
-    across = Window.partitionBy(*[f"_part.{column}" for column in by]).orderBy(f"_part.{_SLICE}")
+    across = Window.partitionBy(*[f"_part.{column}" for column in by]).orderBy(f"_part.{SLICE}")
     shifts = parts.select("_part", (_sum_before(F.col("rows"), across) - F.col("start")).alias("_shift"))
     # Without groups there is one shift per slice.
-    shifted = attach(sliced, shifts, ["_part"]) if by else sliced.join(F.broadcast(shifts), "_part")
+    shifted = attach_summary(sliced, shifts, ["_part"]) if by else sliced.join(F.broadcast(shifts), "_part")
     return shifted.select(*rows.columns, (F.col(_AT) + F.col("_shift")).alias(name))
 
 
 def with_sequence(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add a unique number that rises in `order` but may have gaps, which is cheaper than numbering."""
-    return stage(_slices(rows, order).drop(_SLICE).withColumnRenamed(_AT, name))
+    return stage(_slices(rows, order).drop(SLICE).withColumnRenamed(_AT, name))
 
 
 def first_rows(rows: DataFrame, count: int, name: str, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
