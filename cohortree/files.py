@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
+    def absolute(self) -> str:
+        """The location with its scheme and its whole path, which means the same in any process."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
