@@ -11,7 +11,7 @@ from cohortree.functions.arrays import over_entries
 from cohortree.functions.moments import mean, variance
 from cohortree.functions.numbers import total
 from cohortree.operators.cluster_metrics import listed_by_group
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach_summary
 
 VARIANCE_FLOOR = 0.001
 """Added to every variance, so that a component cannot collapse onto a single point."""
@@ -46,7 +46,7 @@ def _score(rows: DataFrame, components: DataFrame, by: Sequence[str], features:
         return f"{component}.height - ({' + '.join(misfits)}) / 2"
 
     return (
-        attach(rows, mixtures, by)
+        attach_summary(rows, mixtures, by)
         .withColumn("scores", over_entries("clusters", score))
         .withColumn("top_score", F.array_max("scores"))
         .withColumn("odds", F.expr("aggregate(scores, 0d, (sum, score) -> sum + exp(score - top_score))"))

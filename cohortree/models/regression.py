@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortree.functions.moments import covariance, mean, slope
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach, attach_summary
 from cohortree.scratch import stage
 
 
@@ -20,7 +20,7 @@ def fit_emission_curve(points: DataFrame) -> DataFrame:
     ranges = logs.groupBy("year").agg(
         F.avg("x").alias("centre"), F.min("gdp").alias("least"), F.max("gdp").alias("most")
     )
-    centred = attach(logs, ranges, ["year"]).withColumn("u", F.expr("x - centre")).withColumn("v", F.expr("u * u"))
+    centred = attach_summary(logs, ranges, ["year"]).selectExpr("*", "x - centre AS u", "u * u AS v")
     moments = centred.groupBy("year", "centre").agg(
         F.count("*").alias("n_points"),
         F.expr("bool_or(gdp > least AND gdp < most) AS determined"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortree.functions.moments import mean
 from cohortree.operators.components import connected_components
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach, attach_summary
 from cohortree.scratch import stage
 
 
@@ -91,7 +91,7 @@ def tier_spells(memberships: DataFrame, feature: str = "co2") -> DataFrame:
     rank = F.row_number().over(year.orderBy("level", "label"))
     tier = F.when(rank == 1, "low").when(rank == F.count("*").over(year), "high").otherwise("middle")
     levels = memberships.groupBy("year", "label").agg(mean(feature).alias("level"))
-    tiered = attach(memberships, levels.select("year", "label", tier.alias("tier")), ["year", "label"])
+    tiered = attach_summary(memberships, levels.select("year", "label", tier.alias("tier")), ["year", "label"])
     spell = F.col("year").cast("long") - F.row_number().over(Window.partitionBy("country", "tier").orderBy("year"))
     spells = tiered.withColumn("spell", spell).groupBy("country", "tier", "spell")
     return spells.agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortree.functions.display import period_caption
 from cohortree.functions.geometry import squared_distance, squared_distances, squared_length
 from cohortree.functions.moments import mean, squared_error
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach_summary
 from cohortree.operators.ordering import first_rows
 from cohortree.panel import FEATURES
 
@@ -128,7 +128,7 @@ def cluster_exemplars(points: DataFrame, count: int, features: Sequence[str] = F
     """Each cluster's rows nearest its centroid, with their member_rank."""
     centres = cluster_moments(points, features).select(*CLUSTER, F.struct(*features).alias("_centre"))
     distance = F.round(squared_distance(features, F.col("_centre")), _TYPICAL_DECIMALS)
-    scored = attach(points, centres, CLUSTER).select(*points.columns, distance.alias("_distance"))
+    scored = attach_summary(points, centres, CLUSTER).select(*points.columns, distance.alias("_distance"))
     return first_rows(scored, count, "member_rank", ["_distance", "row_id"], CLUSTER).drop("_distance")
 
 
@@ -190,5 +190,5 @@ def sample_clusters(points: DataFrame, count: int, seed: int = 0) -> DataFrame:
 
 def _with_clusters(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the moments of all the year's `clusters`, and those of the row's `own`."""
-    rows = attach(points, listed_by_group(cluster_moments(points, features)), ["year"])
+    rows = attach_summary(points, listed_by_group(cluster_moments(points, features)), ["year"])
     return rows.withColumn("own", F.expr("clusters[int(array_position(clusters.label, label)) - 1]"))

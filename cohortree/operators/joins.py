@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from cohortree.functions.numbers import all_of
 from cohortree.scratch import stage
 from cohortree.session import broadcast_bytes, most_tasks, task_rows
 
@@ -47,11 +48,12 @@ def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how:
 
     A bounded number of rows of bounded size is fetched. If that is all of it, nothing has to be stored.
     """
-    narrow = F.when(_row_bytes(summary) <= _SUMMARY_ROW_BYTES, F.struct("*")).alias("row")
+    schema = summary.schema.toNullable()
+    narrow = F.when(_row_bytes(summary) <= _SUMMARY_ROW_BYTES, F.struct("*").cast(schema)).alias("row")
     head = summary.select(narrow).limit(_SUMMARY_ROWS + 1).toArrow()
     if len(head) > _SUMMARY_ROWS or head["row"].null_count or head.nbytes > broadcast_bytes(rows.sparkSession):
         return attach(rows, summary, on, how)
-    fetched = rows.sparkSession.createDataFrame(head.flatten(), summary.schema.toNullable())
+    fetched = rows.sparkSession.createDataFrame(head.flatten().rename_columns(summary.columns), schema)
     return rows.join(F.broadcast(fetched), list(on), how)
 
 
@@ -66,7 +68,8 @@ class PairingJoin:
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str]):
         self._on, self._tasks, limit = list(on), most_tasks(left.sparkSession), task_rows(left.sparkSession)
         step = min(_SAMPLE_STEP, -(-limit // _SAMPLE_STEP))
-        sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+        matchable = right.where(all_of(F.col(name).isNotNull() for name in on))
+        sides = left.select(*on, F.lit(True).alias("_is_left")).union(matchable.select(*on, F.lit(False)))
         keys = sides.sample(1 / step, seed=0).groupBy(F.struct(*on).alias("_key"))
         sizes = keys.agg(
             F.expr(f"greatest((count_if(_is_left) - 1) * {step} + 1, 1d) AS _left"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortree.functions.geometry import floating_cell
 from cohortree.operators.cluster_metrics import CLUSTER, cluster_moments
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach_summary
 from cohortree.operators.skew import spread_groups
 from cohortree.panel import FEATURES
 
@@ -32,7 +32,8 @@ def approximate_silhouette(points: DataFrame, features: Sequence[str] = FEATURES
     offsets = [F.col(name) - F.col("_quartiles")[name][1] for name in features]
     spreads = [F.col("_quartiles")[name][2] - F.col("_quartiles")[name][0] for name in features]
     cell = floating_cell(offsets, _GRID_BITS, core=F.array_max(F.array(*spreads)) / 2)
-    cells = cluster_moments(attach(points, frames, CLUSTER).withColumn("_cell", cell), features, ["year", "_cell"])
+    gridded = attach_summary(points, frames, CLUSTER).withColumn("_cell", cell)
+    cells = cluster_moments(gridded, features, ["year", "_cell"])
 
     def score_year(year: pd.DataFrame) -> pd.DataFrame:
         score = _mean_score(year.sort_values("label"), features)

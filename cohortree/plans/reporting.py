@@ -12,7 +12,7 @@ from cohortree.functions.numbers import is_finite
 from cohortree.operators.cleaning import filter_periods
 from cohortree.operators.cluster_metrics import cluster_counts
 from cohortree.operators.countries import name_index, resolve
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach_summary
 from cohortree.operators.ordering import number_rows
 from cohortree.operators.regions import join_regions, mappable_regions
 from cohortree.panel import FEATURES, REPORTED_YEARS, points
@@ -57,9 +57,10 @@ def map_layer(results: DataFrame, atlas: Atlas, years: range = REPORTED_YEARS) -
     The caption counts all of a year's clusters, also those that have no region on the map.
     """
     rows = reported_rows(results, years)
-    drawn = join_regions(atlas.with_codes(rows), atlas.regions.select("iso_a3", "shape_id", "geometry"))
+    captioned = attach_summary(rows, cluster_counts(rows), ["year"])
+    drawn = join_regions(atlas.with_codes(captioned), atlas.regions.select("iso_a3", "shape_id", "geometry"))
     colour = cluster_colour(F.col("label")).alias("colour")
-    return attach(drawn, cluster_counts(rows), ["year"]).select(
+    return drawn.select(
         "row_id", "shape_id", "year", "country", "iso_a3", "label", colour, "caption", "geometry"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortree.operators import ordering
 from cohortree.operators.components import connected_components
-from cohortree.operators.joins import PairingJoin, attach
+from cohortree.operators.joins import PairingJoin, attach, attach_summary
 from cohortree.operators.spelling import near_pairs
 from cohortree.queries import reports
 from cohortree.queries.reports_sql import COUNTRY_CODES
@@ -58,6 +58,18 @@ def test_salted_join_equals_a_plain_one(cramped, how):
     assert_same_rows(attach(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_that_is_split_on_both_sides_equals_a_plain_one(cramped, how):
+    rows, table = lopsided(cramped).where("id < 60"), lopsided(cramped).selectExpr("key", "value AS fact")
+    assert_same_rows(attach(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("count, width", [(0, 1), (5, 1), (2000, 1), (5, 20_000)])
+def test_a_summary_may_turn_out_long_or_wide(spark, count, width):
+    rows, summary = spark.range(3, 1500), spark.range(count).selectExpr("id", f"array(repeat('x', {width})) AS fact")
+    assert_same_rows(attach_summary(rows, summary, ["id"], "left"), rows.join(summary, "id", "left"))
+
+
 def test_salted_join_spreads_a_hot_key(cramped):
     joined = attach(lopsided(cramped), frame(cramped, [("hot", 1)], "key string, fact int"), ["key"], "left")
     placed = joined.withColumn("task", F.spark_partition_id())
