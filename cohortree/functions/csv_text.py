@@ -12,16 +12,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and free of recursion on very long lines.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED}"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
+def is_record(text: Column) -> Column:
+    """Whether the text is one well-quoted record."""
+    return text.rlike(_RECORD)
+
+
+def opens_field(line: Column) -> Column:
+    """Whether the line could be the start of a record and end inside a quoted field."""
+    return line.rlike(rf'\A(?:(?:{_FIELD}),)*+"{_QUOTED}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether the line could start inside a quoted field and be the end of a record."""
+    return line.rlike(rf'\A{_QUOTED}"(?:,(?:{_FIELD}))*+\r?\z')
+
+
 def split_record(line: Column) -> Column:
     """A record's fields, still quoted; null if the line is null or badly quoted."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_record(line), fields)
 
 
 def unquote(field: Column) -> Column:

@@ -102,25 +102,44 @@ class Slices:
         cuts = f"transform(sequence(1L, {count - 1}), at -> to_json(get(keys, int(at * size(keys) DIV {count}))))"
         return cls(kind, drawn.selectExpr(f"array_compact({cuts})").first()[0])
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `SLICE`, by a binary search of the cuts."""
+    def with_running(self, rows: DataFrame, order: Sequence[str], by: Sequence[str], **columns: Running) -> DataFrame:
+        """Add running columns and `SLICE`, and leave each slice in the partition with its number.
+
+        The slices' key is the columns of `by`, followed by some or all of `order`.
+        """
+        sliced = self._assign(rows)
+        gathered = sliced.repartitionById(len(self.cuts) + 1, SLICE)
+        if not self.cuts:
+            return with_running_in_windows(gathered, order, [SLICE, *by], **columns)
+        part = F.struct(SLICE, *by).alias("_part")
+        at_cuts = sliced.where(self._cuts_through(by)).withColumn(_AT, F.struct(*order))
+        summaries = at_cuts.groupBy(part).agg(*[column.summary.alias(name) for name, column in columns.items()])
+        across = Window.partitionBy(*[f"_part.{name}" for name in by]).orderBy(f"_part.{SLICE}")
+        # Only a slice's first and last group can be cut, so this holds at most two rows per slice.
+        carries = summaries.select(
+            "_part", *[column.carry(F.col(name), across).alias(f"_carried_{name}") for name, column in columns.items()]
+        )
+        within = Window.partitionBy(SLICE, *by).orderBy(*order)
+        return (
+            gathered.select("*", part)
+            .join(F.broadcast(carries), "_part", "left")
+            .withColumns({name: column.value(F.col(f"_carried_{name}"), within) for name, column in columns.items()})
+            .drop(*carries.columns)
+        )
+
+    def _assign(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by a binary search of the cuts."""
         rows = rows.withColumn(SLICE, F.lit(0))
         for level in reversed(range(len(self.cuts).bit_length())):
-            middle = F.get(self._keys(self.cuts[2**level - 1 :: 2 ** (level + 1)]), SLICE)
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(F.struct(*self.key.names) >= middle, 1).otherwise(0))
-        # Filters do not pass a generator. A test on the slice would otherwise inline the search, doubling at each level.
+            beyond = F.struct(*self.key.names) >= F.get(self._keys(self.cuts[2**level - 1 :: 2 ** (level + 1)]), SLICE)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(beyond, 1).otherwise(0))
+        # Filters do not pass a generator. A test on the slice would inline the search, which doubles with each level.
         return rows.withColumn(SLICE, F.explode(F.array(SLICE)))
 
-    def gather(self, assigned: DataFrame) -> DataFrame:
-        """Shuffle each slice into the partition with its number."""
-        return assigned.repartitionById(len(self.cuts) + 1, SLICE)
-
-    def cuts_through(self, by: Sequence[str]) -> Column:
-        """Whether a cut beside the row's slice lies in its group of `by`, the key's first columns."""
-        if not by:
-            return F.lit(True)
+    def _cuts_through(self, by: Sequence[str]) -> Column:
+        """Whether a cut beside the row's slice lies in its group."""
         beside = [F.get(self._keys(self.cuts), F.col(SLICE) - side) for side in (0, 1)]
-        after, before = (all_of(F.col(name).eqNullSafe(cut[name]) for name in by) for cut in beside)
+        after, before = (all_of([F.lit(True), *(F.col(name).eqNullSafe(cut[name]) for name in by)]) for cut in beside)
         return after | before
 
     def _keys(self, cuts: Sequence[str]) -> Column:
@@ -132,26 +151,7 @@ def with_running(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (),
 
     The rows are shuffled once but scanned up to four times, so stage them if they are costly to compute.
     """
-    slices = Slices.fit(rows, [*by, *order])
-    sliced = slices.assign(rows)
-    if not slices.cuts:
-        return with_running_in_windows(slices.gather(sliced), order, [SLICE, *by], **columns).drop(SLICE)
-    part = F.struct(SLICE, *by).alias("_part")
-    at_cuts = sliced.where(slices.cuts_through(by)).withColumn(_AT, F.struct(*order))
-    summaries = at_cuts.groupBy(part).agg(*[column.summary.alias(name) for name, column in columns.items()])
-    across = Window.partitionBy(*[f"_part.{name}" for name in by]).orderBy(f"_part.{SLICE}")
-    # Only a slice's first and last group can be cut, so this holds at most two rows per slice.
-    carries = summaries.select(
-        "_part", *[column.carry(F.col(name), across).alias(f"_carried_{name}") for name, column in columns.items()]
-    )
-    within = Window.partitionBy(SLICE, *by).orderBy(*order)
-    return (
-        slices.gather(sliced)
-        .select("*", part)
-        .join(F.broadcast(carries), "_part", "left")
-        .withColumns({name: column.value(F.col(f"_carried_{name}"), within) for name, column in columns.items()})
-        .drop(SLICE, *carries.columns)
-    )
+    return Slices.fit(rows, [*by, *order]).with_running(rows, order, by, **columns).drop(SLICE)
 
 
 def with_running_in_windows(rows: DataFrame, order: Sequence[str], by: Sequence[str], **columns: Running) -> DataFrame:
@@ -160,21 +160,20 @@ def with_running_in_windows(rows: DataFrame, order: Sequence[str], by: Sequence[
     return rows.withColumns({name: column.value(F.lit(None), within) for name, column in columns.items()})
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows sorted, each with its slice and a number that rises in that order.
-
-    The slices come from a sample and differ from one evaluation to the next, so store them before use.
-    """
-    return rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), _AT: F.monotonically_increasing_id()})
-
-
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 0 in `order`, within each group of `by`, with a single shuffle.
 
     Without `by` the result is left partitioned and sorted in that order, ready to be written.
     """
+    return number_sorted_rows(rows.orderBy(*by, *order), name, by)
+
+
+def number_sorted_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """The same for rows whose partitions are sorted and follow each other, without any shuffle."""
+    # The partitions of a sort differ from one evaluation to the next, so they are stored before use.
     store = stage if by else freeze
-    sliced = store(_slices(rows, [*by, *order])).withColumn("_part", F.struct(SLICE, *by))
+    placed = rows.withColumns({SLICE: F.spark_partition_id(), _AT: F.monotonically_increasing_id()})
+    sliced = store(placed).withColumn("_part", F.struct(SLICE, *by))
     parts = sliced.groupBy("_part").agg(F.count("*").alias("rows"), F.min(_AT).alias("start"))
     across = Window.partitionBy(*[f"_part.{column}" for column in by]).orderBy(f"_part.{SLICE}")
     shifts = parts.select("_part", (_sum_before(F.col("rows"), across) - F.col("start")).alias("_shift"))
@@ -185,7 +184,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[s
 
 def with_sequence(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add a unique number that rises in `order` but may have gaps, which is cheaper than numbering."""
-    return stage(_slices(rows, order).drop(SLICE).withColumnRenamed(_AT, name))
+    return stage(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
 def first_rows(rows: DataFrame, count: int, name: str, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:

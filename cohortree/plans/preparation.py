@@ -7,7 +7,9 @@ can have gaps.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +25,18 @@ from cohortree.operators.cleaning import (
 from cohortree.operators.countries import keep_known_codes
 from cohortree.operators.filling import forward_fill
 from cohortree.operators.joins import PairingJoin
-from cohortree.operators.ordering import number_rows
+from cohortree.operators.ordering import SLICE, Slices, last_known, number_sorted_rows
 from cohortree.operators.quality import null_profile
 from cohortree.operators.reshape import indicator_cells
 from cohortree.panel import FEATURES, GDP_UNIT, KEY
 from cohortree.scratch import stage, staging_scope
 from cohortree.sources.panel_csv import COLUMN_TYPES, read_panel_csv, write_panel_csv
+from cohortree.sources.tables import LINES
 from cohortree.sources.text_files import read_lines, write_report
 from cohortree.sources.wide_csv import parse_wide_lines, read_wide
 
+_log = logging.getLogger(__name__)
+
 CELL_ORDER = ("country", "year", "line_id")
 
 COUNTRY_PREVIEW_YEAR = 2010
@@ -57,12 +62,9 @@ def fill_cells(cells: DataFrame, within_country: bool = False, trace: Sequence[s
     return forward_fill(usable_cells(cells), "amount", [name for name in CELL_ORDER if name not in by], by, trace)
 
 
-def join_indicators(cells: DataFrame, unfilled: DataFrame | None = None) -> DataFrame:
-    """Every pairing of a CO2 and a GDP cell of one country and year: co2_line_id, co2, gdp_line_id, gdp.
-
-    Frequent names are looked for in `unfilled`, if given, so that the fill is not computed for that.
-    """
-    return PairingJoin(*_by_indicator(cells if unfilled is None else unfilled), KEY).join(*_by_indicator(cells))
+def join_indicators(cells: DataFrame) -> DataFrame:
+    """Every pairing of a CO2 and a GDP cell of one country and year: co2_line_id, co2, gdp_line_id, gdp."""
+    return PairingJoin(*_by_indicator(cells), KEY).join(*_by_indicator(cells))
 
 
 def _by_indicator(cells: DataFrame) -> list[DataFrame]:
@@ -73,12 +75,33 @@ def _by_indicator(cells: DataFrame) -> list[DataFrame]:
 
 
 def build_panel(cells: DataFrame, within_country: bool = False) -> DataFrame:
-    """The panel of these cells, sorted: row_index, country, year, co2, gdp."""
-    pairs = drop_incomplete_rows(join_indicators(fill_cells(cells, within_country), usable_cells(cells)), ["gdp"])
-    numbered = number_rows(rescale_measure(pairs, "gdp", GDP_UNIT), "row_index", [*KEY, "co2_line_id", "gdp_line_id"])
+    """The panel of these cells, sorted: row_index, country, year, co2, gdp.
+
+    The cells are shuffled once, unless a name repeats so often that its pairings must be spread over tasks.
+    """
+    pairing = PairingJoin(*_by_indicator(usable_cells(cells)), KEY)
+    if pairing.splits_keys:
+        pairs = pairing.join(*_by_indicator(fill_cells(cells, within_country)))
+        pairs = pairs.orderBy(*KEY, "co2_line_id", "gdp_line_id")
+    else:
+        pairs = sorted_pairs(cells, within_country)
+    numbered = number_sorted_rows(rescale_measure(drop_incomplete_rows(pairs, ["gdp"]), "gdp", GDP_UNIT), "row_index")
     return drop_incomplete_rows(numbered, ["co2"]).select(*COLUMN_TYPES)
 
 
+def sorted_pairs(cells: DataFrame, within_country: bool = False) -> DataFrame:
+    """Fill and pair both indicators in one set of sorted slices, which never cut through a country's year."""
+    usable, by = usable_cells(cells), ["country"] if within_country else []
+    own = {name: F.col("indicator_name") == name for name in FEATURES}
+    fills = {name: last_known(F.when(own[name], F.col("amount"))) for name in FEATURES}
+    filled = Slices.fit(usable, KEY).with_running(usable, CELL_ORDER[len(by) :], by, **fills)
+    lines = [F.collect_list(F.when(own[name], F.struct("line_id", name))).alias(name) for name in FEATURES]
+    pairs = filled.groupBy(SLICE, *KEY).agg(*lines).drop(SLICE).sortWithinPartitions(*KEY)
+    for name in FEATURES:
+        pairs = pairs.withColumn(name, F.explode(F.sort_array(name)[name]))
+    return pairs
+
+
 def preparation_funnel(co2: DataFrame, gdp: DataFrame, registry: DataFrame) -> DataFrame:
     """Per indicator and year, how many cells meet each fate in preparation. The counts add up to the lines."""
     recognised = wide_cells(co2, gdp, registry)
@@ -126,14 +149,22 @@ def run_preparation(
     output: str,
     registry: DataFrame | None = None,
     within_country: bool = False,
+    infinite: bool = False,
 ) -> DataFrame:
     """Prepare the panel from two wide inputs, CSV or Parquet, and return it as written.
 
-    Without a registry, groups of countries stay in. Under `output` it writes the `panel`, a
-    `missing_cells` report on the inputs, and a `preview` of one year's points for a scatter plot.
+    Without a registry, groups of countries stay in. Under `output` it writes the `panel`, the `quarantine`
+    of damaged lines, a `missing_cells` report on the inputs, and a `preview` of one year's points for a
+    scatter plot. For `infinite`, see `read_wide_csv`.
     """
     with staging_scope():
-        co2, gdp = side_by_side(spark, lambda: read_wide(spark, co2_location), lambda: read_wide(spark, gdp_location))
+        inputs = side_by_side(spark, *[partial(read_wide, spark, at, infinite) for at in (co2_location, gdp_location)])
+        co2, gdp = (wide.table for wide in inputs)
+
+        def write_quarantine() -> None:
+            inputs[0].rejected.union(inputs[1].rejected).write.parquet(f"{output}/quarantine", "overwrite")
+            if not spark.read.schema(LINES).parquet(f"{output}/quarantine").isEmpty():
+                _log.warning("damaged lines were left out; see %s/quarantine", output)
 
         def report_missing_cells() -> None:
             missing = null_profile({"co2": co2.drop("line_id"), "gdp": gdp.drop("line_id")})
@@ -143,7 +174,7 @@ def run_preparation(
             built = build_panel(wide_cells(co2, gdp, registry), within_country)
             write_panel_csv(built, f"{output}/panel", in_order=True)
 
-        side_by_side(spark, report_missing_cells, write_panel)
+        side_by_side(spark, write_quarantine, report_missing_cells, write_panel)
     panel = read_panel_csv(spark, f"{output}/panel")
     preview = filter_periods(panel, [GROUP_PREVIEW_YEAR if registry is None else COUNTRY_PREVIEW_YEAR])
     scatter = preview.selectExpr("year", "co2 AS x", "gdp AS y", "country AS hover")

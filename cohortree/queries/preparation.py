@@ -134,4 +134,4 @@ def _prepare_from_csv(spark: SparkSession, folder: str, registry: DataFrame | No
     root = new_folder(spark, "panel")
     locations = f"{root}/co2", f"{root}/gdp"
     side_by_side(spark, *[partial(write_wide_csv, *export) for export in zip(_wide(spark, folder), locations)])
-    return preparation.run_preparation(spark, *locations, f"{root}/prepared", registry)
+    return preparation.run_preparation(spark, *locations, f"{root}/prepared", registry, infinite=True)

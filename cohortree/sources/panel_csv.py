@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortree.functions.csv_text import split_record
 from cohortree.operators.cleaning import cast_columns, name_fields
-from cohortree.sources.text_files import READ_OPTIONS, WRITE_OPTIONS
+from cohortree.sources.csv_records import read_records, with_fields
+from cohortree.sources.text_files import POSITION, WRITE_OPTIONS
 
 COLUMN_TYPES = {"row_index": "bigint", "country": "string", "year": "int", "co2": "double", "gdp": "double"}
 
@@ -38,5 +40,6 @@ def write_panel_csv(panel: DataFrame, location: str, in_order: bool = False) ->
 
 def read_panel_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read back exactly what `write_panel_csv` wrote. For files from elsewhere, use `parse_panel_lines`."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items())
-    return spark.read.csv(location, schema, **READ_OPTIONS)
+    schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items()))
+    _, records = read_records(spark, location)
+    return with_fields(records, schema).drop(*POSITION)

@@ -11,12 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortree.files import Location, OwnFolder
+from cohortree.scratch import stage
+from cohortree.sources.csv_records import read_records, with_fields
 from cohortree.sources.partitioned import gather_for_writing
 from cohortree.sources.tables import RESULTS, no_rows
-from cohortree.sources.text_files import KEEP_EMPTY_TEXT, READ_OPTIONS, WRITE_OPTIONS, in_file_order
+from cohortree.sources.text_files import KEEP_EMPTY_TEXT, POSITION, WRITE_OPTIONS, in_file_order
 
 _FOLDER_PREFIX = "csv_"
 _FINISHED = "_SUCCESS"
@@ -43,27 +45,21 @@ class ResultFolders:
         """The years whose folder was written to the end."""
         return [year for year in self.years() if (self.folder(year) / _FINISHED).exists()]
 
-    def read(self, years: Collection[int] | None = None, types: str = RESULTS, **options: str) -> DataFrame:
+    def read(self, years: Collection[int] | None = None, types: str = RESULTS) -> DataFrame:
         """The rows of these years, or of all. Absent years and files not ending in .csv are skipped.
 
         The columns are those of the files' header; the ones that `types` does not list are text. An
-        empty name is read as null. `options` go to Spark's CSV reader.
+        empty name is read as null.
         """
-        wanted = [year for year in self.years() if years is None or year in years]
-        sample = next((y for y in wanted if any(name.endswith(".csv") for name in self.folder(y).names())), None)
-        if sample is None:
-            return no_rows(self._spark, types)
-        known = {field.name: field for field in StructType.fromDDL(types)}
-        header = self._spark.read.csv(self.folder(sample).uri, header=True, pathGlobFilter="*.csv").schema
-        schema = StructType([known.get(field.name, field) for field in header])
-        folders = f"{self._root.uri}/{_FOLDER_PREFIX}{{{','.join(map(str, wanted))}}}"
-        reader = self._spark.read.options(**READ_OPTIONS, **options)
-        return reader.csv(folders, schema, pathGlobFilter="*.csv", enforceSchema=False)
+        return self._scan(years, types).drop(*POSITION)
 
     def read_identified(self, years: Collection[int] | None = None) -> DataFrame:
-        """Like `read`, with names exactly as written. Files that have no row_id get one that rises in file order."""
-        rows = self.read(years, **KEEP_EMPTY_TEXT)
-        return rows if "row_id" in rows.columns else in_file_order(rows, "row_id")
+        """Like `read`, but parsed only once and with names exactly as written.
+
+        Files that have no row_id get one that rises in file order.
+        """
+        rows = self._scan(years, RESULTS, **KEEP_EMPTY_TEXT)
+        return stage(rows.drop(*POSITION)) if "row_id" in rows.columns else in_file_order(rows, "row_id")
 
     def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace everything at the location by the rows that have a year. Other years are gone afterwards.
@@ -79,12 +75,23 @@ class ResultFolders:
             written, present = set(_write_years(rows, incoming, gathered)), set(self.years())
             self._move_in(incoming, written - present)
             for year in sorted(written & present):
-                fresh = self._spark.read.csv(f"{incoming.uri}/{_PARTITION}={year}", rows.schema, **READ_OPTIONS)
+                _, records = read_records(self._spark, f"{incoming.uri}/{_PARTITION}={year}")
+                fresh = with_fields(records, rows.schema, **KEEP_EMPTY_TEXT).drop(*POSITION)
                 fresh.write.csv(self.folder(year).uri, mode="overwrite", **WRITE_OPTIONS)
                 (self.folder(year) / _FINISHED).touch()
         finally:
             incoming.remove()
 
+    def _scan(self, years: Collection[int] | None, types: str, **options: str) -> DataFrame:
+        wanted = [str(year) for year in self.years() if years is None or year in years]
+        if not wanted:
+            return no_rows(self._spark, types)
+        folders = f"{self._root.uri}/{_FOLDER_PREFIX}{{{','.join(wanted)}}}"
+        headings, records = read_records(self._spark, folders, pathGlobFilter="*.csv")
+        known = {field.name: field for field in StructType.fromDDL(types)}
+        schema = StructType([known.get(name, StructField(name, StringType())) for name in headings or known])
+        return with_fields(records, schema, **options)
+
     def _move_in(self, source: Location, years: Collection[int]) -> None:
         """Give the partitions that were just written their yearly names, and mark them as finished."""
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach_summary
 from cohortree.scratch import stage
 from cohortree.sources.tables import LINES
 
@@ -20,12 +20,11 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
 # With a null marker that no text uses, a quoted empty field stays empty and only a bare one is null.
 KEEP_EMPTY_TEXT = {"nullValue": "\x00null"}
 
-_ROW_BITS = 33
-"""`monotonically_increasing_id` counts a task's rows in this many low bits."""
+POSITION = ("_split", "_at")
+"""The columns that say where a line was read: its part of a file, and a number that rises within that part."""
 
 
 def is_table(location: str) -> bool:
@@ -37,25 +36,28 @@ def read_lines(spark: SparkSession, location: str, numbered: bool = False) -> Da
     """The raw lines of a file, a folder of files or a table: file_name, line_text and, if `numbered`, line_id."""
     if is_table(location):
         return spark.read.schema(LINES).parquet(location)
-    lines = spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line_text"))
-    return in_file_order(lines, "line_id") if numbered else lines
+    lines = scan_lines(spark, location)
+    return in_file_order(lines, "line_id") if numbered else lines.drop(*POSITION)
 
 
-def has_line_breaks_in_fields(spark: SparkSession, location: str) -> bool:
-    """Whether some line of these CSV files ends inside quotes. Only without such lines can a file be split."""
-    quotes = "length(value) - length(replace(value, '\"'))"
-    return not spark.read.text(location).where(f"({quotes}) & 1 = 1").isEmpty()
+def scan_lines(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """The `POSITION`, file_name and line_text of each line. `options` go to Spark's text reader."""
+    return spark.read.text(location, **options).select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"),
+        "_metadata.file_name",
+        F.col("value").alias("line_text"),
+    )
 
 
 def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Give rows that come straight from files a unique first column that rises by file path, then line."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = stage(scanned.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_at")))
+    """Store the rows and replace their `POSITION` by a first column that counts lines by file path, then line."""
+    rows = stage(scanned)
+    splits = rows.groupBy("_split").agg(F.min("_at").alias("first"), (F.max("_at") - F.min("_at") + 1).alias("lines"))
     # The window holds one row per file split, no more than the scan's own list of them.
-    rank = F.row_number().over(Window.orderBy("_split")).cast("long") - 1
-    splits = rows.select("_split").distinct().withColumn("_start", F.shiftleft(rank, _ROW_BITS))
-    position = F.col("_start") + F.col("_at").bitwiseAND(2**_ROW_BITS - 1)
-    return attach(rows, splits, ["_split"]).select(position.alias(name), *scanned.columns)
+    shift = F.sum("lines").over(Window.orderBy("_split")) - F.col("lines") - F.col("first")
+    shifted = attach_summary(rows, splits.select("_split", shift.alias("_shift")), ["_split"])
+    return shifted.select((F.col("_at") + F.col("_shift")).alias(name), *rows.drop(*POSITION).columns)
 
 
 def write_report(summary: DataFrame, location: str) -> None:

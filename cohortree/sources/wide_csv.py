@@ -14,36 +14,66 @@ from pyspark.sql import functions as F
 from cohortree.functions.csv_text import parse_as, split_record, unquote
 from cohortree.operators.joins import attach
 from cohortree.operators.reshape import year_columns
-from cohortree.sources.text_files import (
-    KEEP_EMPTY_TEXT,
-    READ_OPTIONS,
-    WRITE_OPTIONS,
-    has_line_breaks_in_fields,
-    in_file_order,
-    is_table,
-)
+from cohortree.sources.csv_records import read_records
+from cohortree.sources.tables import LINES, no_rows
+from cohortree.sources.text_files import POSITION, WRITE_OPTIONS, in_file_order, is_table
 
 COUNTRY_HEADING = "Country Name"
 CODE_HEADING = "Code"
 _YEAR_HEADING = "[0-9]{4}"
+_INFINITIES = ("Infinity", "-Infinity")
 
 
-def read_wide(spark: SparkSession, location: str) -> DataFrame:
-    """Read a wide table from Parquet if the location ends in `.parquet`, else from CSV."""
-    return spark.read.parquet(location) if is_table(location) else read_wide_csv(spark, location)
+@dataclass(frozen=True)
+class WideInput:
+    """A wide table, and the lines of its files that had to be left out."""
+
+    table: DataFrame
+    rejected: DataFrame
+    """line_id, file_name, line_text, reason."""
 
 
-def read_wide_csv(spark: SparkSession, location: str) -> DataFrame:
+def read_wide(spark: SparkSession, location: str, infinite: bool = False) -> WideInput:
+    """Read a wide table from Parquet if the location ends in `.parquet`, else as `read_wide_csv` does."""
+    if is_table(location):
+        return WideInput(spark.read.parquet(location), no_rows(spark, f"{LINES}, reason string"))
+    return read_wide_csv(spark, location, infinite)
+
+
+def read_wide_csv(spark: SparkSession, location: str, infinite: bool = False) -> WideInput:
     """Read a CSV file, or a folder of files with one header, taking the years from the header.
 
-    A cell that is not a number is missing. For files whose headers differ, see `parse_wide_lines`.
+    Badly quoted, short and long lines are rejected. A cell that is not a plain, finite number is missing;
+    `infinite` also admits infinities as `write_wide_csv` spells them. For files whose headers differ, see
+    `parse_wide_lines`.
     """
-    options = {**READ_OPTIONS, **KEEP_EMPTY_TEXT, "multiLine": has_line_breaks_in_fields(spark, location)}
-    raw = spark.read.csv(location, enforceSchema=False, **options)
-    code = [F.col(CODE_HEADING).alias("code")] if CODE_HEADING in raw.columns else []
-    years = [heading for heading in raw.columns if re.fullmatch(_YEAR_HEADING, heading)]
-    amounts = [F.expr(f"try_cast(`{year}` AS double) AS y{year}") for year in years]
-    return in_file_order(raw.select(raw[0].alias("country_name"), *code, *amounts), "line_id")
+    headings, records = read_records(spark, location, wary=True)
+
+    def amount(field: Column) -> Column:
+        number = parse_as(unquote(field), "double")
+        return F.when(field.isin(*_INFINITIES), field.cast("double")).otherwise(number) if infinite else number
+
+    def text(at: int) -> Column:
+        return F.when(F.get("fields", at) == '""', "").otherwise(_field(F.lit(at)))
+
+    reason = F.when(F.col("fields").isNull(), "bad_quoting").when(F.size("fields") != len(headings), "field_count")
+    names = {"country_name": text(0)}
+    if CODE_HEADING in headings:
+        names["code"] = text(headings.index(CODE_HEADING))
+    split = records.withColumn("fields", split_record(F.col("line_text"))).withColumn("reason", reason)
+    parsed = split.select(
+        *POSITION,
+        F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_text", "reason")).alias("fault"),
+        F.transform("fields", amount).alias("amounts"),
+        *[column.alias(name) for name, column in names.items()],
+    )
+    lines = in_file_order(parsed, "line_id")
+    years = [heading for heading in dict.fromkeys(headings) if re.fullmatch(_YEAR_HEADING, heading)]
+    amounts = [f"amounts[{headings.index(year)}] AS y{year}" for year in years]
+    return WideInput(
+        lines.where("fault IS NULL").selectExpr("line_id", *names, *amounts),
+        lines.where("fault IS NOT NULL").select("line_id", "fault.*"),
+    )
 
 
 def write_wide_csv(wide: DataFrame, location: str) -> None:
