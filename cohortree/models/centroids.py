@@ -1,44 +1,45 @@
 """Centroid models: nearest-centroid labelling and k-means.
 
-Spark does the passes over the rows. Starting centroids are fitted inside one task, but only from a
-summary or sample whose size does not depend on the number of rows.
+Spark does the passes over the rows. Starting centroids are fitted in one place, but only from a
+weighted summary of all rows whose size does not depend on their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.clustering.cuts import cut_by_count
-from cohortree.clustering.tree import MergeTree
 from cohortree.functions.geometry import floating_cell
+from cohortree.functions.numbers import hashed_uniform
 from cohortree.operators.cluster_metrics import cluster_moments, listed_by_group, with_nearest
-from cohortree.operators.joins import Lookup, attach
+from cohortree.operators.joins import Lookup, attach, attach_summary
 from cohortree.operators.skew import spread_groups
 from cohortree.scratch import stage
 
 _RESTARTS = 12
-_MOST_LOCAL_STEPS = 100
-_GRID_BITS = 4
+_GRID_BITS, _REFINING_BITS = 4, 0
+_GRID_CORE = 1 / 16
+"""Cells stop shrinking this near the mean, as a share of the points' typical distance from it."""
 _MOST_HIDDEN_ERROR = 0.03
 """A grid is fine enough if the error within its cells is at most this share of the clusters' error."""
-_SEED_SAMPLE = 5_000
+_SEEDING_PASSES, _SEEDS_PER_PASS = 3, 200
 
 
 def label_by_nearest(rows: DataFrame, centroids: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Set `label` to that of the nearest of the group's centroids; ties go to the lowest label."""
-    scored = with_nearest(attach(rows, listed_by_group(centroids.select(*by, "label", *features), by), by), features)
+    listed = listed_by_group(centroids.select(*by, "label", *features), by)
+    scored = with_nearest(attach_summary(rows, listed, by), features)
     return scored.select(*rows.drop("label").columns, F.col("nearest_label").alias("label"))
 
 
 def refine(rows: DataFrame, by: Sequence[str], features: Sequence[str], steps: int) -> DataFrame:
     """Move every row to the nearest cluster mean of its group, `steps` times, starting from its `label`.
 
-    Each step scans the input once. Only centroids are stored between steps, and no row is shuffled.
+    Each step scans the input once. Only centroids are kept between steps, and no row is shuffled.
     """
     labelled = rows
     for _ in range(steps):
@@ -47,38 +48,43 @@ def refine(rows: DataFrame, by: Sequence[str], features: Sequence[str], steps: i
 
 
 def approximate_clusters(rows: DataFrame, by: Sequence[str], features: Sequence[str], count: int) -> DataFrame:
-    """Split each group into `count` tight clusters in two scans, and add `label`, which ranks them by their means.
+    """Split each group into `count` tight clusters in a few scans, and add `label`, which ranks them by their means.
 
-    A group is reduced to grid cells, and k-means runs on the cells. Where the cells turn out too
-    coarse for the clusters, the group's exact merge tree is cut instead. Equal points share a label.
+    A group is reduced to the cells of a grid about its mean, and k-means runs on the cells. Where they
+    turn out too coarse for the clusters, those that hide most get a grid of their own. Equal points
+    share a label.
     """
-    gridded = rows.withColumn("_cell", floating_cell([F.col(name) for name in features], _GRID_BITS))
-    cells = cluster_moments(gridded.withColumn("label", F.lit(0)), features, [*by, "_cell"])
-
-    def label_cells(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(list(features))
-        _, labels, error = _k_means(group[list(features)].to_numpy(), group["n_points"].to_numpy(float), count)
-        hidden = group["sse"].sum()
-        return group.assign(label=labels if hidden <= _MOST_HIDDEN_ERROR * (error + hidden) else None)
-
-    fitted = spread_groups(cells, by).applyInPandas(label_cells, cells.schema.toNullable())
-    labels = Lookup(fitted.select(*by, "_cell", "label"))
-    labelled = labels.join(gridded, [*by, "_cell"]).select(*rows.columns, "label")
-    if labels.table.where("label IS NULL").isEmpty():
-        return labelled
-    exact = _cut_exactly(labelled.where("label IS NULL").drop("label"), by, features, count)
-    return labelled.where("label IS NOT NULL").unionByName(exact)
-
-
-def _cut_exactly(rows: DataFrame, by: Sequence[str], features: Sequence[str], count: int) -> DataFrame:
-    spots = rows.groupBy(*by, *features).agg(F.count("*").alias("_size"), F.lit(0.0).alias("_sse"))
-    tree = MergeTree.build(spots, by, features, features, summary=("_size", "_sse"))
-    spots = tree.assign(cut_by_count(tree, [count]), F.col("first_id").alias("_cluster"))
-    means = [(F.sum(F.col(name) * F.col("_size")) / F.sum("_size")).alias(name) for name in features]
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*features)) - 1
-    labels = spots.groupBy(*by, "_cluster").agg(*means).select(*by, "_cluster", rank.alias("label"))
-    labelled = attach(spots, labels, [*by, "_cluster"]).select(*by, *features, "label")
-    return attach(rows, labelled, [*by, *features])
+
+    def label_cells(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(list(features))
+        centres, labels, error = _k_means(cells[list(features)].to_numpy(), cells["n_points"].to_numpy(float), count)
+        hidden = cells["sse"].sum()
+        too_coarse = hidden > _MOST_HIDDEN_ERROR * (error + hidden) or len(centres) < count
+        return cells.assign(label=labels, coarse=too_coarse & (cells["sse"] > hidden / len(cells) / 4))
+
+    place = [*by, "_cell"]
+    gridded = rows.withColumns({"_cell": F.lit(0).cast("long"), "label": F.lit(0)})
+    coarse, bits, cells_before = cluster_moments(gridded, features, place), _GRID_BITS, 0
+    while True:
+        frames = coarse.select(*place, F.struct(*features, F.expr("sqrt(sse / n_points) AS _spread")).alias("_frame"))
+        framed = attach_summary(gridded, frames, place, "left")
+        gridded = framed.withColumn("_cell", _finer_cell(features, bits)).drop("_frame")
+        cells = cluster_moments(gridded, features, place).withColumn("coarse", F.lit(False))
+        fitted = Lookup(spread_groups(cells, by).applyInPandas(label_cells, cells.schema.toNullable()))
+        coarse = fitted.table.where("coarse")
+        if fitted.count == cells_before or coarse.isEmpty():
+            labelled = attach(gridded.drop("label"), fitted.table.select(*place, "label"), place)
+            return labelled.select(*rows.columns, "label")
+        bits, cells_before = _REFINING_BITS, fitted.count
+
+
+def _finer_cell(features: Sequence[str], bits: int) -> Column:
+    frame = F.col("_frame")
+    # A mean or spread that overflowed gives way to a grid about zero.
+    usable = frame["_spread"] < np.inf
+    offsets = [F.col(name) - F.when(usable, frame[name]).otherwise(0.0) for name in features]
+    within = floating_cell(offsets, bits, F.when(usable, frame["_spread"] * _GRID_CORE))
+    return F.when(frame.isNull(), F.col("_cell")).otherwise(F.xxhash64("_cell", within))
 
 
 def k_means(rows: DataFrame, features: Sequence[str], count: int, tolerance: float = 0.01) -> DataFrame:
@@ -88,22 +94,14 @@ def k_means(rows: DataFrame, features: Sequence[str], count: int, tolerance: flo
     """
     by = ["_all"]
     rows = stage(rows.withColumn("_all", F.lit(0)))
-    # The extra row keeps the sample from being empty by chance.
-    sample = rows.sample(_SEED_SAMPLE / max(rows.count(), _SEED_SAMPLE), seed=0).union(rows.limit(1))
-    sample = sample.groupBy(*by, *features).count()
-
-    def seed(drawn: pd.DataFrame) -> pd.DataFrame:
-        drawn = drawn.sort_values(list(features))
-        centres, _, _ = _k_means(drawn[list(features)].to_numpy(), drawn["count"].to_numpy(float), count)
-        return pd.DataFrame(centres, columns=features).assign(_all=0, label=range(len(centres)))
-
-    schema = ", ".join(["_all int", "label int", *[f"`{name}` double" for name in features]])
-    centroids = sample.groupBy(*by).applyInPandas(seed, schema)
+    seeds = pd.DataFrame(_seed_centres(rows.select(*features), count), columns=features)
+    schema = ", ".join([*[f"`{name}` double" for name in features], "_all int", "label int"])
+    centroids = rows.sparkSession.createDataFrame(seeds.assign(_all=0, label=seeds.index), schema)
     while True:
         labelled = label_by_nearest(rows, centroids, by, features)
         means = stage(cluster_moments(labelled, features, by))
         centroids = means.select(*centroids.columns)
-        scored = with_nearest(attach(labelled, listed_by_group(centroids, by), by), features)
+        scored = with_nearest(attach_summary(labelled, listed_by_group(centroids, by), by), features)
         used, moved, farthest = scored.selectExpr(
             "collect_set(label)", "avg(int(label != nearest_label))", "max(nearest_distance)"
         ).first()
@@ -116,6 +114,33 @@ def k_means(rows: DataFrame, features: Sequence[str], count: int, tolerance: flo
             return labelled.drop("_all")
 
 
+def _seed_centres(points: DataFrame, count: int) -> np.ndarray:
+    """k-means|| (Bahmani and others, 2012): draw far points in a few passes, weigh them by all rows, cluster them.
+
+    Draws are hashes of the points, so the centres do not depend on how the rows are partitioned.
+    """
+    features = points.columns
+    drawn = points.orderBy(F.xxhash64(*features)).limit(1).toPandas().to_numpy()
+    if not len(drawn):
+        return drawn
+    for turn in range(_SEEDING_PASSES):
+        measured = _with_nearest_of(points, drawn)
+        error = measured.agg(F.sum("_distance")).first()[0]
+        far = measured.where(hashed_uniform(*features, F.lit(turn)) * error < F.col("_distance") * _SEEDS_PER_PASS)
+        drawn = np.unique(np.vstack([drawn, far.select(*features).distinct().toPandas().to_numpy(float)]), axis=0)
+    served = _with_nearest_of(points, drawn).groupBy("_nearest").count().toPandas().sort_values("_nearest")
+    return _k_means(drawn[served["_nearest"]], served["count"].to_numpy(float), count)[0]
+
+
+def _with_nearest_of(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            distances = _distances(batch.to_numpy(), centres)
+            yield batch.assign(_nearest=distances.argmin(axis=0), _distance=distances.min(axis=0))
+
+    return points.mapInPandas(measure, f"{points.schema.toDDL()}, _nearest long, _distance double")
+
+
 def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The best of several weighted k-means runs on distinct points: centres in ascending order, labels and error."""
     random = np.random.default_rng(0)
@@ -143,12 +168,12 @@ def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, random: n
 
 
 def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Lloyd's steps, stopping before one that would change nothing or empty a cluster."""
-    labels = _distances(points, centres).argmin(axis=0)
-    for _ in range(_MOST_LOCAL_STEPS):
-        settled = labels
+    """Lloyd's steps, for as long as they lower the error and would empty no cluster."""
+    labels, error = _distances(points, centres).argmin(axis=0), np.inf
+    while True:
+        settled, before = labels, error
         centres = np.column_stack([np.bincount(labels, x * weights) / np.bincount(labels, weights) for x in points.T])
+        error = float(((points - centres[settled]) ** 2).sum(axis=1) @ weights)
         labels = _distances(points, centres).argmin(axis=0)
-        if (labels == settled).all() or not np.bincount(labels, minlength=len(centres)).all():
-            break
-    return centres, settled, float(((points - centres[settled]) ** 2).sum(axis=1) @ weights)
+        if not (error < before and (labels != settled).any() and np.bincount(labels, minlength=len(centres)).all()):
+            return centres, settled, error

@@ -1,7 +1,8 @@
 """A decision tree per year that predicts a row's label, stored as a table of boxes.
 
-Spark counts the training rows by label in narrow logarithmic bins. The number of bins is bounded,
-so a year's tree can be grown from the counts in one task, however many rows the year has.
+Spark counts the training rows by label in bins between each year's quantiles, so units and offsets
+do not matter. The number of bins is bounded, so a year's tree can be grown from the counts in one
+task, however many rows the year has.
 """
 
 from __future__ import annotations
@@ -10,17 +11,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortree.functions.numbers import all_of
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach, attach_summary
 from cohortree.operators.skew import spread_groups
 
-_BINS_PER_DOUBLING = 16
-_RESOLVED = (2.0**-16, 2.0**16)
-"""Magnitudes beyond this range share the outermost bins."""
-_MOST_DEPTH = 12
+_BIN_BITS = 8
 _SMALLEST_LEAF = 2
 _LEAST_GAIN = 0.001
 """A split must lower the impurity by this share of the year's rows, which keeps trees small and ignores noise."""
@@ -30,13 +28,11 @@ RULES = "year int, low array<double>, high array<double>, predicted_label int"
 
 def fit_label_rules(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Boxes that cover each year's whole feature space, each with its predicted_label."""
-    bins = [_bin_value(name).alias(name) for name in features]
-    histogram = training.groupBy("year", *bins, "label").count()
+    histogram = _in_bins(training, features).groupBy("year", *features, "label").count()
 
     def grow_year(year: pd.DataFrame) -> pd.DataFrame:
         counts = year.set_index([*features, "label"])["count"].unstack(fill_value=0).sort_index()
-        places, everywhere = counts.index.to_frame().to_numpy(), np.full(len(features), np.inf)
-        leaves = _grow(places, counts.to_numpy(float), -everywhere, everywhere, _LEAST_GAIN * year["count"].sum())
+        leaves = _grow(counts.index.to_frame().to_numpy(), counts.to_numpy(float))
         rules = [(year["year"].iloc[0], low, high, counts.columns[winner]) for low, high, winner in leaves]
         return pd.DataFrame(rules, columns=["year", "low", "high", "predicted_label"])
 
@@ -52,23 +48,35 @@ def apply_label_rules(rows: DataFrame, rules: DataFrame, features: Sequence[str]
     return matched.select(*rows.columns, "predicted_label")
 
 
-def _bin_value(name: str) -> Column:
-    """The value that stands for the feature's bin."""
-    magnitude = F.least(F.greatest(F.abs(name), F.lit(_RESOLVED[0])), F.lit(_RESOLVED[1]))
-    return F.signum(name) * F.pow(F.lit(2.0), F.rint(F.log2(magnitude) * _BINS_PER_DOUBLING) / _BINS_PER_DOUBLING)
+def _in_bins(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace each feature by the lower edge of its bin. Edges lie halfway between quantiles of the year."""
+    shares = np.linspace(0, 1, 2**_BIN_BITS).tolist()
+    quantiles = rows.groupBy("year").agg(*[F.array_distinct(F.percentile_approx(n, shares)).alias(n) for n in features])
+    halfway = "transform(`{0}`, (value, at) -> nvl(get(`{0}`, at - 1) / 2 + value / 2, double('-inf'))) AS `{0}`"
+    edges = quantiles.select("year", F.struct(*[F.expr(halfway.format(name)) for name in features]).alias("_edges"))
+    rows = attach_summary(rows, edges, ["year"])
+    for name in features:
+        own, rows = F.col("_edges")[name], rows.withColumn("_bin", F.lit(0))
+        for bit in reversed(range(_BIN_BITS)):
+            higher = F.col("_bin") + 2**bit
+            rows = rows.withColumn("_bin", F.when(F.col(name) >= F.get(own, higher), higher).otherwise(F.col("_bin")))
+        rows = rows.withColumn(name, F.get(own, "_bin"))
+    return rows
 
 
-def _grow(
-    places: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray, least_gain: float, depth: int = 0
-) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+def _grow(places: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """The leaves of a tree over the bins at `places`: their corners and the column of their commonest label."""
-    gain, axis, wall = max(_best_split(places[:, axis], counts, axis) for axis in range(len(low)))
-    if depth == _MOST_DEPTH or gain <= least_gain:
-        yield low, high, counts.sum(axis=0).argmax()
-        return
-    below, on_axis = places[:, axis] < wall, np.arange(len(low)) == axis
-    yield from _grow(places[below], counts[below], low, np.where(on_axis, wall, high), least_gain, depth + 1)
-    yield from _grow(places[~below], counts[~below], np.where(on_axis, wall, low), high, least_gain, depth + 1)
+    least_gain, everywhere = _LEAST_GAIN * counts.sum(), np.full(places.shape[1], np.inf)
+    boxes = [(places, counts, -everywhere, everywhere)]
+    while boxes:
+        places, counts, low, high = boxes.pop()
+        gain, axis, wall = max(_best_split(places[:, axis], counts, axis) for axis in range(len(low)))
+        if gain <= least_gain:
+            yield low, high, counts.sum(axis=0).argmax()
+            continue
+        below, on_axis = places[:, axis] < wall, np.arange(len(low)) == axis
+        boxes.append((places[below], counts[below], low, np.where(on_axis, wall, high)))
+        boxes.append((places[~below], counts[~below], np.where(on_axis, wall, low), high))
 
 
 def _best_split(values: np.ndarray, counts: np.ndarray, axis: int) -> tuple[float, int, float]:
@@ -85,5 +93,4 @@ def _best_split(values: np.ndarray, counts: np.ndarray, axis: int) -> tuple[floa
     if not len(walls):
         return 0.0, axis, 0.0
     gains = purity(left[walls]) + purity(whole - left[walls]) - purity(whole)
-    at = walls[gains.argmax()]
-    return gains.max(), axis, (values[at] + values[at + 1]) / 2
+    return gains.max(), axis, values[walls[gains.argmax()] + 1]

@@ -17,7 +17,7 @@ MIXTURE_STEPS = 5
 
 
 def approx_cluster_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Five tight clusters per year in two scans, for when the merge tree itself is not needed."""
+    """Five tight clusters per year in a few scans, for when the merge tree itself is not needed."""
     rows = points(read_table(spark, folder, "panel_points"), CLUSTERED_YEARS)
     labelled = centroids.approximate_clusters(rows, ["year"], FEATURES, APPROXIMATE_CLUSTERS)
     return labelled.select("row_id", "year", "label")

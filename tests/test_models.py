@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortree import panel as panels
+from cohortree.functions.numbers import hashed_uniform
 from cohortree.models import centroids
 from cohortree.operators.cluster_metrics import sample_clusters
 from cohortree.panel import labelled_points
@@ -79,6 +81,12 @@ def test_approximate_clusters_are_nearly_as_tight_as_the_tree(result, tables):
         check_approximate_clusters(rows.merge(labels))
 
 
+def test_approximate_clusters_of_shifted_points(spark, sample_tables):
+    rows = panels.points(read_table(spark, sample_tables, "panel_points")).withColumns({n: F.col(n) + 100 for n in XY})
+    for _, year in centroids.approximate_clusters(rows, ["year"], XY, 5).toPandas().groupby("year"):
+        check_approximate_clusters(year)
+
+
 def test_approximate_clusters_where_the_grid_is_too_coarse(spark):
     far = np.random.default_rng(0).normal(1e6, 1, (80, 2))
     years = {1: far, 2: far[[0, 1, 1, 2, 0, 0, 0]], 3: np.vstack([far, np.eye(2)]), 4: np.ones((9, 2))}
@@ -154,6 +162,13 @@ def test_predicted_labels_on_held_out_rows(spark, sample_tables, tmp_path):
     assert_same_rows(again.select("row_id", "predicted_label"), rows[["row_id", "predicted_label"]])
 
 
+@pytest.mark.parametrize("change", ["* 1e6", "+ 100", "* 1e-9"])
+def test_predicted_labels_do_not_depend_on_units(spark, sample_tables, tmp_path, change):
+    saved = read_table(spark, sample_tables, "saved_results").withColumns({n: F.expr(f"{n} {change}") for n in XY})
+    tested = learning.run_label_prediction(saved, str(tmp_path)).where("role = 'test'").toPandas()
+    assert (tested.label == tested.predicted_label).mean() > 0.9
+
+
 @checks(models.predict_cluster_labels)
 def test_predictions_are_labels_that_the_year_trained_on(result, tables):
     predicted = result.to_pandas()
@@ -211,8 +226,14 @@ def test_trajectory_clusters(spark, tables, tmp_path):
     assert_same_rows(stored, [(label, *path) for label, path in enumerate(means.to_numpy().tolist())])
 
 
+def test_k_means_does_not_depend_on_the_partitions(spark):
+    names = [f"x{axis}" for axis in range(4)]
+    rows = spark.range(20_000).select("id", *[hashed_uniform("id", F.lit(name)).alias(name) for name in names])
+    assert_same_rows(*(centroids.k_means(rows.repartition(parts), names, 6).select("id", "label") for parts in (2, 5)))
+
+
 def test_k_means_recovers_from_too_few_seeds(spark, monkeypatch):
-    monkeypatch.setattr(centroids, "_SEED_SAMPLE", 1)
+    monkeypatch.setattr(centroids, "_SEEDING_PASSES", 0)
     rows = frame(spark, [(float(x),) for x in (0, 0, 1, 50, 51, 99)], "x double")
     groups = centroids.k_means(rows, ["x"], 3).groupBy("label").agg(F.min("x"), F.max("x")).drop("label")
     assert_same_rows(groups, [(0.0, 1.0), (50.0, 51.0), (99.0, 99.0)])
