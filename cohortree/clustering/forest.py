@@ -7,10 +7,11 @@ import pyarrow as pa
 
 from cohortree.clustering.keys import merge_key
 from cohortree.clustering.linkage import Linkage
-from cohortree.clustering.search import Clusters, PartnerSearch, as_matrix, run_offsets
+from cohortree.clustering.search import CHAIN_SLACK, HIGHEST_COST, Clusters, PartnerSearch, as_matrix, run_offsets
 
 _SEARCHES_PER_MERGE = 4
 _FEWEST_SEARCHES = 64
+_FEWEST_SLOW_STEPS = 32
 
 
 class Forest:
@@ -37,7 +38,9 @@ class Forest:
             # Rounding can leave remembered partners pointing in a circle, so stop only after a fresh look.
             while forest.count != before:
                 before = forest.count
-                forest._merge_mutual_partners(*corners)
+                on_chains = forest._merge_mutual_partners(*corners)
+                while on_chains:
+                    on_chains = forest._merge_chains(*corners)
         return forest
 
     @classmethod
@@ -75,7 +78,7 @@ class Forest:
             merged = self._merge(queue[second - 1], queue[second])
             queue = np.concatenate([queue[self.parent[queue] < 0], merged])
 
-    def _merge_mutual_partners(self, low: np.ndarray, high: np.ndarray) -> None:
+    def _merge_mutual_partners(self, low: np.ndarray, high: np.ndarray) -> bool:
         """Merge clusters that are each other's cheapest partner, for as long as that is certain.
 
         A partner is certain if it is cheaper than a single point just outside the tile would be.
@@ -83,23 +86,25 @@ class Forest:
 
         Where merges have to wait for each other, costly clusters would lose their partner again and
         again. So the number of searches follows the number of merges, cheap clusters search first, and
-        a cluster starts looking near the rival that took its partner.
+        a cluster starts looking near the rival that took its partner. Returns early, with True, once
+        steps of hardly any merges have cost as much as a search for chains would.
         """
         nodes = self.nodes
         partner, last_cost = np.full(len(self.parent), -1), np.zeros(len(self.parent))
         rival = np.arange(len(self.parent))
         live = unmatched = np.flatnonzero(self.parent[: self.count] < 0)
         search, indexed, searches = PartnerSearch(nodes, live), len(live), len(live)
+        slow_steps = 0
         while len(unmatched):
+            if slow_steps > _FEWEST_SLOW_STEPS + len(live) / _FEWEST_SEARCHES:
+                return True
             if 2 * len(live) < indexed:
                 search, indexed = PartnerSearch(nodes, live), len(live)
             if searches < len(unmatched):
                 unmatched = unmatched[np.argpartition(last_cost[unmatched], searches)]
             asking, waiting = unmatched[:searches], unmatched[searches:]
-            centre, origin = nodes.centre[:, asking], self.origin[asking]
-            clearance = np.minimum(centre - low[:, origin], high[:, origin] - centre).min(axis=0)
             leads = np.where(self.parent[rival[asking]] < 0, rival[asking], asking)
-            a, b, cost = search.cheapest(asking, nodes.cheaper_than_beyond(asking, clearance), leads=leads)
+            a, b, cost = search.cheapest(asking, self._certain_below(asking, low, high), leads=leads)
             partner[a], last_cost[a] = b, cost
 
             a = np.unique(np.minimum(a, b)[partner[b] == a])
@@ -112,6 +117,35 @@ class Forest:
             rival[jilted], partner[jilted] = self.parent[partner[jilted]], -1
             unmatched = np.concatenate([merged, jilted, waiting])
             searches = max(_SEARCHES_PER_MERGE * len(merged), _FEWEST_SEARCHES)
+            slow_steps += searches == _FEWEST_SEARCHES
+        return False
+
+    def _merge_chains(self, low: np.ndarray, high: np.ndarray) -> bool:
+        """Merge every other link of each chain at once (see `chains`), and tell whether that took most clusters."""
+        nodes, live = self.nodes, np.flatnonzero(self.parent[: self.count] < 0)
+        asker, partner, cost = PartnerSearch(nodes, live).cheapest(live, self._certain_below(live, low, high), count=2)
+        # Two further entries stand for "certain" and, as -1, for "nobody".
+        choice, price = np.full((2, self.count + 2), -1), np.zeros((2, self.count + 2))
+        choice[run_offsets(asker), asker], price[run_offsets(asker), asker] = partner, cost
+        (best, second), certain = choice, self.count
+
+        follower = live[second[best[live]] == live]
+        leader, rival = best[follower], best[best[follower]]
+        later_cost = nodes.cost_with_union(leader, rival, best[rival])
+        freed = (best[rival] != leader) & (later_cost * CHAIN_SLACK > price[1, leader]) & (later_cost < HIGHEST_COST)
+        waits_for = np.full(len(best), -1)
+        waits_for[follower[freed]] = rival[freed]
+        waits_for[np.append(live[best[best[live]] == live], certain)] = certain
+        for _ in range(len(live).bit_length()):
+            waits_for = waits_for[waits_for]
+        follower = live[(waits_for[live] == certain) & ((best[best[live]] != live) | (best[live] < live))]
+        return 4 * len(self._merge(best[follower], follower)) > len(live)
+
+    def _certain_below(self, clusters: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The cost below which nothing outside its tile can be each cluster's partner."""
+        centre, origin = self.nodes.centre[:, clusters], self.origin[clusters]
+        clearance = np.minimum(centre - low[:, origin], high[:, origin] - centre).min(axis=0)
+        return self.nodes.cheaper_than_beyond(clusters, clearance)
 
     def _merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         nodes = self.nodes

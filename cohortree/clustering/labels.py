@@ -19,10 +19,11 @@ from cohortree.clustering.keys import is_point
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.passes import merge_in_passes
 from cohortree.clustering.search import as_vectors, run_offsets
-from cohortree.clustering.tiles import Census, as_clusters, extend_schema, for_each_tile
+from cohortree.clustering.tiles import Census, as_clusters, as_unranked_clusters, extend_schema, for_each_tile
 from cohortree.clustering.tree import MergeTree
 from cohortree.operators.joins import Lookup, attach
 from cohortree.scratch import stage
+from cohortree.session import task_rows
 
 _KEPT = ("group", "first_id", "row", "whole")
 _FATES = "has_members boolean, label int, absorbed_into long, key binary, size long, sse double, centre array<double>"
@@ -41,7 +42,9 @@ def cluster(
 
     If every group fits a task, this takes a single shuffle.
     """
-    points, linkage = as_clusters(rows.drop("label"), by, features, order), Linkage(linkage)
+    census, linkage = Census.of_counts(rows.groupBy(*by).count()), Linkage(linkage)
+    needs_no_sort = not isinstance(order, str) and census.largest <= task_rows(rows.sparkSession)
+    points = (as_unranked_clusters if needs_no_sort else as_clusters)(rows.drop("label"), by, features, order)
 
     def decide(table: pa.Table) -> pa.Table:
         return _fates(table, Forest.of_tiles(table, linkage), truncate)
@@ -49,7 +52,7 @@ def cluster(
     def record_fates(tiled: DataFrame, total: int, _: int) -> DataFrame:
         return for_each_tile(tiled, total, decide, extend_schema(tiled, _KEPT, _FATES))
 
-    *earlier, last = merge_in_passes(points, Census.of(points), len(features), linkage, record_fates)
+    *earlier, last = merge_in_passes(points, census, len(features), linkage, record_fates)
     if not earlier:
         return last.select("row.*", "label")
 

@@ -5,7 +5,7 @@ fits. Each pass deals the live clusters into tiles, in one of three ways:
 
     by space    the usual pass: tasks merge what is certain within their box, which is nearly all of it
     by copies   a point with too many copies for one task is split into whole branches of its tree
-    by partner  when walls block most merges, mutual partners are sought across the walls
+    by partner  when walls block most merges, mutual partners and chains are sought across the walls
 
 Every merge made is one that merging the cheapest pair, one at a time, would also make. The result
 therefore does not depend on the tiles.
@@ -14,14 +14,13 @@ therefore does not depend on the tiles.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortree.clustering.chains import certain_pairs
 from cohortree.clustering.linkage import Linkage
-from cohortree.clustering.partners import cheapest_partners
 from cohortree.clustering.tiles import Census, Sample, Tiling, boundless
 from cohortree.operators.joins import Lookup, attach
 from cohortree.operators.ordering import number_rows
@@ -42,6 +41,8 @@ _SPOT = ("group", "centre", "sse")
 """What copies of a point have in common."""
 _STALLED_SHARE = 0.8
 """A pass by space that leaves more than this share of the clusters is followed by one by partner."""
+_HALVED_SHARE = 0.55
+"""A pass by partner that leaves no more than this share has met chains, and is followed by another."""
 
 
 def merge_in_passes(
@@ -49,23 +50,24 @@ def merge_in_passes(
 ) -> list[DataFrame]:
     """Merge each group down to one cluster. Returns the result of every pass, all but the last one staged."""
     passes: list[DataFrame] = []
-    live, stalled_above = clusters, math.inf
+    live, across_walls = clusters, False
     while census.largest > task_rows(clusters.sparkSession):
         number = len(passes) + 1
         sample = Sample.of(live, seed=number)
         crowds = _crowded_points(sample)
         if crowds:
             way, tiled = "copies", _by_copies(crowds.join(live, _SPOT, "left_semi"))
-        elif census.total > stalled_above:
+        elif across_walls:
             way, tiled = "partner", _by_partner(live, Tiling.fit(sample, dims), census, linkage)
         else:
             way, tiled = "space", _by_space(live, Tiling.fit(sample, dims))
         _log.info("pass %d starts with %d clusters and deals them by %s", number, census.total, way)
-        stalled_above = _STALLED_SHARE * census.total if way == "space" else math.inf
         passes.append(stage(merge_tiles(tiled, census.total, number)))
         left = stage(passes[-1].where("centre IS NOT NULL").select(*live.columns))
         live = left.unionByName(crowds.join(live, _SPOT, "left_anti")) if crowds else left
-        census = Census.of(live)
+        before, census = census, Census.of(live)
+        share = census.total / before.total
+        across_walls = share > _STALLED_SHARE if way == "space" else way == "partner" and share <= _HALVED_SHARE
     return [*passes, merge_tiles(_by_space(live, Tiling(dims)), census.total, len(passes) + 1)]
 
 
@@ -100,10 +102,7 @@ def _by_copies(crowded: DataFrame) -> DataFrame:
 
 
 def _by_partner(live: DataFrame, tiling: Tiling, census: Census, linkage: Linkage) -> DataFrame:
-    """Give each pair of mutual partners a tile, and leave every other cluster alone in its own."""
-    choices = cheapest_partners(live, tiling, census.total, linkage)
-    pair = F.sort_array(F.array("first_id", "partner_id")).alias("pair")
-    mutual = choices.groupBy("group", pair).count().where("count = 2")
-    seats = mutual.select("group", F.col("pair")[1].alias("first_id"), F.col("pair")[0].alias("tile"))
+    """Give each pair that is certain to merge a tile, and leave every other cluster alone in its own."""
+    seats = certain_pairs(live, tiling, census.total, linkage).toDF("group", "tile", "first_id")
     seated = live.join(seats, ["group", "first_id"], "left").withColumn("tile", F.coalesce("tile", "first_id"))
     return seated.withColumns({**boundless(tiling.dims), "whole": F.lit(False)})

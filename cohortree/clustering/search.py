@@ -16,6 +16,9 @@ HIGHEST_COST = 1e308
 SLACK = 1 - 1e-12
 """Lower bounds shrink by this factor, so that rounding never hides a partner."""
 
+CHAIN_SLACK = 0.99
+"""A cluster that is not made yet must be the dearer partner by this margin, which allows for rounding."""
+
 _BOX_SLOTS = 8
 _QUERIES_AT_ONCE = 4096
 
@@ -67,6 +70,13 @@ class Clusters:
         """The cost of merging each `a` with its `b`."""
         return np.minimum(self.base(a) + self.base(b) + self.increase(a, b), HIGHEST_COST)
 
+    def cost_with_union(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """What merging each `a` will cost once its `b` and `c` have merged, by the Lance-Williams formula."""
+        ab, ac, bc = self.increase(a, b), self.increase(a, c), self.increase(b, c)
+        size_a, size_b, size_c = self.size[a], self.size[b], self.size[c]
+        increase = ((size_a + size_b) * ab + (size_a + size_c) * ac - size_a * bc) / (size_a + size_b + size_c)
+        return increase + (self.sse[a] + self.cost(b, c) if self.linkage == Linkage.UNION else 0)
+
     def cheaper_than_beyond(self, a: np.ndarray, distance: np.ndarray) -> np.ndarray:
         """A cost just below that of merging each `a` with anything at least this far away."""
         least = np.minimum(self.base(a) + self.size[a] / (self.size[a] + 1) * distance**2, HIGHEST_COST)

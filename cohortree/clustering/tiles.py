@@ -62,6 +62,15 @@ def as_clusters(rows: DataFrame, by: Sequence[str], features: Sequence[str], ord
     )
 
 
+def as_unranked_clusters(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Like `as_clusters` without the sort, for groups that are single tiles. `for_each_tile` ranks them by `order`."""
+    clusters = as_clusters(rows.withColumn("_rank", F.lit(0)), by, features, "_rank")
+    order = F.struct(*[F.col("row")[name] for name in order])
+    return clusters.withColumns({"order": order, "row": F.col("row").dropFields("_rank")})
+
+
 @dataclass(frozen=True)
 class Census:
     """How many clusters there are, in all and in the largest group."""
@@ -159,13 +168,14 @@ def for_each_tile(tiled: DataFrame, total: int, work: Callable[[pa.Table], pa.Ta
     spark = tiled.sparkSession
     to_fill_cores = min(spark.sparkContext.defaultParallelism, total // _FEWEST_BUNDLE_ROWS)
     bundles = max(math.ceil(2 * total / task_rows(spark)), to_fill_cores, 1)
-    return (
-        tiled.withColumn("bundle", F.pmod(F.hash("group", "tile"), F.lit(bundles)))
-        .repartitionById(min(bundles, _WAVES * most_tasks(spark)), "bundle")
-        .withColumn("tile", F.dense_rank().over(Window.partitionBy("bundle").orderBy("tile", "group")))
-        .groupBy("bundle")
-        .applyInArrow(work, schema)
-    )
+    bundled = tiled.withColumn("bundle", F.pmod(F.hash("group", "tile"), F.lit(bundles)))
+    bundled = bundled.repartitionById(min(bundles, _WAVES * most_tasks(spark)), "bundle")
+    bundle = Window.partitionBy("bundle")
+    if "order" in tiled.columns:
+        ranked = bundled.withColumn("first_id", F.row_number().over(bundle.orderBy("order")).cast("long"))
+        bundled = ranked.withColumn("key", point_key(F.col("first_id"))).drop("order")
+    renumbered = bundled.withColumn("tile", F.dense_rank().over(bundle.orderBy("tile", "group")))
+    return renumbered.groupBy("bundle").applyInArrow(work, schema)
 
 
 def extend_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:

@@ -1,6 +1,7 @@
 """The merging and searching that happen inside one task."""
 
 import itertools
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
@@ -99,6 +100,24 @@ def test_a_lattice_in_id_order_needs_few_searches_per_point(monkeypatch):
     assert sum(searched) < 6 * len(points)
 
 
+@repeatable
+@given(st.integers(0, 10**6), st.sampled_from(Linkage), st.booleans())
+def test_chains_merge_as_they_would_link_by_link(seed, linkage, with_ties):
+    random = np.random.default_rng(seed)
+    gaps = random.choice([1, 1, 1, 1, 1, 2, 5], 90) if with_ties else np.cumprod(random.uniform(0.97, 1.2, 90))
+    points = np.column_stack([np.cumsum(gaps), np.zeros(90)])
+    with patch("cohortree.clustering.forest._FEWEST_SLOW_STEPS", np.inf):
+        link_by_link = Forest.grown(clusters_of(points, linkage))
+    with patch("cohortree.clustering.forest._FEWEST_SLOW_STEPS", 0):
+        assert merged_sets(Forest.grown(clusters_of(points, linkage))) == merged_sets(link_by_link)
+    assert with_ties or merged_sets(link_by_link) == expected_sets(points, linkage)
+
+
+def test_a_long_chain_takes_few_steps():
+    forest = Forest.grown(clusters_of([(at, 0) for at in range(20_000)]))
+    assert forest.count == 39_999 and len(forest.steps) < 500
+
+
 def test_a_merge_sorts_after_its_children_even_if_it_rounds_cheaper():
     a, b, c = (b"\x00" + at.to_bytes(8) for at in range(3))
     child = merge_key(1.0, b, c)
