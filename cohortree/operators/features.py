@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from cohortree.functions.moments import variance
 from cohortree.functions.numbers import round_down
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import attach_summary
 
 
 def standardise(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Divide each feature by its standard deviation within the group. A constant feature becomes 0."""
+    # Dividing by a power of two changes no digit, and keeps the variance from overflowing or vanishing.
+    units = [F.pow(F.lit(2.0), F.floor(F.log2(F.max(F.abs(name))) - 0.5)).alias(name) for name in features]
+    sized = attach_summary(rows, rows.groupBy(*by).agg(F.struct(*units).alias("_unit")), by)
+    rows = sized.withColumns({name: F.try_divide(name, f"_unit.{name}") for name in features}).select(*rows.columns)
     deviations = F.struct(*[F.sqrt(variance(name)).alias(name) for name in features])
     spreads = rows.groupBy(*by).agg(deviations.alias("_spread"))
     scaled = {name: F.coalesce(F.try_divide(name, f"_spread.{name}"), F.lit(0.0)) for name in features}
-    return attach(rows, spreads, by).withColumns(scaled).select(*rows.columns)
+    return attach_summary(rows, spreads, by).withColumns(scaled).select(*rows.columns)
 
 
 def with_changes(rows: DataFrame, entity: str, period: str, features: Sequence[str], lag: int) -> DataFrame:

@@ -18,6 +18,7 @@ from cohortree.clustering.tiles import Sample, Tiling, as_clusters
 from cohortree.clustering.tree import MergeTree
 from cohortree.clustering.variants import cluster_with_confidence, random_halves
 from cohortree.concurrency import side_by_side
+from cohortree.operators.features import standardise
 from cohortree.panel import FEATURES
 from cohortree.session import TASK_ROWS, settings, task_rows
 from tests import brute_force
@@ -122,6 +123,25 @@ def check_split_groups(spark, caplog, linkage):
     assert labels(built.assign(cuts.auto_cut(built), "label")) == {name: t.labels() for name, t in expected.items()}
 
 
+def test_a_long_chain_needs_few_passes(spark, caplog):
+    def passes_for(count):
+        rows = spark.range(count).selectExpr("id", "double(id) AS x", "0d AS y")
+        whole = records(MergeTree.build(rows, [], XY, "id").merges())
+        caplog.clear()
+        with settings(spark, {TASK_ROWS: "500"}), caplog.at_level(logging.INFO, passes.__name__):
+            assert_same_rows(MergeTree.build(rows, [], XY, "id").merges(), whole)
+        return len(caplog.records)
+
+    assert passes_for(8000) <= min(passes_for(4000) + 2, 6)
+
+
+def test_standardised_labels_do_not_depend_on_extreme_units(spark):
+    points, expected, _ = BY_HAND["spread"]
+    groups = {str(unit): [(x * unit, y) for x, y in points] for unit in (1, 1e160, 1e-170, 7e306, 5e-324)}
+    labelled = cluster(standardise(table(spark, groups), ["part"], XY), ["part"], XY, "id")
+    assert labels(labelled) == dict.fromkeys(groups, expected)
+
+
 def check_split_labels(spark):
     expected = {name: brute_force.merge_tree(points).labels() for name, points in large_groups().items()}
     assert labels(cluster(table(spark, large_groups()), ["part"], XY, "id")) == expected

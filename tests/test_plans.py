@@ -6,12 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortree.clustering.labels import cluster
 from cohortree.operators.joins import attach
-from cohortree.plans.preparation import join_indicators
-from cohortree.queries import clustering, clusters, files, models, quality, reports, updates
+from cohortree.operators.regions import join_regions
+from cohortree.panel import FEATURES, points
+from cohortree.plans.preparation import join_indicators, sorted_pairs, wide_cells
+from cohortree.queries import clustering, clusters, files, models, preparation, quality, reports, updates
 from cohortree.scratch import shared_folder, stage, staging_scope
 from cohortree.session import settings
-from cohortree.sources.text_files import has_line_breaks_in_fields
+from cohortree.sources.tables import read_table
+from tests.support import frame, records
 
 
 @pytest.fixture
@@ -92,11 +96,36 @@ def test_a_frequent_name_is_split_when_indicators_are_paired(spark, plan):
         assert "skew=true" in plan(pairs)
 
 
-def test_csv_files_count_as_splittable_unless_a_field_spans_lines(spark, tmp_path):
-    (tmp_path / "plain.csv").write_text('Country Name,1990\n"Say ""when"", please",1\n')
-    (tmp_path / "broken.csv").write_text('Country Name,1990\n"two\nlines",1\n')
-    assert not has_line_breaks_in_fields(spark, f"{tmp_path}/plain.csv")
-    assert has_line_breaks_in_fields(spark, f"{tmp_path}/broken.csv")
+def test_a_gigabyte_of_compressible_outlines_is_not_broadcast(spark, plan):
+    shapes = spark.range(0, 20_000, 1, 2).selectExpr("string(id) AS iso_a3", "binary(repeat('x', 50000)) AS geometry")
+    assert "Broadcast" not in plan(join_regions(spark.range(10**7).selectExpr("string(id) AS iso_a3"), shapes))
+
+
+def test_a_code_with_many_shapes_spreads_over_tasks(cramped):
+    shapes = cramped.range(600).selectExpr("if(id < 590, 'MANY', string(id)) AS iso_a3", "id AS shape_id")
+    drawn = join_regions(frame(cramped, [("MANY",), ("595",)], "iso_a3 string"), shapes)
+    sizes = [size for _, size in records(drawn.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 591 and max(sizes) < 300
+
+
+@pytest.mark.parametrize("query", [quality.year_outliers, clusters.squared_distance, clustering.cluster_standardised])
+def test_yearly_aggregates_are_joined_without_being_stored(spark, small_tables, query):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert query(spark, small_tables).count() and set(shared.iterdir()) == before
+
+
+def test_cells_are_filled_and_paired_in_one_shuffle(cramped, small_tables, plan):
+    cells = wide_cells(*(read_table(cramped, small_tables, f"{name}_wide") for name in ("co2", "gdp")))
+    for rows in (sorted_pairs(cells), preparation.forward_fill(cramped, small_tables)):
+        cells_path, _, carries = plan(rows).partition("BroadcastExchange")
+        assert shuffles(cells_path) == 1 and "partial_max_by" in carries
+
+
+def test_small_groups_are_ordered_within_their_one_shuffle(spark, small_tables, plan):
+    rows = points(read_table(spark, small_tables, "panel_points"))
+    text = plan(cluster(rows, ["year"], FEATURES, ["country", "row_id"]))
+    assert shuffles(text) == 1 and "panel_points" in text
 
 
 def test_a_scope_removes_only_the_tables_staged_inside_it(spark):
