@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.operators.joins import attach
+from cohortree.operators.joins import PairingJoin, attach
 from cohortree.scratch import stage
 
 MOST_EDITS = 2
@@ -23,32 +23,35 @@ def near_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
     Each argument is a table of distinct texts in a single column.
     """
     texts = typed.select("*", F.lit(False)).union(known.select("*", F.lit(True))).toDF("text", "is_known")
-    variants = stage(_variants(_with_forks(stage(texts))))
+    variants = stage(_variants(_with_forks(texts)))
     probes = variants.where("NOT is_known").selectExpr("variant", "text AS typed")
     index = variants.where("is_known").selectExpr("variant", "text AS known")
-    candidates = probes.join(index, "variant").select("typed", "known").distinct()
+    candidates = PairingJoin(probes, index, ["variant"]).join(probes, index).select("typed", "known").distinct()
     return candidates.withColumn("edits", F.levenshtein("typed", "known", MOST_EDITS)).where("edits >= 0")
 
 
 def _with_forks(texts: DataFrame) -> DataFrame:
     """Add front_forks and back_forks, as positions from 1. Those just outside the text delete nothing."""
+    texts = stage(texts.withColumn("text_id", F.monotonically_increasing_id()))
     readings = texts.withColumn("forward", F.explode(F.lit([True, False])))
     readings = readings.withColumn("reading", F.expr("if(forward, text, reverse(text))"))
     steps = readings.withColumn("read", F.expr("explode(sequence(0, length(text)))")).selectExpr(
-        *texts.columns,
+        "text_id",
         "forward",
         "read",
+        "length(text) AS size",
         "xxhash64(forward, left(reading, read)) AS path",
         "ascii(substr(reading, read + 1, 1)) + int(read < length(text)) AS next",
     )
     forks = steps.groupBy("path").agg(F.expr("min(next) < max(next) OR min(read) = 0 AS forks")).where("forks")
     return (
         attach(steps, forks.select("path"), ["path"], "left_semi")
-        .groupBy(*texts.columns)
+        .groupBy("text_id", "size")
         .agg(
             F.expr("collect_list(if(forward, read + 1, NULL)) || array(0) AS front_forks"),
-            F.expr("collect_list(if(forward, NULL, length(text) - read)) || array(length(text) + 1) AS back_forks"),
+            F.expr("collect_list(if(forward, NULL, size - read)) || array(size + 1) AS back_forks"),
         )
+        .join(texts, "text_id")
     )
 
 

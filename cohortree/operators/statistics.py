@@ -11,9 +11,10 @@ from cohortree.functions.geometry import squared_distance
 from cohortree.functions.moments import correlation, mean, slope, squared_error
 from cohortree.functions.numbers import all_of, is_finite
 from cohortree.operators.features import with_grid_cells
-from cohortree.operators.joins import attach
-from cohortree.operators.ordering import first_rows, number_rows
+from cohortree.operators.joins import attach, attach_summary
+from cohortree.operators.ordering import first_rows, total_before, with_running
 from cohortree.panel import FEATURES
+from cohortree.scratch import stage
 
 _LARGEST_DRAWN = 1e15
 _QUANTILE_ACCURACY = 2_000
@@ -26,7 +27,7 @@ def scatter_density(points: DataFrame, sides: Mapping[str, float]) -> DataFrame:
     cell = [F.col(f"{name}_cell").cast("long").alias(f"{name}_cell") for name in sides]
     cells = with_grid_cells(drawn, sides).groupBy("year", *cell)
     cells = cells.agg(F.count("*").alias("n_points"), *[mean(name).alias(f"{name}_mean") for name in sides])
-    return attach(cells, drawn.groupBy("year").count(), ["year"]).select(
+    return attach_summary(cells, drawn.groupBy("year").count(), ["year"]).select(
         "year", *cell, "n_points", F.expr("n_points / count AS year_share"), *[f"{name}_mean" for name in sides]
     )
 
@@ -36,14 +37,18 @@ def year_outliers(points: DataFrame, count: int, features: Sequence[str] = FEATU
     centre = F.struct(*[mean(name).alias(name) for name in features])
     years = points.groupBy("year").agg(centre.alias("_centre"), squared_error(features).alias("_sse"))
     distance = squared_distance(features, F.col("_centre"))
-    scored = attach(points, years, ["year"]).withColumn("squared_distance", distance)
+    scored = attach_summary(points, years, ["year"]).withColumn("squared_distance", distance)
     farthest = first_rows(scored, count, "outlier_rank", [F.desc("squared_distance"), "row_id"], ["year"])
     return farthest.withColumn("sse_share", F.try_divide("squared_distance", "_sse")).drop("_centre", "_sse")
 
 
 def feature_correlation(points: DataFrame, x: str, y: str) -> DataFrame:
     """Per year: n_points, and the pearson and spearman correlations of two features."""
-    ranked = _with_mean_rank(_with_mean_rank(points.select("row_id", "year", x, y), x), y)
+    ranked = points.select("row_id", "year", x, y)
+    ranks = stage(_mean_ranks(ranked.unpivot("year", [x, y], "feature", "value")))
+    for name in (x, y):
+        own = ranks.where(F.col("feature") == name).drop("feature").toDF("year", name, f"{name}_rank")
+        ranked = attach(ranked, own, ["year", name])
     return ranked.groupBy("year").agg(
         F.count("*").alias("n_points"),
         correlation(x, y).alias("pearson"),
@@ -51,14 +56,11 @@ def feature_correlation(points: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _with_mean_rank(points: DataFrame, feature: str) -> DataFrame:
-    """Add <feature>_rank within the year. Equal values share the mean of their ranks."""
-    rank = f"{feature}_rank"
-    # Sorting on the other columns too lets a frequent value spread over several slices.
-    numbered = number_rows(points, rank, [feature, *points.drop("year", feature).columns], ["year"])
-    values = numbered.groupBy("year", feature).agg(F.count("*").alias("_rows"), F.avg(rank).alias("_shared"))
-    tied = attach(numbered, values.where("_rows > 1"), ["year", feature], "left")
-    return tied.select(*points.columns, F.coalesce("_shared", rank).alias(rank))
+def _mean_ranks(values: DataFrame) -> DataFrame:
+    """The rank of each distinct value within its year and feature. Equal values share the mean of their ranks."""
+    counts = stage(values.groupBy("year", "feature", "value").count())
+    ordered = with_running(counts, ["value"], ["year", "feature"], lower=total_before(F.col("count")))
+    return ordered.selectExpr(*values.columns, "lower + (count - 1) / 2 AS rank")
 
 
 def feature_quantiles(panel: DataFrame, percents: Sequence[int], features: Sequence[str] = FEATURES) -> DataFrame:
