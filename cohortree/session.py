@@ -36,6 +36,15 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("cohortree").config(map={**_RECOMMENDED, **(overrides or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which therefore reach no query that runs alongside."""
+    other = spark.newSession()
+    for name, value in {**spark.conf.getAll, **values}.items():
+        if other.conf.get(name, None) != value:
+            other.conf.set(name, value)
+    return other
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""

@@ -16,8 +16,8 @@ from cohortree.functions.dates import utc_day
 from cohortree.functions.numbers import nan_to_null
 from cohortree.operators.revisions import FIGURE, latest_by_key, latest_updates, stated_amount
 from cohortree.panel import KEY
-from cohortree.sources.partitioned import PartitionedTable
-from cohortree.streaming.job import StreamJob, revise, upsert
+from cohortree.sources.revised import RevisedTable
+from cohortree.streaming.job import StreamJob, revise
 
 _FIGURE = "country string, indicator_name string, year int, amount double"
 _LATE_MICROSECONDS = 24 * 3600 * 10**6
@@ -26,10 +26,10 @@ _LATE_MICROSECONDS = 24 * 3600 * 10**6
 def latest_figures(feed: DataFrame, root: str) -> StreamJob:
     """The current amount of every figure that has one, with the update that set it."""
     schema = f"{_FIGURE}, update_id bigint, published_at timestamp, footnote string"
-    table = PartitionedTable(feed.sparkSession, f"{root}/table", schema, "year")
-    changes = latest_updates(feed, stated_amount().alias("amount"), "footnote")
-    revision = upsert(FIGURE, keep=F.col("amount").isNotNull())
-    return StreamJob([revise(changes, table, f"{root}/checkpoint", revision)], table.read)
+    table = RevisedTable(feed.sparkSession, f"{root}/table", schema, "year", FIGURE)
+    latest = latest_updates(feed, stated_amount().alias("amount"), "footnote")
+    changes = latest.withColumn("removed", F.col("amount").isNull())
+    return StreamJob([revise(changes, table, f"{root}/checkpoint")], table.read)
 
 
 def live_panel(feed: DataFrame, root: str) -> StreamJob:
@@ -38,10 +38,10 @@ def live_panel(feed: DataFrame, root: str) -> StreamJob:
     Both indicators share one state row. A stream-stream join could pair them but not take a pair back.
     """
     schema = "country string, year int, co2 double, gdp double, as_of timestamp"
-    table = PartitionedTable(feed.sparkSession, f"{root}/table", schema, "year")
-    changes = latest_by_key(feed).withColumn("as_of", F.greatest("co2_at", "gdp_at"))
-    revision = upsert(KEY, keep=F.expr("co2 IS NOT NULL AND gdp IS NOT NULL"))
-    return StreamJob([revise(changes, table, f"{root}/checkpoint", revision)], table.read)
+    table = RevisedTable(feed.sparkSession, f"{root}/table", schema, "year", KEY)
+    derived = {"as_of": F.greatest("co2_at", "gdp_at"), "removed": F.expr("co2 IS NULL OR gdp IS NULL")}
+    changes = latest_by_key(feed).withColumns(derived)
+    return StreamJob([revise(changes, table, f"{root}/checkpoint")], table.read)
 
 
 def filled_series(feed: DataFrame, root: str, buckets: int = 16) -> StreamJob:
@@ -50,18 +50,21 @@ def filled_series(feed: DataFrame, root: str, buckets: int = 16) -> StreamJob:
     A change can affect all later years of its series, so the table is partitioned into `buckets` of
     countries rather than by year. The number must stay the same for the life of the table.
     """
-    table = PartitionedTable(feed.sparkSession, f"{root}/table", f"{_FIGURE}, donor_year int, bucket int", "bucket")
+    schema, series = f"{_FIGURE}, donor_year int, bucket int", ["country", "indicator_name"]
+    table = RevisedTable(feed.sparkSession, f"{root}/table", schema, "bucket", FIGURE)
     removed = F.col("withdrawn") | F.col("amount").eqNullSafe(0)
     changes = latest_updates(feed, nan_to_null("amount").alias("amount"), removed.alias("removed"))
     changes = changes.withColumn("bucket", F.pmod(F.hash("country"), F.lit(buckets)))
 
     def refill(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        unfilled = stored.withColumn("amount", F.expr("if(donor_year = year, amount, NULL)")).drop("donor_year")
-        series = upsert(FIGURE, keep=~F.col("removed"))(unfilled, batch)
+        nearby = stored.where(F.col("bucket").isin(table.settled.partitions_of(batch)))
+        others = nearby.join(batch, series, "left_semi").join(batch, list(FIGURE), "left_anti")
+        unfilled = {"amount": F.expr("if(donor_year = year, amount, NULL)"), "removed": F.lit(False)}
+        touched = others.withColumns(unfilled).unionByName(batch, allowMissingColumns=True)
         # A series has one row per year.
-        so_far = Window.partitionBy("country", "indicator_name").orderBy("year")
-        donor = F.max(F.when(F.col("amount").isNotNull(), F.col("year"))).over(so_far)
-        return series.withColumns({"amount": F.last("amount", True).over(so_far), "donor_year": donor})
+        so_far, offer = Window.partitionBy(*series).orderBy("year"), F.expr("if(removed, NULL, amount)")
+        donor = F.max(F.when(offer.isNotNull(), F.col("year"))).over(so_far)
+        return touched.withColumns({"amount": F.last(offer, True).over(so_far), "donor_year": donor})
 
     return StreamJob([revise(changes, table, f"{root}/checkpoint", refill)], lambda: table.read().drop("bucket"))
 
@@ -83,9 +86,10 @@ def feed_quality(feed: DataFrame, root: str) -> StreamJob:
     )
     once_each = updates.mapInArrow(_without_copies, updates.schema).dropDuplicates(["update_id"])
     days = once_each.groupBy(*key).agg(F.count("*").alias("n_updates"), *[F.count_if(n).alias(n) for n in flags])
-    changes = days.withColumn("month", F.trunc("published_day", "month"))
-    table = PartitionedTable(feed.sparkSession, f"{root}/table", changes.schema.toNullable().toDDL(), "month")
-    return StreamJob([revise(changes, table, f"{root}/checkpoint", upsert(key))], lambda: table.read().drop("month"))
+    days = days.withColumn("month", F.trunc("published_day", "month"))
+    table = RevisedTable(feed.sparkSession, f"{root}/table", days.schema.toNullable().toDDL(), "month", key)
+    writer = revise(days.withColumn("removed", F.lit(False)), table, f"{root}/checkpoint")
+    return StreamJob([writer], lambda: table.read().drop("month"))
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

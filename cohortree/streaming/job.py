@@ -6,16 +6,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortree.files import Location
 from cohortree.scratch import stage, staging_scope
-from cohortree.sources.partitioned import PartitionedTable
+from cohortree.sources.revised import RevisedTable
 
 Revision = Callable[[DataFrame, DataFrame], DataFrame]
-"""From the stored rows of the touched partitions and a batch of changes to those partitions' new rows."""
+"""From the stored rows and a batch of changes to all the changes that the batch brings about."""
 
 
 def read_inbox(spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
@@ -54,40 +53,22 @@ def append_to(rows: DataFrame, location: str, checkpoint: str, partition_by: Seq
 
 def revise(
     changes: DataFrame,
-    table: PartitionedTable,
+    table: RevisedTable,
     checkpoint: str,
-    revision: Revision,
+    revision: Revision | None = None,
     afterwards: Callable[[list[Any]], None] | None = None,
 ) -> DataStreamWriter:
-    """Rewrite the partitions that each batch of changes touches, then tell `afterwards` which they were.
+    """Store each batch of changes, or what `revision` makes of it, then tell `afterwards` the partitions it touched.
 
-    The new rows are saved beside the checkpoint before the table is changed. A batch that is run
-    again after a crash publishes that copy, so it never builds on a half-replaced table.
+    A change replaces the stored row with its key, or deletes it if it is `removed`.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with staging_scope():
+            # The stream's state is only saved if the batch is computed, also when it is stored already.
             batch = stage(batch)
-            touched = table.partitions_of(batch)
-            if not touched:
-                return
-            pending = Location(table.spark, f"{checkpoint}/pending")
-            complete = pending / f"_batch_{batch_id}"
-            if not complete.exists():
-                revision(table.read(touched), batch).write.parquet(pending.uri, "overwrite")
-                complete.touch()
-            table.replace(touched, table.spark.read.schema(table.schema).parquet(pending.uri))
-            if afterwards:
+            table.apply(batch_id, lambda stored: revision(stored, batch) if revision else batch)
+            if afterwards and (touched := table.settled.partitions_of(batch)):
                 afterwards(touched)
 
     return changes.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-
-
-def upsert(key: Sequence[str], keep: Column | None = None) -> Revision:
-    """Changes replace the stored rows with their key. Those that fail `keep` only delete."""
-
-    def revision(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = changes if keep is None else changes.where(keep)
-        return stored.join(changes, list(key), "left_anti").unionByName(kept.select(*stored.columns))
-
-    return revision

@@ -12,8 +12,9 @@ from cohortree.plans.clustering import cluster_by_period
 from cohortree.scratch import stage
 from cohortree.sources.panel_csv import parse_panel_lines
 from cohortree.sources.partitioned import PartitionedTable
+from cohortree.sources.revised import RevisedTable
 from cohortree.sources.tables import PANEL, RESULTS
-from cohortree.streaming.job import StreamJob, append_to, revise, upsert
+from cohortree.streaming.job import StreamJob, append_to, revise
 
 
 def ingest_lines(lines: DataFrame, root: str) -> StreamJob:
@@ -51,13 +52,14 @@ def assign_clusters(rows: DataFrame, root: str, saved_results: DataFrame) -> Str
 def live_clusters(rows: DataFrame, root: str, years: range = CLUSTERED_YEARS) -> StreamJob:
     """Keep all points in `<root>/points`, and cluster a year again whenever it gains some."""
     spark = rows.sparkSession
-    seen = PartitionedTable(spark, f"{root}/points", PANEL, "year")
+    seen = RevisedTable(spark, f"{root}/points", PANEL, "year", ["row_id"])
     results = PartitionedTable(spark, f"{root}/table", RESULTS, "year")
 
     def recluster(touched: list[int]) -> None:
         results.replace(touched, stage(cluster_by_period(seen.read(touched), years=years)))
 
-    writer = revise(points(rows, years), seen, f"{root}/checkpoint", upsert(["row_id"]), recluster)
+    arriving = points(rows, years).withColumn("removed", F.lit(False))
+    writer = revise(arriving, seen, f"{root}/checkpoint", afterwards=recluster)
     return StreamJob([writer], results.read)
 
 

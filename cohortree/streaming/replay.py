@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.session import most_tasks, settings, task_rows
+from cohortree.session import most_tasks, session_with, task_rows
 from cohortree.streaming.job import StreamJob, read_inbox
 
 
@@ -21,9 +21,8 @@ def replay(table: DataFrame, build_job: Callable[[DataFrame, str], StreamJob], r
     # Streams are not resized at run time, and every state partition costs a commit per batch.
     needed = max(table.count() // task_rows(spark), spark.sparkContext.defaultParallelism)
     early = F.xxhash64(*table.columns) < 0
-    with settings(spark, {"spark.sql.shuffle.partitions": str(min(needed, most_tasks(spark)))}):
-        for delivery in (table.where(early), table.where(~early)):
-            delivery.write.parquet(inbox, "append")
-            job = build_job(read_inbox(spark, inbox, table.schema), root)
-            job.drain()
-    return job.read()
+    own = session_with(spark, {"spark.sql.shuffle.partitions": str(min(needed, most_tasks(spark)))})
+    for delivery in (table.where(early), table.where(~early)):
+        delivery.write.parquet(inbox, "append")
+        build_job(read_inbox(own, inbox, table.schema), root).drain()
+    return build_job(read_inbox(spark, inbox, table.schema), root).read()

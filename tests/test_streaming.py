@@ -3,10 +3,12 @@
 from datetime import UTC, datetime
 from math import nan
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortree.cli import main
+from cohortree.sources import revised
 from cohortree.sources.partitioned import PartitionedTable
 from cohortree.sources.tables import LINES, PANEL, RESULTS, UPDATES
 from cohortree.streaming import figures, panels
@@ -64,7 +66,9 @@ def test_a_replay_after_a_restart_is_not_counted_again(deliver):
 
 
 def test_a_crash_while_replacing_a_partition_loses_nothing(deliver, monkeypatch):
-    deliver(figures.latest_figures, [update(1, 1990, 1.0)])
+    monkeypatch.setattr(revised, "BATCHES_PER_CYCLE", 2)
+    for _ in range(3):
+        deliver(figures.latest_figures, [update(1, 1990, 1.0)])
     replace = PartitionedTable.replace
 
     def crash_after_deleting(table, partitions, rows):
@@ -78,6 +82,29 @@ def test_a_crash_while_replacing_a_partition_loses_nothing(deliver, monkeypatch)
     assert_same_rows(recovered.select("amount"), [(1.0,), (2.0,), (3.0,)])
 
 
+def test_a_batch_writes_only_the_series_that_it_touches(deliver, tmp_path):
+    def of_country(country, number, year):
+        return number, str(country), *update(number, year, float(number))[2:]
+
+    deliver(figures.filled_series, [of_country(at, 1, year) for at in range(1000) for year in range(1990, 2010)])
+    before = file_stamps(tmp_path / "table")
+    current = deliver(figures.filled_series, [of_country(at, 2, 1990 + at) for at in range(10)])
+    written = file_stamps(tmp_path / "table").items() - before.items()
+    assert sum(pq.read_metadata(path).num_rows for path, _ in written if path.suffix == ".parquet") == 10 * 20
+    assert_same_rows(current.groupBy("amount").count(), [(1.0, 19_990), (2.0, 10)])
+
+
+def test_a_revised_table_reads_the_same_before_and_after_settling(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revised, "BATCHES_PER_CYCLE", 3)
+    table, expected = revised.RevisedTable(spark, str(tmp_path), "id int, value int, part int", "part", ["id"]), {}
+    for batch_id, changes in enumerate([{1: 1, 2: 1}, {1: None}, {3: 2}, {}, {1: 5, 2: None}, {3: 6}, {2: 7, 1: None}]):
+        rows = [(key, value, key % 2, value is None) for key, value in changes.items()]
+        batch = frame(spark, rows, "id int, value int, part int, removed boolean")
+        table.apply(batch_id, lambda _, batch=batch: batch)
+        expected |= changes
+        assert_same_rows(table.read().drop("part"), [row for row in expected.items() if row[1] is not None])
+
+
 def test_only_years_that_gain_points_are_clustered_again(deliver, tmp_path):
     points = [(at, None, 1991, co2, 1.0) for at, co2 in enumerate((0.0, 2.0, 5.0, 20.0, 25.0))]
     deliver(panels.live_clusters, [(9, "A", 1990, 1.0, 1.0), *points[2:]], PANEL)
