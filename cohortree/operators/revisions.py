@@ -6,7 +6,7 @@ and, among those, with the highest update_id. Taking a maximum ignores replays a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,14 @@ from cohortree.functions.dates import utc_month
 from cohortree.functions.numbers import nan_to_null
 from cohortree.operators.cleaning import drop_incomplete_rows, rescale_measure
 from cohortree.operators.joins import Lookup
-from cohortree.operators.ordering import following, previous, total_before, with_running, with_running_in_windows
+from cohortree.operators.ordering import (
+    Running,
+    following,
+    previous,
+    total_before,
+    with_running,
+    with_running_in_windows,
+)
 from cohortree.operators.skew import large_groups
 from cohortree.panel import FEATURES, GDP_UNIT, KEY
 
@@ -78,9 +85,13 @@ def revision_history(feed: DataFrame) -> DataFrame:
     stated = usable_updates(feed).select(*FIGURE, "published_at", "update_id", stated_amount().alias("amount"))
     busy = Lookup(large_groups(stated, FIGURE).select("_key.*"))
     history = _versions(busy.join(stated, FIGURE, "left_anti").repartition(*FIGURE), with_running_in_windows)
-    if busy.table.isEmpty():
+    if not busy.count:
         return history
-    return history.union(_versions(busy.join(stated, FIGURE, "left_semi"), with_running))
+
+    def in_slices(rows: DataFrame, *keys: Sequence[str], **columns: Running) -> DataFrame:
+        return with_running(stage(rows), *keys, **columns)
+
+    return history.union(_versions(busy.join(stated, FIGURE, "left_semi"), in_slices))
 
 
 def _versions(updates: DataFrame, add_running: Callable[..., DataFrame]) -> DataFrame:

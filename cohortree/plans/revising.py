@@ -8,38 +8,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortree.functions.numbers import nan_to_null
-from cohortree.operators.revisions import latest_by_key, revise_panel
+from cohortree.operators.revisions import latest_by_key, latest_updates, revise_panel
 from cohortree.panel import FEATURES, current_rows
 from cohortree.plans.clustering import cluster_by_period
 from cohortree.scratch import stage, staging_scope
 from cohortree.sources.partitioned import PartitionedTable
+from cohortree.sources.tables import no_rows
 
 _VALUES = "country string, year int, co2 double, gdp double"
+_APPLIED = (
+    "country string, indicator_name string, year int, published_at timestamp, update_id bigint, amount double, "
+    "withdrawn boolean"
+)
 
 
 class PanelStore:
-    """The tables `panel` and `results` under one root, both partitioned by year."""
+    """Three tables by year under one root: the `panel`, its `results`, and the update last `applied` to each figure."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.panel = PartitionedTable(spark, f"{root}/panel", f"{_VALUES}, status string", "year")
         self.results = PartitionedTable(spark, f"{root}/results", f"{_VALUES}, label int, run_no int", "year")
+        self.applied = PartitionedTable(spark, f"{root}/applied", _APPLIED, "year")
 
     def load(self, panel: DataFrame) -> None:
         """Start the stored panel afresh from the last row of each country and year, all with status `kept`."""
         values = {name: nan_to_null(name) for name in FEATURES}
         self.panel.overwrite(current_rows(panel).withColumns({**values, "status": F.lit("kept")}))
+        self.applied.overwrite(no_rows(panel.sparkSession, _APPLIED))
 
     def upsert(self, feed: DataFrame) -> list[int]:
         """Insert, update and delete as the feed's latest updates say, and return the years that they name.
 
         Only those years are rewritten, along with any that was loaded with rows that have no values.
-        Successive feeds must be applied in order of publication.
+        An update that is older than the one applied to its figure changes nothing, so feeds may come in any order.
         """
         with staging_scope():
-            changes = stage(latest_by_key(feed))
-            named = self.panel.partitions_of(changes)
+            offered = stage(latest_updates(feed, "amount", "withdrawn"))
+            named = self.applied.partitions_of(offered)
+            latest = stage(latest_updates(self.applied.read(named).unionByName(offered), "amount", "withdrawn"))
             years = {*named, *self.panel.partitions_of(self.panel.read().where("co2 IS NULL AND gdp IS NULL"))}
-            self.panel.replace(years, stage(revise_panel(self.panel.read(years), changes)))
+            self.applied.replace(named, latest)
+            self.panel.replace(years, stage(revise_panel(self.panel.read(years), latest_by_key(latest))))
         return named
 
     def recluster(self, run_no: int, years: Collection[int] | None = None) -> None:
