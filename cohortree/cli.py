@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 
 from cohortree.clustering.linkage import Linkage
 from cohortree.panel import CLUSTERED_YEARS, GROUP_YEARS, REPORTED_YEARS
-from cohortree.plans import clustering, end_to_end, preparation, reporting, validation
+from cohortree.plans import auditing, clustering, end_to_end, preparation, reporting, validation
 from cohortree.plans.reporting import Atlas
 from cohortree.plans.revising import PanelStore
 from cohortree.queries.catalogue import ready_made_queries
 from cohortree.session import build_session
 from cohortree.sources import tables
+from cohortree.sources.text_files import is_table
 from cohortree.streaming import figures, panels
 from cohortree.streaming.job import read_inbox
 
@@ -35,6 +36,11 @@ STREAMS = {
 _ATLAS_HELP = "folder with the tables country_registry, country_aliases and world_shapes"
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Account for every line of some raw wide or panel CSV files, and quarantine the damaged ones."""
+    auditing.run_audit(spark, args.input, args.output)
+
+
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a wide CO2 and a wide GDP file into a gap-filled panel."""
     registry = spark.read.parquet(args.registry) if args.registry else None
@@ -57,8 +63,11 @@ def cluster(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cluster those years of a Parquet panel that have no finished result folder yet."""
-    clustering.resume_clustering(spark.read.parquet(args.input), args.output, args.years)
+    """Continue an interrupted `cluster`: do only the years without a finished folder. Also takes a Parquet panel."""
+    if is_table(args.input) and "row_id" in (panel := spark.read.parquet(args.input)).columns:
+        clustering.resume_clustering(panel, args.output, args.years, linkage=args.linkage)
+    else:
+        clustering.run_clustering(spark, args.input, args.output, args.years, args.linkage, resume=True)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +108,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         job.drain()
+    if args.snapshot:
+        job.read().write.parquet(args.snapshot)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,14 +139,15 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--years", type=year_range, default=default, metavar="FIRST-LAST")
         return sub
 
+    add(audit, "input", "output")
     sub = add(prepare, "co2", "gdp", "output")
     sub.add_argument("--registry", help="Parquet table of recognised countries; without it groups stay in")
     sub.add_argument("--within-country", action="store_true", help="fill gaps only from a country's own years")
     add(prepare_files, "input", "output")
     add(validate, "input", "output")
-    sub = with_years(add(cluster, "input", "output"), CLUSTERED_YEARS)
-    sub.add_argument("--linkage", type=Linkage, choices=list(Linkage), default=Linkage.UNION)
-    with_years(add(resume, "input", "output"), CLUSTERED_YEARS)
+    for command in (cluster, resume):
+        sub = with_years(add(command, "input", "output"), CLUSTERED_YEARS)
+        sub.add_argument("--linkage", type=Linkage, choices=list(Linkage), default=Linkage.UNION)
     with_years(add(report, "results", "output"), REPORTED_YEARS).add_argument("--atlas", help=_ATLAS_HELP)
     with_years(add(run, "co2", "gdp", "output"), None).add_argument("--atlas", help=_ATLAS_HELP)
     sub = add(revise, "updates", "store")
@@ -145,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--job", choices=STREAMS, required=True)
     sub.add_argument("--saved", help="Parquet table of labelled results, for assign-clusters")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; otherwise stop when done")
+    sub.add_argument("--snapshot", help="when done, also write the job's current table to this new Parquet folder")
     sub = add(query, "tables", "output")
     sub.add_argument("--name", choices=ready_made_queries(), required=True, metavar="NAME")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
+from cohortree.files import Location
 from cohortree.functions.numbers import all_finite
 from cohortree.operators.cleaning import filter_periods
 from cohortree.panel import CLUSTERED_YEARS, FEATURES, points
 from cohortree.scratch import stage, staging_scope
+from cohortree.session import most_tasks, task_rows
 from cohortree.sources.panel_csv import HEADINGS, parse_panel_lines
 from cohortree.sources.result_folders import ResultFolders
+from cohortree.sources.tables import RESULTS, no_rows
 from cohortree.sources.text_files import read_lines, write_report
 
 _log = logging.getLogger(__name__)
 
+_TASK_WAVES_PER_STEP = 8
+
 
 def cluster_by_period(
     panel: DataFrame,
@@ -33,11 +40,20 @@ def cluster_by_period(
 
 
 def run_clustering(
-    spark: SparkSession, location: str, output: str, years: range = CLUSTERED_YEARS, linkage: Linkage = Linkage.UNION
+    spark: SparkSession,
+    location: str,
+    output: str,
+    years: range = CLUSTERED_YEARS,
+    linkage: Linkage = Linkage.UNION,
+    resume: bool = False,
+    pause_after: int | None = None,
 ) -> DataFrame:
     """Cluster the panel files at `location`, replace the results at `output`, and return them as written.
 
-    A report in `<output>/_lines` counts the headers, the unusable lines, those of other years and the points.
+    Earlier results go once the input has been read, and years are then stored in steps, up to the year
+    `pause_after` if one is given. With `resume`, finished years are kept instead, provided that they stem
+    from the same points, years and linkage. A report in `<output>/_lines` counts the headers, the unusable
+    lines, those of other years and the points.
     """
     results = ResultFolders(spark, output)
     lines = parse_panel_lines(read_lines(spark, location))
@@ -48,17 +64,42 @@ def run_clustering(
         .otherwise("other_year")
     )
     with staging_scope():
-        # Copies of a line are interchangeable. Telling them apart lets the sort spread them over tasks.
+        # Copies of a line are interchangeable. Telling them apart lets a sort spread them over tasks.
         copy = F.monotonically_increasing_id().alias("copy")
         typed = stage(lines.select("country", "year", *FEATURES, copy, kind.alias("kind")))
-        labelled = cluster_by_period(typed.drop("kind"), ["country", *FEATURES, "copy"], years, linkage)
-        results.overwrite(labelled.drop("copy"), gathered=True)
-        write_report(typed.groupBy("kind").count(), f"{output}/_lines")
+        checksum = F.sum(F.xxhash64("country", *FEATURES).cast("decimal(20)"))
+        census = sorted(map(tuple, points(typed, years).groupBy("year").agg(F.count("*"), checksum).collect()))
+        marker = Location(spark, output) / f"_run_{hashlib.sha256(repr((census, str(linkage))).encode()).hexdigest()}"
+        if not (resume and marker.exists()):
+            results.overwrite(no_rows(spark, RESULTS), gathered=True)
+            write_report(typed.groupBy("kind").count(), f"{output}/_lines")
+            marker.touch()
+        pending = {year for year in years if pause_after is None or year <= pause_after} - {*results.finished_years()}
+        for step in _steps(spark, {year: count for year, count, _ in census if year in pending}):
+            _log.info("clustering %s", step)
+            with staging_scope():
+                due = filter_periods(typed.drop("kind"), step)
+                labelled = cluster_by_period(due, ["country", *FEATURES, "copy"], years, linkage)
+                results.replace_years(labelled.drop("copy"), gathered=True)
     return results.read().select("country", "year", *FEATURES, "label")
 
 
+def _steps(spark: SparkSession, sizes: Mapping[int, int]) -> list[list[int]]:
+    """The years of these sizes, in runs that are just large enough to keep every task busy for a while."""
+    step_rows = _TASK_WAVES_PER_STEP * most_tasks(spark) * task_rows(spark)
+    steps, before = defaultdict(list), 0
+    for year, size in sizes.items():
+        steps[before // step_rows].append(year)
+        before += size
+    return list(steps.values())
+
+
 def resume_clustering(
-    panel: DataFrame, output: str, years: range = CLUSTERED_YEARS, years_per_step: int = 10
+    panel: DataFrame,
+    output: str,
+    years: range = CLUSTERED_YEARS,
+    years_per_step: int = 10,
+    linkage: Linkage = Linkage.UNION,
 ) -> list[int]:
     """Cluster the years that are not finished at `output` yet, and return which those were.
 
@@ -73,5 +114,5 @@ def resume_clustering(
         with staging_scope():
             due = filter_periods(points(panel, years), step)
             if not due.isEmpty():
-                results.replace_years(cluster_by_period(due, years=years), gathered=True)
+                results.replace_years(cluster_by_period(due, years=years, linkage=linkage), gathered=True)
     return pending

@@ -2,7 +2,7 @@
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 
-_FIELDS = f"""CASE WHEN regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') THEN
+RECORD_FIELDS = f"""CASE WHEN regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') THEN
     [nullif(if(starts_with(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f), '')
      FOR f IN regexp_extract_all(',' || line_text, ',({_FIELD})', 1)] END"""
 
@@ -11,7 +11,7 @@ def _integer(text: str, data_type: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast(trim({text}) AS {data_type}) END"
 
 
-def _decimal(text: str) -> str:
+def finite_decimal(text: str) -> str:
     number = f"try_cast(trim({text}) AS DOUBLE)"
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
@@ -19,23 +19,26 @@ def _decimal(text: str) -> str:
 
 WIDE_FILE_CELLS = f"""
 WITH lines AS (
-    SELECT *, {_FIELDS} AS fields, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header FROM wide_lines
+    SELECT *, {RECORD_FIELDS} AS fields, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header
+    FROM wide_lines
 ), headings AS (
     SELECT file_name, fields AS header, unnest(list_distinct(fields)) AS heading FROM lines WHERE is_header
 )
 SELECT line_id, try_cast(heading AS INT) AS year, split_part(file_name, '_', 1) AS indicator_name,
        fields[1] AS country, fields[list_position(header, 'Code')] AS code,
-       {_decimal("fields[list_position(header, heading)]")} AS amount
+       {finite_decimal("fields[list_position(header, heading)]")} AS amount
 FROM lines JOIN headings USING (file_name)
 WHERE NOT is_header AND len(fields) = len(header) AND fields[1] IS NOT NULL AND regexp_full_match(heading, '[0-9]{{4}}')
 """
 
 NAMED_PANEL_FIELDS = f"""
 SELECT line_id, f[1] AS row_index, f[2] AS country, f[3] AS year, f[4] AS co2, f[5] AS gdp
-FROM (SELECT line_id, {_FIELDS} FROM panel_lines) AS split (line_id, f)
+FROM (SELECT line_id, {RECORD_FIELDS} FROM panel_lines) AS split (line_id, f)
 """
 
-_TYPED_NUMBERS = f"{_integer('t.year', 'INT')} AS year, {_decimal('t.co2')} AS co2, {_decimal('t.gdp')} AS gdp"
+_TYPED_NUMBERS = (
+    f"{_integer('t.year', 'INT')} AS year, {finite_decimal('t.co2')} AS co2, {finite_decimal('t.gdp')} AS gdp"
+)
 
 TYPED_PANEL_LINES = f"""
 SELECT line_id, {_integer("t.row_index", "BIGINT")} AS row_index, country, {_TYPED_NUMBERS}

@@ -16,7 +16,7 @@ from cohortree.sources.panel_csv import read_panel_csv, write_panel_csv
 from cohortree.sources.result_folders import ResultFolders
 from cohortree.sources.tables import PANEL, RESULTS, SCHEMAS, UPDATES, read_table
 from tests.awkward_tables import NAMES
-from tests.support import assert_same_rows, file_stamps, frame
+from tests.support import assert_same_rows, file_stamps, frame, records
 
 CO2_FILE = "Country Name,2000,2001,2010\nA,,1,2\nB,,0,3\nC,4,0,\n"
 GDP_FILE = "Country Name,Code,2000,2001,2010\nA,AAA,10000,20000,\nB,BBB,30000,40000,50000\nC,GRP,60000,0,70000\n"
@@ -65,6 +65,25 @@ def test_preparation_writes_the_panel_the_report_and_the_preview(spark, inputs,
     assert data_lines(out / "panel", PANEL_HEADER) == [line for line in GROUP_LINES if not line.startswith("3,B")]
 
 
+def test_an_audit_accounts_for_every_line(spark, inputs, tmp_path):
+    # Damaged on purpose for the test.
+    (inputs / "wide/co2_2.csv").write_text('Country Name,1999\nA,inf\n"Open,1\n\nShort\nLong,1,2\n"B, C",1e3\n')
+    run("audit", inputs / "wide", tmp_path / "out")
+    sound = [(name, 3, 0, 0, 0, 0, 3, None, 0) for name in ("co2_1.csv", "gdp_1.csv")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/account"), [*sound, ("co2_2.csv", 6, 1, 1, 1, 1, 2, 3, 1)])
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_no", "reason")
+    assert_same_rows(quarantine, enumerate(["bad_quote", "blank", "short", "long"], start=3))
+
+
+def test_preparation_keeps_the_lines_after_an_unclosed_quote(spark, inputs, tmp_path):
+    # Damaged on purpose for the test.
+    (inputs / "co2.csv").write_text(CO2_FILE.replace("\n", '\n"Open,1,2,3\n', 1))
+    run("prepare", inputs / "co2.csv", inputs / "wide/gdp_1.csv", tmp_path / "out")
+    assert data_lines(tmp_path / "out/panel", PANEL_HEADER) == GROUP_LINES
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").drop("line_id")
+    assert_same_rows(quarantine, [("co2.csv", '"Open,1,2,3', "bad_quoting")])
+
+
 def test_preparation_from_many_files_quarantines_bad_lines(spark, inputs, tmp_path):
     # Damaged on purpose for the test.
     (inputs / "wide/co2_2.csv").write_text('Country Name,1999\n"Open,1\n,1\nLong,1,2\n')
@@ -170,6 +189,50 @@ def test_resuming_redoes_only_unfinished_years(spark, small_tables, tmp_path):
     assert file_stamps(tmp_path) == finished
 
 
+def test_an_interrupted_clustering_of_files_can_be_resumed(spark, small_tables, tmp_path, monkeypatch):
+    lines = read_table(spark, small_tables, "panel_lines").orderBy("line_id").dropna()
+    (tmp_path / "panel.csv").write_text("\n".join(text for (text,) in records(lines.select("line_text"))))
+    whole, out, replace = tmp_path / "whole", tmp_path / "out", ResultFolders.replace_years
+    run("cluster", tmp_path / "panel.csv", whole)
+
+    def crash_after_one_step(*arguments, **options):
+        replace(*arguments, **options)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr("cohortree.plans.clustering.task_rows", lambda _: 4)
+        patch.setattr(ResultFolders, "replace_years", crash_after_one_step)
+        run("cluster", tmp_path / "panel.csv", out)
+    finished = file_stamps(out)
+    assert 0 < len(list(out.glob("csv_*"))) < len(list(whole.glob("csv_*")))
+
+    run("resume", tmp_path / "panel.csv", out)
+    assert finished.items() <= file_stamps(out).items()
+    for year in whole.glob("csv_*"):
+        assert sorted(data_lines(out / year.name, RESULT_HEADER)) == sorted(data_lines(year, RESULT_HEADER))
+    finished = file_stamps(out)
+    run("resume", tmp_path / "panel.csv", out)
+    assert file_stamps(out) == finished
+
+
+def test_resuming_does_not_adopt_the_results_of_other_points(tmp_path, spark):
+    for command, line in {"cluster": "0,Old,1970,1,1\n1,Old,1971,1,1", "resume": "0,New,1970,1,1"}.items():
+        (tmp_path / "panel.csv").write_text(line)
+        run(command, tmp_path / "panel.csv", tmp_path / "out")
+    assert_same_rows(ResultFolders(spark, f"{tmp_path}/out").read(), [("New", 1970, 1.0, 1.0, 0)])
+
+
+@pytest.mark.parametrize("days", [(2, 20), (20, 2)])
+def test_feeds_give_the_same_values_in_either_order(spark, tmp_path, days):
+    feeds = {2: [(1990, 4.0, False), (1991, 5.0, False)], 20: [(1990, 9.0, False), (1991, 5.0, True)]}
+    store = PanelStore(spark, str(tmp_path))
+    store.load(frame(spark, [(0, "A", 1990, 1.0, 1.0)], PANEL))
+    for day in days:
+        when = datetime(2022, 1, day, tzinfo=UTC)
+        store.upsert(frame(spark, [(day, "A", "co2", *figure, when, when, None) for figure in feeds[day]], UPDATES))
+    assert_same_rows(store.panel.read(), [("A", 1990, 9.0, 1.0, "updated")])
+
+
 def test_revisions_touch_only_their_years(spark, tmp_path):
     panel = [(0, "A", 1990, 1.0, 1.0), (1, "A", 1991, 1.0, 1.0), (2, "A", 1992, 1.0, 1.0), (3, "A", 1993, nan, None)]
     when = datetime(2022, 1, 1, tzinfo=UTC)
