@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortree.clustering import cuts, partners, proximity, variants
+from cohortree.clustering import cophenetic, cuts, partners, proximity, variants
 from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.tree import MergeTree
@@ -151,6 +151,11 @@ def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
     return cuts.elbow_curve(_tree(spark, folder), ELBOW_CLUSTERS)
 
 
+def cophenetic_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How faithfully the costs in each year's merge tree reflect the distances between all pairs of its points."""
+    return cophenetic.cophenetic_correlation(_tree(spark, folder), FEATURES)
+
+
 def best_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's cheapest pair of points, overall and among points that differ."""
     return partners.cheapest_pairs(_points(spark, folder), ["year"], FEATURES, "row_id").withColumnsRenamed(

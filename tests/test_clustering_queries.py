@@ -248,3 +248,17 @@ def test_confidence_keeps_the_labels_and_rates_every_point(result, tables):
     assert_same_rows(rated[["row_id", "label"]], [(row["row_id"], row["label"]) for row in labelled(trees(tables))])
     assert rated.confidence.between(0, 1).all()
     assert (rated.n_resamples == 10).all()
+
+
+@checks(clustering.cophenetic_correlation)
+def test_cophenetic_correlation(result, tables):
+    expected = []
+    for rows, tree in trees(tables):
+        distances = brute_force.squared_distances(np.array([(row["co2"], row["gdp"]) for row in rows]))
+        heights, pairs = np.zeros_like(distances), np.triu_indices(tree.n, 1)
+        for members, sse in zip(tree.members[::-1], tree.sse[::-1]):
+            heights[np.ix_(members, members)] = sse
+        varies = tree.n > 2 and distances.any()
+        correlation = np.corrcoef(distances[pairs], heights[pairs])[0, 1] if varies else None
+        expected.append((rows[0]["year"], tree.n, correlation))
+    assert_same_rows(result, expected, 1e-7)
