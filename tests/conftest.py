@@ -34,18 +34,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_tables(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.1")
 
 
 @pytest.fixture(scope="session")
