@@ -18,7 +18,7 @@ from cohortree.llm.packing import pack_documents
 from cohortree.llm.quality import resample_by_importance
 from cohortree.llm.queries import SOURCE_WEIGHTS, default_tokenizer
 from cohortree.llm.substrings import remove_repeated_passages
-from cohortree.scratch import stage
+from cohortree.scratch import new_folder, staging_scope
 from cohortree.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and correct `n_chars`. A document that loses all its words goes."""
+    """Cut out passages that an earlier document has, and correct `n_chars`. A document that loses every word goes."""
     kept = remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words")
     others = _unique(docs).drop("text").select("doc_id", F.struct("*").alias("row"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -66,8 +66,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        location = new_folder(spark, name)
+        with staging_scope():
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(location)
+        docs = spark.read.schema(result.schema).parquet(location)
     return docs
 
 
