@@ -77,6 +77,16 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """A list for each run of values."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    """A list for each row."""
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The adjoining elements of some lists, and the lists' lengths. Null is empty."""
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.llm.arrays import bounds_of, scramble
+from cohortree.llm.arrays import rows_as_lists, scramble
 from cohortree.llm.frames import map_groups
 from cohortree.llm.vectors import as_matrix, count_and_width, identified_vectors, is_usable, unit_rows
 from cohortree.operators.components import connected_components
@@ -55,7 +55,7 @@ class StableHash:
 def embedding_duplicates(
     embeddings: DataFrame, threshold: float = 0.9, miss: float = 1e-4, bucket_rows: int = 512, seed: int = 0
 ) -> DataFrame:
-    """For each vector its `vec_id`, `n_links`, `component_id` (the least id that links lead to) and whether it is `kept`.
+    """For each vector its `vec_id`, `n_links`, `component_id` (the least id that links lead to) and `kept`.
 
     Vectors link when their cosine reaches `threshold`. No other pair is linked, and a pair just at the
     threshold is missed with probability `miss`; closer ones far more rarely. Equal vectors are hashed
@@ -98,8 +98,7 @@ def _tiles(distinct: DataFrame, hashing: StableHash, block_rows: int) -> DataFra
 
     @F.arrow_udf("array<long>")
     def keys(embeddings: pa.Array) -> pa.Array:
-        hashed = hashing.keys(unit_rows(as_matrix(embeddings, hashing.width)))
-        return pa.ListArray.from_arrays(bounds_of(np.full(len(hashed), hashing.tables)).astype(np.int32), hashed.ravel())
+        return rows_as_lists(hashing.keys(unit_rows(as_matrix(embeddings, hashing.width))))
 
     keyed = stage(distinct.select("node", "copies", "embedding", keys("embedding").alias("keys")))
     entries = keyed.select("node", "copies", "embedding", F.posexplode("keys").alias("table", "key"))
@@ -112,7 +111,9 @@ def _tiles(distinct: DataFrame, hashing: StableHash, block_rows: int) -> DataFra
     )
 
 
-def _compare(batch: pa.RecordBatch, bounds: np.ndarray, hashing: StableHash, threshold: float) -> Iterator[pa.RecordBatch]:
+def _compare(
+    batch: pa.RecordBatch, bounds: np.ndarray, hashing: StableHash, threshold: float
+) -> Iterator[pa.RecordBatch]:
     """For each vector with new links in its tile, their number and the `lowest` node that they connect it to."""
     nodes, copies, table, block, low, high = (
         batch[name].to_numpy() for name in ("node", "copies", "table", "block", "low", "high")

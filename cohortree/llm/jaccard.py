@@ -109,7 +109,8 @@ def _remaining_tiles(labels: DataFrame, block_sets: int) -> DataFrame:
         attach(visits, owners.where("other_blocks > 0"), ["owner"])
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .where("block != partner")
-        .selectExpr("doc_id", "component", "owner", "shiftleft(least(block, partner), 32) + greatest(block, partner) tile")
+        .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+        .select("doc_id", "component", "owner", "tile")
     )
 
 

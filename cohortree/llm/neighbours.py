@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.llm.arrays import bounds_of, owners_of
+from cohortree.llm.arrays import owners_of, rows_as_lists
 from cohortree.llm.cross_polytope import CrossPolytopeHash
 from cohortree.llm.frames import map_groups
 from cohortree.llm.vectors import as_matrix, count_and_width, identified_vectors, is_usable
@@ -120,8 +120,7 @@ def _with_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, probes: int |
         for at in range(0, len(embeddings), _ROWS_AT_ONCE):
             matrix = as_matrix(embeddings[at : at + _ROWS_AT_ONCE], len(hashing.centre))
             keys.append(np.stack(list(hashing.probes(matrix, probes))) if probes else hashing.keys(matrix))
-        bounds = bounds_of(np.full(len(embeddings), keys[0].shape[1]))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.concatenate(keys).ravel())
+        return rows_as_lists(np.concatenate(keys))
 
     return vectors.withColumns({"is_query": F.lit(bool(probes)), "buckets": buckets("embedding")})
 
@@ -136,7 +135,8 @@ def _search(indexed: DataFrame, queries: DataFrame, count: int, tile_rows: int,
     tiles = """if(is_query,
         transform(sequence(0, rows - 1), row -> row * columns + pmod(xxhash64(vec_id), columns)),
         transform(sequence(0, columns - 1), column -> pmod(xxhash64(vec_id), rows) * columns + column))"""
-    dealt = attach(entries, grids.where("columns > 0"), ["bucket"]).selectExpr(*entries.columns, f"explode({tiles}) tile")
+    probed = attach(entries, grids.where("columns > 0"), ["bucket"])
+    dealt = probed.selectExpr(*entries.columns, f"explode({tiles}) AS tile")
     rerank = partial(_rerank, count=count, width=width)
     return _ranked(map_groups(dealt, ["bucket", "tile"], rerank, _FOUND, order=["is_query"]), count)
 
@@ -150,7 +150,9 @@ def _rerank(batch: pa.RecordBatch, bounds: np.ndarray, count: int, width: int) -
             yield _nearest(ids[middle:stop], matrix[middle:stop], ids[start:middle], matrix[start:middle], count)
 
 
-def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> pa.RecordBatch:
+def _nearest(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
+) -> pa.RecordBatch:
     """Each query's nearest among these vectors.
 
     A matrix product bounds the distances, allowing for its rounding. Only the vectors that may then be

@@ -43,7 +43,7 @@ def default_tokenizer() -> str:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

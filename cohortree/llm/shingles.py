@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortree.llm import parcels
-from cohortree.llm.arrays import bounds_of, owners_of, run_bounds, scramble, text_portions
+from cohortree.llm.arrays import bounds_of, list_array, owners_of, run_bounds, scramble, text_portions
 from cohortree.llm.words import LOWER_CASE, Words, gram_hashes
 from cohortree.scratch import stage
 from cohortree.session import most_tasks
@@ -91,7 +91,7 @@ def _post_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int, bucket
             "bucket": (names % buckets).astype(np.int32),
             "doc_id": ids,
             "size": np.bincount(texts, minlength=len(ids)),
-            "holders": pa.ListArray.from_arrays(run_bounds(text[distinct]).astype(np.int32), holder[distinct]),
+            "holders": list_array(holder[distinct], run_bounds(text[distinct])),
         }
         yield _widen(described, _POSTED)
 

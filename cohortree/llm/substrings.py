@@ -25,6 +25,7 @@ from cohortree.llm.arrays import (
     bounds_of,
     bytes_of,
     flatten,
+    list_array,
     owners_of,
     portions,
     ranges,
@@ -38,6 +39,7 @@ from cohortree.llm.words import Words, gram_hashes, sliding_minima
 from cohortree.operators.joins import attach
 from cohortree.scratch import stage
 
+_KEPT = "n_words long, n_removed long, text string, spans array<struct<start: int, stop: int>>"
 _ANCHORS_PER_WINDOW = 5
 """An anchor is this part of a window. Shorter ones make fewer stretches, but more that meet by chance."""
 
@@ -62,7 +64,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_stret
 
     # Both joins with the texts are part of one plan, so that they share this shuffle.
     by_id = texts.repartition("doc_id")
-    wanted = contested.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "anchor", "blocks")).alias("wanted"))
+    wanted = contested.groupBy("doc_id").agg(F.expr("collect_list(struct(start, stop, anchor, blocks)) AS wanted"))
     fetched = by_id.join(wanted, "doc_id").mapInArrow(
         _fetch_stretches, "doc_id long, start int, stop int, anchor long, blocks long, text binary"
     )
@@ -75,8 +77,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_stret
     )
     partial_spans = parsed.groupBy("bucket").applyInArrow(_settle, "doc_id long, start int, stop int")
     spans = whole.union(partial_spans).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    remove = F.arrow_udf(_remove_spans, "n_words long, n_removed long, text string, spans array<struct<start:int,stop:int>>")
-    return by_id.join(spans, "doc_id", "left").select("doc_id", remove("text", "spans").alias("kept")).select("doc_id", "kept.*")
+    kept = F.arrow_udf(_remove_spans, _KEPT)("text", "spans")
+    return by_id.join(spans, "doc_id", "left").withColumn("kept", kept).select("doc_id", "kept.*")
 
 
 def _sort_out(stretches: DataFrame, block_stretches: int) -> tuple[DataFrame, DataFrame]:
@@ -177,8 +179,8 @@ def _remove_from_portion(texts: pa.Array, span_lists: pa.Array) -> pa.StructArra
     owner = text[start]
 
     shift = (byte_bounds[:-1] - words.origins)[owner]
-    cut_from = words.starts[start] + shift
-    cut_to = np.where(stop < words.bounds[owner + 1], words.starts.take(stop, mode="clip") + shift, byte_bounds[owner + 1])
+    cut_from, next_word = words.starts[start] + shift, words.starts.take(stop, mode="clip") + shift
+    cut_to = np.where(stop < words.bounds[owner + 1], next_word, byte_bounds[owner + 1])
     kept = np.delete(data, ranges(cut_from, cut_to - cut_from))
     span_bounds = bounds_of(np.bincount(owner, minlength=len(texts)))
     merged = [pa.array(end - words.bounds[owner], pa.int32()) for end in (start, stop)]
@@ -187,6 +189,6 @@ def _remove_from_portion(texts: pa.Array, span_lists: pa.Array) -> pa.StructArra
         "n_words": pa.array(words.counts),
         "n_removed": pa.array(np.diff(bounds_of(stop - start)[span_bounds])),
         "text": shortened.take(pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(zero_copy_only=False))),
-        "spans": pa.ListArray.from_arrays(span_bounds.astype(np.int32), pa.StructArray.from_arrays(merged, ["start", "stop"])),
+        "spans": list_array(pa.StructArray.from_arrays(merged, ["start", "stop"]), span_bounds),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

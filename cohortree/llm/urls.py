@@ -43,7 +43,9 @@ class Rule:
         return self.host + self.path
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], fallback: Sequence[Rule] = (), default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], fallback: Sequence[Rule] = (), default: str = ALLOW
+) -> DataFrame:
     """For each row, its `page_id`, the `host` and `path` of its `url`, and a `verdict`.
 
     The longest fitting one of `rules` decides and is named in `rule`; at equal length blocking wins.

@@ -80,7 +80,8 @@ def write_archives(
         raise FileExistsError(f"{location} holds a finished archive")
     unique = one_row_per_id(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html")
     records = unique.selectExpr("page_id", "url", "binary(nvl(html, '')) AS payload")
-    outline = stage(records.selectExpr("page_id", "url", "length(payload) AS size", "unhex(sha2(payload, 256)) AS content"))
+    measures = {"size": F.length("payload"), "content": F.unhex(F.sha2("payload", 256))}
+    outline = stage(records.withColumns(measures).drop("payload"))
     starts = _shard_starts(outline, shard_bytes)
 
     @F.arrow_udf("int")
@@ -108,8 +109,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
 
     A revisit has a null `payload`, and in `refers_to_record` the `record_id` of its response.
     """
-    files = read_manifest(spark, location).repartition(most_tasks(spark))
-    return files.mapInArrow(partial(_read_files, folder=Location(spark, location).absolute()), from_arrow_schema(_RECORDS))
+    read = partial(_read_files, folder=Location(spark, location).absolute())
+    return read_manifest(spark, location).repartition(most_tasks(spark)).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _shard_starts(outline: DataFrame, shard_bytes: int) -> np.ndarray:
@@ -121,12 +122,14 @@ def _shard_starts(outline: DataFrame, shard_bytes: int) -> np.ndarray:
 
 
 def _revisits(outline: DataFrame) -> DataFrame:
-    groups = outline.groupBy("content").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    groups = outline.groupBy("content").agg(F.expr("min(struct(page_id, url)) AS original"), F.count("*").alias("n"))
     copies = attach(outline.select("page_id", "content"), groups.where("n > 1"), ["content"])
     return copies.where("page_id != original.page_id").select("page_id", "original")
 
 
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date: str
+) -> Iterator[pa.RecordBatch]:
     system, path = _open_folder(folder)
     for shard, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
         for name, members in groupby(_roll(_members(rows, date), shard, file_bytes, date), itemgetter(0)):

@@ -12,6 +12,8 @@ from cohortree.llm.urls import ALLOW, BLOCK, Automaton, Rule, judge_urls
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, frame
 
+GLOB_RULES = st.builds(Rule, st.just(BLOCK), st.text("ab.*", max_size=5), st.text("ab/*", max_size=4).map("/{}".format))
+HOSTS_AND_PATHS = st.tuples(st.text("ab.", max_size=7), st.text("ab/.", max_size=6).map("/{}".format))
 LONG = "a" * 20_000
 CASES = {
     "https://WWW.Example.COM/en/x?q=/#f": ("www.example.com", "/en/x", "www.example.com/en/", ALLOW, None),
@@ -54,10 +56,7 @@ def test_a_malformed_rule_is_refused():
 
 
 @settings(max_examples=200, deadline=None)
-@given(
-    st.lists(st.builds(Rule, st.just(BLOCK), st.text("ab.*", max_size=5), st.text("ab/*", max_size=4).map("/".__add__)), max_size=30),
-    st.lists(st.tuples(st.text("ab.", max_size=7), st.text("ab/.", max_size=6).map("/".__add__)), max_size=20),
-)
+@given(st.lists(GLOB_RULES, max_size=30), st.lists(HOSTS_AND_PATHS, max_size=20))
 def test_the_automaton_finds_the_first_fitting_rule(rules, urls):
     def fits(rule, host, path):
         host_glob, path_glob = (re.escape(part).replace(r"\*", ".*") for part in (rule.host, rule.path))

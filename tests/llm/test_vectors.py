@@ -101,7 +101,8 @@ def test_clouds_chains_and_copies_in_tiny_blocks(cramped):
     cloud = random.normal(size=16) + 0.3 * random.normal(size=(70, 16))
     chain = np.cos(angles) * np.eye(16)[0] + np.sin(angles) * np.eye(16)[1]
     just_apart = np.eye(16)[2], 0.8999 * np.eye(16)[2] + math.sqrt(1 - 0.8999**2) * np.eye(16)[3]
-    matrix = random.permutation(np.vstack([cloud, cloud[:3].repeat(9, 0), 7 * chain, just_apart, random.normal(size=(60, 16))]))
+    copies, unrelated = cloud[:3].repeat(9, axis=0), random.normal(size=(60, 16))
+    matrix = random.permutation(np.vstack([cloud, copies, 7 * chain, just_apart, unrelated]))
     found = embedding_duplicates(embeddings(cramped, enumerate(matrix.tolist())), miss=1e-6, bucket_rows=12)
     assert_same_rows(found, duplicates_by_brute_force(matrix))
 
