@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortree.llm.arrays import binary_array, bounds_of, bytes_of, flatten, owners_of, portions, ranges, text_portions
+from cohortree.llm.words import hash_ranges
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PORTION_BYTES = 4 << 20
 _CALL_BYTES = 2048
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 16 << 20
+_MARKER = r"<[A-Za-z0-9_|/]+>"
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -28,8 +32,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each of the tokenizer's own threads would keep a cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for batch in text_portions(batches, _PORTION_BYTES):
+        for batch in text_portions(batches):
             encoder = encoder or encoder_for(Tokenizer.from_str(definition))
             ids, bounds = encoder.encode(batch["text"])
             totals = np.diff(bounds) + 1
@@ -77,20 +83,35 @@ class WordEncoder(Encoder):
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS:
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, text_bounds = bytes_of(texts)
         cuts = _safe_cuts(data, text_bounds)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(self._words[known:])
-        words = coded.indices.to_numpy()[known:]
-        counts = np.diff(self._bounds)[words]
-        return self._ids[ranges(self._bounds[words], counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+        coded = binary_array(data, cuts).dictionary_encode()
+        words = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        starts = self._bounds[words]
+        counts = self._bounds[words + 1] - starts
+        return self._ids[ranges(starts, counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
     def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+        """Keep only the empty word, under a hash that ends every search."""
+        self._words, self._ids, self._bounds = pa.array([b""]), np.empty(0, "<u4"), np.zeros(2, np.int64)
+        self._hashes, self._by_hash = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is remembered, once the new ones are learnt."""
+        data, bounds = bytes_of(words)
+        hashes = hash_ranges(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds))
+        order = np.argsort(hashes)
+        places, numbers = np.searchsorted(self._hashes, hashes[order]), np.empty_like(order)
+        numbers[order] = self._by_hash[places]
+        is_new = pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._by_hash = np.insert(self._by_hash, places[is_new], numbers[new])
+        self._learn(words.take(new))
+        return numbers
 
     def _learn(self, words: pa.Array) -> None:
         """Encode many new words in each call, joined only where they could be cut again."""
@@ -100,30 +121,28 @@ class WordEncoder(Encoder):
         ids, _ = super().encode(binary_array(data, calls).cast(pa.string()))
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        self._ids, self._words = np.concatenate([self._ids, ids]), pa.concat_arrays([self._words, words])
 
 
 def encoder_for(tokenizer: Tokenizer) -> Encoder:
     """The fastest encoder that is exact for this tokenizer."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    plain_bytes = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    markers_only = all(
-        token.content.startswith("<") and all("!" <= c <= "~" for c in token.content) and not (token.lstrip or token.rstrip)
-        for token in added
-    )
-    return (WordEncoder if plain_bytes and markers_only and tokenizer.normalizer is None else Encoder)(tokenizer)
+    by_bytes = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    never_cut = all(re.fullmatch(_MARKER, token.content) and not (token.lstrip or token.rstrip) for token in added)
+    return (WordEncoder if by_bytes and never_cut and tokenizer.normalizer is None else Encoder)(tokenizer)
 
 
 def _safe_cuts(data: np.ndarray, given: np.ndarray) -> np.ndarray:
     """The given positions, and those where byte-level BPE starts a token whatever surrounds them.
 
-    These are before a space or line break that follows visible ASCII, and before a space that precedes a letter.
+    In ASCII, these are before a space or line break that follows something visible, before a space that
+    precedes a letter, and before a full stop or comma that follows a letter.
     """
     visible = (data >= ord("!")) & (data <= ord("~"))
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    space = data == ord(" ")
+    space, stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
+    cuts[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:] | letter[:-1] & stop[1:]
     cuts[:-2] |= space[:-1] & letter[1:]
     cuts[given] = True
     return np.flatnonzero(cuts)

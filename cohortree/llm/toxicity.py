@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortree.llm import gru
-from cohortree.llm.arrays import bounds_of, owners_of, portions, ranges, run_bounds, scramble, text_portions
+from cohortree.llm.arrays import bounds_of, owners_of, portions, ranges, scramble, text_portions
 from cohortree.llm.frames import binary_labels, draw_per_label
-from cohortree.llm.words import UNPUNCTUATED, Words, gram_hashes
+from cohortree.llm.words import UNPUNCTUATED, Words, gram_hashes, read_ranges
 from cohortree.scratch import stage
 
 WINDOW, STRIDE = 32, 24
@@ -46,7 +46,7 @@ class _Reading:
         starts, lengths = words.starts[example] - 1, words.ends[example] - words.starts[example] + 2
         self.gram_counts = np.maximum(lengths - _GRAM_BYTES + 1, 1)
         widths = np.repeat(np.minimum(lengths, _GRAM_BYTES), self.gram_counts)
-        self.grams = scramble(words.read(ranges(starts, self.gram_counts), widths))
+        self.grams = scramble(read_ranges(words.data, ranges(starts, self.gram_counts), widths))
         self.gram_starts = bounds_of(self.gram_counts)[:-1]
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:

@@ -39,21 +39,9 @@ class Words:
         self.bounds = np.searchsorted(self.starts, offsets)
         self.counts = np.diff(self.bounds)
 
-    def read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Up to the first eight bytes of each range of `data`, as one integer."""
-        overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
-        lengths = self.ends - self.starts
-        hashes = scramble(self.read(self.starts, lengths) + lengths.astype(np.uint64) * GOLDEN)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, offset = long[owners_of(further)], ranges(1, further) * 8
-        parts = scramble(self.read(self.starts[word] + offset, lengths[word] - offset) ^ scramble(offset))
-        hashes[long] += np.add.reduceat(parts, bounds_of(further)[:-1])
-        return hashes
+        return hash_ranges(self.data, self.starts, self.ends - self.starts)
 
     def gram_starts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The words at which `size` consecutive words of one text start, and how many such words each text has."""
@@ -61,6 +49,23 @@ class Words:
         return ranges(self.bounds[:-1], counts), counts
 
 
+def read_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to the first eight bytes of each range, as one integer. `data` must end in eight bytes of padding."""
+    overlapping = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of such padded bytes."""
+    hashes = scramble(read_ranges(data, starts, lengths) + lengths.astype(np.uint64) * GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owner, offset = long[owners_of(further)], ranges(1, further) * 8
+    parts = scramble(read_ranges(data, starts[owner] + offset, lengths[owner] - offset) ^ scramble(offset))
+    hashes[long] += np.add.reduceat(parts, bounds_of(further)[:-1])
+    return hashes
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every `size` consecutive hashes, built by doubling."""
     covered = 1
