@@ -21,8 +21,6 @@ from cohortree.scratch import stage
 from cohortree.sources.tables import no_rows
 
 _PLACES = "item long, sequence_id long, offset long"
-_SIZE_RATIO = 4
-"""Items this many times smaller than the largest wait, so that they fill the last gaps instead of spoiling wide ones."""
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -51,13 +49,12 @@ def best_fit(items: DataFrame, capacity: int) -> tuple[DataFrame, int]:
         if not waiting.any():
             return reduce(DataFrame.union, places), sequences
         smallest, largest = np.flatnonzero(waiting)[[0, -1]].tolist()
-        opened = _shortfall(waiting, gaps)
+        # Sequences are opened only for the larger items, so that the smaller ones must first try the old gaps.
+        opened = _shortfall(waiting * (2 * np.arange(capacity + 1) > largest), gaps)
         fresh = spark.range(sequences, sequences + opened).select(F.lit(False), "id", F.lit(capacity))
         sequences += opened
         entries = entries.where(F.col("size") >= smallest).union(fresh)
-        active = F.col("size") * _SIZE_RATIO > largest
-        swept = _fill(_sweep(_slots(entries.where(active), largest)), capacity)
-        step = stage(swept.unionByName(entries.where(~active), allowMissingColumns=True))
+        step = stage(_fill(_sweep(_slots(entries, largest)), capacity))
         places.append(step.where("item IS NOT NULL").select("item", "key", "offset"))
         entries = step.where("size > 0").select("is_item", "key", "size")
 
