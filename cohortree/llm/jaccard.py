@@ -1,10 +1,10 @@
 """Exact groups of near duplicates, by a prefix-tree join of shingle sets.
 
-Two sets that are similar enough share one of their rarest tokens, their prefixes. So each set visits
-the owners of its prefix tokens, and an owner's visitors are joined in a trie. Only connections matter,
-which keeps a huge family of near copies linear: a first join among likely partners connects it, and
-the exhaustive second join compares no blocks that are known to be connected. What stays quadratic is
-a large family whose members share most of their shingles and yet are not connected.
+Two sets that are similar enough share one of their rarest tokens, their prefixes. Tokens with the same
+owner and about the same frequency are a venue. Each set visits the venues of its prefix, and a venue's
+visitors are joined in a trie. Only connections matter, which keeps a huge family of near copies linear:
+a first join among likely partners connects it, and the exhaustive second join compares no blocks that
+are known to be connected, and no sets that share too little to link with any fellow visitor.
 """
 
 from __future__ import annotations
@@ -48,56 +48,79 @@ def near_duplicate_groups(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     ratio = Fraction(threshold).limit_denominator()
     sizes, sets = weighted_sets(identified_texts(documents), shingle_words)
-    distinct, copies = _distinct_candidates(sets, ratio)
+    candidates, copies = _candidates(sets, ratio)
+    distinct = candidates.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
+    visits = stage(_hopeful_visits(distinct))
 
-    alone = distinct.withColumn("component", F.col("doc_id"))
-    likely = _join_tiles(_likely_tiles(alone, block_sets), ratio)
+    likely = _join_tiles(_likely_tiles(visits, block_sets), candidates, ratio)
     known = connected_components(likely.union(copies).withColumn("place", F.col("a")))
-    labels = _with_component(distinct.select("doc_id", "load", "owners"), known)
-    rest = _join_tiles(_remaining_tiles(labels, block_sets).join(distinct, "doc_id"), ratio)
+    rest = _join_tiles(_remaining_tiles(stage(_with_component(visits, known)), block_sets), candidates, ratio)
     links = known.select(F.col("component").alias("a"), F.col("node").alias("b")).union(rest)
     components = connected_components(links.withColumn("place", F.col("a")))
     return _with_component(sizes, components).toDF("doc_id", "n_shingles", "component_id")
 
 
-def _distinct_candidates(sets: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
-    """One of each set that shares enough to link at all, with the `owners` of its prefix; and links to its copies."""
-    needed = f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
-    weighed = sets.selectExpr("*", f"{needed} AS needed", "aggregate(tokens.weight, 0L, (a, b) -> a + b) AS shared")
-    # A token is in the prefix if it and the later ones could still make up the needed overlap.
-    prefix_length = """aggregate(
-        tokens.weight, named_struct('rest', shared, 'length', 0),
-        (seen, weight) -> named_struct('rest', seen.rest - weight, 'length', seen.length + int(seen.rest >= needed))
-    ).length"""
+def _candidates(sets: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The sets that share enough to link at all, with their `visits`; and links from `a` to each later equal `b`."""
+    over, under = ratio.numerator, ratio.denominator
+    weighed = sets.selectExpr("*", "aggregate(tokens.weight, 0L, (a, b) -> a + b) AS shared")
+    # A token is in the prefix if it and the later ones, the rest, could still make up the needed overlap.
+    # An overlap is at most the mean of two rests, so sets that first meet at a venue need slacks that sum to 0 or more.
+    venue, slack = "xxhash64(t.owner, int(log2(t.frequency)))", f"seen.rest * {over + under} - size * {2 * over}"
+    visits = f"""aggregate(
+        tokens,
+        struct(shared AS rest, CAST(array() AS array<struct<venue: long, slack: long>>) AS visits),
+        (seen, t) -> named_struct('rest', seen.rest - t.weight, 'visits', if(
+            seen.rest * {under} < size * {over} OR array_contains(seen.visits.venue, {venue}),
+            seen.visits,
+            array_append(seen.visits, named_struct('venue', {venue}, 'slack', {slack}))))
+    ).visits"""
     candidates = stage(
-        weighed.where("shared >= needed").selectExpr(
+        weighed.where(f"shared * {under} >= size * {over}").selectExpr(
             "doc_id",
             "size",
             "transform(tokens, t -> struct(t.frequency, t.token, t.weight)) AS tokens",
             f"1 + size(tokens) / {_TOKENS_PER_SET} AS load",
-            f"array_distinct(slice(tokens.owner, 1, {prefix_length})) AS owners",
+            f"{visits} AS visits",
+            "aggregate(tokens, 0d, (sum, t) -> sum + double(t.weight) * t.frequency) / size AS typicality",
             "struct(if(shared = size, tokens[0].owner, doc_id) AS near, xxhash64(size, tokens) AS hash) AS content",
         )
     )
     firsts = candidates.groupBy("content").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = candidates.select("content", F.col("doc_id").alias("b"))
-    copies = attach(members, firsts, ["content"]).where("a != b").select("a", "b")
-    return candidates.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti"), copies
+    return candidates, attach(members, firsts, ["content"]).where("a != b").select("a", "b")
 
 
-def _likely_tiles(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Send each set to its earliest owner. Where that needs several tiles, it goes to two, which ties them together."""
-    visits = stage(sets.withColumn("owner", F.array_min("owners")))
-    owners = visits.groupBy("owner").agg(F.ceil(F.sum("load") / block_sets).alias("blocks"), F.count("*").alias("n"))
-    tiles = F.array_distinct(F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks") for turn in range(2)]))
-    return attach(visits, owners.where("n > 1"), ["owner"]).withColumn("tile", F.explode(tiles))
+def _hopeful_visits(sets: DataFrame) -> DataFrame:
+    """The visits that could find a partner, each with the number of `visitors` of its venue."""
+    visits = stage(sets.select("doc_id", "load", "typicality", F.inline("visits")))
+    venues = visits.groupBy("venue").agg(F.max("slack").alias("most_slack"), F.count("*").alias("visitors"))
+    hopeful = attach(visits, venues.where("visitors > 1"), ["venue"]).where("slack + most_slack >= 0")
+    return hopeful.drop("slack", "most_slack")
 
 
-def _remaining_tiles(labels: DataFrame, block_sets: int) -> DataFrame:
-    """Tiles in which any two visitors of an owner meet, unless both are in its largest component."""
-    visits = stage(labels.select("doc_id", "load", "component", F.explode("owners").alias("owner")))
-    parts = visits.groupBy("owner", "component").agg(F.sum("load").alias("load"))
-    owners = parts.groupBy("owner").agg(
+def _likely_tiles(visits: DataFrame, block_sets: int) -> DataFrame:
+    """Send each set to its busiest venue only.
+
+    Where that needs several tiles, a set goes to two of them and the most typical set to all, which ties
+    the tiles together even if the others are only similar to that one.
+    """
+    busiest = F.max(F.struct("visitors", "venue", "load", "typicality")).alias("visit")
+    homes = stage(visits.groupBy("doc_id").agg(busiest).select("doc_id", "visit.*"))
+    venues = homes.groupBy("venue").agg(
+        F.ceil(F.sum("load") / block_sets).alias("blocks"), F.max_by("doc_id", "typicality").alias("hub")
+    )
+    two_tiles = F.array_distinct(F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks") for turn in range(2)]))
+    tiles = F.when(F.col("doc_id") == F.col("hub"), F.expr("sequence(0, blocks - 1)")).otherwise(two_tiles)
+    return attach(homes, venues, ["venue"]).select(
+        "doc_id", F.col("doc_id").alias("component"), "venue", F.explode(tiles).alias("tile")
+    )
+
+
+def _remaining_tiles(visits: DataFrame, block_sets: int) -> DataFrame:
+    """Tiles in which any two visitors of a venue meet, unless both are in its largest `component`."""
+    parts = visits.groupBy("venue", "component").agg(F.sum("load").alias("load"))
+    venues = parts.groupBy("venue").agg(
         F.max_by("component", "load").alias("main"),
         F.ceil(F.max("load") / block_sets).alias("main_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / block_sets).alias("other_blocks"),
@@ -106,18 +129,18 @@ def _remaining_tiles(labels: DataFrame, block_sets: int) -> DataFrame:
         other_blocks + pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), other_blocks))"""
     partners = "sequence(0, other_blocks + if(component = main, 0, main_blocks) - 1)"
     return (
-        attach(visits, owners.where("other_blocks > 0"), ["owner"])
+        attach(visits, venues.where("other_blocks > 0"), ["venue"])
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .where("block != partner")
         .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
-        .select("doc_id", "component", "owner", "tile")
+        .select("doc_id", "component", "venue", "tile")
     )
 
 
-def _join_tiles(tiles: DataFrame, ratio: Fraction) -> DataFrame:
+def _join_tiles(tiles: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Links from `a` to `b` that span the components which each tile finds to be connected."""
-    rows = tiles.select("owner", "tile", "component", "size", "tokens")
-    return map_groups(rows, ["owner", "tile"], partial(_connect, ratio=ratio), "a long, b long")
+    rows = tiles.join(sets, "doc_id").select("venue", "tile", "component", "size", "tokens")
+    return map_groups(rows, ["venue", "tile"], partial(_connect, ratio=ratio), "a long, b long")
 
 
 def _connect(batch: pa.RecordBatch, tile_bounds: np.ndarray, ratio: Fraction) -> Iterator[pa.RecordBatch]:

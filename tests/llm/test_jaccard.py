@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortree.llm import queries
+from cohortree.llm import jaccard, queries
 from cohortree.llm.jaccard import near_duplicate_groups
 from cohortree.llm.prefix_tree import PrefixTree
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, split, with_odd_ids
@@ -63,6 +63,25 @@ def test_large_families_in_tiny_blocks(cramped):
     assert_same_rows(near_duplicate_groups(documents(cramped, texts.items()), block_sets=6), brute_force(texts))
 
 
+def test_copies_of_one_original_and_pages_of_one_template_are_not_all_paired(spark, monkeypatch):
+    draw, seats, join_tiles = random.Random(3), [], jaccard._join_tiles
+    original, template = split(prose(draw, 200)), prose(draw, 160)
+    copies = [
+        " ".join(f"own{copy}" if at % 50 == copy % 50 else word for at, word in enumerate(original))
+        for copy in range(200)
+    ]
+    pages = [template + prose(draw, draw.randint(22, 48)) for _ in range(200)]
+    texts = numbered(draw, [" ".join(original), *copies, *pages])
+
+    def counting(tiles, *arguments):
+        seats.append(tiles.count())
+        return join_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counting)
+    assert_same_rows(near_duplicate_groups(documents(spark, texts.items()), block_sets=8), brute_force(texts))
+    assert sum(seats) < 3 * len(texts)
+
+
 def test_other_shingles_and_thresholds(spark):
     draw = random.Random(2)
     texts = numbered(draw, [prose(draw, draw.randint(1, 9), vocabulary=5) for _ in range(150)])
