@@ -14,6 +14,19 @@ from cohortree.operators.joins import Lookup
 
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, after limiting the batches that their session sends to Python, unless it has a limit of its own.
+
+    At Spark's default of 64 MB, a task holds several such buffers outside the heap. No result depends on the limit.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+    return texts
+
 
 def one_row_per_id(rows: DataFrame, key: str, greatest: str) -> DataFrame:
     """Leave out rows whose `key` is null, and of rows that share one keep the one with the `greatest` column.
@@ -31,9 +44,14 @@ def one_row_per_id(rows: DataFrame, key: str, greatest: str) -> DataFrame:
     return repeated.join(whole, [key], "left_anti").union(merged).select("_row.*")
 
 
-def identified_texts(documents: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, once for each id."""
-    return one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
+def all_texts(documents: DataFrame, *others: str) -> DataFrame:
+    """`doc_id`, any other columns and `text`, ready to be sent to Python."""
+    return in_small_batches(documents.select(F.col("doc_id").cast("long"), *others, "text"))
+
+
+def identified_texts(documents: DataFrame, *others: str) -> DataFrame:
+    """The same, once for each id."""
+    return one_row_per_id(all_texts(documents, *others), "doc_id", "text")
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortree.llm.arrays import text_portions
-from cohortree.llm.frames import map_groups, one_row_per_id, uniform
+from cohortree.llm.frames import identified_texts, map_groups, uniform
 from cohortree.llm.words import Words
 from cohortree.operators.joins import attach
 from cohortree.operators.ordering import number_rows, total_before, with_running
@@ -61,8 +61,8 @@ def mix_sources(
     `doc_id` are left out, and rows that share one count once, with the greatest text. Other columns are
     ignored, and no rows give no rows.
     """
-    unique = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "source", "text"), "doc_id", "text")
-    sized = stage(unique.mapInArrow(_count_words, "doc_id long, source string, size long"))
+    texts = identified_texts(documents, "source")
+    sized = stage(texts.mapInArrow(_count_words, "doc_id long, source string, size long"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
     sources = stage(_with_targets(stage(weigh(totals)), share, most_copies))
     widest = sources.agg(F.max("members")).first()[0] or 0

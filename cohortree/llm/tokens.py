@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortree.llm.arrays import binary_array, bounds_of, bytes_of, flatten, owners_of, portions, ranges, text_portions
+from cohortree.llm.frames import all_texts
 from cohortree.llm.words import hash_ranges
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -53,7 +53,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
                 }
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return all_texts(documents).mapInArrow(cut, _PIECES)
 
 
 class Encoder:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortree.llm import gru
 from cohortree.llm.arrays import bounds_of, owners_of, portions, ranges, scramble, text_portions
-from cohortree.llm.frames import binary_labels, draw_per_label
+from cohortree.llm.frames import all_texts, binary_labels, draw_per_label
 from cohortree.llm.words import UNPUNCTUATED, Words, gram_hashes, read_ranges
 from cohortree.scratch import stage
 
@@ -133,7 +133,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in text_portions(batches, 2 << 20):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.score(batch["text"])})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return all_texts(documents).mapInArrow(score, "doc_id long, score double")
 
 
 def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, steps: int, seed: int) -> ToxicityModel:

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortree.files import Location, OwnFolder
 from cohortree.llm import warc_format
-from cohortree.llm.frames import one_row_per_id
+from cohortree.llm.frames import in_small_batches, one_row_per_id
 from cohortree.operators.joins import attach
 from cohortree.operators.ordering import total_before, with_running
 from cohortree.scratch import stage
@@ -94,7 +94,7 @@ def write_archives(
     in_order = both.repartitionById(max(len(starts), 1), "shard").sortWithinPartitions("page_id", F.isnull("original"))
     write = partial(_write_shards, folder=folder.absolute(), file_bytes=file_bytes, date=date)
     pending = OwnFolder(spark, location, "_manifest")
-    in_order.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.json(pending.uri)
+    in_small_batches(in_order).mapInArrow(write, from_arrow_schema(_MANIFEST)).write.json(pending.uri)
     pending.rename(folder / "manifest")
     return read_manifest(spark, location)
 
