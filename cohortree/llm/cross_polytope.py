@@ -8,7 +8,7 @@ import numpy as np
 
 from cohortree.llm.vectors import unit_rows
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 """So many Hadamard transforms, each after random sign flips, hash as well as a true random rotation."""
 
 
@@ -23,7 +23,7 @@ class CrossPolytopeHash:
         self.centre, self.tables, self.bits = centre, tables, bits
         full_bits = (len(centre) - 1).bit_length() + 1
         self._hash_bits = [min(full_bits, bits - used) for used in range(0, bits, full_bits)]
-        shape = len(self._hash_bits), _ROUNDS, 1 << full_bits - 1, tables, 1
+        shape = len(self._hash_bits), _TRANSFORMS, 1 << full_bits - 1, tables, 1
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:

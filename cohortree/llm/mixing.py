@@ -61,6 +61,8 @@ def mix_sources(
     `doc_id` are left out, and rows that share one count once, with the greatest text. Other columns are
     ignored, and no rows give no rows.
     """
+    if fan_in < 2:
+        raise ValueError(f"at least two documents must meet in a node, not {fan_in}")
     texts = identified_texts(documents, "source")
     sized = stage(texts.mapInArrow(_count_words, "doc_id long, source string, size long"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))

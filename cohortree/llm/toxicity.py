@@ -100,8 +100,8 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    sample_documents: int = 2000,
-    sample_bytes: int = 6 << 20,
+    sample_documents: int = 3000,
+    sample_bytes: int = 9 << 20,
     steps: int = 300,
     seed: int = 0,
 ) -> ToxicityModel:
