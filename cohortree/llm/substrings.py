@@ -4,8 +4,11 @@ Every window of words has an anchor, the least hash among its short n-grams, so
 equal anchors. Consecutive windows with one anchor form a stretch. The stretches of an anchor are a
 reference block, and the anchors index these blocks: a document is parsed stretch by stretch against
 what earlier documents put into each block that it touches, and factors of a window or more are its
-duplicate spans. A stretch that an earlier document has in full is a single factor, which its 64-bit
-digest shows without fetching the words. That keeps a passage of a million documents cheap.
+duplicate spans.
+
+Two things keep a block small when a passage is in a million documents. Of a stretch with many copies
+only the first enters the block, since each later one is a single factor. An anchor that still has too
+many stretches gets several blocks, and the windows left unmatched in them are compared by hash.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ from cohortree.scratch import stage
 _KEPT = "n_words long, n_removed long, text string, spans array<struct<start: int, stop: int>>"
 _ANCHORS_PER_WINDOW = 5
 """An anchor is this part of a window. Shorter ones make fewer stretches, but more that meet by chance."""
+_FEW_COPIES = 16
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50, block_stretches: int = 512) -> DataFrame:
@@ -82,16 +86,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_stret
 
 
 def _sort_out(stretches: DataFrame, block_stretches: int) -> tuple[DataFrame, DataFrame]:
-    """The stretches that are a single factor, and those to be parsed, with the number of `blocks` of their anchor."""
+    """The later copies of frequent stretches; and the stretches to parse, with their anchor's number of `blocks`."""
     several_documents = (F.min("doc_id") < F.max("doc_id")).alias("several")
     anchors = stretches.groupBy("anchor").agg(several_documents).where("several").select("anchor")
     shared = stage(attach(stretches, anchors, ["anchor"], "left_semi"))
-    firsts = shared.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"))
-    judged = attach(shared, firsts, ["anchor", "digest"])
-    judged = stage(judged.selectExpr("doc_id", "start", "stop", "if(doc_id = first, anchor, NULL) AS anchor"))
-    originals = judged.where("anchor IS NOT NULL")
-    blocks = originals.groupBy("anchor").agg(several_documents, F.ceil(F.count("*") / block_stretches).alias("blocks"))
-    return judged.where("anchor IS NULL").drop("anchor"), attach(originals, blocks.where("several"), ["anchor"])
+    equal = shared.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    judged = attach(shared, equal.where(F.col("copies") > _FEW_COPIES), ["anchor", "digest"], "left")
+    judged = stage(judged.selectExpr("doc_id", "start", "stop", "if(doc_id > first, NULL, anchor) AS anchor"))
+    entering = judged.where("anchor IS NOT NULL")
+    blocks = entering.groupBy("anchor").agg(several_documents, F.ceil(F.count("*") / block_stretches).alias("blocks"))
+    return judged.where("anchor IS NULL").drop("anchor"), attach(entering, blocks.where("several"), ["anchor"])
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -134,12 +138,16 @@ def _parse_blocks(batch: pa.RecordBatch, bounds: np.ndarray, window: int, bucket
     for low, high in pairwise(bounds):
         reference = ReferenceBlock()
         for doc_id, rows in groupby(range(low, high), ids.item):
-            own = {row: passages[row].split() for row in rows}
-            for row, words in own.items():
-                found += [(row, start, stop) for start, stop in reference.factors(words) if stop - start >= window]
-            if doc_id < ids[high - 1]:
-                for words in own.values():
-                    reference.add(words)
+            news = []
+            for row in rows:
+                words = passages[row].split()
+                factors = list(reference.factors(words))
+                found += [(row, start, stop) for start, stop in factors if stop - start >= window]
+                if factors != [(0, len(words))] and doc_id < ids[high - 1]:
+                    news.append(words)
+            # Only now, since a document's repeats of itself stay.
+            for words in news:
+                reference.add(words)
     row, start, stop = np.array(found, np.int64).reshape(-1, 3).T
     spans = np.zeros_like(row), ids[row], offsets[row] + start, stop - start
     yield pa.record_batch(parcels.pack(scramble(ids[row]), buckets, *spans))
