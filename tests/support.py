@@ -36,10 +36,10 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(table, struct)
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
+def run_sql(folder: str, statement: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_location(folder, name)}'")
         return pa.table(connection.sql(statement))
 
