@@ -2,14 +2,13 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cohortree.llm import queries, queries_sql
 from tests.llm.corpora import ODD_TEXTS, edited, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     queries.similar_documents: queries_sql.NEAR_DUPLICATE_GROUPS,
@@ -35,10 +34,7 @@ def odd_tables(tmp_path_factory):
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_result_is_what_the_statement_says(spark, query, folder, request):
     folder = request.getfixturevalue(folder)
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        expected = pa.table(connection.sql(STATEMENTS[query]))
+    expected = run_sql(folder, STATEMENTS[query], ["documents", "pages"])
     found = query(spark, folder).toArrow()
     assert found.column_names == expected.column_names and found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
