@@ -79,12 +79,13 @@ def build_panel(cells: DataFrame, within_country: bool = False) -> DataFrame:
 
     The cells are shuffled once, unless a name repeats so often that its pairings must be spread over tasks.
     """
-    pairing = PairingJoin(*_by_indicator(usable_cells(cells)), KEY)
+    spark, cells = cells.sparkSession, stage(usable_cells(cells))
+    pairing, pairs = side_by_side(
+        spark, partial(PairingJoin, *_by_indicator(cells), KEY), partial(sorted_pairs, cells, within_country)
+    )
     if pairing.splits_keys:
         pairs = pairing.join(*_by_indicator(fill_cells(cells, within_country)))
         pairs = pairs.orderBy(*KEY, "co2_line_id", "gdp_line_id")
-    else:
-        pairs = sorted_pairs(cells, within_country)
     numbered = number_sorted_rows(rescale_measure(drop_incomplete_rows(pairs, ["gdp"]), "gdp", GDP_UNIT), "row_index")
     return drop_incomplete_rows(numbered, ["co2"]).select(*COLUMN_TYPES)
 
@@ -170,16 +171,18 @@ def run_preparation(
             missing = null_profile({"co2": co2.drop("line_id"), "gdp": gdp.drop("line_id")})
             write_report(missing, f"{output}/missing_cells")
 
+        def write_preview(panel: DataFrame) -> None:
+            preview = filter_periods(panel, [GROUP_PREVIEW_YEAR if registry is None else COUNTRY_PREVIEW_YEAR])
+            scatter = preview.selectExpr("year", "co2 AS x", "gdp AS y", "country AS hover")
+            scatter.write.parquet(f"{output}/preview", "overwrite")
+
         def write_panel() -> None:
             built = build_panel(wide_cells(co2, gdp, registry), within_country)
-            write_panel_csv(built, f"{output}/panel", in_order=True)
+            write_rows = partial(write_panel_csv, built, f"{output}/panel", in_order=True)
+            side_by_side(spark, write_rows, partial(write_preview, built))
 
         side_by_side(spark, write_quarantine, report_missing_cells, write_panel)
-    panel = read_panel_csv(spark, f"{output}/panel")
-    preview = filter_periods(panel, [GROUP_PREVIEW_YEAR if registry is None else COUNTRY_PREVIEW_YEAR])
-    scatter = preview.selectExpr("year", "co2 AS x", "gdp AS y", "country AS hover")
-    scatter.write.parquet(f"{output}/preview", "overwrite")
-    return panel
+    return read_panel_csv(spark, f"{output}/panel")
 
 
 def accept_wide_lines(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -196,6 +199,6 @@ def run_preparation_from_files(spark: SparkSession, location: str, output: str)
     """
     with staging_scope():
         lines = read_lines(spark, location, numbered=True)
-        cells = stage(accept_wide_lines(lines, f"{output}/quarantine").drop("code"))
+        cells = accept_wide_lines(lines, f"{output}/quarantine").drop("code")
         write_panel_csv(build_panel(cells), f"{output}/panel", in_order=True)
     return read_panel_csv(spark, f"{output}/panel")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortree.concurrency import side_by_side
 from cohortree.functions.display import BASE_COLOUR, cluster_colour
 from cohortree.functions.numbers import is_finite
 from cohortree.operators.cleaning import filter_periods
@@ -88,9 +89,13 @@ def run_map_report(
     spark: SparkSession, results_location: str, atlas: Atlas, output: str, years: range = REPORTED_YEARS
 ) -> DataFrame:
     """Write the white `base` of all regions and the coloured `layer` by year under `output`; return the layer."""
-    atlas.regions.withColumn("colour", F.lit(BASE_COLOUR)).write.parquet(f"{output}/base", "overwrite")
+    base = atlas.regions.withColumn("colour", F.lit(BASE_COLOUR))
     with staging_scope():
-        results = ResultFolders(spark, results_location).read_identified(years)
+        results, _ = side_by_side(
+            spark,
+            lambda: ResultFolders(spark, results_location).read_identified(years),
+            lambda: base.write.parquet(f"{output}/base", "overwrite"),
+        )
         return _publish(map_layer(results, atlas, years), f"{output}/layer")
 
 

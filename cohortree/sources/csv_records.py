@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortree.concurrency import side_by_side
 from cohortree.functions.csv_text import closes_field, is_record, opens_field, split_record
 from cohortree.operators.joins import attach
 from cohortree.operators.ordering import following, last_known, number_rows, with_running
@@ -34,10 +35,14 @@ def read_records(spark: SparkSession, location: str, wary: bool = False, **optio
     filled = _as_records(lines)
     first_line = F.min_by(F.when(F.col("_split.file_block_start") == 0, F.xxhash64("line_text")), "_at")
     splits = filled.groupBy("_split").agg(first_line.alias("header"), F.bool_or(_has_odd_quotes()).alias("odd"))
-    headers_differ, has_odd_lines = splits.agg(F.min("header") < F.max("header"), F.bool_or("odd")).first()
+    (headers_differ, has_odd_lines), first = side_by_side(
+        spark,
+        splits.agg(F.min("header") < F.max("header"), F.bool_or("odd")).first,
+        filled.where("_split.file_block_start = 0").select("line_text").first,
+    )
     if headers_differ:
         raise ValueError(f"the files at {location} have different headers")
-    header = next((row.line_text for row in filled.where("_split.file_block_start = 0").head(1)), "")
+    header = first.line_text if first else ""
     headings = next(csv.reader([header]))
     records = _as_records(_join_quoted_lines(lines, len(headings) if wary else 0)) if has_odd_lines else filled
     return headings, records.where(F.col("line_text") != header)

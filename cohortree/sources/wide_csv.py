@@ -49,9 +49,9 @@ def read_wide_csv(spark: SparkSession, location: str, infinite: bool = False) ->
     """
     headings, records = read_records(spark, location, wary=True)
 
-    def amount(field: Column) -> Column:
-        number = parse_as(unquote(field), "double")
-        return F.when(field.isin(*_INFINITIES), field.cast("double")).otherwise(number) if infinite else number
+    def amount(cell: Column) -> Column:
+        number = parse_as(cell, "double")
+        return F.when(cell.isin(*_INFINITIES), cell.cast("double")).otherwise(number) if infinite else number
 
     def text(at: int) -> Column:
         return F.when(F.get("fields", at) == '""', "").otherwise(_field(F.lit(at)))
@@ -64,7 +64,7 @@ def read_wide_csv(spark: SparkSession, location: str, infinite: bool = False) ->
     parsed = split.select(
         *POSITION,
         F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_text", "reason")).alias("fault"),
-        F.transform("fields", amount).alias("amounts"),
+        F.transform(F.transform("fields", unquote), amount).alias("amounts"),
         *[column.alias(name) for name, column in names.items()],
     )
     lines = in_file_order(parsed, "line_id")
