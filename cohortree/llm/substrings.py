@@ -81,7 +81,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_stret
     )
     partial_spans = parsed.groupBy("bucket").applyInArrow(_settle, "doc_id long, start int, stop int")
     spans = whole.union(partial_spans).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    kept = F.arrow_udf(_remove_spans, _KEPT)("text", "spans")
+    # The mark keeps Spark from copying the call into a later filter, which would cut every text twice.
+    kept = F.arrow_udf(_remove_spans, _KEPT).asNondeterministic()("text", "spans")
     return by_id.join(spans, "doc_id", "left").withColumn("kept", kept).select("doc_id", "kept.*")
 
 

@@ -69,7 +69,8 @@ def judge_urls(
         return table.take(automaton.first_match(canonical))
 
     parts = pages.select("page_id", *split_url(F.col("url")))
-    judged = parts.withColumn("outcome", decide(F.concat("host", F.lit("?"), "path")))
+    # The mark keeps Spark from copying the call into a later filter, which would match every URL twice.
+    judged = parts.withColumn("outcome", decide.asNondeterministic()(F.concat("host", F.lit("?"), "path")))
     return judged.select("page_id", "host", "path", "outcome.rule", "outcome.verdict", "outcome.fallback_rule")
 
 

@@ -2,15 +2,18 @@
 
 import hashlib
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortree import session
 from cohortree.llm import queries
 from cohortree.llm.lempel_ziv import ReferenceBlock
 from cohortree.llm.substrings import remove_repeated_passages
+from cohortree.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, split, with_odd_ids
 from tests.support import assert_same_rows, records
 
@@ -62,10 +65,20 @@ def test_crowded_anchors_in_tiny_blocks(cramped, window, vocabulary):
     lines = [prose(draw, length) for length in (30, 48, 70)]
     parts = [[prose(draw, 35, vocabulary), draw.choice(lines), prose(draw, 20, vocabulary)] for _ in range(80)]
     texts = dict(zip(draw.sample(range(1000), 80), ("".join(part) * draw.randint(1, 2) for part in parts)))
+    texts |= dict.fromkeys(range(1000, 1020), prose(draw, 70) + lines[2])
     found = remove_repeated_passages(documents(cramped, texts.items()), window, block_stretches=5)
     assert_same_rows(kept_words(found), brute_force(texts, window))
 
 
+def test_texts_are_shuffled_once_and_cut_once(spark, small_tables, capsys):
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shortened = remove_repeated_passages(read_table(spark, small_tables, "documents")).where("n_removed > 0")
+        assert len(shortened.toArrow())
+        shortened.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert executed.count("ArrowEvalPython") == 1 and re.search(r"ReusedExchange \[doc_id#\d+L, text#", executed)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
