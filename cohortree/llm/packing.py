@@ -54,7 +54,9 @@ def best_fit(items: DataFrame, capacity: int) -> tuple[DataFrame, int]:
         fresh = spark.range(sequences, sequences + opened).select(F.lit(False), "id", F.lit(capacity))
         sequences += opened
         entries = entries.where(F.col("size") >= smallest).union(fresh)
-        step = stage(_fill(_sweep(_slots(entries, largest)), capacity))
+        gaps[capacity] += opened
+        slots = _slots(entries, largest, _enough_slots(waiting.sum(), gaps, largest))
+        step = stage(_fill(_sweep(slots), capacity))
         places.append(step.where("item IS NOT NULL").select("item", "key", "offset"))
         entries = step.where("size > 0").select("is_item", "key", "size")
 
@@ -77,9 +79,15 @@ def _shortfall(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(max(needs))
 
 
-def _slots(entries: DataFrame, largest: int) -> DataFrame:
-    """Cut each gap into as many slots as it could hold of the largest item, so that small items need few steps."""
-    count = f"if(is_item, 1, greatest(size DIV {largest}, 1))"
+def _enough_slots(items: int, gaps: np.ndarray, largest: int) -> int:
+    """The fewest slots per gap with which every item is sure of one, or else as many as fit a sequence."""
+    fitting = np.arange(len(gaps)) // largest
+    return next((most for most in range(1, fitting[-1]) if gaps @ np.minimum(fitting, most) >= items), fitting[-1])
+
+
+def _slots(entries: DataFrame, largest: int, most: int) -> DataFrame:
+    """Cut each gap into up to `most` slots that hold the largest item, so that small items need few steps."""
+    count = f"if(is_item, 1, least(greatest(size DIV {largest}, 1), {most}))"
     numbered = entries.selectExpr("*", f"{count} AS slots", f"explode(sequence(1, {count})) AS slot")
     width = f"if(slot = 1, size - (slots - 1) * {largest}, {largest})"
     return numbered.selectExpr("is_item", "key", "size", "slot", f"-{width} AS widest_first")
