@@ -94,10 +94,8 @@ class Slices:
     def fit(cls, rows: DataFrame, key: Sequence[str]) -> Slices:
         """Place the cuts by a sample whose size depends only on the number of tasks."""
         spark, total, kind = rows.sparkSession, rows.count(), rows.select(*key).schema
-        count = min(total * _SLICES_PER_TASK // task_rows(spark), most_tasks(spark))
-        if count < 2:
-            return cls(kind, [])
-        sample = rows.select(*key).sample(min(_SAMPLED_PER_SLICE * count / total, 1.0), seed=0)
+        count = max(min(total * _SLICES_PER_TASK // task_rows(spark), most_tasks(spark)), 2)
+        sample = rows.select(*key).sample(min(_SAMPLED_PER_SLICE * count / max(total, 1), 1.0), seed=0)
         drawn = sample.agg(F.sort_array(F.collect_list(F.from_json(F.to_json(F.struct(*key)), kind))).alias("keys"))
         cuts = f"transform(sequence(1L, {count - 1}), at -> to_json(get(keys, int(at * size(keys) DIV {count}))))"
         return cls(kind, drawn.selectExpr(f"array_compact({cuts})").first()[0])
@@ -108,9 +106,6 @@ class Slices:
         The slices' key is the columns of `by`, followed by some or all of `order`.
         """
         sliced = self._assign(rows)
-        gathered = sliced.repartitionById(len(self.cuts) + 1, SLICE)
-        if not self.cuts:
-            return with_running_in_windows(gathered, order, [SLICE, *by], **columns)
         part = F.struct(SLICE, *by).alias("_part")
         at_cuts = sliced.where(self._cuts_through(by)).withColumn(_AT, F.struct(*order))
         summaries = at_cuts.groupBy(part).agg(*[column.summary.alias(name) for name, column in columns.items()])
@@ -121,7 +116,8 @@ class Slices:
         )
         within = Window.partitionBy(SLICE, *by).orderBy(*order)
         return (
-            gathered.select("*", part)
+            sliced.repartitionById(len(self.cuts) + 1, SLICE)
+            .select("*", part)
             .join(F.broadcast(carries), "_part", "left")
             .withColumns({name: column.value(F.col(f"_carried_{name}"), within) for name, column in columns.items()})
             .drop(*carries.columns)
