@@ -1,48 +1,94 @@
-"""Shuffling billions of tiny records as compressed parcels, since a row would be several times their size."""
+"""Shuffling billions of tiny records as compressed parcels, since a row would be several times their size.
+
+A record is a hash and some more 64-bit integers, and its bucket is a range of hashes. Buckets grow in
+number with the corpus while a task's portion does not, so dealing a portion straight into all of them
+would end at a parcel per record. A task therefore deals into a bounded number of wide ranges, and
+relays cut those into narrower ones, as in a radix sort.
+"""
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortree.llm.arrays import run_bounds
+from cohortree.llm.arrays import portions, run_bounds
 from cohortree.session import most_tasks
 
-PARCELS = "bucket int, parcel binary"
+FIELDS = [("bucket", pa.int32()), ("parcel", pa.binary())]
+
+Route = Sequence[int]
+"""The number of buckets in each shuffle on the records' way."""
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_RELAYED_BYTES = 4 << 20
+_FAN_OUT = 8192
+"""Leaves a parcel dozens of records. It takes no relay up to 32 GB of text, and one up to 256 TB."""
 
 
-def bucket_count(texts: DataFrame) -> int:
-    """Enough buckets for one to fit in memory even if every word of `text` yields a record."""
+def route_for(texts: DataFrame) -> Route:
+    """A route to enough buckets for one to fit in memory even if every word of `text` yields a record."""
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    return max(most_tasks(texts.sparkSession), size // _TEXT_BYTES_PER_BUCKET)
+    return route_to(max(most_tasks(texts.sparkSession), size // _TEXT_BYTES_PER_BUCKET))
+
 
+def route_to(buckets: int) -> Route:
+    """The shortest route to so many buckets, with the same fan-out at every step."""
+    steps = next(steps for steps in count(1) if _FAN_OUT**steps >= buckets)
+    return [*(round(buckets ** (step / steps)) for step in range(1, steps)), buckets]
 
-def pack(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> dict[str, pa.Array]:
-    """Deal records of 64-bit integers into buckets by their hashes, as one parcel for each bucket."""
-    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+
+def pack(buckets: int, hashes: np.ndarray, *columns: np.ndarray) -> dict[str, pa.Array]:
+    """Deal records into buckets, as one parcel for each bucket."""
+    bucket = ((hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     bounds = run_bounds(bucket[order])
     compressor, parcels = zstandard.ZstdCompressor(level=1), []
     for start, stop in pairwise(bounds):
-        records = np.stack([column[order[start:stop]].astype(np.int64) for column in columns])
+        records = np.stack([column[order[start:stop]].astype(np.int64) for column in (hashes, *columns)])
         # Differences of rising or constant columns have mostly zero bytes, which this layout puts side by side.
-        steps = np.diff(records, prepend=0).view(np.uint8).reshape(len(columns), -1, 8)
+        steps = np.diff(records, prepend=0).view(np.uint8).reshape(len(records), -1, 8)
         parcels.append(compressor.compress(np.ascontiguousarray(steps.transpose(0, 2, 1))))
     return {"bucket": pa.array(bucket[order[bounds[:-1]]], pa.int32()), "parcel": pa.array(parcels, pa.binary())}
 
 
 def unpack(parcels: pa.Array, width: int) -> np.ndarray:
-    """The records of some parcels, as an array with a row for each of their `width` columns."""
+    """The records of some parcels, as an array with a row for each of their `width` columns, hashes first."""
     decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((width, 0), np.int64)]
     for parcel in parcels.drop_null():
         planes = np.frombuffer(decompressor.decompress(parcel.as_buffer()), np.uint8).reshape(width, 8, -1)
         steps = np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(np.int64)
         parts.append(steps.reshape(width, -1).cumsum(axis=1))
     return np.concatenate(parts, axis=1)
+
+
+def relay(posted: DataFrame, route: Route, width: int) -> DataFrame:
+    """Turn parcels for the route's first buckets into parcels for its last. Rows without a parcel are passed on."""
+    tasks = most_tasks(posted.sparkSession)
+    for wide, narrow in pairwise(route):
+        # A wide bucket need not come together, so its senders share it out over as many tasks as there are.
+        lane = F.spark_partition_id() % -(-tasks // wide)
+        gathered = posted.repartition(tasks, "bucket", lane).sortWithinPartitions("bucket")
+        posted = gathered.mapInArrow(partial(_repack, buckets=narrow, width=width), posted.schema)
+    return posted
+
+
+def widen(columns: Mapping[str, np.ndarray | pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of these columns, with the schema's other columns null, so that rows can travel beside parcels."""
+    rows = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema)
+
+
+def _repack(batches: Iterator[pa.RecordBatch], buckets: int, width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(batch["parcel"].is_null())
+        parcels = batch["parcel"].drop_null()
+        for some in portions(pc.binary_length(parcels).to_numpy(), _RELAYED_BYTES):
+            yield widen(pack(buckets, *unpack(parcels[some], width)), batch.schema)

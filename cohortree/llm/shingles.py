@@ -24,11 +24,12 @@ from cohortree.scratch import stage
 from cohortree.session import most_tasks
 
 _PORTION_BYTES = 4 << 20
+_RECORD_WIDTH = 4
 
 # A holder is the set of documents that have some shingle among those that one task reads together.
 # Rows that describe a document travel beside the parcels, so that the texts are read only once.
 _DOCUMENT = [("doc_id", pa.int64()), ("size", pa.int64()), ("holders", pa.list_(pa.int64()))]
-_POSTED = pa.schema([("bucket", pa.int32()), ("parcel", pa.binary()), *_DOCUMENT])
+_POSTED = pa.schema([*parcels.FIELDS, *_DOCUMENT])
 _COUNTED = pa.schema([*[(name, pa.int64()) for name in ("holder", "frequency", "token", "owner")], *_DOCUMENT])
 
 
@@ -38,10 +39,12 @@ def weighted_sets(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, Data
     A token has its `frequency` in documents, its id `token`, its `weight`, and as `owner` the least
     `doc_id` that has it. Tokens are in one global order, rarest first.
     """
-    post = partial(_post_shingles, shingle_words=shingle_words, buckets=parcels.bucket_count(texts))
+    route = parcels.route_for(texts)
+    post = partial(_post_shingles, shingle_words=shingle_words, route=route)
     # Sorted, so that a repeated task forms the same holders.
     posted = texts.sortWithinPartitions("doc_id").mapInArrow(post, from_arrow_schema(_POSTED))
-    by_bucket = posted.repartition(most_tasks(texts.sparkSession), "bucket").groupBy("bucket")
+    delivered = parcels.relay(posted, route, _RECORD_WIDTH)
+    by_bucket = delivered.repartition(most_tasks(texts.sparkSession), "bucket").groupBy("bucket")
     counted = by_bucket.applyInArrow(_count_shingles, from_arrow_schema(_COUNTED))
     facts = stage(counted.groupBy(*_COUNTED.names).agg(F.count("*").alias("weight")))
 
@@ -64,7 +67,9 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     return np.concatenate(shingles), np.concatenate(owners)
 
 
-def _post_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _post_shingles(
+    batches: Iterator[pa.RecordBatch], shingle_words: int, route: parcels.Route
+) -> Iterator[pa.RecordBatch]:
     """Send each distinct shingle of a portion once, however many of its documents have it."""
     for batch in text_portions(batches, _PORTION_BYTES):
         ids = batch["doc_id"].to_numpy()
@@ -80,7 +85,7 @@ def _post_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int, bucket
 
         order = np.argsort(first.astype(np.min_scalar_type(len(ids))), kind="stable")
         records = [column[order] for column in (shingles, ids[first], members, holders - names[first])]
-        yield _widen(parcels.pack(records[0], buckets, *records), _POSTED)
+        yield parcels.widen(parcels.pack(route[0], *records), _POSTED)
 
         shared = np.repeat(members > 1, members)
         text = np.concatenate([np.arange(len(ids)), texts[shared]])
@@ -88,17 +93,17 @@ def _post_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int, bucket
         order = np.lexsort((holder, text))
         distinct = order[run_bounds(text[order], holder[order])[:-1]]
         described = {
-            "bucket": (names % buckets).astype(np.int32),
+            "bucket": (names % route[-1]).astype(np.int32),
             "doc_id": ids,
             "size": np.bincount(texts, minlength=len(ids)),
             "holders": list_array(holder[distinct], run_bounds(text[distinct])),
         }
-        yield _widen(described, _POSTED)
+        yield parcels.widen(described, _POSTED)
 
 
 def _count_shingles(bucket: pa.Table) -> pa.Table:
     """Tell every holder of a shingle that is in several documents the shingle's token."""
-    shingles, firsts, members, others = parcels.unpack(bucket["parcel"], 4)
+    shingles, firsts, members, others = parcels.unpack(bucket["parcel"], _RECORD_WIDTH)
     order = np.argsort(shingles)
     bounds = run_bounds(shingles[order])
     frequency = np.add.reduceat(members[order], bounds[:-1])
@@ -112,10 +117,4 @@ def _count_shingles(bucket: pa.Table) -> pa.Table:
     }
     documents = bucket.select([name for name, _ in _DOCUMENT]).drop_null().combine_chunks().to_batches()
     described = [dict(zip(batch.schema.names, batch.columns)) for batch in documents]
-    return pa.Table.from_batches([_widen(columns, _COUNTED) for columns in (tokens, *described)])
-
-
-def _widen(columns: dict[str, np.ndarray | pa.Array], schema: pa.Schema) -> pa.RecordBatch:
-    """A batch of these columns, with the schema's other columns null."""
-    rows = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema)
+    return pa.Table.from_batches([parcels.widen(columns, _COUNTED) for columns in (tokens, *described)])

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortree.llm import parcels
 from cohortree.llm.arrays import (
@@ -47,6 +48,10 @@ _ANCHORS_PER_WINDOW = 5
 """An anchor is this part of a window. Shorter ones make fewer stretches, but more that meet by chance."""
 _FEW_COPIES = 16
 
+_SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
+_PARSED = pa.schema([*parcels.FIELDS, *_SPANS])
+_RECORD_WIDTH = 3
+
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50, block_stretches: int = 512) -> DataFrame:
     """For each document its `doc_id`, `n_words`, `n_removed`, the `text` that is kept and the removed `spans`.
@@ -72,14 +77,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_stret
     fetched = by_id.join(wanted, "doc_id").mapInArrow(
         _fetch_stretches, "doc_id long, start int, stop int, anchor long, blocks long, text binary"
     )
+    route = parcels.route_for(texts)
     parsed = map_groups(
         fetched.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), "blocks")),
         ["anchor", "block"],
-        partial(_parse_blocks, window=window, buckets=parcels.bucket_count(texts)),
-        parcels.PARCELS,
+        partial(_parse_blocks, window=window, route=route),
+        from_arrow_schema(_PARSED),
         order=["doc_id"],
     )
-    partial_spans = parsed.groupBy("bucket").applyInArrow(_settle, "doc_id long, start int, stop int")
+    by_bucket = parcels.relay(parsed, route, _RECORD_WIDTH).groupBy("bucket")
+    partial_spans = by_bucket.applyInArrow(lambda bucket: _settle(bucket, window), from_arrow_schema(_SPANS))
     spans = whole.union(partial_spans).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     # The mark keeps Spark from copying the call into a later filter, which would cut every text twice.
     kept = F.arrow_udf(_remove_spans, _KEPT).asNondeterministic()("text", "spans")
@@ -132,8 +139,10 @@ def _fetch_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"doc_id": batch["doc_id"].take(text), **columns, "text": passages})
 
 
-def _parse_blocks(batch: pa.RecordBatch, bounds: np.ndarray, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Parcels of the long factors, under hash 0; and, where an anchor has several blocks, of the unmatched windows."""
+def _parse_blocks(
+    batch: pa.RecordBatch, bounds: np.ndarray, window: int, route: parcels.Route
+) -> Iterator[pa.RecordBatch]:
+    """The spans of the long factors; and, where an anchor has several blocks, parcels of the unmatched windows."""
     ids, offsets, passages = batch["doc_id"].to_numpy(), batch["start"].to_numpy(), batch["text"].to_pylist()
     found = []
     for low, high in pairwise(bounds):
@@ -150,27 +159,26 @@ def _parse_blocks(batch: pa.RecordBatch, bounds: np.ndarray, window: int, bucket
             for words in news:
                 reference.add(words)
     row, start, stop = np.array(found, np.int64).reshape(-1, 3).T
-    spans = np.zeros_like(row), ids[row], offsets[row] + start, stop - start
-    yield pa.record_batch(parcels.pack(scramble(ids[row]), buckets, *spans))
+    spans = {"doc_id": ids[row], "start": offsets[row] + start, "stop": offsets[row] + stop}
+    yield parcels.widen({"bucket": scramble(ids[row]) % route[-1], **spans}, _PARSED)
 
     words = Words(batch["text"])
     unmatched = np.repeat(batch["blocks"].to_numpy() > 1, words.counts)
     unmatched[ranges(words.bounds[row] + start, stop - start - window + 1)] = False
     starts, counts = words.gram_starts(window)
     row, starts = owners_of(counts)[unmatched[starts]], starts[unmatched[starts]]
-    hashes = gram_hashes(words.hashes(), window)[starts] | 1
-    windows = hashes, ids[row], offsets[row] + starts - words.bounds[row], np.full(len(row), window)
-    yield pa.record_batch(parcels.pack(hashes, buckets, *windows))
+    hashes = gram_hashes(words.hashes(), window)[starts]
+    yield parcels.widen(parcels.pack(route[0], hashes, ids[row], offsets[row] + starts - words.bounds[row]), _PARSED)
 
 
-def _settle(bucket: pa.Table) -> pa.Table:
+def _settle(bucket: pa.Table, window: int) -> pa.Table:
     """The long factors, and the windows that an earlier document has in another block of their anchor."""
-    hashes, ids, starts, lengths = parcels.unpack(bucket["parcel"], 4)
+    hashes, ids, starts = parcels.unpack(bucket["parcel"], _RECORD_WIDTH)
     order = np.lexsort((ids, hashes))
     runs = run_bounds(hashes[order])
-    repeated = order[(hashes[order] == 0) | (ids[order] > np.repeat(ids[order[runs[:-1]]], np.diff(runs)))]
-    starts, stops = starts[repeated].astype(np.int32), (starts + lengths)[repeated].astype(np.int32)
-    return pa.table({"doc_id": ids[repeated], "start": starts, "stop": stops})
+    repeated = order[ids[order] > np.repeat(ids[order[runs[:-1]]], np.diff(runs))]
+    windows = pa.table([ids[repeated], starts[repeated], starts[repeated] + window], _SPANS.names).cast(_SPANS)
+    return pa.concat_tables([bucket.select(_SPANS.names).drop_null(), windows])
 
 
 def _remove_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

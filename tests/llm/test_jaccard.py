@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortree.llm import jaccard, queries
+from cohortree.llm import jaccard, parcels, queries
 from cohortree.llm.jaccard import near_duplicate_groups
 from cohortree.llm.prefix_tree import PrefixTree
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, split, with_odd_ids
@@ -52,6 +52,14 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, with_odd_ids(texts))), brute_force(texts))
 
 
+def test_relayed_shingles_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "_FAN_OUT", 2)
+    draw = random.Random(4)
+    originals = [prose(draw, 150) for _ in range(12)]
+    texts = numbered(draw, [*(edited(draw, text, edits) for text in originals for edits in (0, 2, 6)), *ODD_TEXTS])
+    assert_same_rows(near_duplicate_groups(documents(spark, texts.items())), brute_force(texts))
+
+
 def test_large_families_in_tiny_blocks(cramped):
     draw = random.Random(1)
     base, frame, chain = prose(draw, 120), prose(draw, 100), [prose(draw, 100)]

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortree import session
-from cohortree.llm import queries
+from cohortree.llm import parcels, queries
 from cohortree.llm.lempel_ziv import ReferenceBlock
 from cohortree.llm.substrings import remove_repeated_passages
 from cohortree.sources.tables import read_table
@@ -59,8 +59,10 @@ def test_kept_text_keeps_its_layout(spark):
     assert_same_rows(remove_repeated_passages(documents(spark, texts), window=3), expected)
 
 
-@pytest.mark.parametrize("window, vocabulary", [(50, 4), (10, 2)])
-def test_crowded_anchors_in_tiny_blocks(cramped, window, vocabulary):
+@pytest.mark.parametrize("window, vocabulary, relayed", [(50, 4, False), (10, 2, False), (10, 2, True)])
+def test_crowded_anchors_in_tiny_blocks(cramped, monkeypatch, window, vocabulary, relayed):
+    if relayed:
+        monkeypatch.setattr(parcels, "_FAN_OUT", 2)
     draw = random.Random(1)
     lines = [prose(draw, length) for length in (30, 48, 70)]
     parts = [[prose(draw, 35, vocabulary), draw.choice(lines), prose(draw, 20, vocabulary)] for _ in range(80)]
