@@ -12,7 +12,7 @@ The tables here have one row per cluster, with the columns in `CLUSTER_COLUMNS`:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,11 +163,12 @@ def boundless(dims: int) -> dict[str, Column]:
 def for_each_tile(tiled: DataFrame, total: int, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
     """Run `work` on bundles of whole tiles, with `tile` renumbered so that it differs between groups.
 
-    Small tiles share a bundle, so that a million tiny groups cost no more than a few large ones.
+    Small tiles share a bundle, so that a million tiny groups cost no more than a few large ones. Large tiles
+    may meet in one by chance, but `work` gets more than a task's share of rows only as a single tile.
     """
-    spark = tiled.sparkSession
+    spark, limit = tiled.sparkSession, task_rows(tiled.sparkSession)
     to_fill_cores = min(spark.sparkContext.defaultParallelism, total // _FEWEST_BUNDLE_ROWS)
-    bundles = max(math.ceil(2 * total / task_rows(spark)), to_fill_cores, 1)
+    bundles = max(math.ceil(2 * total / limit), to_fill_cores, 1)
     bundled = tiled.withColumn("bundle", F.pmod(F.hash("group", "tile"), F.lit(bundles)))
     bundled = bundled.repartitionById(min(bundles, _WAVES * most_tasks(spark)), "bundle")
     bundle = Window.partitionBy("bundle")
@@ -175,7 +176,11 @@ def for_each_tile(tiled: DataFrame, total: int, work: Callable[[pa.Table], pa.Ta
         ranked = bundled.withColumn("first_id", F.row_number().over(bundle.orderBy("order")).cast("long"))
         bundled = ranked.withColumn("key", point_key(F.col("first_id"))).drop("order")
     renumbered = bundled.withColumn("tile", F.dense_rank().over(bundle.orderBy("tile", "group")))
-    return renumbered.groupBy("bundle").applyInArrow(work, schema)
+
+    def work_in_turns(rows: pa.Table) -> pa.Table:
+        return pa.concat_tables(map(work, _shares(rows, limit)))
+
+    return renumbered.groupBy("bundle").applyInArrow(work_in_turns, schema)
 
 
 def extend_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
@@ -183,6 +188,16 @@ def extend_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructTyp
     return StructType([*(StructField(name, rows.schema[name].dataType) for name in kept), *StructType.fromDDL(added)])
 
 
+def _shares(bundle: pa.Table, limit: int) -> Iterator[pa.Table]:
+    """The bundle in parts of as many whole tiles as stay within `limit` rows, and at least one."""
+    tiles = bundle["tile"].to_numpy()
+    rows_up_to, done = np.cumsum(np.bincount(tiles)), 0
+    while rows_up_to[done] < len(bundle):
+        last = max(np.searchsorted(rows_up_to, rows_up_to[done] + limit, side="right") - 1, done + 1)
+        yield bundle.filter((tiles > done) & (tiles <= last))
+        done = last
+
+
 def _cut_tiles(sampled: DataFrame, per_tile: int) -> DataFrame:
     """The parts of each crowded tile, worked out from a bounded share of its sample."""
 

@@ -6,6 +6,7 @@ from functools import partial
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -14,7 +15,7 @@ from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
 from cohortree.clustering.partners import cheapest_pairs, nearest_peers
 from cohortree.clustering.proximity import proximity_groups
-from cohortree.clustering.tiles import Sample, Tiling, as_clusters
+from cohortree.clustering.tiles import Sample, Tiling, as_clusters, for_each_tile
 from cohortree.clustering.tree import MergeTree
 from cohortree.clustering.variants import cluster_with_confidence, random_halves
 from cohortree.concurrency import side_by_side
@@ -197,6 +198,20 @@ def test_no_tile_exceeds_a_task_even_after_several_levels(cramped):
     assert sum(sizes) == len(points) and max(sizes) <= task_rows(cramped)
 
 
+def test_tiles_that_meet_in_a_bundle_are_worked_on_in_turns(cramped):
+    limit = task_rows(cramped)
+    sizes = [limit, 1, 2, 3, limit - 6, limit + 5, limit - 1, 2]
+    members = [(group, 0) for group, size in enumerate(sizes) for _ in range(size)]
+    tiled = frame(cramped, members, "group int, tile long")
+
+    def describe(rows):
+        return pa.table({"groups": [np.unique(rows["group"].to_numpy())], "rows": [len(rows)]})
+
+    # An understated total puts all tiles into one bundle.
+    calls = for_each_tile(tiled, 1, describe, "groups array<int>, rows long")
+    assert_same_rows(calls, [([0], limit), ([1, 2, 3, 4], limit), ([5], limit + 5), ([6], limit - 1), ([7], 2)])
+
+
 def test_neighbours_are_found_across_tiles(cramped):
     groups, peers, pairs = large_groups(), [], []
     for name, points in groups.items():
