@@ -37,7 +37,8 @@ def read_records(spark: SparkSession, location: str, wary: bool = False, **optio
     splits = filled.groupBy("_split").agg(first_line.alias("header"), F.bool_or(_has_odd_quotes()).alias("odd"))
     (headers_differ, has_odd_lines), first = side_by_side(
         spark,
-        splits.agg(F.min("header") < F.max("header"), F.bool_or("odd")).first,
+        # One row per file split is too little to shuffle again.
+        splits.coalesce(1).agg(F.min("header") < F.max("header"), F.bool_or("odd")).first,
         filled.where("_split.file_block_start = 0").select("line_text").first,
     )
     if headers_differ:

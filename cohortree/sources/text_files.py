@@ -56,7 +56,7 @@ def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     splits = rows.groupBy("_split").agg(F.min("_at").alias("first"), (F.max("_at") - F.min("_at") + 1).alias("lines"))
     # The window holds one row per file split, no more than the scan's own list of them.
     shift = F.sum("lines").over(Window.orderBy("_split")) - F.col("lines") - F.col("first")
-    shifted = attach_summary(rows, splits.select("_split", shift.alias("_shift")), ["_split"])
+    shifted = attach_summary(rows, splits.coalesce(1).select("_split", shift.alias("_shift")), ["_split"])
     return shifted.select((F.col("_at") + F.col("_shift")).alias(name), *rows.drop(*POSITION).columns)
 
 
