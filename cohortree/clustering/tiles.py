@@ -29,7 +29,7 @@ from cohortree.operators.joins import Lookup
 from cohortree.operators.ordering import with_sequence
 from cohortree.operators.skew import spread_groups
 from cohortree.scratch import stage
-from cohortree.session import most_tasks, task_rows
+from cohortree.session import most_tasks, task_rows, tasks_to_hold
 
 CLUSTER_COLUMNS = ("group", "key", "first_id", "size", "sse", "centre")
 
@@ -170,7 +170,8 @@ def for_each_tile(tiled: DataFrame, total: int, work: Callable[[pa.Table], pa.Ta
     to_fill_cores = min(spark.sparkContext.defaultParallelism, total // _FEWEST_BUNDLE_ROWS)
     bundles = max(math.ceil(2 * total / limit), to_fill_cores, 1)
     bundled = tiled.withColumn("bundle", F.pmod(F.hash("group", "tile"), F.lit(bundles)))
-    bundled = bundled.repartitionById(min(bundles, _WAVES * most_tasks(spark)), "bundle")
+    tasks = max(_WAVES * most_tasks(spark), tasks_to_hold(spark, total))
+    bundled = bundled.repartitionById(min(bundles, tasks), "bundle")
     bundle = Window.partitionBy("bundle")
     if "order" in tiled.columns:
         ranked = bundled.withColumn("first_id", F.row_number().over(bundle.orderBy("order")).cast("long"))

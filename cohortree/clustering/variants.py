@@ -15,6 +15,7 @@ from cohortree.functions.numbers import hashed_uniform
 from cohortree.operators.features import with_grid_cells
 from cohortree.operators.joins import attach
 from cohortree.scratch import stage
+from cohortree.session import tasks_to_hold
 
 
 def cluster_grid_cells(rows: DataFrame, sides: Mapping[str, float], count: int) -> DataFrame:
@@ -55,7 +56,10 @@ def cluster_with_confidence(
     its original companions that fell into the same half. Both losing and gaining companions lowers it.
     """
     labelled = stage(cluster(rows, by, features, point_id))
-    homes = labelled.select(*by, point_id, *features, F.col("label").alias("_home"))
+    spark, total, point = rows.sparkSession, labelled.count(), [*by, point_id]
+    homes = labelled.select(*point, *features, F.col("label").alias("_home"))
+    # A task buffers what it shuffles, so the rows are spread out before they are multiplied.
+    homes = homes.repartitionByRange(tasks_to_hold(spark, total * splits), *point)
     drawn, trial = random_halves(homes, point_id, splits, seed), [*by, "resample"]
     again = stage(cluster(drawn, trial, features, point_id).drop(*features))
 
@@ -66,7 +70,9 @@ def cluster_with_confidence(
         shared = shared.join(sizes, [*trial, side])
     similarity = F.expr("coalesce(try_divide(count - 1, _home_size + label_size - count - 1), 1d) AS similarity")
     scored = attach(again, shared.select(*trial, "_home", "label", similarity), [*trial, "_home", "label"])
-    rated = scored.groupBy(*by, point_id).agg(
+    # A row's scores lie in different tasks. Summing before the shuffle would hold nearly all of them and save little.
+    tasks = tasks_to_hold(spark, total)
+    rated = scored.repartition(tasks, *point).groupBy(*point).agg(
         F.count("*").cast("int").alias("n_resamples"), F.avg("similarity").alias("confidence")
     )
-    return labelled.join(rated, [*by, point_id]).select(*labelled.columns, "n_resamples", "confidence")
+    return labelled.repartition(tasks, *point).join(rated, point).select(*labelled.columns, "n_resamples", "confidence")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from cohortree.functions.numbers import all_of
 from cohortree.scratch import stage
-from cohortree.session import broadcast_bytes, most_tasks, task_rows
+from cohortree.session import broadcast_bytes, most_tasks, task_rows, tasks_to_hold
 
 _SAMPLE_STEP = 32
 _SHARES_PER_TASK = 4
@@ -63,10 +63,12 @@ class PairingJoin:
     A key's pairs form a grid. Where a sample shows it to be too large for one task, it is cut into
     blocks: each row goes to one strip along its own side and to every block of that strip. The sample
     is drawn from the tables given here, which need only have the keys of the ones that are joined.
+    It also tells whether the rows need more tasks than the session has shuffle partitions.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str]):
-        self._on, self._tasks, limit = list(on), most_tasks(left.sparkSession), task_rows(left.sparkSession)
+        spark = left.sparkSession
+        self._on, limit = list(on), task_rows(spark)
         step = min(_SAMPLE_STEP, -(-limit // _SAMPLE_STEP))
         matchable = right.where(all_of(F.col(name).isNotNull() for name in on))
         sides = left.select(*on, F.lit(True).alias("_is_left")).union(matchable.select(*on, F.lit(False)))
@@ -74,9 +76,11 @@ class PairingJoin:
         sizes = keys.agg(
             F.expr(f"greatest((count_if(_is_left) - 1) * {step} + 1, 1d) AS _left"),
             F.expr(f"greatest((count_if(NOT _is_left) - 1) * {step} + 1, 1d) AS _right"),
+            F.expr(f"count(*) * {step} AS _rows"),
         )
         pairs = F.col("_left") * F.col("_right")
-        total, largest = sizes.agg(F.sum(pairs), F.max(pairs)).first()
+        total, largest, rows = sizes.agg(F.sum(pairs), F.max(pairs), F.sum("_rows")).first()
+        self._tasks = max(most_tasks(spark), tasks_to_hold(spark, rows or 0))
         least = max(limit, (total or 0) / self._tasks / _SHARES_PER_TASK)
         blocks = f"least(_left * _right / {limit}, {self._tasks})"
         left_strips = f"ceil(least(sqrt({blocks} * _left / _right), {blocks}))"
@@ -93,6 +97,8 @@ class PairingJoin:
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """The join of the two sides. `how` is inner, left, left_semi or left_anti."""
         if not self.splits_keys:
+            if self._tasks > most_tasks(left.sparkSession):
+                left, right = (side.repartition(self._tasks, *self._on) for side in (left, right))
             return left.join(right, self._on, how)
         grids, block = self._grids, [*self._on, "_left", "_right"]
         if how in ("left_semi", "left_anti"):

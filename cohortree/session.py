@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ TASK_ROWS = "spark.cohortree.taskRows"
 
 _DEFAULT_TASK_ROWS = 100_000
 _FEWEST_TASK_ROWS = 8
+_SHARES_IN_MEMORY = 2
+"""A task that sorts or aggregates rows of many groups is given about this many times `TASK_ROWS`."""
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -70,10 +73,19 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def most_tasks(spark: SparkSession) -> int:
-    """The most tasks worth starting for one stage."""
+    """The most tasks worth starting for one stage, unless its rows need more; see `tasks_to_hold`."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_hold(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to fill the cores, and to keep each one's part of this many rows the same however many they are.
+
+    The session's shuffle partitions do not follow the data, and adaptive execution merges them by
+    their compressed size, which may be a small fraction of what the rows take in memory.
+    """
+    return max(math.ceil(rows / (_SHARES_IN_MEMORY * task_rows(spark))), spark.sparkContext.defaultParallelism)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's size limit for broadcast tables; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
