@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,9 @@ from cohortree.clustering.search import as_vectors
 from cohortree.clustering.tiles import Census, extend_schema, for_each_tile
 from cohortree.scratch import stage
 
+_KEPT = ("group", "row", "made_in")
+_NODES_AT_ONCE = 10_000
+
 
 def agglomerate(clusters: DataFrame, census: Census, dims: int, linkage: Linkage) -> DataFrame:
     """Merge each group down to one cluster and return every node; see `MergeTree` for the columns."""
@@ -32,42 +36,45 @@ def _record_nodes(linkage: Linkage, tiled: DataFrame, total: int, number: int) -
     as `made_in` the pass with this number.
     """
 
-    def merge(table: pa.Table) -> pa.Table:
+    def merge(table: pa.Table) -> Iterator[pa.Table]:
         return _node_rows(table, Forest.of_tiles(table, linkage))
 
     added = (
         "whole boolean, key binary, parent binary, top binary, first_id long, size long, sse double, "
         "centre array<double>, position long, depth int"
     )
-    nodes = for_each_tile(tiled, total, merge, extend_schema(tiled, ["group", "row", "made_in"], added))
+    nodes = for_each_tile(tiled, total, merge, extend_schema(tiled, _KEPT, added))
     return nodes.fillna(number, "made_in")
 
 
-def _node_rows(given: pa.Table, forest: Forest) -> pa.Table:
-    at = np.arange(forest.count)
-    nodes, origin, parent = forest.nodes.take(at), forest.origin[at], forest.parent[at]
-    whole = given["whole"].to_numpy()[origin]
-    live = (parent < 0) & ~whole
+def _node_rows(given: pa.Table, forest: Forest) -> Iterator[pa.Table]:
+    """The nodes in pieces. With three keys in each row, all of them at once would take as much memory as the forest."""
+    kept, in_whole = given.select(_KEPT).combine_chunks(), given["whole"].to_numpy()
     top, position, depth = forest.layout()
-    keys = pa.array(np.append(nodes.key, NEVER), pa.binary())
-    if_given = pa.array(at, mask=at >= len(given))
-    return pa.table(
-        {
-            "group": given["group"].take(origin),
-            "row": given["row"].take(if_given),
-            "made_in": given["made_in"].take(if_given),
-            "whole": whole,
-            "key": keys[:-1],
-            "parent": keys.take(pa.array(parent % len(keys), mask=live)),
-            "top": keys.take(pa.array(top, mask=whole)),
-            "first_id": nodes.first_id,
-            "size": nodes.size.astype(np.int64),
-            "sse": nodes.sse,
-            "centre": as_vectors(nodes.centre, live),
-            "position": position,
-            "depth": depth.astype(np.int32),
-        }
-    )
+    keys = pa.array(np.append(forest.nodes.key[: forest.count], NEVER), pa.binary())
+    for start in range(0, forest.count, _NODES_AT_ONCE):
+        at = np.arange(start, min(start + _NODES_AT_ONCE, forest.count))
+        nodes, origin, parent = forest.nodes.take(at), forest.origin[at], forest.parent[at]
+        whole = in_whole[origin]
+        live = (parent < 0) & ~whole
+        if_given = pa.array(at, mask=at >= len(given))
+        yield pa.table(
+            {
+                "group": kept["group"].take(origin),
+                "row": kept["row"].take(if_given),
+                "made_in": kept["made_in"].take(if_given),
+                "whole": whole,
+                "key": keys.take(at),
+                "parent": keys.take(pa.array(parent % len(keys), mask=live)),
+                "top": keys.take(pa.array(top[at], mask=whole)),
+                "first_id": nodes.first_id,
+                "size": nodes.size.astype(np.int64),
+                "sse": nodes.sse,
+                "centre": as_vectors(nodes.centre, live),
+                "position": position[at],
+                "depth": depth[at].astype(np.int32),
+            }
+        )
 
 
 def _stack(passes: list[DataFrame], last: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ The tables here have one row per cluster, with the columns in `CLUSTER_COLUMNS`:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,9 @@ from cohortree.session import most_tasks, task_rows, tasks_to_hold
 
 CLUSTER_COLUMNS = ("group", "key", "first_id", "size", "sse", "centre")
 
+TileWork = Callable[[pa.Table], pa.Table | Iterable[pa.Table]]
+"""Turns whole tiles into a result, at once or in pieces, with its columns in the order of the schema."""
+
 _SAMPLED_PER_TILE = 128
 _FAN_OUT = 64
 """A box is cut into at most this many parts at once; parts that are still too large are cut again."""
@@ -160,28 +163,34 @@ def boundless(dims: int) -> dict[str, Column]:
     return {"low": F.lit([-math.inf] * dims), "high": F.lit([math.inf] * dims)}
 
 
-def for_each_tile(tiled: DataFrame, total: int, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+def for_each_tile(tiled: DataFrame, total: int, work: TileWork, schema: StructType) -> DataFrame:
     """Run `work` on bundles of whole tiles, with `tile` renumbered so that it differs between groups.
 
     Small tiles share a bundle, so that a million tiny groups cost no more than a few large ones. Large tiles
     may meet in one by chance, but `work` gets more than a task's share of rows only as a single tile.
+    A bundle streams through Python, which holds one share and its result at a time.
     """
     spark, limit = tiled.sparkSession, task_rows(tiled.sparkSession)
     to_fill_cores = min(spark.sparkContext.defaultParallelism, total // _FEWEST_BUNDLE_ROWS)
-    bundles = max(math.ceil(2 * total / limit), to_fill_cores, 1)
-    bundled = tiled.withColumn("bundle", F.pmod(F.hash("group", "tile"), F.lit(bundles)))
     tasks = max(_WAVES * most_tasks(spark), tasks_to_hold(spark, total))
-    bundled = bundled.repartitionById(min(bundles, tasks), "bundle")
+    bundles = min(max(math.ceil(2 * total / limit), to_fill_cores, 1), tasks)
+    bundled = tiled.withColumn("bundle", F.pmod(F.hash("group", "tile"), F.lit(bundles)))
+    bundled = bundled.repartitionById(bundles, "bundle")
     bundle = Window.partitionBy("bundle")
     if "order" in tiled.columns:
         ranked = bundled.withColumn("first_id", F.row_number().over(bundle.orderBy("order")).cast("long"))
         bundled = ranked.withColumn("key", point_key(F.col("first_id"))).drop("order")
-    renumbered = bundled.withColumn("tile", F.dense_rank().over(bundle.orderBy("tile", "group")))
+    numbered = bundled.withColumn("number", F.dense_rank().over(bundle.orderBy("group", "tile")))
+    in_order = numbered.sortWithinPartitions("bundle", "group", "tile")
+    renumbered = in_order.withColumn("tile", F.col("number")).drop("bundle", "number")
 
-    def work_in_turns(rows: pa.Table) -> pa.Table:
-        return pa.concat_tables(map(work, _shares(rows, limit)))
+    def work_in_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in _shares(batches, limit):
+            yield from _batches(work(share))
+            # Arrow would keep the freed memory, on top of what NumPy takes in the next turn.
+            pa.default_memory_pool().release_unused()
 
-    return renumbered.groupBy("bundle").applyInArrow(work_in_turns, schema)
+    return renumbered.mapInArrow(work_in_turns, schema)
 
 
 def extend_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
@@ -189,14 +198,24 @@ def extend_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructTyp
     return StructType([*(StructField(name, rows.schema[name].dataType) for name in kept), *StructType.fromDDL(added)])
 
 
-def _shares(bundle: pa.Table, limit: int) -> Iterator[pa.Table]:
-    """The bundle in parts of as many whole tiles as stay within `limit` rows, and at least one."""
-    tiles = bundle["tile"].to_numpy()
-    rows_up_to, done = np.cumsum(np.bincount(tiles)), 0
-    while rows_up_to[done] < len(bundle):
-        last = max(np.searchsorted(rows_up_to, rows_up_to[done] + limit, side="right") - 1, done + 1)
-        yield bundle.filter((tiles > done) & (tiles <= last))
-        done = last
+def _shares(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Rows sorted by tile, in parts of as many whole tiles as stay within `limit` rows, and at least one."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) > limit and rows["tile"][0] != rows["tile"][-1]:
+            tiles = rows["tile"].to_numpy()
+            end = np.searchsorted(tiles, max(tiles[limit], tiles[0] + 1))
+            yield rows.slice(0, end)
+            rows = rows.slice(end)
+        waiting = rows.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _batches(result: pa.Table | Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    for piece in [result] if isinstance(result, pa.Table) else result:
+        yield from piece.to_batches()
 
 
 def _cut_tiles(sampled: DataFrame, per_tile: int) -> DataFrame:

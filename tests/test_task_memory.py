@@ -1,11 +1,14 @@
 """What one task holds at a time must not grow with the table."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortree.clustering import tiles, variants
+from cohortree.clustering import agglomerate, tiles, variants
+from cohortree.clustering.forest import Forest
 from cohortree.clustering.labels import cluster
+from cohortree.clustering.linkage import Linkage
 from cohortree.operators.joins import attach
 from cohortree.session import TASK_ROWS, most_tasks, settings
 from tests.support import assert_same_rows, records
@@ -56,3 +59,31 @@ def test_more_tiles_take_more_tasks(small_tasks, monkeypatch):
     tiled = small_tasks.range(count).selectExpr("id DIV 2 AS group", "0L AS tile")
     sizes = task_sizes(tiles.for_each_tile(tiled, count, lambda rows: pa.table({"group": rows["group"]}), "group long"))
     assert sum(sizes) == count and max(sizes) <= 3 * LIMIT
+
+
+def test_results_of_earlier_turns_are_not_kept(small_tasks):
+    tiled, megabyte = small_tasks.range(20 * LIMIT).selectExpr(f"id DIV {LIMIT} AS group", "0L AS tile"), 1 << 20
+
+    def bulky(_):
+        return pa.table({"held": [pa.total_allocated_bytes()], "bulk": [bytes(megabyte)]})
+
+    # An understated total puts all tiles into one bundle.
+    held = [size for size, in records(tiles.for_each_tile(tiled, 1, bulky, "held long, bulk binary").select("held"))]
+    assert len(held) == 20 and max(held) - min(held) < 4 * megabyte
+
+
+def test_a_bundle_is_read_no_further_than_the_turn_needs():
+    batches = iter(pa.table({"tile": np.arange(1000) // 10 + 1}).to_batches(8))
+    assert len(next(tiles._shares(batches, 25))) == 20
+    assert sum(map(len, batches)) == 1000 - 32
+
+
+def test_nodes_leave_a_task_in_pieces(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "id % 2 AS part", "sin(id) AS x")
+    walls = {"low": F.lit([-1.0]), "high": F.lit([1.0]), "whole": F.lit(False), "made_in": F.lit(0)}
+    given = tiles.as_clusters(rows, ["part"], ["x"], "id").withColumns({"tile": F.col("group.part"), **walls}).toArrow()
+    forest = Forest.of_tiles(given, Linkage.UNION)
+    (at_once,) = agglomerate._node_rows(given, forest)
+    monkeypatch.setattr(agglomerate, "_NODES_AT_ONCE", 64)
+    pieces = list(agglomerate._node_rows(given, forest))
+    assert max(map(len, pieces)) == 64 and pa.concat_tables(pieces).equals(at_once)
