@@ -25,6 +25,7 @@ from cohortree.operators.ordering import (
 )
 from cohortree.operators.skew import large_groups
 from cohortree.panel import FEATURES, GDP_UNIT, KEY
+from cohortree.session import tasks_to_hold
 
 FIGURE = ("country", "indicator_name", "year")
 
@@ -80,11 +81,14 @@ def revision_history(feed: DataFrame) -> DataFrame:
     """Each figure's versions: version_no, amount, n_updates, valid_from and valid_to.
 
     A version is a run of updates that state the same amount. Most figures have few updates and need
-    a single shuffle. Those that are revised without end go through sliced windows instead.
+    a single shuffle, into as many tasks as the feed's length calls for. Those that are revised
+    without end go through sliced windows instead.
     """
     stated = usable_updates(feed).select(*FIGURE, "published_at", "update_id", stated_amount().alias("amount"))
     busy = Lookup(large_groups(stated, FIGURE).select("_key.*"))
-    history = _versions(busy.join(stated, FIGURE, "left_anti").repartition(*FIGURE), with_running_in_windows)
+    tasks = tasks_to_hold(feed.sparkSession, feed.count())
+    quiet = busy.join(stated, FIGURE, "left_anti") if busy.count else stated
+    history = _versions(quiet.repartition(tasks, *FIGURE), with_running_in_windows)
     if not busy.count:
         return history
 

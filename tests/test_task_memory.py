@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,10 @@ from cohortree.clustering.forest import Forest
 from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
 from cohortree.operators.joins import attach
+from cohortree.queries import updates, updates_sql
 from cohortree.session import TASK_ROWS, most_tasks, settings
-from tests.support import assert_same_rows, records
+from cohortree.sources.tables import table_location
+from tests.support import assert_same_rows, records, run_sql
 
 LIMIT = 200
 
@@ -87,3 +90,27 @@ def test_nodes_leave_a_task_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(agglomerate, "_NODES_AT_ONCE", 64)
     pieces = list(agglomerate._node_rows(given, forest))
     assert max(map(len, pieces)) == 64 and pa.concat_tables(pieces).equals(at_once)
+
+
+@pytest.fixture
+def long_feed(small_tasks, tmp_path):
+    """A folder with a feed, made up for the test, that is several times longer than the session's tasks hold."""
+    feed = small_tasks.range(8 * LIMIT * most_tasks(small_tasks)).selectExpr(
+        "id AS update_id",
+        "string(id DIV 40) AS country",
+        "'co2' AS indicator_name",
+        "int(2000 + id % 10) AS year",
+        "double(id DIV 20 + 1) AS amount",
+        "false AS withdrawn",
+        "timestamp_seconds(id) AS published_at",
+        "timestamp_seconds(id) AS received_at",
+        "string(null) AS footnote",
+    )
+    pq.write_table(feed.toArrow(), table_location(str(tmp_path), "indicator_updates"))
+    return str(tmp_path)
+
+
+def test_past_figures_are_rebuilt_in_tasks_of_bounded_size(small_tasks, long_feed):
+    figures, updates_per_figure = updates.figures_as_of(small_tasks, long_feed), 4
+    assert updates_per_figure * max(task_sizes(figures)) <= 3 * LIMIT
+    assert_same_rows(figures, run_sql(long_feed, updates_sql.PAST_FIGURES, ["indicator_updates"]))
