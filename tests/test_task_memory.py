@@ -114,3 +114,26 @@ def test_past_figures_are_rebuilt_in_tasks_of_bounded_size(small_tasks, long_fee
     figures, updates_per_figure = updates.figures_as_of(small_tasks, long_feed), 4
     assert updates_per_figure * max(task_sizes(figures)) <= 3 * LIMIT
     assert_same_rows(figures, run_sql(long_feed, updates_sql.PAST_FIGURES, ["indicator_updates"]))
+
+
+def test_the_history_is_written_by_tasks_of_bounded_size(small_tasks, long_feed):
+    history = updates.revision_history(small_tasks, long_feed)
+    by_file = history.select(F.input_file_name().alias("file"), "n_updates").groupBy("file").sum("n_updates")
+    assert max(count for _, count in records(by_file)) <= 3 * LIMIT
+    assert_same_rows(history, run_sql(long_feed, updates_sql.VERSIONS, ["indicator_updates"]))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10mb"])
+def test_figures_with_more_updates_than_a_task_holds_get_their_whole_history(small_tasks, long_feed, broadcast_limit):
+    location = table_location(long_feed, "indicator_updates")
+    revised = {
+        "country": F.expr("if(update_id < 6000, 'busy', country)"),
+        "year": F.expr("if(update_id < 6000, 2000 + year % 2, year)"),
+        "amount": F.expr("if(update_id BETWEEN 1000 AND 4000, 7d, pmod(hash(update_id DIV 5), 3))"),
+        "published_at": F.expr("timestamp_seconds(update_id DIV 16)"),
+    }
+    feed = small_tasks.read.parquet(location).withColumns(revised)
+    pq.write_table(feed.union(feed.where("update_id % 7 = 0")).toArrow(), location)
+    with settings(small_tasks, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        history = updates.revision_history(small_tasks, long_feed)
+    assert_same_rows(history, run_sql(long_feed, updates_sql.VERSIONS, ["indicator_updates"]))
