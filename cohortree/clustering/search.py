@@ -21,6 +21,8 @@ CHAIN_SLACK = 0.99
 
 _BOX_SLOTS = 8
 _QUERIES_AT_ONCE = 4096
+_MOST_OPEN_BOXES = 32_768
+"""Queries that together come near more boxes than this, as they do with many features, go fewer at a time."""
 
 
 def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -152,10 +154,16 @@ class PartnerSearch:
         leads = queries if leads is None else leads
         filled = np.flatnonzero(self.slots >= 0)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            part = slice(start, start + _QUERIES_AT_ONCE)
+        start, step = 0, _QUERIES_AT_ONCE
+        while start < len(queries):
+            part = slice(start, start + step)
             limit = np.minimum(ceiling[part], self._first_guess(queries[part], leads[part], filled, count))
-            found.append(self._lowest(*self._within(queries[part], limit), count))
+            near = self._within(queries[part], limit)
+            if near is None:
+                step = len(limit) // 2
+            else:
+                found.append(self._lowest(*near, count))
+                start += step
         return tuple(np.concatenate(column) for column in zip(*found))
 
     def _inside(self, boxes: np.ndarray) -> np.ndarray:
@@ -170,8 +178,8 @@ class PartnerSearch:
         costs = np.where(usable, self.clusters.cost(queries, others), np.inf)
         return costs.min(axis=0) if count == 1 else np.sort(costs, axis=0)[count - 1]
 
-    def _within(self, queries: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every partner that costs a query at most its limit."""
+    def _within(self, queries: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, ...] | None:
+        """Every partner that costs a query at most its limit; None if several queries open too many boxes."""
         clusters, dims = self.clusters, len(self.clusters.centre)
         own = np.vstack([clusters.centre[:, queries], clusters.size[queries], clusters.base(queries), limit])
         height, home = self.height[clusters.tile[queries]], self.slot_of[queries] // _BOX_SLOTS
@@ -186,6 +194,8 @@ class PartnerSearch:
             size, base, most = mine[dims:]
             least = base + floor[-1] + size * floor[-2] / (size + floor[-2]) * (gap * gap).sum(axis=0)
             near = np.flatnonzero(np.minimum(least * SLACK, HIGHEST_COST) <= most)
+            if len(near) > _MOST_OPEN_BOXES and len(queries) > 1:
+                return None
             asker, box = asker[near], box[near]
         asker = np.concatenate([asker, np.arange(len(queries))])
         query, others = queries[asker], self._inside(np.concatenate([box, home]))

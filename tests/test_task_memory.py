@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cohortree.clustering import agglomerate, tiles, variants
+from cohortree.clustering import agglomerate, search, tiles, variants
 from cohortree.clustering.forest import Forest
 from cohortree.clustering.labels import cluster
 from cohortree.clustering.linkage import Linkage
@@ -137,3 +137,22 @@ def test_figures_with_more_updates_than_a_task_holds_get_their_whole_history(sma
     with settings(small_tasks, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         history = updates.revision_history(small_tasks, long_feed)
     assert_same_rows(history, run_sql(long_feed, updates_sql.VERSIONS, ["indicator_updates"]))
+
+
+def test_a_search_with_many_features_prices_a_bounded_number_of_pairs_at_once(monkeypatch):
+    count = 4096
+    centre, everyone = np.random.default_rng(0).normal(size=(6, count)), np.arange(count)
+    keys = np.array([at.to_bytes(9) for at in range(count)], object)
+    points = search.Clusters(Linkage.UNION, 0 * everyone, keys, everyone, np.ones(count), np.zeros(count), centre)
+    priced, cost = [], search.Clusters.cost
+
+    def counting(clusters, a, b):
+        priced.append(b.size)
+        return cost(clusters, a, b)
+
+    monkeypatch.setattr(search.Clusters, "cost", counting)
+    with np.errstate(invalid="ignore"):
+        asker, partner, _ = search.PartnerSearch(points, everyone).cheapest(everyone, np.full(count, np.inf))
+    assert max(priced) <= 2**18
+    assert list(asker) == list(everyone)
+    assert list(partner) == [np.argsort(((centre - centre[:, [at]]) ** 2).sum(axis=0))[1] for at in everyone]
